@@ -1,0 +1,41 @@
+"""Adding up one numeric array per task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FAN_IN = 16
+_SCHEMA = "part int, total binary"
+
+
+def _add(totals: pa.ChunkedArray) -> np.ndarray:
+    return sum(np.frombuffer(total.as_buffer(), np.float64) for total in totals)
+
+
+def _merge(group: pa.Table) -> pa.Table:
+    return pa.table({"part": group["part"][:1], "total": [_add(group["total"]).tobytes()]})
+
+
+def sum_over_batches(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], n_tasks: int) -> np.ndarray:
+    """The flat sum of `term` over all batches of a non-empty `frame` that has `n_tasks` partitions.
+
+    The tasks' sums are merged in a tree, so no process holds more than `FAN_IN` of them.
+    """
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(term, batches))
+        if isinstance(total, np.ndarray):
+            part = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.record_batch({"part": part, "total": [total.astype(np.float64).tobytes()]})
+
+    sums = frame.mapInArrow(sum_task, _SCHEMA)
+    while n_tasks > FAN_IN:
+        n_tasks = -(-n_tasks // FAN_IN)
+        sums = sums.withColumn("part", F.col("part") % n_tasks).groupBy("part").applyInArrow(_merge, _SCHEMA)
+    return _add(sums.toArrow()["total"])
