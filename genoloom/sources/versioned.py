@@ -1,0 +1,65 @@
+"""A Parquet table that is replaced or updated without ever deleting or rewriting a file."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from genoloom.plans.staging import local_frame
+from genoloom.sources.storage import finished_subfolders, literal_path, store
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Each write goes to a new subfolder of `path` and counts once Spark has marked it finished.
+
+    A version holds either the whole table or changes to it. `merge` reduces any mix of rows and changes to
+    the current rows; without it, changes are plain additions. Readers take one subfolder per version, so an
+    interrupted or repeated write does no harm.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    # How many versions a reader may have to merge before a whole one is written again.
+    max_live_versions: int = 32
+
+    def _live(self, before: int | None = None) -> dict[int, str]:
+        """The subfolders that make up the table, by version: the last whole one and the changes after it."""
+        live = {}
+        for name in finished_subfolders(self.spark, self.path):
+            version, kind, _ = name.split("-")
+            if before is None or int(version) < before:
+                if kind == "whole":
+                    live.clear()
+                live[int(version)] = literal_path(f"{self.path}/{name}")
+        return live
+
+    def _rows(self, live: dict[int, str]) -> DataFrame:
+        if not live:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*live.values())
+
+    def _write(self, frame: DataFrame, version: int, kind: str, *partition_by: str) -> None:
+        store(frame, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", *partition_by)
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        live = self._live()
+        return self.merge(self._rows(live)) if self.merge and len(live) > 1 else self._rows(live)
+
+    def replace(self, frame: DataFrame, *partition_by: str) -> None:
+        """Make `frame` the whole table. Readers see the old rows until all new ones are in place."""
+        self._write(frame, max(self._live(), default=-1) + 1, "whole", *partition_by)
+
+    def apply(self, changes: DataFrame, version: int) -> None:
+        """Store already merged `changes` as `version`. Applying a version again leaves the table as it is."""
+        earlier = self._live(before=version)
+        if self.merge and len(earlier) >= self.max_live_versions:
+            self._write(self.merge(changes.unionByName(self._rows(earlier))), version, "whole")
+        else:
+            self._write(changes, version, "changes")
