@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -95,16 +96,16 @@ def read_numbered_lines(spark: SparkSession, folder: str, upload_id: Column | No
     """
     scan = _scan(spark, [folder])
     upload_id = F.col("_metadata.file_path") if upload_id is None else upload_id
-    split_files = scan.where("endswith(_metadata.file_name, '.vcf') and _metadata.file_block_length < _metadata.file_size")
+    splittable = scan.where(F.col("_metadata.file_name").endswith(".vcf"))
     before = F.sum("count").over(Window.partitionBy("upload_id").orderBy("split_start")) - F.col("count")
     split = ["upload_id", "split_start"]
-    offsets = _lines(split_files, upload_id).groupBy(split).count().select(*split, before.alias("offset"))
+    offsets = _lines(splittable, upload_id).groupBy(split).count().select(*split, before.alias("offset"))
 
     lines = _lines(scan, upload_id)
     id_type = lines.schema["upload_id"].dataType.simpleString()
     schema = f"upload_id {id_type}, split_start bigint, line_text string, line_no bigint"
     numbered = lines.mapInArrow(_number_within_splits, schema)
-    shifted = lookup_join(numbered, materialize(offsets), split, "left", salt_by=["line_no"])
+    shifted = lookup_join(numbered, materialize(offsets.where("offset > 0")), split, "left", salt_by=["line_no"])
     return shifted.select("upload_id", (F.col("line_no") + F.zeroifnull("offset")).alias("line_no"), "line_text")
 
 
@@ -127,7 +128,7 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     spark = uploads.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
-    target = re.sub(r"^s3a:", "s3:", absolute_uri(spark, folder))
+    target = re.sub(r"^s3a:", "s3:", quote(absolute_uri(spark, folder), safe="%/:@"))
     file_system, root = FileSystem.from_uri(target)
     file_system.create_dir(root)
 
