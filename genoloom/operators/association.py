@@ -30,12 +30,12 @@ def _ordered_sum(terms: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def _filled_dosages(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+def _filled_dosages(counts: DataFrame, sizes: Mapping[str, int], carried: Sequence[str] = ()) -> DataFrame:
     """One row per variant, with a map from each pop to its dosage after filling with the variant's mode."""
     called = F.struct(n_called().alias("n"), dosage_sum().alias("dosage"))
     variants = counts.groupBy(*VARIANT).agg(
         F.map_from_entries(F.collect_list(F.struct("pop", called))).alias("called"),
-        *(F.sum(name).alias(name) for name in COUNTS),
+        *(F.sum(name).alias(name) for name in [*COUNTS, *carried]),
     )
     n = sum(sizes.values())
     mode = F.col("mode_dosage")
@@ -53,7 +53,7 @@ def _filled_dosages(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return (
         variants.withColumn("mode_dosage", mode_dosage())
         .withColumn("total_dosage", dosage_sum() + mode * (n - n_called()))
-        .select(*VARIANT, "mode_dosage", "total_dosage", by_pop.alias("by_pop"))
+        .select(*VARIANT, *carried, "mode_dosage", "total_dosage", by_pop.alias("by_pop"))
     )
 
 
@@ -63,11 +63,12 @@ def population_dosages(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame
     return pops.select(*VARIANT, "pop", "figures.*")
 
 
-def chi2_scores(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+def chi2_scores(counts: DataFrame, sizes: Mapping[str, int], carried: Sequence[str] = ()) -> DataFrame:
     """Per variant, the chi-square of its dosage sums by pop; null if it has no alternate allele at all.
 
     This treats dosages as counts to be shared among pops. It is not the contingency test on genotypes that
-    MLlib's chi-square selector runs, and ranks variants differently.
+    MLlib's chi-square selector runs, and ranks variants differently. The `carried` columns of `counts` are
+    summed per variant on the way.
     """
 
     def term(pop: Column) -> Column:
@@ -75,7 +76,7 @@ def chi2_scores(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         return gap * gap / pop["expected"]
 
     chi2 = F.when(F.col("total_dosage") > 0, _ordered_sum(F.transform(F.map_values("by_pop"), term)))
-    scored = _filled_dosages(counts, sizes).withColumn("chi2", chi2).drop("by_pop")
+    scored = _filled_dosages(counts, sizes, carried).withColumn("chi2", chi2).drop("by_pop")
     return scored.withColumn("chi2", zero_below(F.col("chi2"), CHI2_FLOOR))
 
 

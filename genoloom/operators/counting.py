@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions import vectors
+from genoloom.plans.joins import lookup_join
 
 VARIANT = ["chrom", "col_no"]
 COUNTS = ["n_0", "n_1", "n_2"]
@@ -85,7 +86,7 @@ def genotype_counts(rows: DataFrame, samples: DataFrame, by: Sequence[str] = ())
 
     The result is partitioned by variant, so later per-variant steps need no further shuffle.
     """
-    chosen = rows.join(samples.select("sample_id", *by), "sample_id")
+    chosen = lookup_join(rows, samples.select("sample_id", *by), ["sample_id"])
     return sum_counts(partial_counts(chosen, by).repartition(*VARIANT), by)
 
 

@@ -30,19 +30,21 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    salt_by: Sequence[str],
+    salt_by: Sequence[str] = (),
     lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Inner or left join that tolerates any skew in `facts`.
 
     A lookup within the broadcast limit is broadcast, so the facts are not shuffled at all. A larger one is
-    joined by shuffle, with each key's facts spread over `SALT_BUCKETS` tasks by the `salt_by` columns.
-    Pass `lookup_bytes` where the size is known already.
+    joined by shuffle, with each key's facts spread over `SALT_BUCKETS` tasks by the `salt_by` columns; leave
+    those out only for a key that cannot be hot. Pass `lookup_bytes` where the size is known already.
     """
     if lookup_bytes is None:
         lookup_bytes = measure_bytes(lookup)
     if lookup_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
+    if not salt_by:
+        return facts.join(lookup.hint("merge"), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALT_BUCKETS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -31,6 +31,7 @@ def _labelled_counts(tables: Tables, *by: str) -> DataFrame:
 
 
 def _scaler(tables: Tables, fit_set: DataFrame) -> DataFrame:
+    fit_set = materialize(fit_set)
     modes = scaling.fit_modes(tables.matrix.columns, genotype_counts(tables.matrix.rows, fit_set))
     return scaling.fit_scaler(modes.dropna(subset="mode_dosage"), fit_set.agg(F.count("*")).scalar())
 

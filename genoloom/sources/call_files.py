@@ -13,18 +13,17 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import local_frame, materialize
-from genoloom.sources.storage import absolute_uri, exists, literal_path
+from genoloom.plans.staging import local_frame, materialize, new_folder
+from genoloom.sources.storage import absolute_uri, exists, literal_path, store
 
 CALL_FILE_PATTERN = "*.{vcf,vcf.gz}"
+LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
 
@@ -38,20 +37,6 @@ def _without_invalid_bytes(line: Column) -> Column:
     )
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The call files at or below `paths`. A damaged one yields its lines up to the damage and stops no other."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN, ignoreCorruptFiles=True)
-    return reader.text([literal_path(path) for path in paths], lineSep="\n")
-
-
-def _lines(scan: DataFrame, upload_id: Column) -> DataFrame:
-    return scan.select(
-        upload_id.alias("upload_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        _without_invalid_bytes(F.col("value")).alias("line_text"),
-    )
-
-
 def describe_uploads(files: DataFrame) -> DataFrame:
     """File URIs in the column `uri` as uploads: the URI is the upload_id and its digest the job_id."""
     uri = F.replace("uri", F.lit(":///"), F.lit(":/"))
@@ -65,48 +50,36 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return describe_uploads(local_frame(spark, [{"uri": uri} for uri in listing], "uri string"))
 
 
-def read_ordered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the call files at or below `paths`, in one pass, under the ids of `list_uploads`.
+def read_ordered_lines(spark: SparkSession, paths: Sequence[str], upload_id: Column | None = None) -> DataFrame:
+    """The lines of the call files at or below `paths`. A damaged file gives its lines up to the damage.
 
     line_no is a struct that orders a file's lines without numbering them, which is all that scoring needs.
+    `upload_id` is an expression on `_metadata` that tells the files apart; by default, as in `list_uploads`.
     """
-    lines = _lines(_scan(spark, paths), F.col("_metadata.file_path"))
-    order = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
-    return lines.select("upload_id", order.alias("line_no"), "line_text")
-
-
-def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split, n_seen = None, 0
-    for batch in batches:
-        run_ends = [pc.run_end_encode(batch[key]).run_ends.to_numpy() for key in ("upload_id", "split_start")]
-        numbers, start = [], 0
-        for end in np.union1d(*run_ends).tolist():
-            this_split = batch["upload_id"][start], batch["split_start"][start]
-            first = n_seen if this_split == split else 0
-            split, n_seen, start = this_split, first + end - start, end
-            numbers.append(np.arange(first, n_seen) + 1)
-        yield batch.append_column("line_no", np.concatenate(numbers))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN, ignoreCorruptFiles=True)
+    order = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    return reader.text([literal_path(path) for path in paths], lineSep="\n").select(
+        (F.col("_metadata.file_path") if upload_id is None else upload_id).alias("upload_id"),
+        order.alias("line_no"),
+        _without_invalid_bytes(F.col("value")).alias("line_text"),
+    )
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, upload_id: Column | None = None) -> DataFrame:
-    """The lines of the call files below `folder`, with line_no as the 1-based place in the file.
+    """`read_ordered_lines` of a folder, with line_no as the 1-based place in the file.
 
-    `upload_id` is an expression on `_metadata` that tells the files apart; by default, their URI. Each split
-    numbers its own lines and is shifted by the line counts of the splits before it, so no text is shuffled.
+    A split's rows are shifted by the line counts of the splits before it, so no text is shuffled or sorted.
+    The lines are staged first: Spark may cut the files elsewhere when it scans them again, and a large gzip
+    file, which a single task must unpack, can then be parsed by many.
     """
-    scan = _scan(spark, [folder])
-    upload_id = F.col("_metadata.file_path") if upload_id is None else upload_id
-    splittable = scan.where(F.col("_metadata.file_name").endswith(".vcf"))
-    before = F.sum("count").over(Window.partitionBy("upload_id").orderBy("split_start")) - F.col("count")
-    split = ["upload_id", "split_start"]
-    offsets = _lines(splittable, upload_id).groupBy(split).count().select(*split, before.alias("offset"))
-
-    lines = _lines(scan, upload_id)
-    id_type = lines.schema["upload_id"].dataType.simpleString()
-    schema = f"upload_id {id_type}, split_start bigint, line_text string, line_no bigint"
-    numbered = lines.mapInArrow(_number_within_splits, schema)
-    shifted = lookup_join(numbered, materialize(offsets.where("offset > 0")), split, "left", salt_by=["line_no"])
-    return shifted.select("upload_id", (F.col("line_no") + F.zeroifnull("offset")).alias("line_no"), "line_text")
+    lines = read_ordered_lines(spark, [folder], upload_id).select("upload_id", "line_no.*", "line_text")
+    staged = store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    split = ["upload_id", "split"]
+    spans = staged.groupBy(split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
+    shifts = materialize(spans.select(*split, (last_line - F.col("last_row")).alias("shift")))
+    shifted = lookup_join(staged, shifts, split, salt_by=["row"])
+    return shifted.select("upload_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def written_upload_id() -> Column:

@@ -120,10 +120,10 @@ def read_fields(spark: SparkSession, paths: list[str], n_fields: int, separator:
     return spark.read.csv(paths, schema, sep=separator, **CSV_OPTIONS)
 
 
-def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(frame: DataFrame, path: str, *partition_by: str, **options: object) -> DataFrame:
     """Write a new Parquet table and return its stored rows. Fails if `path` is taken."""
     spark = frame.sparkSession
     # With a file open per partition value, a task need not sort its rows before writing them.
     with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "32"):
-        frame.write.partitionBy(*partition_by).parquet(path)
+        frame.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path)).select(*frame.columns)
