@@ -8,6 +8,7 @@ batches inside tasks; the second half offers column functions on packed vectors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from genoloom.functions.text import without_prefix
+
 MISSING = -128
 CELLS_PER_BLOCK = 2**20
 
+Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
+
 
 def pack(dosages: pa.Array) -> pa.BinaryArray:
     """Lists of dosages as packed vectors. Vectors that are packed already pass through."""
@@ -90,14 +95,33 @@ def to_fields(vectors: pa.Array) -> pa.StringArray:
     return pc.replace_substring(_from_cells(pa.string(), padded, offsets * spellings.itemsize), "\0", "")
 
 
+def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.ListArray:
+    """The inverse of `to_fields`, as lists. `parse` is asked once for each spelling other than one digit."""
+    text, offsets = _to_cells(fields.cast(pa.binary()))
+    bounds = np.append(np.flatnonzero(text == ord(",")), len(text))
+    cells = text[bounds[1:] - 1] - ord("0")
+    unusual = np.flatnonzero((np.diff(bounds) != 2) | (cells.view(np.uint8) > 9))
+    spellings = _from_cells(pa.string(), text, bounds).take(unusual).dictionary_encode()
+    parsed = np.array([parse(field[1:]) for field in spellings.dictionary.to_pylist()], np.int8)
+    cells[unusual] = parsed[spellings.indices.to_numpy()]
+    list_offsets = pa.array(bounds.searchsorted(offsets), pa.int32())
+    return pa.ListArray.from_arrays(list_offsets, pa.array(cells, mask=cells == MISSING))
+
+
+def in_slices(batch: Sliceable) -> list[Sliceable]:
+    """An Arrow batch or column cut into runs of rows whose temporary arrays stay small."""
+    return [batch[rows] for rows in row_blocks(len(batch), batch.nbytes // max(1, len(batch)))] or [batch]
+
+
 def map_batches(kernel: Callable[[pa.Array], pa.Array], column: Column | str, data_type: str) -> Column:
-    """Apply `kernel` to a column one Arrow batch at a time. Nulls bypass it and stay null."""
+    """Apply `kernel` to a column many rows at a time. Nulls bypass it and stay null."""
 
     def apply(values: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([kernel(some) for some in in_slices(values.drop_null())])
         if not values.null_count:
-            return kernel(values)
+            return results
         present = values.is_valid().to_numpy(zero_copy_only=False)
-        return kernel(values.drop_null()).take(pa.array(present.cumsum() - 1, mask=~present))
+        return results.take(pa.array(present.cumsum() - 1, mask=~present))
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, data_type)(column)
@@ -135,7 +159,7 @@ def count_changed(before: Column | str, after: Column | str) -> Column:
 
 def as_text(vector: Column | str) -> Column:
     """The cells joined by commas, a missing one as empty text."""
-    return F.substr(map_batches(to_fields, vector, "string"), F.lit(2))
+    return without_prefix(map_batches(to_fields, vector, "string"), 1)
 
 
 def as_array(vector: Column | str) -> Column:

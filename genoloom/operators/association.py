@@ -16,6 +16,7 @@ from genoloom.functions.pvalues import f_upper_tail, significant_digits, zero_be
 from genoloom.operators.counting import COUNTS, VARIANT, dosage_sum, mode_dosage, n_called, squared_deviations
 from genoloom.plans.ranking import top_n_per_group
 from genoloom.plans.shaping import constant
+from genoloom.plans.staging import local_frame
 
 SELECTED_VARIANTS = 5000
 # Statistics below these floors are given as 0, and are compared at this many digits.
@@ -136,13 +137,16 @@ def strongest_associations(results: DataFrame, n: int, chroms: Sequence[int] = A
     return ranked.select("chrom", "p_rank", "col_no", "snp_id", "f_stat", "p_value")
 
 
-def mean_dosage_by_population(counts: DataFrame, chosen: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Per pop and chromosome, the mean called dosage over the `chosen` variants (chrom, col_no)."""
-    chosen = chosen.select(*VARIANT).distinct()
-    totals = counts.join(chosen, VARIANT).groupBy("pop", "chrom").agg(
+def mean_dosage_by_population(counts: DataFrame, widths: Mapping[int, int], sizes: Mapping[str, int]) -> DataFrame:
+    """The mean called dosage of every pop in `sizes` on every chromosome in `widths`, its number of variants."""
+    totals = counts.groupBy("pop", "chrom").agg(
         F.sum(n_called()).alias("n_called"), F.sum(dosage_sum()).alias("dosage_sum")
     )
-    pops = F.explode(constant(sizes, "map<string, bigint>")).alias("pop", "n_samples")
-    grid = chosen.groupBy("chrom").agg(F.count("*").alias("n_variants")).select("chrom", pops, "n_variants")
+    rows = [
+        {"pop": pop, "chrom": chrom, "n_samples": size, "n_variants": width}
+        for pop, size in sizes.items()
+        for chrom, width in widths.items()
+    ]
+    grid = local_frame(counts.sparkSession, rows, "pop string, chrom int, n_samples bigint, n_variants bigint")
     filled = grid.join(totals, ["pop", "chrom"], "left").fillna(0, ["n_called", "dosage_sum"])
     return filled.withColumn("mean_dosage", F.try_divide("dosage_sum", "n_called"))

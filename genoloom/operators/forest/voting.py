@@ -18,27 +18,33 @@ from genoloom.plans.staging import collect_if_within, materialize
 
 BYTES_PER_NODE = 64
 MAX_DEPTH = 1000
-WALKS_PER_STEP = 50_000
+LEVELS_PER_CHECK = 4
+WALKS_PER_STEP = 100_000
 # The block sizes in which rows meet a forest that is too large to broadcast.
 NODES_PER_BLOCK = 1_000_000
 ROWS_PER_BLOCK = 500_000
 
 
 def _link(nodes: pa.Table, feature_ids: list[int], classes: list[str]) -> dict[str, np.ndarray]:
-    """Whole trees as arrays. A last, empty leaf stands in for any child that the table lacks."""
+    """Whole trees as arrays, in which a leaf is its own child.
+
+    A last, empty leaf stands in for any child that the table lacks, so a damaged path casts no vote.
+    """
 
     def places(values: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray, default: int) -> np.ndarray:
-        return pc.index_in(values, among, skip_nulls=True).fill_null(default).to_numpy()
+        return np.append(pc.index_in(values, among, skip_nulls=True).fill_null(default).to_numpy(), default)
 
     roots = np.flatnonzero(nodes["is_root"].to_numpy())
+    feature = places(nodes["feature_idx"], pa.array(feature_ids, pa.int64()), -1)
     children = [places(nodes[side], nodes["node_id"], nodes.num_rows) for side in ("right_id", "left_id")]
     entries = pc.list_flatten(nodes["leaf_probs"])
     n_entries = np.append(pc.list_value_length(nodes["leaf_probs"]).fill_null(0).to_numpy(), 0)
     return {
         "roots": roots[nodes["tree_no"].to_numpy()[roots].argsort()],
-        "feature": np.append(places(nodes["feature_idx"], pa.array(feature_ids, pa.int64()), -1), -1),
-        "threshold": nodes["threshold"].fill_null(np.nan).to_numpy(),
-        "children": np.column_stack(children).ravel().astype(np.int64),
+        "is_inner": feature >= 0,
+        "feature": feature.clip(min=0),
+        "threshold": np.append(nodes["threshold"].fill_null(np.nan).to_numpy(), np.nan),
+        "children": np.where(feature >= 0, children, np.arange(len(feature))).T.ravel(),
         "n_entries": n_entries,
         "first_entry": n_entries.cumsum() - n_entries,
         "label": places(pc.struct_field(entries, "pop"), pa.array(classes, pa.string()), 0),
@@ -46,30 +52,32 @@ def _link(nodes: pa.Table, feature_ids: list[int], classes: list[str]) -> dict[s
     }
 
 
-def _votes(trees: dict[str, np.ndarray], values: np.ndarray, n_classes: int) -> np.ndarray:
-    """For each row of `values`, the sum over the trees of the class shares in the leaf that it reaches."""
+def _leaves(trees: dict[str, np.ndarray], node: np.ndarray, first_cell: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Walk down from each `node`, reading that walk's features from `cells`, starting at its `first_cell`."""
     feature, threshold, children = trees["feature"], trees["threshold"], trees["children"]
-    votes = np.zeros((len(values), n_classes))
-    for rows in vectors.row_blocks(len(values), len(trees["roots"]), WALKS_PER_STEP):
-        block = values[rows]
-        node = np.repeat(trees["roots"], len(block))
-        row = np.tile(np.arange(len(block)), len(trees["roots"]))
-        first_cell, cells = row * block.shape[1], block.ravel()
-        walking = np.flatnonzero(feature[node] >= 0)
-        for _ in range(MAX_DEPTH):
-            if not len(walking):
-                break
-            at = node[walking]
-            at = children[2 * at + (cells[first_cell[walking] + feature[at]] <= threshold[at])]
-            node[walking] = at
-            walking = walking[feature[at] >= 0]
-        else:
-            raise ValueError(f"A tree has a cycle or more than {MAX_DEPTH} levels.")
-        sizes = trees["n_entries"][node]
-        entry = np.repeat(trees["first_entry"][node] + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-        ballot = np.repeat(row * n_classes, sizes) + trees["label"][entry]
-        votes[rows] = np.bincount(ballot, trees["prob"][entry], len(block) * n_classes).reshape(len(block), -1)
-    return votes
+    walking = np.flatnonzero(trees["is_inner"][node])
+    for _ in range(MAX_DEPTH // LEVELS_PER_CHECK):
+        if not len(walking):
+            return node
+        at, start = node[walking], first_cell[walking]
+        for _ in range(LEVELS_PER_CHECK):
+            at = children[2 * at + (cells[start + feature[at]] <= threshold[at])]
+        node[walking] = at
+        walking = walking[trees["is_inner"][at]]
+    raise ValueError(f"A tree has a cycle or about {MAX_DEPTH} levels.")
+
+
+def _votes(trees: dict[str, np.ndarray], values: np.ndarray, n_classes: int) -> np.ndarray:
+    """For each row of `values`, the class shares of the leaves that it reaches, added up in tree order."""
+    votes, cells = np.zeros(len(values) * n_classes), values.ravel()
+    for some in vectors.row_blocks(len(trees["roots"]), len(values), WALKS_PER_STEP):
+        roots = trees["roots"][some]
+        row = np.tile(np.arange(len(values)), len(roots))
+        leaf = _leaves(trees, roots.repeat(len(values)), row * values.shape[1], cells)
+        sizes = trees["n_entries"][leaf]
+        entry = np.repeat(trees["first_entry"][leaf] + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        np.add.at(votes, np.repeat(row * n_classes, sizes) + trees["label"][entry], trees["prob"][entry])
+    return votes.reshape(len(values), n_classes)
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from genoloom.functions.genotypes import genotype_code, unphased_dosage
 from genoloom.functions.variant_ids import bare_chrom, clean_id, site_of
 from genoloom.operators.records import (
+    ASCII_WHITESPACE,
     FIRST_SAMPLE,
     allele_columns,
     has_sample_field,
@@ -29,7 +30,7 @@ _POSITION_KEY_LENGTH = 12
 
 def model_sites(variants: DataFrame) -> DataFrame:
     """The model's variants that have a site: snp_idx, clean_id, chrom, pos and the 'ref:alt' pair."""
-    sites = variants.withColumn("clean_id", clean_id("snp_id")).withColumn("site", computed_once(site_of("clean_id")))
+    sites = computed_once(variants.withColumn("clean_id", clean_id("snp_id")), site=site_of("clean_id"))
     pair = F.concat_ws(":", "site.ref", "site.alt").alias("pair")
     return sites.where(F.col("site").isNotNull()).select("snp_idx", "clean_id", "site.chrom", "site.pos", pair)
 
@@ -70,27 +71,20 @@ class SiteMatcher:
         positions = model_sites(self.variants).groupBy("chrom", "pos").agg(known.alias("known"))
         positions = positions.select("chrom", "pos", "known", F.col("known.pair").alias("known_pairs"))
 
-        text = F.col("text")
-        position = F.struct(
-            bare_chrom(F.substring_index(text, "\t", 1)).alias("chrom"),
-            F.substring_index(F.substring_index(text, "\t", 2), "\t", -1).alias("pos"),
-        )
-        placed = lines.withColumn("text", F.when(~is_header(), stripped())).select("*", F.inline(F.array(position)))
-        joined = self._join(placed.drop("line_text"), positions, ["chrom", "pos"], how)
+        start = F.ltrim("line_text", F.lit(ASCII_WHITESPACE))
+        leading = F.substring_index(F.when(~is_header(), start), "\t", 2)
+        position = {"chrom": bare_chrom(F.substring_index(leading, "\t", 1)), "pos": F.substring_index(leading, "\t", -1)}
+        joined = self._join(computed_once(lines, **position), positions, ["chrom", "pos"], how)
 
-        fields = F.when(F.col("known_pairs").isNotNull(), split_fields(text))
+        fields = F.when(F.col("known_pairs").isNotNull(), split_fields(stripped()))
         offered = _allele_pairs(F.concat("ref", F.lit(":")), F.lit(""))
         pair = F.when(F.col("alt").contains(","), F.get(F.array_intersect(offered, "known_pairs"), 0)).otherwise(
             F.concat("ref", F.lit(":"), "alt")
         )
         hit = F.get("known", F.array_position("known_pairs", pair).cast("int") - 1)
         allele_no = F.when(F.col("alt").contains(","), F.array_position(offered, F.col("hit.pair"))).otherwise(1)
-        return (
-            joined.withColumn("fields", computed_once(fields))
-            .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in allele_columns().items())))))
-            .withColumn("hit", computed_once(hit))
-            .withColumn("allele_no", allele_no.cast("int"))
-        )
+        parsed = computed_once(computed_once(joined, fields=fields), **allele_columns())
+        return computed_once(parsed, hit=hit).withColumn("allele_no", allele_no.cast("int"))
 
     def calls(self, lines: DataFrame) -> DataFrame:
         """One row per call: upload_id, line_no, allele_no, snp_idx, clean_id, gt and its code."""
@@ -101,9 +95,9 @@ class SiteMatcher:
     def audit(self, lines: DataFrame) -> DataFrame:
         """Per upload, n_lines and how many of them had each of the `OUTCOMES`. Also works on a stream."""
         outcome = (
-            F.when(F.isnull("text"), "n_header")
+            F.when(is_header(), "n_header")
             .when(F.expr("hit is not null and gt is not null"), "n_matched")
-            .when(~has_sample_field(F.col("text")), "n_short")
+            .when(~has_sample_field(stripped()), "n_short")
             .when(F.isnull("known_pairs"), "n_other_position")
             .when(F.isnull("hit"), "n_other_alleles")
             .otherwise("n_no_gt")

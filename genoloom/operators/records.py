@@ -52,8 +52,7 @@ def parse_records(lines: DataFrame, all_samples: bool = False) -> DataFrame:
     """The lines that are records, with fields, chrom, pos, ref, alt and gt in place of line_text."""
     fields = F.col("fields")
     return (
-        lines.where(~is_header())
-        .withColumn("fields", computed_once(split_fields(stripped(), all_samples)))
+        computed_once(lines.where(~is_header()), fields=split_fields(stripped(), all_samples))
         .where(F.size(fields) > FIRST_SAMPLE)
         .withColumns({"chrom": bare_chrom(fields[CHROM]), "pos": fields[POS], **allele_columns()})
         .drop("line_text")

@@ -15,13 +15,13 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def computed_once(value: Column) -> Column:
-    """`value` as a one-row generator, for use in `withColumn`.
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns through a one-row generator.
 
     A filter on an ordinary derived column is pushed down with a copy of the column's expression for every
     mention. It cannot pass a generator, so a costly split or match runs once per row.
     """
-    return F.explode(F.array(value))
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def constant(value: Any, data_type: str) -> Column:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoloom.functions.text import without_prefix
 from genoloom.jobs.filtering import FilterRun, combined_matrix_path, run_filter
 from genoloom.operators import association, cohort, filtering, profiling
 from genoloom.operators.counting import genotype_counts
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
-from genoloom.plans.staging import concurrently, local_frame, materialize, new_folder
+from genoloom.operators.reshaping import collect_header, columns_by_chromosome, take_columns
+from genoloom.plans.staging import concurrently, local_frame, new_folder
 from genoloom.sources.matrix_csv import ALL_CHROMOSOMES, read_data_lines
 from genoloom.sources.storage import ChromosomeFiles
 from genoloom.sources.tables import Tables
@@ -23,7 +25,8 @@ def _written_rows(spark: SparkSession, run: FilterRun) -> DataFrame:
     if run.path is None:
         return local_frame(spark, [], "sample_id string, n_columns int, cells string")
     lines = read_data_lines(spark, ChromosomeFiles.single(spark, run.path, ALL_CHROMOSOMES))
-    return lines.select("sample_id", F.lit(run.n_columns).alias("n_columns"), "cells")
+    cells = without_prefix(F.col("fields"), 1).alias("cells")
+    return lines.select("sample_id", F.lit(run.n_columns).alias("n_columns"), cells)
 
 
 def top_variants_per_chromosome(spark: SparkSession, folder: str, n: int = VARIANTS_PER_CHROMOSOME) -> DataFrame:
@@ -75,13 +78,15 @@ def top_variant_dosage_by_population(spark: SparkSession, folder: str, n: int =
     """Compare populations on the strongest variants: their mean dosage per chromosome."""
     tables = Tables(spark, folder)
     rows, panel = tables.matrix.rows, tables.read("sample_panel")
-    chosen, sizes = concurrently(
+    header, sizes = concurrently(
         spark,
-        lambda: materialize(_located(tables, n).dropna(subset="col_no")),
+        lambda: collect_header(_located(tables, n).select("chrom", "col_no").dropna().distinct()),
         lambda: cohort.population_sizes(cohort.labelled_samples(rows, panel)),
     )
-    counts = genotype_counts(rows, cohort.known_labels(panel), ["pop"])
-    return association.mean_dosage_by_population(counts, chosen, sizes)
+    widths = {chrom: len(columns) for chrom, columns in columns_by_chromosome(header).items()}
+    chosen = take_columns(rows.where(F.col("chrom").isin(*widths)), header)
+    counts = genotype_counts(chosen, cohort.known_labels(panel), ["pop"])
+    return association.mean_dosage_by_population(counts, widths, sizes)
 
 
 def parse_variant_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import AUTOSOMES, SCHEMAS, GenotypeMatrix
 from genoloom.functions import vectors
+from genoloom.functions.text import first_csv_field, quote_csv, unquote_csv, without_prefix
 from genoloom.operators.reshaping import collect_header
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import local_frame
@@ -28,7 +29,6 @@ from genoloom.sources.storage import ChromosomeFiles, split_header
 ALL_CHROMOSOMES = 0
 # Spellings of a missing cell, in lower case.
 MISSING_CELLS = frozenset({"", ".", "<na>", "n/a", "na", "nan", "none", "null"})
-_FIRST_FIELD = r'^("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _header_line(snp_ids: list[str]) -> str:
@@ -37,16 +37,6 @@ def _header_line(snp_ids: list[str]) -> str:
     return line.getvalue()
 
 
-def _quoted(field: Column) -> Column:
-    wrapped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike('^$|[",]'), wrapped).otherwise(field)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike('^".*"$'), inner).otherwise(field)
-
-
 def _lines(rows: DataFrame, header_lines: dict[int, str]) -> DataFrame:
     """Matrix rows as text, with a chromosome's header ahead of its first row in every task."""
     headers = rows.sparkSession.sparkContext.broadcast(header_lines)
@@ -58,10 +48,11 @@ def _lines(rows: DataFrame, header_lines: dict[int, str]) -> DataFrame:
             for chrom in set(batch["chrom"].unique().to_pylist()) - started:
                 started.add(chrom)
                 yield pa.record_batch([[chrom], [False], [headers.value[chrom]]], schema=schema)
-            lines = pc.binary_join_element_wise(batch["field"], vectors.to_fields(batch["dosages"]), "")
-            yield pa.record_batch([batch["chrom"], pa.repeat(True, len(lines)), lines], schema=schema)
+            for some in vectors.in_slices(batch):
+                lines = pc.binary_join_element_wise(some["field"], vectors.to_fields(some["dosages"]), "")
+                yield pa.record_batch([some["chrom"], pa.repeat(True, len(lines)), lines], schema=schema)
 
-    fields = rows.select("chrom", _quoted(F.col("sample_id")).alias("field"), "dosages")
+    fields = rows.select("chrom", quote_csv(F.col("sample_id")).alias("field"), "dosages")
     return fields.mapInArrow(render, "chrom int, is_data boolean, line string")
 
 
@@ -83,49 +74,43 @@ def write_chromosome_csvs(matrix: GenotypeMatrix, folder: str) -> str:
 
 
 def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
-    """The data lines as sample_id, chrom and `cells`, the unparsed rest (null if the line has none).
+    """The data lines as sample_id, chrom and `fields`: the unparsed cells, each after its comma.
 
     A line that starts like a header must be one of the known headers. Otherwise the parts of a folder
     disagree about their columns, and reading fails.
     """
     if not files.paths:
-        return local_frame(spark, [], "sample_id string, chrom int, cells string")
+        return local_frame(spark, [], "sample_id string, chrom int, fields string")
     line = F.col("value")
-    first_field = F.when(line.startswith('"'), F.regexp_extract(line, _FIRST_FIELD, 1)).otherwise(
-        F.substring_index(line, ",", 1)
-    )
+    first_field = first_csv_field(line)
     header_rows = [{"value": header} for header in files.header_lines.values()]
     known = local_frame(spark, header_rows, "value string").select(first_field, F.sha2(line, 256)).collect()
     index_names, digests = zip(*known)
     mismatch = F.raise_error(F.concat(F.lit("Unexpected header line in "), "_metadata.file_path"))
     is_header = F.when(~first_field.isin(*index_names), False).when(F.sha2(line, 256).isin(*digests), True)
-    rest = F.substr(line, F.length(first_field) + 2)
     return (
         spark.read.text(list(files.paths.values()))
         .where(F.when(line == "", False).otherwise(~is_header.otherwise(mismatch)))
         .select(
-            _unquoted(first_field).alias("sample_id"),
+            unquote_csv(first_field).alias("sample_id"),
             files.chrom.alias("chrom"),
-            F.when(line != first_field, rest).alias("cells"),
+            without_prefix(line, F.octet_length(first_field)).alias("fields"),
         )
     )
 
 
-def _parse_cell(text: str) -> int | None:
-    if text.strip().lower() in MISSING_CELLS:
-        return None
-    number = float(text.strip().strip('"'))
+def _parse_cell(text: str) -> int:
+    bare = text.strip().strip('"')
+    if bare.lower() in MISSING_CELLS:
+        return vectors.MISSING
+    number = float(bare)
     if not number.is_integer() or abs(number) > 127:
         raise ValueError(f"{text!r} is not a dosage.")
     return int(number)
 
 
-def _parse_cells(cells: pa.Array) -> pa.Array:
-    """Split lines of cells. A batch has only a handful of spellings, and each is parsed once."""
-    fields = pc.split_pattern(cells, ",")
-    spellings = fields.flatten().dictionary_encode()
-    dosages = pa.array(map(_parse_cell, spellings.dictionary.to_pylist()), pa.int8())
-    return pa.ListArray.from_arrays(fields.offsets, dosages.take(spellings.indices))
+def _parse_fields(fields: pa.Array) -> pa.Array:
+    return vectors.from_fields(fields, _parse_cell)
 
 
 def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFrame:
@@ -137,10 +122,8 @@ def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFr
 
 
 def _read(spark: SparkSession, files: ChromosomeFiles) -> GenotypeMatrix:
-    dosages = vectors.map_batches(_parse_cells, "cells", "array<tinyint>")
-    rows = read_data_lines(spark, files).select(
-        "sample_id", "chrom", F.coalesce(dosages, F.array().cast("array<tinyint>")).alias("dosages")
-    )
+    dosages = vectors.map_batches(_parse_fields, "fields", "array<tinyint>")
+    rows = read_data_lines(spark, files).select("sample_id", "chrom", dosages.alias("dosages"))
     return GenotypeMatrix(_header_columns(spark, files.header_lines), rows)
 
 

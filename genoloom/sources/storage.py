@@ -48,11 +48,11 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     """
     file_system, location = _locate(spark, path)
     java_io = spark._jvm.java.io
-    files = file_system.listFiles(location, False)
+    files = file_system.listStatusIterator(location)
     while files.hasNext():
         status = files.next()
         file = status.getPath()
-        if status.getLen() == 0 or file.getName().startswith(("_", ".")):
+        if file.getName().startswith(("_", ".")) or not status.isFile() or not status.getLen():
             continue
         codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
         codec = codecs.getCodec(file)
