@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genoloom.datasets import CHROMOSOMES, SCHEMAS
+from genoloom.datasets import SCHEMAS
 from genoloom.jobs import chain, filtering, loading, scoring, training
 from genoloom.jobs.features import FeatureSettings
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
@@ -102,12 +102,12 @@ def _chain(spark: SparkSession, options: Options) -> None:
 
 def _load_matrix(spark: SparkSession, options: Options) -> None:
     """Store per-chromosome matrix CSV files as a long Parquet table."""
-    loading.load_matrix(spark, options.matrices, CHROMOSOMES, options.output)
+    loading.load_matrix(spark, options.matrices, options.output)
 
 
 def _load_pvalues(spark: SparkSession, options: Options) -> None:
     """Store per-chromosome p-value CSV files as a typed Parquet table."""
-    loading.load_pvalues(spark, options.pvalues, CHROMOSOMES, options.output, _pvalue_columns(options))
+    loading.load_pvalues(spark, options.pvalues, options.output, _pvalue_columns(options))
 
 
 def _load_calls(spark: SparkSession, options: Options) -> None:

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 AUTOSOMES = tuple(range(1, 23))
-# Chromosome 23 is X.
-CHROMOSOMES = (*AUTOSOMES, 23)
 
 SCHEMAS = {
     "matrix_columns": "chrom int, col_no int, snp_id string",

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
@@ -16,7 +15,7 @@ from genoloom.operators.records import parse_records
 from genoloom.operators.reshaping import absent_rows, long_cells
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import materialize
-from genoloom.sources.call_files import read_numbered_lines
+from genoloom.sources.call_files import FileId, read_numbered_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
@@ -28,20 +27,18 @@ log = logging.getLogger(__name__)
 FILTERED_COLUMNS = {"sample_id": "string", "column_idx": "int", "chrom": "int", "snp_id": "string", "dosage": "int"}
 
 
-def load_matrix(spark: SparkSession, template: str, chroms: Iterable[int], path: str) -> DataFrame:
+def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
     """Store wide per-chromosome CSV files as one row per cell, split by chromosome."""
-    return store(long_cells(read_chromosome_csvs(spark, template, chroms)), path, "chrom")
+    return store(long_cells(read_chromosome_csvs(spark, template)), path, "chrom")
 
 
-def load_pvalues(
-    spark: SparkSession, template: str, chroms: Iterable[int], path: str, columns: PValueColumns = PValueColumns()
-) -> DataFrame:
+def load_pvalues(spark: SparkSession, template: str, path: str, columns: PValueColumns = PValueColumns()) -> DataFrame:
     """Store per-chromosome p-value CSV files, and return the rows whose p-value is a number.
 
     Those go to the partition kind=typed. The others go to kind=set_aside with their text, and are counted
     in the log.
     """
-    rows = read_pvalue_csvs(spark, template, chroms, columns).withColumnRenamed("p_value", "text")
+    rows = read_pvalue_csvs(spark, template, columns=columns).withColumnRenamed("p_value", "text")
     parsed = rows.withColumn("p_value", parse_p_value(F.col("text")))
     sorted_out = {
         "text": F.when(F.isnull("p_value"), F.col("text")),
@@ -58,9 +55,9 @@ def load_labels(spark: SparkSession, panel_tsv: str, matrix_rows: DataFrame, pat
     return store(labelled_samples(matrix_rows, read_panel_tsv(spark, panel_tsv)), path)
 
 
-def load_records(spark: SparkSession, call_folder: str, path: str, upload_id: Column | None = None) -> DataFrame:
+def load_records(spark: SparkSession, call_folder: str, path: str, id_of: FileId = F.col) -> DataFrame:
     """Store the records of all call files below a folder, each with its line's place in its file."""
-    records = parse_records(read_numbered_lines(spark, call_folder, upload_id))
+    records = parse_records(read_numbered_lines(spark, call_folder, id_of))
     file_line = F.col("line_no").alias("file_line")
     return store(records.select("upload_id", file_line, "chrom", "pos", "ref", "alt", "gt"), path)
 

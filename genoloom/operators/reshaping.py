@@ -21,12 +21,12 @@ from genoloom.plans.staging import collect_bounded
 MAX_COLUMNS = 20_000_000
 
 
-def collect_header(columns: DataFrame, order: str = "col_no") -> pa.Table:
+def collect_header(columns: DataFrame, order: str = "col_no", max_columns: int = MAX_COLUMNS) -> pa.Table:
     """`columns` as a header in (chrom, `order`) order.
 
     A header has one entry per cell of a single sample's row, so its size is independent of the cohort's.
     """
-    table = collect_bounded(columns, MAX_COLUMNS, "matrix columns")
+    table = collect_bounded(columns, max_columns, "matrix columns")
     return table.sort_by([("chrom", "ascending"), (order, "ascending")]).combine_chunks()
 
 

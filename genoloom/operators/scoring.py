@@ -44,24 +44,28 @@ class Coding(Enum):
 def gate(uploads: DataFrame, calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
     """Every upload with its sample_id, status, evidence, and, if it is accepted, its calls in each `Coding`.
 
-    The status is 'bad_file_type', 'too_few_calls' or 'accepted'. Calls are first cut to the last one per
-    variant, so an upload's list is no longer than the model's however many lines it has. Codings that a
-    later step does not read are pruned from the plan.
+    The status is 'bad_file_type', 'damaged_file' (if `uploads` has a column `damaged` that says so),
+    'too_few_calls' or 'accepted'. Calls are first cut to the last one per variant, so an upload's list is no
+    longer than the model's however many lines it has. Codings that no later step reads are pruned.
     """
-    evidence = last_calls(calls).groupBy("upload_id").agg(
-        F.sum("n_calls").alias("matched_lines"),
-        F.count("*").alias("distinct_variants"),
-        *(F.expr(f"collect_list(struct(snp_idx, {coding.value} as value))").alias(coding.column) for coding in Coding),
-    )
+    lists = {coding.column: F.expr(f"collect_list(struct(snp_idx, {coding.value} as value))") for coding in Coding}
+    counts = {"matched_lines": F.sum("n_calls"), "distinct_variants": F.count("*")}
+    totals = [total.alias(name) for name, total in {**counts, **lists}.items()]
+    evidence = last_calls(calls).groupBy("upload_id").agg(*totals)
+
     right_type = is_call_file(F.col("file_name"))
-    enough = F.zeroifnull("matched_lines") >= min_calls
-    return uploads.join(evidence, "upload_id", "left").withColumns(
-        {
-            "sample_id": sample_id_of(F.col("job_id")),
-            "status": F.when(~right_type, "bad_file_type").when(~enough, "too_few_calls").otherwise("accepted"),
-            **{name: F.when(right_type, F.zeroifnull(name)) for name in ("matched_lines", "distinct_variants")},
-            **{coding.column: F.when(right_type & enough, F.coalesce(coding.column, F.array())) for coding in Coding},
-        }
+    damaged = F.col("damaged") if "damaged" in uploads.columns else F.lit(False)
+    status = (
+        F.when(~right_type, "bad_file_type")
+        .when(damaged, "damaged_file")
+        .when(F.zeroifnull("matched_lines") < min_calls, "too_few_calls")
+        .otherwise("accepted")
+    )
+    return (
+        uploads.join(evidence, "upload_id", "left")
+        .withColumns({"sample_id": sample_id_of(F.col("job_id")), "status": status})
+        .withColumns({name: F.when(right_type & ~damaged, F.zeroifnull(name)) for name in counts})
+        .withColumns({name: F.when(F.col("status") == "accepted", F.coalesce(name, F.array())) for name in lists})
     )
 
 

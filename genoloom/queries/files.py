@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.datasets import CHROMOSOMES
 from genoloom.jobs import loading
 from genoloom.plans.staging import new_folder
 from genoloom.sources.call_files import write_call_files, written_upload_id
@@ -24,7 +23,7 @@ def ingest_matrix_csv(spark: SparkSession, folder: str, output: str | None = Non
     """Load wide per-chromosome CSV files into a long table of cells, and total each stored column."""
     output = output or new_folder(spark, "matrix")
     template = write_chromosome_csvs(Tables(spark, folder).matrix, f"{output}/genotypes")
-    cells = loading.load_matrix(spark, template, CHROMOSOMES, f"{output}/cells.parquet")
+    cells = loading.load_matrix(spark, template, f"{output}/cells.parquet")
     return cells.groupBy("chrom", "col_no", "snp_id").agg(
         F.count("*").alias("n_samples"),
         F.count("dosage").alias("n_called"),
@@ -36,7 +35,7 @@ def ingest_pvalue_csv(spark: SparkSession, folder: str, output: str | None = Non
     """Load per-chromosome p-value CSV files as typed rows, setting aside values that are not numbers."""
     output = output or new_folder(spark, "pvalues")
     template = write_pvalue_csvs(Tables(spark, folder).read("variant_pvalues"), f"{output}/pvalues")
-    return loading.load_pvalues(spark, template, CHROMOSOMES, f"{output}/pvalues.parquet")
+    return loading.load_pvalues(spark, template, f"{output}/pvalues.parquet")
 
 
 def ingest_panel_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def ingest_vcf_folder(spark: SparkSession, folder: str, output: str | None = Non
     """Load a folder of plain and gzip call files into one table of records that keeps each file's line order."""
     tables, output = Tables(spark, folder), output or new_folder(spark, "calls")
     write_call_files(tables.read("uploads"), tables.read("vcf_lines"), f"{output}/uploads")
-    return loading.load_records(spark, f"{output}/uploads", f"{output}/records.parquet", written_upload_id())
+    return loading.load_records(spark, f"{output}/uploads", f"{output}/records.parquet", written_upload_id)
 
 
 def export_filtered_genotypes(spark: SparkSession, folder: str, n: int = 100, output: str | None = None) -> DataFrame:

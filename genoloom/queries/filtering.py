@@ -53,7 +53,8 @@ def duplicate_variant_ids(spark: SparkSession, folder: str, n: int = VARIANTS_PE
 def filter_run_report(spark: SparkSession, folder: str, n: int = VARIANTS_PER_CHROMOSOME) -> DataFrame:
     """Account for a filter run: per autosome, what is read, dropped and kept, or why it is skipped."""
     tables = Tables(spark, folder)
-    return filtering.run_report(tables.matrix, tables.read("variant_pvalues"), _located(tables, n))
+    matrix, pvalues = tables.matrix, tables.read("variant_pvalues")
+    return filtering.run_report(matrix.columns, pvalues, _located(tables, n), matrix_rows=matrix.rows)
 
 
 def filter_one_chromosome(

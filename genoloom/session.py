@@ -14,6 +14,8 @@ SETTINGS = {
     # Genotypes compress to under two bits a cell, so few bytes already mean much work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A training run compiles a few hundred small plans, and later steps reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

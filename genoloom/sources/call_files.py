@@ -1,15 +1,19 @@
 """Folders of VCF call files, plain or gzip-compressed.
 
 Plain files are read in splits, however large they are. A gzip file cannot be split and takes one task.
-Lines end at a line feed, and a byte order mark at the start of a file is skipped.
+Lines end at a line feed, and a byte order mark at the start of a file is skipped. As everywhere in Spark,
+files whose names start with '_' or '.' are hidden.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from urllib.parse import quote
 
@@ -19,14 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import local_frame, materialize, new_folder
+from genoloom.plans.staging import concurrently, local_frame, materialize, new_folder
 from genoloom.sources.storage import absolute_uri, exists, literal_path, store
 
+log = logging.getLogger(__name__)
+
 CALL_FILE_PATTERN = "*.{vcf,vcf.gz}"
 LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
 
+# Makes a file's upload_id from the name of the column with its URI. `F.col` keeps the URI itself.
+FileId = Callable[[str], Column]
+
 
 def _without_invalid_bytes(line: Column) -> Column:
     """Drop bytes that are not UTF-8. A line feed, which no line holds, shields real replacement characters."""
@@ -37,54 +46,96 @@ def _without_invalid_bytes(line: Column) -> Column:
     )
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind one of Spark's URIs, for use inside a task."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(uri, safe="%/:@")))
+
+
+def _is_damaged(uri: str) -> bool:
+    """Whether a gzip file is cut short, fails its checksum, or is not gzip at all."""
+    if not uri.endswith(".vcf.gz"):
+        return False
+    file_system, path = _open_store(uri)
+    with file_system.open_input_stream(path, compression=None) as packed, gzip.open(packed) as content:
+        try:
+            content.seek(0, io.SEEK_END)
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return True
+    return False
+
+
 def describe_uploads(files: DataFrame) -> DataFrame:
-    """File URIs in the column `uri` as uploads: the URI is the upload_id and its digest the job_id."""
+    """File URIs in the column `uri` as uploads: the URI is the upload_id and its digest the job_id.
+
+    Spark's reader either fails on a broken gzip file or silently stops at the break. So each one is first
+    unpacked once, on the executors, to fill the column `damaged`.
+    """
+
+    def check(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_is_damaged, uris.to_pylist()), pa.bool_())
+
     uri = F.replace("uri", F.lit(":///"), F.lit(":/"))
     name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return files.select(uri.alias("upload_id"), F.md5(uri).alias("job_id"), name.alias("file_name"))
+    uploads = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri").select(
+        uri.alias("upload_id"),
+        F.md5(uri).alias("job_id"),
+        name.alias("file_name"),
+        F.arrow_udf(check, "boolean")("uri").alias("damaged"),
+    )
+    return materialize(uploads)
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as an upload, also empty ones and those of other types. Opens none."""
+    """Every file below `folder` as an upload, also empty ones and those of other types."""
     listing = spark.read.option("recursiveFileLookup", True).text(literal_path(folder)).inputFiles()
     return describe_uploads(local_frame(spark, [{"uri": uri} for uri in listing], "uri string"))
 
 
-def read_ordered_lines(spark: SparkSession, paths: Sequence[str], upload_id: Column | None = None) -> DataFrame:
-    """The lines of the call files at or below `paths`. A damaged file gives its lines up to the damage.
+def read_ordered_lines(spark: SparkSession, paths: Sequence[str], id_of: FileId = F.col) -> DataFrame:
+    """The lines of the call files at or below `paths`. A damaged file gives those up to the damage.
 
     line_no is a struct that orders a file's lines without numbering them, which is all that scoring needs.
-    `upload_id` is an expression on `_metadata` that tells the files apart; by default, as in `list_uploads`.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN, ignoreCorruptFiles=True)
     order = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
     return reader.text([literal_path(path) for path in paths], lineSep="\n").select(
-        (F.col("_metadata.file_path") if upload_id is None else upload_id).alias("upload_id"),
+        id_of("_metadata.file_path").alias("upload_id"),
         order.alias("line_no"),
         _without_invalid_bytes(F.col("value")).alias("line_text"),
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, upload_id: Column | None = None) -> DataFrame:
-    """`read_ordered_lines` of a folder, with line_no as the 1-based place in the file.
+def _damaged_files(spark: SparkSession, folder: str) -> DataFrame:
+    damaged = list_uploads(spark, folder).where("damaged")
+    if examples := [file.upload_id for file in damaged.take(5)]:
+        log.warning("Leaving out %d damaged files, among them %s.", damaged.count(), examples)
+    return damaged
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, id_of: FileId = F.col) -> DataFrame:
+    """The lines of the undamaged call files below `folder`, with line_no as the 1-based place in the file.
 
     A split's rows are shifted by the line counts of the splits before it, so no text is shuffled or sorted.
     The lines are staged first: Spark may cut the files elsewhere when it scans them again, and a large gzip
     file, which a single task must unpack, can then be parsed by many.
     """
-    lines = read_ordered_lines(spark, [folder], upload_id).select("upload_id", "line_no.*", "line_text")
-    staged = store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    lines = read_ordered_lines(spark, [folder], id_of).select("upload_id", "line_no.*", "line_text")
+    staged, damaged = concurrently(
+        spark,
+        lambda: store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE),
+        lambda: _damaged_files(spark, folder).select(id_of("upload_id").alias("upload_id")),
+    )
     split = ["upload_id", "split"]
     spans = staged.groupBy(split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
-    shifts = materialize(spans.select(*split, (last_line - F.col("last_row")).alias("shift")))
-    shifted = lookup_join(staged, shifts, split, salt_by=["row"])
+    shifts = spans.select(*split, (last_line - F.col("last_row")).alias("shift"))
+    shifted = lookup_join(staged, materialize(shifts.join(damaged, "upload_id", "left_anti")), split, salt_by=["row"])
     return shifted.select("upload_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def written_upload_id() -> Column:
+def written_upload_id(uri: str) -> Column:
     """The upload_id that `write_call_files` puts at the start of a file's name."""
-    return F.substring_index("_metadata.file_name", "_", 1).cast("bigint")
+    return F.substring_index(F.substring_index(uri, "/", -1), "_", 1).cast("bigint")
 
 
 def _encode(names: pa.Array, texts: pa.Array) -> pa.Array:
@@ -101,8 +152,8 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     spark = uploads.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
-    target = re.sub(r"^s3a:", "s3:", quote(absolute_uri(spark, folder), safe="%/:@"))
-    file_system, root = FileSystem.from_uri(target)
+    target = absolute_uri(spark, folder)
+    file_system, root = _open_store(target)
     file_system.create_dir(root)
 
     ending = F.right(F.regexp_replace("file_name", r"[^\w. -]", "_"), F.lit(KEPT_NAME_LENGTH))
@@ -120,7 +171,7 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     encoded = padded.select("name", "segment", F.arrow_udf(_encode, "binary")("name", "text").alias("content"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(target)
+        file_system, root = _open_store(target)
         pieces = (piece for batch in batches for piece in zip(batch["name"].to_pylist(), batch["content"]))
         for name, contents in groupby(pieces, key=lambda piece: piece[0]):
             unfinished = f"{root}/.{uuid.uuid4().hex}"

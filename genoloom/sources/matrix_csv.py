@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.datasets import AUTOSOMES, SCHEMAS, GenotypeMatrix
+from genoloom.datasets import SCHEMAS, GenotypeMatrix
 from genoloom.functions import vectors
 from genoloom.functions.text import first_csv_field, quote_csv, unquote_csv, without_prefix
 from genoloom.operators.reshaping import collect_header
@@ -132,8 +132,6 @@ def read_matrix_csv(spark: SparkSession, path: str, chrom: int = ALL_CHROMOSOMES
     return _read(spark, ChromosomeFiles.single(spark, path, chrom))
 
 
-def read_chromosome_csvs(
-    spark: SparkSession, template: str, chroms: Iterable[int] = AUTOSOMES
-) -> GenotypeMatrix:
-    """The wide CSV files at `template`, with `{}` for the chromosome, as one matrix."""
+def read_chromosome_csvs(spark: SparkSession, template: str, chroms: Iterable[int] | None = None) -> GenotypeMatrix:
+    """The wide CSV files at `template`, with `{}` for the chromosome, as one matrix; by default all of them."""
     return _read(spark, ChromosomeFiles.from_template(spark, template, chroms))

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.datasets import AUTOSOMES
 from genoloom.plans.staging import local_frame
 from genoloom.sources.storage import CSV_OPTIONS, ChromosomeFiles, read_fields, split_header
 
@@ -57,7 +56,7 @@ def read_pvalue_csv(
 def read_pvalue_csvs(
     spark: SparkSession,
     template: str,
-    chroms: Iterable[int] = AUTOSOMES,
+    chroms: Iterable[int] | None = None,
     columns: PValueColumns = PValueColumns(),
 ) -> DataFrame:
     """The files at `template`, with `{}` for the chromosome, as chrom, snp_id and p_value text.

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.plans.staging import default_setting
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,10 +41,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders in which a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{literal_path(folder)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+def find(spark: SparkSession, template: str) -> Iterator[str]:
+    """The paths that match `template`, in which `{}` stands for any part of a name, in descending order."""
+    file_system, pattern = _locate(spark, "*".join(map(literal_path, template.split("{}"))))
+    matches = file_system.globStatus(pattern) or []
+    return (matches[place].getPath().toString() for place in reversed(range(len(matches))))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
@@ -47,19 +54,19 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     Only that line is read, so a header costs the same whatever the size of the file.
     """
     file_system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
     files = file_system.listStatusIterator(location)
     while files.hasNext():
         status = files.next()
         file = status.getPath()
         if file.getName().startswith(("_", ".")) or not status.isFile() or not status.getLen():
             continue
-        codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+        codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
         codec = codecs.getCodec(file)
         stream = file_system.open(file)
         try:
-            text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            return (java_io.BufferedReader(text).readLine() or "").removeprefix("\N{BOM}") or None
+            stream = codec.createInputStream(stream) if codec else stream
+            text = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
+            return (text.readLine() or "").removeprefix("\N{BOM}") or None
         finally:
             stream.close()
     return None
@@ -92,17 +99,20 @@ class ChromosomeFiles:
         return cls({chrom: literal_path(path)}, {chrom: header}, F.lit(chrom))
 
     @classmethod
-    def from_template(cls, spark: SparkSession, template: str, chroms: Iterable[int]) -> ChromosomeFiles:
-        """The files found by putting each chromosome for `{}`. Absent and empty ones are left out."""
+    def from_template(cls, spark: SparkSession, template: str, chroms: Iterable[int] | None) -> ChromosomeFiles:
+        """The non-empty files that have one of `chroms`, or else any number, in the place of `{}`."""
         if "{}" not in template:
             raise ValueError(f"The path template {template!r} has no {{}} for the chromosome.")
+        pieces = re.sub(r"^[^/]*/+", "/", absolute_uri(spark, template)).split(quote("{}"))
+        pattern = "(-?[0-9]+)".join(map(re.escape, pieces))
+        if chroms is None:
+            matches = (re.search(pattern, absolute_uri(spark, path)) for path in find(spark, template))
+            chroms = sorted({int(match[1]) for match in matches if match})
         paths = {chrom: template.replace("{}", str(chrom)) for chrom in chroms}
         lines = {chrom: first_line(spark, path) for chrom, path in paths.items() if exists(spark, path)}
         lines = {chrom: line for chrom, line in lines.items() if line is not None}
-        encoded = re.sub(r"^[^/]*/+", "/", absolute_uri(spark, template))
-        pattern = "([0-9]+)".join(rf"\Q{piece}\E" for piece in encoded.split("%7B%7D"))
-        chrom = F.regexp_extract("_metadata.file_path", pattern, 1).cast("int")
-        return cls({chrom: literal_path(paths[chrom]) for chrom in lines}, lines, chrom)
+        chrom_of_row = F.regexp_extract("_metadata.file_path", pattern, 1).cast("int")
+        return cls({chrom: literal_path(paths[chrom]) for chrom in lines}, lines, chrom_of_row)
 
 
 # Standard CSV quoting, with every field kept exactly as it is.

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.plans.staging import local_frame
-from genoloom.sources.storage import finished_subfolders, literal_path, store
+from genoloom.sources.storage import exists, find, literal_path, store
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,12 @@ class VersionedTable:
     def _live(self, before: int | None = None) -> dict[int, str]:
         """The subfolders that make up the table, by version: the last whole one and the changes after it."""
         live = {}
-        for name in finished_subfolders(self.spark, self.path):
-            version, kind, _ = name.split("-")
-            if before is None or int(version) < before:
+        for folder in find(self.spark, f"{self.path}/{{}}-{{}}-{{}}"):
+            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
+            if (before is None or int(version) < before) and exists(self.spark, f"{folder}/_SUCCESS"):
+                live[int(version)] = literal_path(folder)
                 if kind == "whole":
-                    live.clear()
-                live[int(version)] = literal_path(f"{self.path}/{name}")
+                    break
         return live
 
     def _rows(self, live: dict[int, str]) -> DataFrame:
@@ -45,7 +47,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*live.values())
 
     def _write(self, frame: DataFrame, version: int, kind: str, *partition_by: str) -> None:
-        store(frame, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", *partition_by)
+        store(frame, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", *partition_by, **MARK_SUCCESS)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -58,8 +60,7 @@ class VersionedTable:
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Store already merged `changes` as `version`. Applying a version again leaves the table as it is."""
-        earlier = self._live(before=version)
-        if self.merge and len(earlier) >= self.max_live_versions:
+        if self.merge and len(earlier := self._live(before=version)) >= self.max_live_versions:
             self._write(self.merge(changes.unionByName(self._rows(earlier))), version, "whole")
         else:
             self._write(changes, version, "changes")

@@ -80,6 +80,7 @@ PVALUES = {
     6: [("6:100:A:G", "0.01")],
     7: [("7:200:A:G", "0.01")],
     23: [("X:5:A:T", "1e-30")],
+    26: [("#MT\\5", "0.4")],
 }
 
 MODEL_VARIANTS = [

@@ -24,7 +24,7 @@ def read_parts(path):
 @pytest.fixture(scope="module")
 def study(spark, tmp_path_factory):
     """Chromosomes 1 and 2 are complete; 3 lacks p-values, 4 a matrix, 5 numbers and 6 any overlap."""
-    folder, random = tmp_path_factory.mktemp("study"), np.random.default_rng(11)
+    folder, random = tmp_path_factory.mktemp("study [é+%]"), np.random.default_rng(11)
     samples = [f"s{number:02d}" for number in range(60)]
     pd.DataFrame({"sample": samples, "pop": POPS * 20}).to_csv(folder / "panel.tsv", sep="\t", index=False)
     genomes = {pop: ["##fileformat=VCFv4.2"] for pop in POPS}
@@ -48,6 +48,8 @@ def study(spark, tmp_path_factory):
     (calls / "FIN.vcf").write_bytes(texts["FIN"].replace(b"chr", b"ch\xffr"))
     (calls / "JPT.vcf.gz").write_bytes(gzip.compress(texts["JPT"]))
     (calls / "XYZ.vcf").write_bytes(texts["XYZ"].replace(b"\n", b"\r\n"))
+    # Deliberately broken uploads.
+    (calls / "cut.vcf.gz").write_bytes(gzip.compress(texts["FIN"] * 50)[:-30])
     (calls / "not gzip.vcf.gz").write_bytes(texts["FIN"])
     (calls / "empty.vcf").write_bytes(b"")
     (calls / "notes.txt").write_bytes(texts["FIN"])
@@ -68,7 +70,8 @@ EXPECTED_OUTCOMES = {
     "FIN.vcf": ("scored", "FIN"),
     "JPT.vcf.gz": ("scored", "JPT"),
     "XYZ.vcf": ("scored", "XYZ"),
-    "not%20gzip.vcf.gz": ("too_few_calls", None),
+    "not%20gzip.vcf.gz": ("damaged_file", None),
+    "cut.vcf.gz": ("damaged_file", None),
     "empty.vcf": ("too_few_calls", None),
     "notes.txt": ("bad_file_type", None),
 }

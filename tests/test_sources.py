@@ -72,7 +72,7 @@ def test_written_chromosomes_are_plain_csv_and_read_back_unchanged(spark, awkwar
     template = write_chromosome_csvs(matrix, str(folder / "out"))
     for part in (folder / "out" / "chrom=1").glob("part-*"):
         assert next(csv.reader(part.read_text().splitlines())) == ["", *awkward.HEADERS[1]]
-    again = read_chromosome_csvs(spark, template, range(1, 24))
+    again = read_chromosome_csvs(spark, template)
     assert rows_of(again.rows) == rows_of(matrix.rows)
     assert rows_of(again.columns) == rows_of(matrix.columns.where("chrom != 7"))
 
@@ -100,7 +100,7 @@ def test_a_bad_column_choice_is_rejected(spark, folder, choice, error):
 
 def test_p_values_that_are_not_numbers_are_set_aside_and_counted(spark, folder, caplog):
     write(folder / "p3.csv", "c,pos,SNP,P_Value\n3,1,a,0.1\n3,2,b,NA\n3,3,c,")
-    typed = loading.load_pvalues(spark, f"{folder}/p{{}}.csv", [3], str(folder.parent / "stored"))
+    typed = loading.load_pvalues(spark, f"{folder}/p{{}}.csv", str(folder.parent / "stored"))
     assert rows_of(typed) == [(3, "a", 0.1)]
     set_aside = spark.read.parquet(str(folder.parent / "stored" / "kind=set_aside"))
     assert rows_of(set_aside, "snp_id", "text") == [("b", "NA"), ("c", None)]
@@ -152,6 +152,13 @@ def test_undecodable_bytes_are_dropped(spark, folder, name):
     assert read == [(number, line.decode(errors="ignore")) for number, line in enumerate(lines, 1)]
 
 
+def test_a_damaged_file_is_reported_and_never_loaded_in_part(spark, folder, caplog):
+    (folder / "cut.vcf.gz").write_bytes(gzip.compress(b"line\n" * 100_000)[:-12])
+    write(folder / "whole.vcf.gz", "kept\n")
+    assert rows_of(call_files.read_numbered_lines(spark, str(folder)), "line_text") == [("kept",)]
+    assert "Leaving out 1 damaged files" in caplog.text and "cut.vcf.gz" in caplog.text
+
+
 def test_uploads_are_restored_as_files(spark, awkward_tables, folder):
     tables, target = Tables(spark, awkward_tables), folder / "uploads"
     call_files.write_call_files(tables.read("uploads"), tables.read("vcf_lines"), str(target))
