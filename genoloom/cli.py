@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,8 @@ def _training_settings(options: Options) -> training.TrainingSettings:
 
 
 def _scoring_settings(options: Options) -> scoring.ScoringSettings:
-    coding = Coding.UNPHASED if options.unphased else Coding.STRICT
-    return scoring.ScoringSettings(options.min_calls, coding, options.name_by_substring)
+    coding = Coding[options.coding.upper()]
+    return scoring.ScoringSettings(options.min_calls, coding, options.fill_with_modes, options.name_by_substring)
 
 
 def _populations(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -155,7 +155,13 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_scoring_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--min-calls", type=int, default=MIN_CALLS, help="matching lines that a file needs")
-    parser.add_argument("--unphased", action="store_true", help="read 0|1 as 0/1, and unreadable genotypes as 0")
+    parser.add_argument(
+        "--coding",
+        choices=[coding.name.lower() for coding in Coding],
+        default="strict",
+        help="strict codes an unreadable genotype as -1 and readable_only as a gap; unphased also reads 0|1 as 0/1",
+    )
+    parser.add_argument("--fill-with-modes", action="store_true", help="fill gaps as in training instead of with 0")
     parser.add_argument("--name-by-substring", action="store_true", help="name calls by the first containing id")
 
 

@@ -18,7 +18,7 @@ SCHEMAS = {
     "vcf_lines": "upload_id bigint, line_no bigint, line_text string",
     "model_variants": (
         "snp_idx bigint, snp_id string, chunk_no int, mean_dosage double, std_dosage double, "
-        "loadings array<double>"
+        "loadings array<double>, mode_dosage int"
     ),
     "model_columns": "feature_idx bigint, feature_name string",
     "model_nodes": (
@@ -48,8 +48,8 @@ class GenotypeMatrix:
 class SavedModel:
     """A trained classifier as three tables.
 
-    `variants` is the ordered variant list with each variant's scaler and component loadings, `columns`
-    names the forest's inputs, and `nodes` holds the trees.
+    `variants` is the ordered variant list with each variant's scaler and component loadings, and
+    optionally its fill value from training. `columns` names the forest's inputs, and `nodes` holds the trees.
     """
 
     variants: DataFrame

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.datasets import SavedModel
@@ -24,10 +24,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScoringSettings:
-    """How many calls an upload needs, how they are coded, and whether they are named by substring."""
+    """How many calls an upload needs, and how they become the model's values.
+
+    Training fills a gap with the variant's commonest dosage, but scoring by default with 0. `fill_with_modes`
+    uses the fill values saved with the model instead. For `name_by_substring`, see `SiteMatcher`.
+    """
 
     min_calls: int = MIN_CALLS
     coding: Coding = Coding.STRICT
+    fill_with_modes: bool = False
     name_by_substring: bool = False
 
 
@@ -61,9 +66,17 @@ class Scorer:
             calls = self.matcher.named_by_substring(calls).withColumn("snp_idx", F.col("named_idx"))
         return gate(uploads, calls, self.settings.min_calls)
 
+    def _values(self) -> Column:
+        if not self.settings.fill_with_modes:
+            return self.classifier.values(self.settings.coding)
+        modes = self.classifier.variants.table["mode_dosage"]
+        if modes.null_count:
+            raise ValueError("This model was saved without fill values.")
+        return self.classifier.values(self.settings.coding, modes.to_numpy())
+
     def classify(self, gated: DataFrame) -> DataFrame:
         """Add class probabilities to gated uploads."""
-        return self.classifier.classify_uploads(gated, self.classifier.values(self.settings.coding))
+        return self.classifier.classify_uploads(gated, self._values())
 
     def scored(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
         """The accepted uploads with their class probabilities."""
@@ -73,10 +86,12 @@ class Scorer:
         """Every upload with its dominant population, or with the reason and count behind its rejection."""
         return results.outcomes(self.classify(self.gate(uploads, lines)), self.names)
 
-    def compare(self, uploads: DataFrame, lines: DataFrame, coding: Coding, fills: np.ndarray | None = None) -> DataFrame:
+    def compare(
+        self, uploads: DataFrame, lines: DataFrame, coding: Coding, fills: np.ndarray | None = None
+    ) -> DataFrame:
         """Score the accepted uploads in another `coding` too, and show what that changes."""
-        default, other = self.classifier.values(self.settings.coding), self.classifier.values(coding, fills)
-        return self.classifier.compare(accepted(self.gate(uploads, lines)), default, other)
+        passed = accepted(self.gate(uploads, lines))
+        return self.classifier.compare(passed, self._values(), self.classifier.values(coding, fills))
 
 
 def score(uploads: DataFrame, lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:

@@ -73,8 +73,8 @@ class SiteMatcher:
 
         start = F.ltrim("line_text", F.lit(ASCII_WHITESPACE))
         leading = F.substring_index(F.when(~is_header(), start), "\t", 2)
-        position = {"chrom": bare_chrom(F.substring_index(leading, "\t", 1)), "pos": F.substring_index(leading, "\t", -1)}
-        joined = self._join(computed_once(lines, **position), positions, ["chrom", "pos"], how)
+        chrom, pos = bare_chrom(F.substring_index(leading, "\t", 1)), F.substring_index(leading, "\t", -1)
+        joined = self._join(computed_once(lines, chrom=chrom, pos=pos), positions, ["chrom", "pos"], how)
 
         fields = F.when(F.col("known_pairs").isNotNull(), split_fields(stripped()))
         offered = _allele_pairs(F.concat("ref", F.lit(":")), F.lit(""))

@@ -81,6 +81,11 @@ class VariantList:
         """For each variant, the first place of its clean id among `clean_ids`, or -1."""
         return pc.index_in(self.table["clean_id"], clean_ids).fill_null(-1).to_numpy()
 
+    def fills_from(self, modes: pa.Table) -> np.ndarray:
+        """For each variant, the mode_dosage of the first row of `modes` with its clean_id, or else 0."""
+        places = pc.index_in(self.table["clean_id"], modes["clean_id"])
+        return modes["mode_dosage"].take(places).fill_null(0).to_numpy()
+
     def align(self, calls: Column | str) -> Column:
         """An array of (snp_idx, code) calls as a packed vector with one cell per variant.
 

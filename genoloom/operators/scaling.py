@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genoloom.datasets import GenotypeMatrix
 from genoloom.functions import vectors
 from genoloom.functions.variant_ids import clean_id
-from genoloom.operators.counting import COUNTS, VARIANT, dosage_sum, mode_dosage, n_called, scale, squared_deviations
+from genoloom.operators.counting import (
+    COUNTS,
+    VARIANT,
+    dosage_sum,
+    genotype_counts,
+    mode_dosage,
+    n_called,
+    scale,
+    squared_deviations,
+)
+from genoloom.operators.reshaping import collect_header, sample_vectors
+
+log = logging.getLogger(__name__)
 
 CHUNK_SIZE = 7000
 
@@ -32,6 +47,22 @@ def fit_modes(columns: DataFrame, counts: DataFrame) -> DataFrame:
     return named.join(counts, VARIANT, "left").fillna(0, COUNTS).withColumn("mode_dosage", mode_dosage())
 
 
+def impute(matrix: GenotypeMatrix, samples: DataFrame) -> DataFrame:
+    """The genotyped `samples` with their whole row as the text `cells`, and how many cells had to be filled.
+
+    Modes come from those samples. Variants that none of them has a call for are dropped, and logged.
+    """
+    modes = collect_header(fit_modes(matrix.columns, genotype_counts(matrix.rows, samples)).drop(*COUNTS))
+    usable = pc.field("mode_dosage").is_valid()
+    if dropped := modes.filter(~usable)["clean_id"].to_pylist():
+        log.warning("Dropped %d variants that are missing for all samples: %s.", len(dropped), dropped)
+    kept = modes.filter(usable)
+    fills = samples.sparkSession.sparkContext.broadcast(kept["mode_dosage"].to_numpy())
+    n_filled = (kept.num_rows - vectors.count_called("dosages")).alias("n_filled")
+    cells = vectors.as_text(vectors.fill_missing("dosages", fills)).alias("cells")
+    return sample_vectors(matrix.rows, kept).join(samples, "sample_id").select(*samples.columns, n_filled, cells)
+
+
 def fit_scaler(modes: DataFrame, n_samples: Column | int) -> DataFrame:
     """Describe `n_samples` values per variant: those counted, and mode_dosage for the rest.
 

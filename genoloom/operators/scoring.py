@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -19,6 +20,7 @@ from genoloom.operators.matching import last_calls
 from genoloom.operators.projection import VariantList, matrix_columns_of
 from genoloom.operators.reshaping import collect_header, sample_vectors
 from genoloom.operators.results import dominant
+from genoloom.plans.shaping import constant
 from genoloom.plans.staging import collect_bounded, concurrently
 
 MIN_CALLS = 800
@@ -74,6 +76,23 @@ def accepted(gated: DataFrame) -> DataFrame:
     return gated.where(F.col("status") == "accepted")
 
 
+def dense_codes(gated: DataFrame, variants: VariantList) -> DataFrame:
+    """Each accepted upload's code per model variant, in list order, and how many are 0 for want of a call."""
+    aligned = variants.align(Coding.STRICT.column)
+    n_uncalled = (len(variants) - vectors.count_called(aligned)).cast("int").alias("n_uncalled")
+    return accepted(gated).select("upload_id", "sample_id", n_uncalled, vectors.as_array(aligned).alias("codes"))
+
+
+def forest_inputs(gated: DataFrame, variants: VariantList, names: Mapping[int, str]) -> DataFrame:
+    """One row per accepted upload and model column, given the columns' `names` by feature_idx."""
+    columns = F.arrays_zip(
+        constant(list(names), "array<bigint>").alias("feature_idx"),
+        constant(list(names.values()), "array<string>").alias("feature_name"),
+        variants.features(variants.align(Coding.STRICT.column), list(names.values())).alias("feature_value"),
+    )
+    return accepted(gated).select("upload_id", F.inline(columns))
+
+
 def variant_coverage(gated: DataFrame, variants: DataFrame) -> DataFrame:
     """For every model variant, how many accepted uploads give it each code and how many leave it uncalled.
 

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.functions import vectors
 from genoloom.operators import matching, records, scoring
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.projection import VariantList
 from genoloom.operators.scoring import Coding
-from genoloom.plans.shaping import constant
 from genoloom.plans.staging import concurrently, materialize, new_folder
 from genoloom.sources.tables import Tables
 
@@ -90,10 +88,8 @@ def evidence_gate(spark: SparkSession, folder: str, output: str | None = None) -
 def align_upload_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Line each accepted upload's calls up with the model's variant list, as one dense vector."""
     tables = Tables(spark, folder)
-    gated, variants = concurrently(spark, lambda: _gated(tables), lambda: VariantList.load(tables.read("model_variants")))
-    aligned = variants.align(Coding.STRICT.column)
-    n_uncalled = (len(variants) - vectors.count_called(aligned)).cast("int").alias("n_uncalled")
-    return scoring.accepted(gated).select("upload_id", "sample_id", n_uncalled, vectors.as_array(aligned).alias("codes"))
+    gated, variants = concurrently(spark, lambda: _gated(tables), lambda: VariantList.load(tables.model.variants))
+    return scoring.dense_codes(gated, variants)
 
 
 def project_upload_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +101,7 @@ def project_upload_features(spark: SparkSession, folder: str) -> DataFrame:
         lambda: VariantList.load(tables.read("model_variants")),
         lambda: scoring.load_feature_names(tables.read("model_columns")),
     )
-    columns = F.arrays_zip(
-        constant(list(names), "array<bigint>").alias("feature_idx"),
-        constant(list(names.values()), "array<string>").alias("feature_name"),
-        variants.features(variants.align(Coding.STRICT.column), list(names.values())).alias("feature_value"),
-    )
-    return scoring.accepted(gated).select("upload_id", F.inline(columns))
+    return scoring.forest_inputs(gated, variants, names)
 
 
 def model_variant_coverage(spark: SparkSession, folder: str) -> DataFrame:

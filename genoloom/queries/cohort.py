@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.functions import vectors
 from genoloom.functions.variant_ids import clean_id, site_of
 from genoloom.operators import association, cohort, profiling, scaling
 from genoloom.operators.association import SELECTED_VARIANTS
@@ -19,8 +15,6 @@ from genoloom.plans.staging import local_frame, materialize, new_folder
 from genoloom.sources.pvalue_csv import write_pvalue_csvs
 from genoloom.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 def _labelled(tables: Tables) -> DataFrame:
     return cohort.labelled_samples(tables.read("matrix_rows"), tables.read("sample_panel"))
@@ -88,18 +82,7 @@ def impute_matrix(spark: SparkSession, folder: str) -> DataFrame:
     Variants that no labelled sample has a call for are dropped, and named in the log.
     """
     tables = Tables(spark, folder)
-    modes = collect_header(scaling.fit_modes(tables.matrix.columns, _labelled_counts(tables)).drop(*COUNTS))
-    kept = modes.filter(pc.field("mode_dosage").is_valid())
-    if dropped := modes.filter(pc.field("mode_dosage").is_null())["clean_id"].to_pylist():
-        log.warning("Dropped %d variants that are missing for all labelled samples: %s.", len(dropped), dropped)
-    fills = spark.sparkContext.broadcast(kept["mode_dosage"].to_numpy())
-    samples = sample_vectors(tables.matrix.rows, kept).join(cohort.known_labels(tables.read("sample_panel")), "sample_id")
-    return samples.select(
-        "sample_id",
-        "pop",
-        (kept.num_rows - vectors.count_called("dosages")).alias("n_filled"),
-        vectors.as_text(vectors.fill_missing("dosages", fills)).alias("cells"),
-    )
+    return scaling.impute(tables.matrix, cohort.known_labels(tables.read("sample_panel")))
 
 
 def population_dosage_table(spark: SparkSession, folder: str) -> DataFrame:

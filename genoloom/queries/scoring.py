@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.jobs.scoring import Scorer, ScoringSettings, score
@@ -76,8 +75,7 @@ def score_uploads_mode_filled(spark: SparkSession, folder: str) -> DataFrame:
     scorer, modes = concurrently(
         spark, lambda: Scorer.load(tables.model), lambda: collect_header(scaling.fit_modes(columns, counts))
     )
-    # The place -1, of a variant without a matrix column, picks the appended 0.
-    fills = np.append(modes["mode_dosage"].fill_null(0), 0)[scorer.classifier.variants.places_in(modes["clean_id"])]
+    fills = scorer.classifier.variants.fills_from(modes)
     return scorer.compare(tables.read("uploads"), tables.vcf_lines, Coding.READABLE_ONLY, fills)
 
 

@@ -36,7 +36,7 @@ _UPLOAD_VOTES = f"{upload_values()}, {_votes(_DEFAULT_VALUES)}"
 
 _FIRST_COLUMNS = f"""{CELLS},
 first_columns as (
-    select snp_idx, chrom, col_no, mode_dosage
+    select snp_idx, chrom, col_no, modes.mode_dosage
     from model_variants left join modes on clean_id = {clean("snp_id")}
     qualify row_number() over (partition by snp_idx order by chrom, col_no) = 1
 )"""

@@ -86,7 +86,8 @@ def test_dropped_variants_are_reported(spark, awkward_tables, caplog):
 
 def test_scaler_sees_only_its_fit_set(spark, awkward_tables):
     fitted = scaler_fit(spark, awkward_tables, frame(spark, "sample_id string", [("s3",), ("s4",)]))
-    assert rows_of(fitted.where("chrom = 2"), "col_no", "fit_mean", "fit_std") == [(0, 0.5, 0.5), (1, 1.5, 0.5), (2, 1, 1)]
+    second_chromosome = rows_of(fitted.where("chrom = 2"), "col_no", "fit_mean", "fit_std")
+    assert second_chromosome == [(0, 0.5, 0.5), (1, 1.5, 0.5), (2, 1, 1)]
 
 
 def test_report_covers_classes_that_are_only_true_or_only_predicted(spark):

@@ -61,7 +61,8 @@ def test_p_values_must_be_spelled_as_numbers(spark):
 @pytest.mark.parametrize("within_df", [1, 10, 3000, 10**8])
 def test_f_tail_matches_its_closed_form_for_two_degrees_of_freedom(spark, within_df):
     statistics = [0.0, 0.01, 1.0, 7.5, 600.0]
-    tails = evaluate(spark, lambda f: pvalues.f_upper_tail(f, F.lit(2), F.lit(within_df)), "double", [*statistics, None])
+    degrees = F.lit(2), F.lit(within_df)
+    tails = evaluate(spark, lambda f: pvalues.f_upper_tail(f, *degrees), "double", [*statistics, None])
     expected = [math.exp(-within_df / 2 * math.log1p(2 * f / within_df)) for f in statistics]
     assert tails[:-1] == pytest.approx(expected, rel=1e-6, abs=0) and tails[-1] is None
 
@@ -86,7 +87,7 @@ def test_days_are_utc_in_any_session(spark):
 def test_packing_keeps_every_cell(lists, skipped, min_width):
     column, lists = pa.array(lists, pa.list_(pa.int8()))[skipped:], lists[skipped:]
     width = max([min_width, *map(len, lists)])
-    padded = [[vectors.MISSING if cell is None else cell for cell in row + [None] * (width - len(row))] for row in lists]
+    padded = [[vectors.MISSING if cell is None else cell for cell in (row + [None] * width)[:width]] for row in lists]
     matrix = vectors.to_matrix(column, min_width)
     assert matrix.tolist() == padded
     assert vectors.to_matrix(vectors.from_matrix(matrix)[1:], width).tolist() == padded[1:]

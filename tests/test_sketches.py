@@ -1,5 +1,7 @@
 """The approximate queries stay within their error bounds of the exact figures."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -28,9 +30,10 @@ def test_distinct_sites_and_uploads_are_close(spark, folder):
 
 
 def test_cutoffs_stand_near_their_ranks(spark, folder):
-    numbers = run_sql(f"with {filtering_sql.NUMERIC_PVALUES} from numeric_pvalues where chrom <= 22", folder).to_pandas()
+    sql = f"with {filtering_sql.NUMERIC_PVALUES} from numeric_pvalues where chrom <= 22"
+    numbers = run_sql(sql, folder).to_pandas()
     cutoffs = sorted(filtering.approx_pvalue_quantiles(spark, folder).collect())
-    assert [row[:2] for row in cutoffs] == [(chrom, keep) for chrom in sorted(set(numbers.chrom)) for keep in (1, 5, 25, 50)]
+    assert [row[:2] for row in cutoffs] == sorted(product(set(numbers.chrom), (1, 5, 25, 50)))
     for row in cutoffs:
         ordered = np.sort(numbers.p_value[numbers.chrom == row.chrom])
         places = np.flatnonzero(ordered == row.p_cutoff) + 1

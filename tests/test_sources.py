@@ -42,7 +42,8 @@ def test_matrix_csv_as_other_tools_write_it(spark, folder, name):
     text = '\N{BOM}"sample, id",a,a,"x,""y"" "\r\ns1,0,1.0,NA\r\n\r\n"s, ""2""",,-1, 2\r\ns3\r\ns4,2'
     matrix = read_matrix_csv(spark, write(folder / name, text), 5)
     assert rows_of(matrix.columns) == [(5, 0, "a"), (5, 1, "a"), (5, 2, 'x,"y" ')]
-    assert rows_of(matrix.rows) == [('s, "2"', 5, [None, -1, 2]), ("s1", 5, [0, 1, None]), ("s3", 5, []), ("s4", 5, [2])]
+    expected = {'s, "2"': [None, -1, 2], "s1": [0, 1, None], "s3": [], "s4": [2]}
+    assert rows_of(matrix.rows) == [(sample_id, 5, dosages) for sample_id, dosages in expected.items()]
 
 
 def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
@@ -146,7 +147,12 @@ def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder):
 @pytest.mark.parametrize("name", ["a.vcf", "a.vcf.gz"])
 def test_undecodable_bytes_are_dropped(spark, folder, name):
     # Deliberately corrupted text.
-    lines = [b"a\xffb\xc3", b"\xe2\x82\t\xef\xbf\xbd\x80 caf\xc3\xa9", b"\xed\xa0\x80\xc0\xafx", b"\xef\xbf\xef\xbf\xbd\r"]
+    lines = [
+        b"a\xffb\xc3",
+        b"\xe2\x82\t\xef\xbf\xbd\x80 caf\xc3\xa9",
+        b"\xed\xa0\x80\xc0\xafx",
+        b"\xef\xbf\xef\xbf\xbd\r",
+    ]
     write(folder / name, b"\n".join(lines))
     read = rows_of(call_files.read_numbered_lines(spark, str(folder)), "line_no", "line_text")
     assert read == [(number, line.decode(errors="ignore")) for number, line in enumerate(lines, 1)]

@@ -57,7 +57,8 @@ def test_arriving_files_are_scored_once(spark, awkward_tables, tmp_path):
 
     def catch_up():
         outcomes = score_arriving_files(spark, str(inbox), scorer, str(tmp_path / "result"), 2).catch_up()
-        return [(uri.rsplit("/", 1)[1], *rest) for uri, *rest in rows_of(outcomes, "upload_id", "status", "matched_lines")]
+        rows = rows_of(outcomes, "upload_id", "status", "matched_lines")
+        return [(uri.rsplit("/", 1)[1], *rest) for uri, *rest in rows]
 
     (inbox / "a b.vcf").write_bytes(text * 2)
     assert catch_up() == [("a%20b.vcf", "scored", 2)]
