@@ -19,7 +19,7 @@ from genoloom.sources.call_files import FileId, read_numbered_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
-from genoloom.sources.storage import store
+from genoloom.sources.storage import allow_unsorted_writes, store
 from genoloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ FILTERED_COLUMNS = {"sample_id": "string", "column_idx": "int", "chrom": "int",
 
 def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
     """Store wide per-chromosome CSV files as one row per cell, split by chromosome."""
+    allow_unsorted_writes(spark)
     return store(long_cells(read_chromosome_csvs(spark, template)), path, "chrom")
 
 
@@ -75,5 +76,6 @@ def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, path: st
     rows = matrix.rows.where(F.col("chrom").isin(chroms))
     complete = spread(rows, "chrom").unionByName(absent_rows(rows, chroms))
     table = filtered_genotypes_table(pvalues.sparkSession, path)
+    allow_unsorted_writes(table.spark)
     table.replace(long_cells(GenotypeMatrix(columns, complete)).select(*FILTERED_COLUMNS), "chrom")
     return table.read().select(*FILTERED_COLUMNS)

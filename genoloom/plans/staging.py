@@ -55,19 +55,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a tuning setting for the length of a block, unless the session has its own value."""
-    unset = spark.conf.get(key, None) is None
-    if unset:
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(key)
-
-
 def collect_if_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of `frame`, or None if there are more than `max_rows`."""
     table = frame.limit(max_rows + 1).toArrow()

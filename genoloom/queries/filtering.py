@@ -12,8 +12,8 @@ from genoloom.operators.counting import genotype_counts
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.reshaping import collect_header, columns_by_chromosome, take_columns
 from genoloom.plans.staging import concurrently, local_frame, new_folder
+from genoloom.sources.delimited import ChromosomeFiles
 from genoloom.sources.matrix_csv import ALL_CHROMOSOMES, read_data_lines
-from genoloom.sources.storage import ChromosomeFiles
 from genoloom.sources.tables import Tables
 
 
@@ -60,7 +60,10 @@ def filter_run_report(spark: SparkSession, folder: str, n: int = VARIANTS_PER_CH
 def filter_one_chromosome(
     spark: SparkSession, folder: str, chrom: int = 1, n: int = 100, output: str | None = None
 ) -> DataFrame:
-    """Write one chromosome's lowest-p variants as a wide CSV, and return its lines per sample."""
+    """Write one chromosome's lowest-p variants as a wide CSV, and return its lines per sample.
+
+    `genoloom.jobs.filtering.filter_file` runs the same job on a matrix CSV and a p-value CSV.
+    """
     tables = Tables(spark, folder)
     path = f"{output or new_folder(spark, 'filter')}/genotypes_chr{chrom}_top{n}.csv"
     return _written_rows(spark, run_filter(tables.matrix, tables.read("variant_pvalues"), n, path, [chrom]))
@@ -69,7 +72,10 @@ def filter_one_chromosome(
 def filter_combine_chromosomes(
     spark: SparkSession, folder: str, n: int = VARIANTS_PER_CHROMOSOME, output: str | None = None
 ) -> DataFrame:
-    """Write all autosomes' lowest-p variants side by side as the training matrix, and return its lines."""
+    """Write all autosomes' lowest-p variants side by side as the training matrix, and return its lines.
+
+    `genoloom.jobs.filtering.filter_and_combine_files` runs the same job on per-chromosome CSV files.
+    """
     tables = Tables(spark, folder)
     path = combined_matrix_path(output or new_folder(spark, "filter"), n)
     return _written_rows(spark, run_filter(tables.matrix, tables.read("variant_pvalues"), n, path))

@@ -30,7 +30,10 @@ def _stored_outcomes(spark: SparkSession, folder: str, output: str | None, setti
 
 
 def score_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score and store every upload: its dominant population, or the reason why it was rejected."""
+    """Score and store every upload: its dominant population, or the reason why it was rejected.
+
+    `genoloom.jobs.scoring.score_files` runs the same job on a folder of plain and gzip call files.
+    """
     return _stored_outcomes(spark, folder, output, ScoringSettings())
 
 

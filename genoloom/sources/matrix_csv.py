@@ -23,7 +23,7 @@ from genoloom.functions.text import first_csv_field, quote_csv, unquote_csv, wit
 from genoloom.operators.reshaping import collect_header
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import local_frame
-from genoloom.sources.storage import ChromosomeFiles, split_header
+from genoloom.sources.delimited import ChromosomeFiles, split_header
 
 # The block number of a file that is not tied to one chromosome.
 ALL_CHROMOSOMES = 0

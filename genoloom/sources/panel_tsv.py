@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.sources.storage import CSV_OPTIONS, exists, first_line, literal_path, read_fields, split_header
+from genoloom.sources.delimited import CSV_OPTIONS, read_fields, split_header
+from genoloom.sources.storage import exists, first_line, literal_path
 
 # The columns that are read, by their name in the file.
 PANEL_COLUMNS = {"sample": "sample_id", "pop": "pop"}

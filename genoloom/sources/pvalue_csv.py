@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.plans.staging import local_frame
-from genoloom.sources.storage import CSV_OPTIONS, ChromosomeFiles, read_fields, split_header
+from genoloom.sources.delimited import CSV_OPTIONS, ChromosomeFiles, read_fields, split_header
 
 log = logging.getLogger(__name__)
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from genoloom.queries import (
@@ -80,15 +82,27 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-@pytest.mark.parametrize("tables", ["supplied_tables", "awkward_tables"])
-def test_query_agrees_with_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(sql, folder)
-    assert expected.num_rows
-    assert_same_rows(query(spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module", params=["supplied_tables", "awkward_tables", "empty_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries' results, computed a few at a time in the one session."""
+    tests = [test for test in request.session.items if test.path == request.path]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def run(query):
+        return query(spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_copes_with_no_samples_and_no_uploads(spark, empty_tables, query, sql):
-    assert_same_rows(query(spark, empty_tables).toArrow(), run_sql(sql, empty_tables))
+def test_query_agrees_with_its_sql(folder, empty_tables, results, query, sql):
+    expected = run_sql(sql, folder)
+    assert expected.num_rows or folder == empty_tables
+    assert_same_rows(results[query].result(), expected)
