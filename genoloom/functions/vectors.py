@@ -95,8 +95,8 @@ def to_fields(vectors: pa.Array) -> pa.StringArray:
     return pc.replace_substring(_from_cells(pa.string(), padded, offsets * spellings.itemsize), "\0", "")
 
 
-def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.ListArray:
-    """The inverse of `to_fields`, as lists. `parse` is asked once for each spelling other than one digit."""
+def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.BinaryArray:
+    """The inverse of `to_fields`. `parse` is asked once for each spelling other than one digit."""
     text, offsets = _to_cells(fields.cast(pa.binary()))
     bounds = np.append(np.flatnonzero(text == ord(",")), len(text))
     cells = text[bounds[1:] - 1] - ord("0")
@@ -104,8 +104,7 @@ def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.ListArray:
     spellings = _from_cells(pa.string(), text, bounds).take(unusual).dictionary_encode()
     parsed = np.array([parse(field[1:]) for field in spellings.dictionary.to_pylist()], np.int8)
     cells[unusual] = parsed[spellings.indices.to_numpy()]
-    list_offsets = pa.array(bounds.searchsorted(offsets), pa.int32())
-    return pa.ListArray.from_arrays(list_offsets, pa.array(cells, mask=cells == MISSING))
+    return _from_cells(pa.binary(), cells, bounds.searchsorted(offsets))
 
 
 def in_slices(batch: Sliceable) -> list[Sliceable]:
@@ -162,10 +161,20 @@ def as_text(vector: Column | str) -> Column:
     return without_prefix(map_batches(to_fields, vector, "string"), 1)
 
 
+def unpack(vector: Column | str) -> Column:
+    """The cells as the array of dosages that they stand for, a missing one as null."""
+
+    def to_lists(vectors: pa.Array) -> pa.Array:
+        cells, offsets = _to_cells(vectors)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(cells, mask=cells == MISSING))
+
+    return map_batches(to_lists, vector, "array<tinyint>")
+
+
 def as_array(vector: Column | str) -> Column:
     """The cells as an array of integers, a missing one as 0."""
 
-    def unpack(vectors: pa.Array) -> pa.Array:
+    def widen(vectors: pa.Array) -> pa.Array:
         return matrix_to_lists(filled(to_matrix(vectors), 0).astype(np.int32))
 
-    return map_batches(unpack, vector, "array<int>")
+    return map_batches(widen, vector, "array<int>")

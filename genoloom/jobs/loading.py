@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
 from genoloom.functions.pvalues import parse_p_value
+from genoloom.functions.vectors import unpack
 from genoloom.operators import filtering
 from genoloom.operators.cohort import labelled_samples
 from genoloom.operators.records import parse_records
@@ -29,8 +30,10 @@ FILTERED_COLUMNS = {"sample_id": "string", "column_idx": "int", "chrom": "int",
 
 def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
     """Store wide per-chromosome CSV files as one row per cell, split by chromosome."""
+    matrix = read_chromosome_csvs(spark, template)
+    rows = matrix.rows.withColumn("dosages", unpack("dosages"))
     allow_unsorted_writes(spark)
-    return store(long_cells(read_chromosome_csvs(spark, template)), path, "chrom")
+    return store(long_cells(rows, matrix.columns), path, "chrom")
 
 
 def load_pvalues(spark: SparkSession, template: str, path: str, columns: PValueColumns = PValueColumns()) -> DataFrame:
@@ -77,5 +80,5 @@ def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, path: st
     complete = spread(rows, "chrom").unionByName(absent_rows(rows, chroms))
     table = filtered_genotypes_table(pvalues.sparkSession, path)
     allow_unsorted_writes(table.spark)
-    table.replace(long_cells(GenotypeMatrix(columns, complete)).select(*FILTERED_COLUMNS), "chrom")
+    table.replace(long_cells(complete, columns).select(*FILTERED_COLUMNS), "chrom")
     return table.read().select(*FILTERED_COLUMNS)

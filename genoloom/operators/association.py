@@ -1,7 +1,7 @@
 """How strongly each variant's dosage depends on population: chi-square scores and analysis of variance.
 
-Everything here starts from genotype counts per variant and pop, so its cost is independent of the number of
-samples.
+Everything here starts from `population_counts` and works on one variant's row at a time, so its cost is
+independent of the number of samples.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import AUTOSOMES
 from genoloom.functions.pvalues import f_upper_tail, significant_digits, zero_below
-from genoloom.operators.counting import COUNTS, VARIANT, dosage_sum, mode_dosage, n_called, squared_deviations
+from genoloom.operators.counting import VARIANT, dosage_sum, mode_dosage, n_called, squared_deviations
 from genoloom.plans.ranking import top_n_per_group
 from genoloom.plans.shaping import constant
 from genoloom.plans.staging import local_frame
@@ -31,30 +31,25 @@ def _ordered_sum(terms: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def _filled_dosages(counts: DataFrame, sizes: Mapping[str, int], carried: Sequence[str] = ()) -> DataFrame:
-    """One row per variant, with a map from each pop to its dosage after filling with the variant's mode."""
-    called = F.struct(n_called().alias("n"), dosage_sum().alias("dosage"))
-    variants = counts.groupBy(*VARIANT).agg(
-        F.map_from_entries(F.collect_list(F.struct("pop", called))).alias("called"),
-        *(F.sum(name).alias(name) for name in [*COUNTS, *carried]),
-    )
+def _filled_dosages(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Each variant with a map from every pop in `sizes` to its dosage after filling with the variant's mode."""
     n = sum(sizes.values())
     mode = F.col("mode_dosage")
 
-    def pop_figures(_: Column, size: Column, called: Column) -> Column:
-        n_pop_called = F.zeroifnull(called["n"])
+    def pop_figures(_: Column, size: Column, own: Column) -> Column:
+        n_pop_called = F.zeroifnull(n_called(own))
         return F.struct(
             size.alias("n_samples"),
             n_pop_called.alias("n_called"),
-            (F.zeroifnull(called["dosage"]) + mode * (size - n_pop_called)).alias("observed"),
+            (F.zeroifnull(dosage_sum(own)) + mode * (size - n_pop_called)).alias("observed"),
             (F.col("total_dosage").cast("double") * size / n).alias("expected"),
         )
 
-    by_pop = F.map_zip_with(constant(sizes, "map<string, bigint>"), "called", pop_figures)
+    by_pop = F.map_zip_with(constant(sizes, "map<string, bigint>"), "by_pop", pop_figures)
     return (
-        variants.withColumn("mode_dosage", mode_dosage())
+        counts.withColumn("mode_dosage", mode_dosage())
         .withColumn("total_dosage", dosage_sum() + mode * (n - n_called()))
-        .select(*VARIANT, *carried, "mode_dosage", "total_dosage", by_pop.alias("by_pop"))
+        .select(*VARIANT, "mode_dosage", "total_dosage", by_pop.alias("by_pop"))
     )
 
 
@@ -64,12 +59,11 @@ def population_dosages(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame
     return pops.select(*VARIANT, "pop", "figures.*")
 
 
-def chi2_scores(counts: DataFrame, sizes: Mapping[str, int], carried: Sequence[str] = ()) -> DataFrame:
+def chi2_scores(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Per variant, the chi-square of its dosage sums by pop; null if it has no alternate allele at all.
 
     This treats dosages as counts to be shared among pops. It is not the contingency test on genotypes that
-    MLlib's chi-square selector runs, and ranks variants differently. The `carried` columns of `counts` are
-    summed per variant on the way.
+    MLlib's chi-square selector runs, and ranks variants differently.
     """
 
     def term(pop: Column) -> Column:
@@ -77,7 +71,7 @@ def chi2_scores(counts: DataFrame, sizes: Mapping[str, int], carried: Sequence[s
         return gap * gap / pop["expected"]
 
     chi2 = F.when(F.col("total_dosage") > 0, _ordered_sum(F.transform(F.map_values("by_pop"), term)))
-    scored = _filled_dosages(counts, sizes, carried).withColumn("chi2", chi2).drop("by_pop")
+    scored = _filled_dosages(counts, sizes).withColumn("chi2", chi2).drop("by_pop")
     return scored.withColumn("chi2", zero_below(F.col("chi2"), CHI2_FLOOR))
 
 
@@ -101,20 +95,17 @@ def anova(columns: DataFrame, counts: DataFrame) -> DataFrame:
 
     f_stat and p_value are null where fewer than two pops have a call or no pop varies.
     """
-    group = F.struct(
-        n_called().alias("n"), (dosage_sum() / n_called()).alias("mean"), squared_deviations().alias("within")
-    )
-    variants = counts.groupBy(*VARIANT).agg(
-        F.sort_array(F.collect_list(group)).alias("pops"),
-        F.sum(n_called()).alias("n_called"),
-        (F.sum(dosage_sum()) / F.sum(n_called())).alias("mean"),
-    )
-    squares = variants.select(
+
+    def between(own: Column) -> Column:
+        return n_called(own) * (dosage_sum(own) / n_called(own) - dosage_sum() / n_called()) ** 2
+
+    pops = F.map_values("by_pop")
+    squares = counts.select(
         *VARIANT,
-        "n_called",
-        F.size("pops").alias("n_pops"),
-        _ordered_sum(F.transform("pops", lambda pop: pop["n"] * (pop["mean"] - F.col("mean")) ** 2)).alias("between"),
-        _ordered_sum(F.col("pops.within")).alias("within"),
+        n_called().alias("n_called"),
+        F.size("by_pop").alias("n_pops"),
+        _ordered_sum(F.transform(pops, between)).alias("between"),
+        _ordered_sum(F.transform(pops, squared_deviations)).alias("within"),
     )
     between_df, within_df = F.col("n_pops") - 1, F.col("n_called") - F.col("n_pops")
     ratio = (F.col("between") / between_df) / (F.col("within") / within_df)
@@ -139,8 +130,9 @@ def strongest_associations(results: DataFrame, n: int, chroms: Sequence[int] = A
 
 def mean_dosage_by_population(counts: DataFrame, widths: Mapping[int, int], sizes: Mapping[str, int]) -> DataFrame:
     """The mean called dosage of every pop in `sizes` on every chromosome in `widths`, its number of variants."""
-    totals = counts.groupBy("pop", "chrom").agg(
-        F.sum(n_called()).alias("n_called"), F.sum(dosage_sum()).alias("dosage_sum")
+    pops, own = counts.select("chrom", F.explode("by_pop").alias("pop", "own")), F.col("own")
+    totals = pops.groupBy("pop", "chrom").agg(
+        F.sum(n_called(own)).alias("n_called"), F.sum(dosage_sum(own)).alias("dosage_sum")
     )
     rows = [
         {"pop": pop, "chrom": chrom, "n_samples": size, "n_variants": width}

@@ -1,12 +1,14 @@
 """Genotype counts per variant, from which every per-variant statistic follows.
 
 Dosages are 0, 1 or 2, so the three counts n_0, n_1 and n_2 determine a variant's mode, mean, variance,
-chi-square score and analysis of variance. They are integers and add up exactly in any order.
+chi-square score and analysis of variance. They are integers and add up exactly in any order. Cells are counted
+a batch at a time where they are read; they never become rows. Counting fails on any other dosage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,25 @@ from genoloom.plans.joins import lookup_join
 
 VARIANT = ["chrom", "col_no"]
 COUNTS = ["n_0", "n_1", "n_2"]
-MAX_OPEN_COUNTERS = 2_000_000
+MAX_OPEN_COUNTERS = 30_000_000
+TILE_WIDTH = 128
+_TILE_BYTES = TILE_WIDTH * 3 * 4
+_TILES_PER_BATCH = 4096
+_COUNT_FIELDS = "n_0 bigint, n_1 bigint, n_2 bigint"
 
 
-def _count_batch(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """For each distinct key in a batch, the counts of its rows as an array of 3 by columns."""
-    batch = batch.set_column(len(keys), "dosages", vectors.pack(batch["dosages"]))
+def _runs(batch: pa.RecordBatch, keys: list[str]) -> tuple[pa.RecordBatch, list[tuple], np.ndarray]:
+    """The batch sorted by `keys`, the distinct keys in that order, and the rows at which their runs meet."""
     order = [(key, "ascending") for key in keys]
-    batch = batch.sort_by(order)
     groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([([], "count_all")]).sort_by(order)
-    group_keys = list(zip(*(groups[key].to_pylist() for key in keys)))
-    bounds = np.append(0, groups["count_all"].to_numpy().cumsum())
-    _, firsts, spans = np.unique(groups["chrom"], return_index=True, return_counts=True)
+    distinct = list(zip(*(groups[key].to_pylist() for key in keys)))
+    return batch.sort_by(order), distinct, np.append(0, groups["count_all"].to_numpy().cumsum())
+
+
+def _count_batch(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """For each distinct value of `keys`, which start with chrom, its rows' counts as 3 by columns."""
+    batch, groups, bounds = _runs(batch.select(keys).append_column("dosages", vectors.pack(batch["dosages"])), keys)
+    _, firsts, spans = np.unique([group[0] for group in groups], return_index=True, return_counts=True)
     for first, end in zip(firsts, firsts + spans):
         cells = vectors.to_matrix(batch["dosages"][bounds[first] : bounds[end]])
         invalid = (cells.view(np.uint8) > 2) & (cells != vectors.MISSING)
@@ -38,66 +47,105 @@ def _count_batch(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple
         matches = cells == np.arange(3, dtype=np.int8)[:, None, None]
         rows = bounds - bounds[first]
         for group in range(first, end):
-            yield group_keys[group], matches[:, rows[group] : rows[group + 1]].sum(axis=1, dtype=np.int32)
-
-
-def _to_rows(totals: dict[tuple, np.ndarray], key_schema: pa.Schema) -> pa.RecordBatch:
-    widths = [counts.shape[1] for counts in totals.values()]
-    keys = pa.record_batch(list(zip(*(key for key, _ in totals))), schema=key_schema)
-    rows = keys.take(np.repeat(np.arange(len(widths)), widths))
-    rows = rows.append_column("col_no", np.concatenate([np.arange(width, dtype=np.int32) for width in widths]))
-    counts = np.concatenate(list(totals.values()), axis=1)
-    for name, values in zip(COUNTS, counts):
-        rows = rows.append_column(name, values)
+            yield groups[group], matches[:, rows[group] : rows[group + 1]].sum(axis=1, dtype=np.uint32)
+
+
+def _task_totals(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Add up a task's batches by key and width. Totals are passed on early if they get too many."""
+    totals = {}
+    for batch in batches:
+        for key, counts in _count_batch(batch, keys):
+            slot = (*key, counts.shape[1])
+            totals[slot] = totals.get(slot, 0) + counts
+        if sum(counts.size for counts in totals.values()) > MAX_OPEN_COUNTERS:
+            yield from totals.items()
+            totals = {}
+    yield from totals.items()
+
+
+def _variant_rows(chrom: int, first_column: int, counts: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
+    """Counts of 3 by columns as a row for each variant that has a called cell."""
+    col_no = np.arange(first_column, first_column + counts.shape[1], dtype=np.int32)
+    named = dict(zip(COUNTS, counts.astype(np.int64)))
+    rows = pa.record_batch({"chrom": np.full_like(col_no, chrom), "col_no": col_no, **named, **more})
     return rows.filter(counts.any(axis=0))
 
 
-def partial_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each task's genotype counts per variant and `by` group. Fails on a dosage other than 0, 1 or 2.
-
-    Cells are counted a batch at a time where they are read; they never become rows or reach a shuffle.
-    """
-    keys = ["chrom", *by]
+def genotype_counts(rows: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """The counts of every variant with a called cell, over `samples` or else all rows. Also works on a stream."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            key_schema = batch.select(keys).schema
-            for key, counts in _count_batch(batch, keys):
-                slot = (key, counts.shape[1])
-                totals[slot] = totals.get(slot, np.int64(0)) + counts
-            if sum(width for _, width in totals) > MAX_OPEN_COUNTERS:
-                yield _to_rows(totals, key_schema)
-                totals = {}
-        if totals:
-            yield _to_rows(totals, key_schema)
-
-    schema = f"{rows.select(*keys).schema.toDDL()}, col_no int, n_0 bigint, n_1 bigint, n_2 bigint"
-    return rows.select(*keys, "dosages").mapInArrow(count, schema)
-
-
-def sum_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add counts up to one row per variant and `by` group."""
-    return counts.groupBy(*VARIANT, *by).agg(*(F.sum(name).alias(name) for name in COUNTS))
+        for (chrom, _), counts in _task_totals(batches, ["chrom"]):
+            yield _variant_rows(chrom, 0, counts)
+
+    if samples is not None:
+        rows = lookup_join(rows, samples.select("sample_id"), ["sample_id"])
+    partial = rows.select("chrom", "dosages").mapInArrow(count, f"chrom int, col_no int, {_COUNT_FIELDS}")
+    return partial.groupBy(VARIANT).agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+
+def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tiles = (
+        (chrom, start, pop, counts[:, start : start + TILE_WIDTH].T.tobytes().ljust(_TILE_BYTES, b"\0"))
+        for (chrom, pop, width), counts in _task_totals(batches, ["chrom", "pop"])
+        for start in range(0, width, TILE_WIDTH)
+    )
+    schema = pa.schema({"chrom": pa.int32(), "start": pa.int32(), "pop": pa.string(), "tile": pa.binary()})
+    while some := list(islice(tiles, _TILES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
+def _merge_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for unordered in batches:
+        batch, pops, bounds = _runs(unordered, ["pop"])
+        tiles = vectors.to_matrix(batch["tile"]).view(np.uint32).reshape(-1, TILE_WIDTH, 3)
+        for (pop,), counts in zip(pops, np.add.reduceat(tiles, bounds[:-1], dtype=np.int64)):
+            totals[pop] = totals.get(pop, 0) + counts
+    pops = sorted(totals)
+    counts = np.stack([totals[pop].T for pop in pops], axis=2)
+    column, pop = counts.any(axis=0).nonzero()
+    by_pop = pa.MapArray.from_arrays(
+        column.searchsorted(np.arange(TILE_WIDTH + 1)),
+        pa.array(pops).take(pop),
+        pa.StructArray.from_arrays(list(counts[:, column, pop]), COUNTS),
+    )
+    yield _variant_rows(batch["chrom"][0].as_py(), batch["start"][0].as_py(), counts.sum(axis=2), by_pop=by_pop)
+
+
+def population_counts(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """`genotype_counts` over the samples in `labels`, with a map `by_pop` from each called pop to its own.
+
+    As rows, a task's counts for every variant and pop could outweigh the genotypes that it read. They are
+    shuffled as packed tiles of `TILE_WIDTH` columns instead, and each tile's stream is added up as it comes.
+    """
+    labelled = lookup_join(rows, labels.select("sample_id", "pop"), ["sample_id"]).select("chrom", "pop", "dosages")
+    tiles = labelled.mapInArrow(_count_tiles, "chrom int, start int, pop string, tile binary")
+    schema = f"chrom int, col_no int, {_COUNT_FIELDS}, by_pop map<string, struct<{_COUNT_FIELDS}>>"
+    return tiles.groupBy("chrom", "start").applyInArrow(_merge_tiles, schema)
 
 
-def genotype_counts(rows: DataFrame, samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts over `samples` per variant and group of their `by` columns, where there is any called cell.
+def _three(counts: Column | None) -> list[Column]:
+    """The counts in a struct, or else the row's own."""
+    return [F.col(name) if counts is None else counts[name] for name in COUNTS]
 
-    The result is partitioned by variant, so later per-variant steps need no further shuffle.
-    """
-    chosen = lookup_join(rows, samples.select("sample_id", *by), ["sample_id"])
-    return sum_counts(partial_counts(chosen, by).repartition(*VARIANT), by)
 
-
-def n_called() -> Column:
+def n_called(counts: Column | None = None) -> Column:
     """The number of cells counted."""
-    return F.expr("n_0 + n_1 + n_2")
+    n_0, n_1, n_2 = _three(counts)
+    return n_0 + n_1 + n_2
 
 
-def dosage_sum() -> Column:
+def dosage_sum(counts: Column | None = None) -> Column:
     """The sum of the counted dosages."""
-    return F.expr("n_1 + 2 * n_2")
+    _, n_1, n_2 = _three(counts)
+    return n_1 + 2 * n_2
+
+
+def squared_deviations(counts: Column | None = None) -> Column:
+    """The sum of squares about the mean. It has no subtraction, so it is 0 only for equal dosages."""
+    n_0, n_1, n_2 = (count.cast("double") for count in _three(counts))
+    return (n_1 * (n_0 + n_2) + 4 * n_0 * n_2) / (n_0 + n_1 + n_2)
 
 
 def mode_dosage() -> Column:
@@ -105,11 +153,7 @@ def mode_dosage() -> Column:
     return F.expr("case when n_2 > greatest(n_0, n_1) then 2 when n_1 > n_0 then 1 when n_0 > 0 then 0 end")
 
 
-def squared_deviations() -> Column:
-    """The sum of squares about the mean. It has no subtraction, so it is 0 only for equal dosages."""
-    return F.expr("double(n_1) * (n_0 + n_2) + 4 * double(n_0) * n_2") / n_called()
-
-
 def scale() -> Column:
     """The standard deviation with divisor n, or 1 where all dosages are equal."""
-    return F.when(squared_deviations() == 0, 1.0).otherwise(F.sqrt(squared_deviations() / n_called()))
+    squares = squared_deviations()
+    return F.when(squares == 0, 1.0).otherwise(F.sqrt(squares / n_called()))

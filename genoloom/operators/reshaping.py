@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.datasets import GenotypeMatrix
 from genoloom.functions import vectors
 from genoloom.plans.joins import lookup_join
 from genoloom.plans.staging import collect_bounded
@@ -83,8 +82,8 @@ def absent_rows(rows: DataFrame, chroms: Sequence[int]) -> DataFrame:
     return present.select("sample_id", F.explode(absent).alias("chrom"), empty.alias("dosages"))
 
 
-def long_cells(matrix: GenotypeMatrix) -> DataFrame:
-    """One row per matrix row and column of its chromosome: sample_id, the column's fields and dosage."""
-    cells = lookup_join(matrix.rows, matrix.columns, ["chrom"], salt_by=["sample_id"])
+def long_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per unpacked matrix row and column of its chromosome: sample_id, the column's fields and dosage."""
+    cells = lookup_join(rows, columns, ["chrom"], salt_by=["sample_id"])
     dosage = F.get("dosages", F.col("col_no")).cast("int")
-    return cells.select("sample_id", *matrix.columns.columns, dosage.alias("dosage"))
+    return cells.select("sample_id", *columns.columns, dosage.alias("dosage"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genoloom.functions.variant_ids import clean_id, site_of
 from genoloom.operators import association, cohort, profiling, scaling
 from genoloom.operators.association import SELECTED_VARIANTS
-from genoloom.operators.counting import COUNTS, VARIANT, genotype_counts, n_called
+from genoloom.operators.counting import COUNTS, VARIANT, genotype_counts, n_called, population_counts
 from genoloom.operators.reshaping import collect_header, sample_vectors
 from genoloom.plans.ranking import number_rows
 from genoloom.plans.staging import local_frame, materialize, new_folder
@@ -20,8 +20,12 @@ def _labelled(tables: Tables) -> DataFrame:
     return cohort.labelled_samples(tables.read("matrix_rows"), tables.read("sample_panel"))
 
 
-def _labelled_counts(tables: Tables, *by: str) -> DataFrame:
-    return genotype_counts(tables.matrix.rows, cohort.known_labels(tables.read("sample_panel")), by)
+def _labels(tables: Tables) -> DataFrame:
+    return cohort.known_labels(tables.read("sample_panel"))
+
+
+def _counts_by_pop(tables: Tables) -> DataFrame:
+    return population_counts(tables.matrix.rows, _labels(tables))
 
 
 def _scaler(tables: Tables, fit_set: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def variant_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the imputer: each variant's genotype counts and commonest dosage among labelled samples."""
     tables = Tables(spark, folder)
     n_missing = _labelled(tables).agg(F.count("*")).scalar() - n_called()
-    modes = scaling.fit_modes(tables.matrix.columns, _labelled_counts(tables))
+    modes = scaling.fit_modes(tables.matrix.columns, genotype_counts(tables.matrix.rows, _labels(tables)))
     return modes.select(*VARIANT, "clean_id", *COUNTS, n_missing.alias("n_missing"), "mode_dosage")
 
 
@@ -82,19 +86,19 @@ def impute_matrix(spark: SparkSession, folder: str) -> DataFrame:
     Variants that no labelled sample has a call for are dropped, and named in the log.
     """
     tables = Tables(spark, folder)
-    return scaling.impute(tables.matrix, cohort.known_labels(tables.read("sample_panel")))
+    return scaling.impute(tables.matrix, _labels(tables))
 
 
 def population_dosage_table(spark: SparkSession, folder: str) -> DataFrame:
     """Give observed and expected dosage per variant and population, to show what makes a variant informative."""
     tables = Tables(spark, folder)
-    return association.population_dosages(_labelled_counts(tables, "pop"), cohort.population_sizes(_labelled(tables)))
+    return association.population_dosages(_counts_by_pop(tables), cohort.population_sizes(_labelled(tables)))
 
 
 def chi2_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score how unevenly each variant's dosage is spread over the populations."""
     tables = Tables(spark, folder)
-    scores = association.chi2_scores(_labelled_counts(tables, "pop"), cohort.population_sizes(_labelled(tables)))
+    scores = association.chi2_scores(_counts_by_pop(tables), cohort.population_sizes(_labelled(tables)))
     named = scores.join(tables.matrix.columns, VARIANT)
     return named.select(*VARIANT, clean_id("snp_id").alias("clean_id"), "total_dosage", "chi2")
 
@@ -120,7 +124,7 @@ def anova_per_variant(spark: SparkSession, folder: str, output: str | None = Non
     The files go to `output`/pvalues/chromosome={}.
     """
     tables = Tables(spark, folder)
-    results = materialize(association.anova(tables.matrix.columns, _labelled_counts(tables, "pop")))
+    results = materialize(association.anova(tables.matrix.columns, _counts_by_pop(tables)))
     with_positions = results.withColumn("pos", site_of(clean_id("snp_id"))["pos"])
     write_pvalue_csvs(with_positions, f"{output or new_folder(spark, 'anova')}/pvalues")
     return results
@@ -129,7 +133,7 @@ def anova_per_variant(spark: SparkSession, folder: str, output: str | None = Non
 def anova_top_variants(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Pick each autosome's most informative variants straight from the cohort, without stored p-values."""
     tables = Tables(spark, folder)
-    results = association.anova(tables.matrix.columns, _labelled_counts(tables, "pop"))
+    results = association.anova(tables.matrix.columns, _counts_by_pop(tables))
     return association.strongest_associations(results, n)
 
 
@@ -153,7 +157,6 @@ def standardize_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Standardize all genotyped samples chunk by chunk, with statistics from the labelled ones only."""
     tables = Tables(spark, folder)
     scaler = collect_header(_scaler(tables, _labelled(tables)).drop("clean_id"))
-    labels = cohort.known_labels(tables.read("sample_panel"))
-    samples = sample_vectors(tables.matrix.rows, scaler).join(labels, "sample_id", "left")
+    samples = sample_vectors(tables.matrix.rows, scaler).join(_labels(tables), "sample_id", "left")
     flagged = samples.select("sample_id", F.isnotnull("pop").alias("in_fit"), "dosages")
     return scaling.standardize(flagged, scaler).select("sample_id", "chunk_no", "in_fit", "z")

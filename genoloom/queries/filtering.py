@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genoloom.functions.text import without_prefix
 from genoloom.jobs.filtering import FilterRun, combined_matrix_path, run_filter
 from genoloom.operators import association, cohort, filtering, profiling
-from genoloom.operators.counting import genotype_counts
+from genoloom.operators.counting import population_counts
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.reshaping import collect_header, columns_by_chromosome, take_columns
 from genoloom.plans.staging import concurrently, local_frame, new_folder
@@ -92,7 +92,7 @@ def top_variant_dosage_by_population(spark: SparkSession, folder: str, n: int =
     )
     widths = {chrom: len(columns) for chrom, columns in columns_by_chromosome(header).items()}
     chosen = take_columns(rows.where(F.col("chrom").isin(*widths)), header)
-    counts = genotype_counts(chosen, cohort.known_labels(panel), ["pop"])
+    counts = population_counts(chosen, cohort.known_labels(panel))
     return association.mean_dosage_by_population(counts, widths, sizes)
 
 

@@ -2,7 +2,8 @@
 
 Such files have far more fields than a DataFrame can have columns, and their ids may repeat. They are
 therefore read and written as lines of text. A matrix is written as a folder of parts that each start with
-the header, so every part is a CSV file on its own. Fields must not hold line breaks.
+the header, so every part is a CSV file on its own. Dosages are read as packed vectors. Fields must not hold
+line breaks, and a sample must not have two lines for one chromosome.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFr
 
 
 def _read(spark: SparkSession, files: ChromosomeFiles) -> GenotypeMatrix:
-    dosages = vectors.map_batches(_parse_fields, "fields", "array<tinyint>")
+    dosages = vectors.map_batches(_parse_fields, "fields", "binary")
     rows = read_data_lines(spark, files).select("sample_id", "chrom", dosages.alias("dosages"))
     return GenotypeMatrix(_header_columns(spark, files.header_lines), rows)
 

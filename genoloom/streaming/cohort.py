@@ -44,6 +44,6 @@ def track_variant_statistics(matrix_rows: DataFrame, panel: DataFrame, path: str
     The state is three counters per variant, however many samples arrive.
     """
     labelled = matrix_rows.join(known_labels(panel).select("sample_id"), "sample_id")
-    statistics = _with_statistics(counting.sum_counts(counting.partial_counts(labelled)))
+    statistics = _with_statistics(counting.genotype_counts(labelled))
     table = VersionedTable(panel.sparkSession, path, statistics.schema.toDDL(), _latest_statistics)
     return StreamJob(statistics, table)

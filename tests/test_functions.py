@@ -94,7 +94,7 @@ def test_packing_keeps_every_cell(lists, skipped, min_width):
     fields = ["".join("," if cell is None else f",{cell}" for cell in row) for row in lists]
     assert vectors.to_fields(column).to_pylist() == fields
     parsed = vectors.from_fields(vectors.to_fields(column)[1:], lambda text: int(text or vectors.MISSING))
-    assert parsed.to_pylist() == lists[1:]
+    assert parsed.equals(vectors.pack(column)[1:])
 
 
 def test_vector_functions_leave_nulls_alone(spark):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from genoloom.functions.vectors import unpack
 from genoloom.jobs import loading
 from genoloom.operators.filtering import top_variants
 from genoloom.queries.cohort import anova_per_variant
@@ -30,6 +31,10 @@ def folder(tmp_path):
     return path
 
 
+def unpacked(matrix):
+    return matrix.rows.withColumn("dosages", unpack("dosages"))
+
+
 def write(path: Path, content: str | bytes) -> str:
     data = content.encode() if isinstance(content, str) else content
     path.parent.mkdir(exist_ok=True)
@@ -43,7 +48,7 @@ def test_matrix_csv_as_other_tools_write_it(spark, folder, name):
     matrix = read_matrix_csv(spark, write(folder / name, text), 5)
     assert rows_of(matrix.columns) == [(5, 0, "a"), (5, 1, "a"), (5, 2, 'x,"y" ')]
     expected = {'s, "2"': [None, -1, 2], "s1": [0, 1, None], "s3": [], "s4": [2]}
-    assert rows_of(matrix.rows) == [(sample_id, 5, dosages) for sample_id, dosages in expected.items()]
+    assert rows_of(unpacked(matrix)) == [(sample_id, 5, dosages) for sample_id, dosages in expected.items()]
 
 
 def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
@@ -52,7 +57,7 @@ def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
         matrix = read_matrix_csv(spark, write(folder / "wide.csv", "\n".join(lines)))
         assert matrix.columns.count() == width
-        assert rows_of(matrix.rows, "sample_id", "dosages") == [(f"s{n}", [n] * width) for n in range(3)]
+        assert rows_of(unpacked(matrix), "sample_id", "dosages") == [(f"s{n}", [n] * width) for n in range(3)]
 
 
 def test_matrix_csv_errors(spark, folder):
@@ -74,7 +79,7 @@ def test_written_chromosomes_are_plain_csv_and_read_back_unchanged(spark, awkwar
     for part in (folder / "out" / "chrom=1").glob("part-*"):
         assert next(csv.reader(part.read_text().splitlines())) == ["", *awkward.HEADERS[1]]
     again = read_chromosome_csvs(spark, template)
-    assert rows_of(again.rows) == rows_of(matrix.rows)
+    assert rows_of(unpacked(again)) == rows_of(matrix.rows)
     assert rows_of(again.columns) == rows_of(matrix.columns.where("chrom != 7"))
 
 
