@@ -71,7 +71,7 @@ class SiteMatcher:
         positions = model_sites(self.variants).groupBy("chrom", "pos").agg(known.alias("known"))
         positions = positions.select("chrom", "pos", "known", F.col("known.pair").alias("known_pairs"))
 
-        start = F.ltrim("line_text", F.lit(ASCII_WHITESPACE))
+        start = F.expr(f"trim(leading '{ASCII_WHITESPACE}' from line_text)")
         leading = F.substring_index(F.when(~is_header(), start), "\t", 2)
         chrom, pos = bare_chrom(F.substring_index(leading, "\t", 1)), F.substring_index(leading, "\t", -1)
         joined = self._join(computed_once(lines, chrom=chrom, pos=pos), positions, ["chrom", "pos"], how)

@@ -10,6 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from genoloom.sources.storage import absolute_uri, exists, find, first_line, literal_path
 
@@ -65,7 +66,10 @@ class ChromosomeFiles:
         return cls({chrom: literal_path(paths[chrom]) for chrom in lines}, lines, chrom_of_row)
 
 
-def read_fields(spark: SparkSession, paths: list[str], n_fields: int, separator: str = ",") -> DataFrame:
-    """The data lines of delimited files as the text columns field_0, field_1 and so on."""
-    schema = ", ".join(f"field_{place} string" for place in range(n_fields))
-    return spark.read.csv(paths, schema, sep=separator, **CSV_OPTIONS)
+def read_fields(spark: SparkSession, paths: list[str], header: list[str], separator: str = ",") -> DataFrame:
+    """The data lines of delimited files with this `header`, as the text columns field_0, field_1 and so on."""
+    by_place = [f"field_{place}" for place in range(len(header))]
+    # Given the header's own names, Spark checks each part against them; it cannot take repeated ones.
+    distinct = all(header) and len({name.lower() for name in header}) == len(header)
+    schema = StructType([StructField(name, StringType()) for name in (header if distinct else by_place)])
+    return spark.read.csv(paths, schema, sep=separator, enforceSchema=not distinct, **CSV_OPTIONS).toDF(*by_place)

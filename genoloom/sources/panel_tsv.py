@@ -19,7 +19,7 @@ def read_panel_tsv(spark: SparkSession, path: str) -> DataFrame:
     header = split_header(first_line(spark, path) or "", "\t")
     if absent := [name for name in PANEL_COLUMNS if name not in header]:
         raise ValueError(f"The panel {path} lacks the columns {absent}; it has {header}.")
-    return read_fields(spark, [literal_path(path)], len(header), "\t").select(
+    return read_fields(spark, [literal_path(path)], header, "\t").select(
         *(
             F.nullif(f"field_{header.index(in_file)}", F.lit("")).alias(name)
             for in_file, name in PANEL_COLUMNS.items()

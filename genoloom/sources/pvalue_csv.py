@@ -41,7 +41,7 @@ def _read_alike(
     """Read the files of chromosomes that share one header."""
     header = split_header(files.header_lines[chroms[0]])
     snp_id, p_value = (F.col(f"field_{_position(header, c)}") for c in (columns.snp_id, columns.p_value))
-    return read_fields(spark, [files.paths[chrom] for chrom in chroms], len(header)).select(
+    return read_fields(spark, [files.paths[chrom] for chrom in chroms], header).select(
         files.chrom.alias("chrom"), F.nullif(snp_id, F.lit("")).alias("snp_id"), p_value.alias("p_value")
     )
 

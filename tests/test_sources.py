@@ -126,6 +126,14 @@ def test_panel_columns_are_found_by_name(spark, folder):
         read_panel_tsv(spark, write(folder / "other", "sample\tPop\ns1\tA"))
 
 
+def test_parts_with_different_headers_are_an_error(spark, folder):
+    write(folder / "parts" / "one", "\N{BOM}sample\tpop\ta.b `c`\r\ns1\tA\tx")
+    assert rows_of(read_panel_tsv(spark, str(folder / "parts"))) == [("s1", "A")]
+    write(folder / "parts" / "two", "pop\tsample\ta.b `c`\nB\ts2\tx")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_panel_tsv(spark, str(folder / "parts")).collect()
+
+
 def test_conflicting_labels_fail_the_load_even_for_a_sample_that_is_not_genotyped(spark, folder):
     path = write(folder / "panel", "sample\tpop\ns1\tA\ns2\tA\ns2\tB")
     with pytest.raises(Exception, match="s2 has two different labels"):
