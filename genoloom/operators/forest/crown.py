@@ -1,0 +1,118 @@
+"""The crowns of the trees: nodes with too many rows for one task, split from histograms that all tasks add up.
+
+A decided node is a dict of node, feature (LEAF for a leaf), threshold, class weights and child_rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from genoloom.functions.vectors import lists_to_matrix
+from genoloom.operators.forest import splitting
+from genoloom.operators.forest.problem import Crown, Problem
+from genoloom.operators.forest.splitting import LEAF
+
+# Crown thresholds are quantiles of the rows with the smallest keys.
+CROWN_BINS = 64
+QUANTILE_ROWS = 10_000
+HISTOGRAM_CELLS_PER_PASS = 8_000_000
+
+
+def crown_of(decided: Mapping[int, dict]) -> Crown:
+    """The inner nodes among the `decided` ones."""
+    inner = sorted(node for node, split in decided.items() if split["feature"] != LEAF)
+    features = np.array([decided[node]["feature"] for node in inner], np.int64)
+    return np.array(inner, np.int64), features, np.array([decided[node]["threshold"] for node in inner])
+
+
+def bin_edges(rows: DataFrame, n_features: int) -> np.ndarray:
+    """Candidate thresholds for the crown, as features by edges."""
+    values = lists_to_matrix(rows.orderBy("key").limit(QUANTILE_ROWS).toArrow()["values"], n_features)
+    ordered = np.sort(values, axis=0).astype(np.float64)
+    edges = ordered[np.arange(1, CROWN_BINS) * len(ordered) // CROWN_BINS].T
+    for feature, column in enumerate(ordered.T):
+        next_value = column[column.searchsorted(edges[feature], "right").clip(max=len(column) - 1)]
+        edges[feature] = (edges[feature] + next_value) / 2
+    return edges
+
+
+def _histogram_pass(
+    rows: DataFrame, problem: Problem, crown: Crown, edges: np.ndarray, nodes: np.ndarray, candidates: np.ndarray
+) -> list[dict]:
+    """One pass over the rows that finds the best split of each of `nodes` among its candidate features."""
+    shared = rows.sparkSession.sparkContext.broadcast((crown, edges, nodes, candidates))
+    shape = (candidates.shape[1], CROWN_BINS, len(problem.classes))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown, edges, nodes, candidates = shared.value
+        histograms = np.zeros((2, len(nodes), *shape), np.int32)
+        for batch in batches:
+            keys, labels, values = problem.unpack(batch)
+            bins = np.column_stack([cuts.searchsorted(column) for cuts, column in zip(edges, values.T)])
+            for place, row, count in problem.draws_at(nodes, crown, keys, values):
+                for slot, features in enumerate(candidates.T):
+                    cell = (place, slot, bins[row, features[place]], labels[row])
+                    cell = np.ravel_multi_index(cell, histograms.shape[1:])
+                    np.add.at(histograms[0].reshape(-1), cell, np.int32(1))
+                    np.add.at(histograms[1].reshape(-1), cell, count.astype(np.int32))
+        seen = np.flatnonzero(histograms[0].any(axis=(1, 2, 3)))
+        cells = pa.array([histograms[:, place].tobytes() for place in seen], pa.binary())
+        yield pa.record_batch({"place": seen, "histograms": cells})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, edges, nodes, candidates = shared.value
+        total = np.zeros((2, *shape), np.int64)
+        for batch in batches:
+            place = batch["place"][0].as_py()
+            for cells in batch["histograms"]:
+                total += np.frombuffer(cells.as_buffer(), np.int32).reshape(total.shape)
+        n_rows, draws = total
+        weights = draws * problem.class_weights
+        totals, size = weights[0].sum(axis=0), int(n_rows[0].sum())
+        wanted = bool(splitting.may_split(nodes[[place]], size, totals[None], problem.settings)[0])
+        split = {"feature": LEAF, "threshold": 0.0, "child_rows": [0, 0]}
+        if wanted and (found := splitting.best_bin(n_rows, weights, problem.settings.min_samples_leaf)):
+            slot, last_bin = found
+            feature, left = candidates[place, slot], int(n_rows[slot, : last_bin + 1].sum())
+            split = {"feature": feature, "threshold": edges[feature, last_bin], "child_rows": [left, size - left]}
+        yield pa.RecordBatch.from_pylist([{"node": nodes[place], "wanted": wanted, "weights": totals, **split}])
+
+    schema = (
+        "node bigint, wanted boolean, weights array<double>, "
+        "feature bigint, threshold double, child_rows array<bigint>"
+    )
+    histograms = rows.mapInArrow(tally, "place bigint, histograms binary")
+    splits = histograms.groupBy("place").applyInArrow(choose, schema).toArrow().to_pylist()
+    shared.destroy()
+    return splits
+
+
+def grow_crowns(
+    rows: DataFrame, problem: Problem, trees: np.ndarray, edges: np.ndarray, task_rows: int
+) -> tuple[dict[int, dict], dict[int, int]]:
+    """Split nodes until each fits a task. Returns the decided nodes, and the row counts of the open ones."""
+    roots = splitting.root_ids(trees)
+    _, n_attempts, per_attempt = splitting.candidate_features(roots, problem.n_features, 0).shape
+    nodes_per_pass = max(1, HISTOGRAM_CELLS_PER_PASS // (per_attempt * CROWN_BINS * len(problem.classes)))
+    attempts, decided, open_rows = dict.fromkeys(roots.tolist(), 0), {}, {}
+    while attempts:
+        nodes = np.array(sorted(attempts)[:nodes_per_pass])
+        candidates = splitting.candidate_features(nodes, problem.n_features, problem.settings.seed)
+        candidates = candidates[np.arange(len(nodes)), [attempts[node] for node in nodes.tolist()]]
+        tried = {node: attempts.pop(node) for node in nodes.tolist()}
+        for split in _histogram_pass(rows, problem, crown_of(decided), edges, nodes, candidates):
+            node = split["node"]
+            if split["feature"] == LEAF and split["wanted"] and tried[node] + 1 < n_attempts:
+                attempts[node] = tried[node] + 1
+                continue
+            decided[node] = split
+            for child, size in enumerate(split["child_rows"], splitting.left_child(node)):
+                if size > task_rows:
+                    attempts[child] = 0
+                elif size:
+                    open_rows[child] = size
+    return decided, open_rows

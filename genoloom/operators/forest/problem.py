@@ -1,0 +1,79 @@
+"""The training rows as a task sees them: drawn for each tree, and sent down to the nodes being grown."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from genoloom.functions.vectors import lists_to_matrix, row_blocks
+from genoloom.operators.forest import splitting
+from genoloom.operators.forest.splitting import LEAF, PATH_BITS, ForestSettings
+
+# Draws that a task handles in one step, which bounds its temporary arrays.
+DRAWS_PER_STEP = 150_000
+
+# The sorted ids of a crown's inner nodes, their features and their thresholds.
+Crown = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _find(sorted_ids: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `nodes` are among `sorted_ids`, and their places there."""
+    places = sorted_ids.searchsorted(nodes)
+    found = np.flatnonzero(places < len(sorted_ids))
+    found = found[sorted_ids[places[found]] == nodes[found]]
+    return found, places[found]
+
+
+@dataclass(frozen=True)
+class Problem:
+    """What every task needs to know about the forest being grown."""
+
+    classes: list[str]
+    class_weights: np.ndarray
+    n_features: int
+    settings: ForestSettings
+
+    def unpack(self, rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys, labels and feature values of training rows."""
+        return rows["key"].to_numpy(), rows["label"].to_numpy(), lists_to_matrix(rows["values"], self.n_features)
+
+    def draws_at(
+        self, targets: np.ndarray, crown: Crown, keys: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The place in `targets`, the row and the count of the draws that the crown sends to those nodes."""
+        inner_ids, features, thresholds = crown
+        trees = np.unique(targets >> PATH_BITS)
+        for some in row_blocks(len(trees), len(keys), DRAWS_PER_STEP):
+            node, row, count = splitting.bootstrap(keys, trees[some], self.settings.seed)
+            moving, at = _find(inner_ids, node)
+            while len(moving):
+                goes_right = values[row[moving], features[at]] > thresholds[at]
+                node[moving] = splitting.left_child(node[moving]) + goes_right
+                still, at = _find(inner_ids, node[moving])
+                moving = moving[still]
+            arrived, place = _find(targets, node)
+            if len(arrived):
+                yield place, row[arrived], count[arrived]
+
+    def node_table(self, ids: np.ndarray, feature: np.ndarray, threshold: np.ndarray, weights: np.ndarray) -> pa.Table:
+        """Grown nodes as rows of the model_nodes table."""
+        leaf = feature == LEAF
+        owner, label = np.nonzero(weights * leaf[:, None])
+        shares = weights[owner, label] / weights.sum(axis=1)[owner]
+        entries = pa.StructArray.from_arrays([pa.array(self.classes).take(label), shares], ["pop", "prob"])
+        offsets = owner.searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
+        return pa.table(
+            {
+                "node_id": ids,
+                "tree_no": (ids >> PATH_BITS).astype(np.int32),
+                "is_root": splitting.path_of(ids) == 1,
+                "feature_idx": pa.array(feature, pa.int64(), mask=leaf),
+                "threshold": pa.array(threshold, mask=leaf),
+                "left_id": pa.array(splitting.left_child(ids), mask=leaf),
+                "right_id": pa.array(splitting.left_child(ids) + 1, mask=leaf),
+                "leaf_probs": pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~leaf)),
+            }
+        )

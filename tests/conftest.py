@@ -5,7 +5,7 @@ import os
 import pytest
 
 from genoloom.session import build_session
-from tests import awkward
+from tests import awkward, scrambled
 from tests.support import write_tables
 
 
@@ -43,6 +43,11 @@ def awkward_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
 
 
+@pytest.fixture(scope="session")
+def scrambled_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("scrambled"), scrambled.tables(seed=0))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory):
     """A header and a model, but no rows in any table that grows."""

@@ -82,7 +82,7 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["supplied_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["supplied_tables", "awkward_tables", "scrambled_tables", "empty_tables"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
