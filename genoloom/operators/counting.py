@@ -52,14 +52,18 @@ def _count_batch(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple
 
 def _task_totals(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Add up a task's batches by key and width. Totals are passed on early if they get too many."""
-    totals = {}
+    totals, n_counters = {}, 0
     for batch in batches:
         for key, counts in _count_batch(batch, keys):
+            if n_counters > MAX_OPEN_COUNTERS:
+                yield from totals.items()
+                totals, n_counters = {}, 0
             slot = (*key, counts.shape[1])
-            totals[slot] = totals.get(slot, 0) + counts
-        if sum(counts.size for counts in totals.values()) > MAX_OPEN_COUNTERS:
-            yield from totals.items()
-            totals = {}
+            if slot in totals:
+                totals[slot] += counts
+            else:
+                totals[slot] = counts
+                n_counters += counts.size
     yield from totals.items()
 
 
@@ -122,7 +126,9 @@ def population_counts(rows: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = lookup_join(rows, labels.select("sample_id", "pop"), ["sample_id"]).select("chrom", "pop", "dosages")
     tiles = labelled.mapInArrow(_count_tiles, "chrom int, start int, pop string, tile binary")
     schema = f"chrom int, col_no int, {_COUNT_FIELDS}, by_pop map<string, struct<{_COUNT_FIELDS}>>"
-    return tiles.groupBy("chrom", "start").applyInArrow(_merge_tiles, schema)
+    # Tiles compress so well that Spark, going by their size, would give them too few tasks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return tiles.repartition(cores, "chrom", "start").groupBy("chrom", "start").applyInArrow(_merge_tiles, schema)
 
 
 def _three(counts: Column | None) -> list[Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from genoloom.functions import vectors
 from genoloom.plans.joins import broadcast_limit
 from genoloom.plans.shaping import constant
-from genoloom.plans.staging import collect_if_within, materialize
+from genoloom.plans.staging import materialize
 
 BYTES_PER_NODE = 64
 MAX_DEPTH = 1000
@@ -99,19 +99,18 @@ class Forest:
     def load(cls, nodes: DataFrame) -> Forest:
         """Size up a model_nodes table, and broadcast it if it is small enough."""
         spark = nodes.sparkSession
-        table = collect_if_within(nodes, broadcast_limit(spark) // BYTES_PER_NODE)
-        if table is None:
-            feature_ids, n_trees, n_nodes = nodes.agg(
-                F.sort_array(F.collect_set("feature_idx")), F.count_if("is_root"), F.count("*")
-            ).first()
-            pops = nodes.select(F.explode("leaf_probs.pop").alias("pop")).agg(F.collect_set("pop")).first()[0]
-            return cls(nodes, feature_ids, sorted(pops), n_trees, n_nodes, None)
+        n_nodes, n_trees = nodes.agg(F.count("*"), F.count_if("is_root")).first()
+        if not n_trees:
+            raise ValueError("The model has no trees.")
+        if n_nodes * BYTES_PER_NODE > broadcast_limit(spark):
+            entries = nodes.select("feature_idx", F.explode_outer("leaf_probs.pop").alias("pop"))
+            feature_ids, classes = map(sorted, entries.agg(F.collect_set("feature_idx"), F.collect_set("pop")).first())
+            return cls(nodes, feature_ids, classes, n_trees, n_nodes, None)
+        table = nodes.toArrow()
         feature_ids = sorted(table["feature_idx"].drop_null().unique().to_pylist())
         classes = sorted(pc.struct_field(pc.list_flatten(table["leaf_probs"]), "pop").unique().to_pylist())
-        trees = _link(table, feature_ids, classes)
-        if not len(trees["roots"]):
-            raise ValueError("The model has no trees.")
-        return cls(nodes, feature_ids, classes, len(trees["roots"]), len(table), spark.sparkContext.broadcast(trees))
+        linked = spark.sparkContext.broadcast(_link(table, feature_ids, classes))
+        return cls(nodes, feature_ids, classes, n_trees, n_nodes, linked)
 
     def vote(self, frame: DataFrame, key: str, features: Column, name: str = "probabilities") -> DataFrame:
         """Add the column `name`: an array of (pop, probability) in code order, null where `features` is.

@@ -41,9 +41,12 @@ def number_rows(frame: DataFrame, block: str, order: str, index: str) -> DataFra
     Each block is numbered on its own and shifted by the sizes of the blocks before it. `frame` is read a
     second time for those sizes, so materialize a costly one.
     """
-    sizes = frame.groupBy(block).count().agg(F.collect_list(F.struct(block, "count"))).scalar()
-    earlier = F.filter("_sizes", lambda size: size[block] < F.col(block))
-    offset = F.aggregate(earlier["count"], F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+    def rows_before(own: Column) -> Column:
+        earlier = F.filter("sizes", lambda other: other[block] < own[block])
+        return F.aggregate(earlier["count"], F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+    sizes = frame.groupBy(block).count().agg(F.collect_list(F.struct(block, "count")).alias("sizes"))
+    offsets = sizes.select(F.map_from_arrays(F.col("sizes")[block], F.transform("sizes", rows_before))).scalar()
     place = F.row_number().over(Window.partitionBy(block).orderBy(order)) - 1
-    numbered = frame.withColumn(index, place).withColumn("_sizes", sizes)
-    return numbered.withColumn(index, offset + F.col(index)).drop("_sizes")
+    return frame.withColumn(index, place).withColumn(index, offsets[F.col(block)] + F.col(index))

@@ -55,19 +55,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def collect_if_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of `frame`, or None if there are more than `max_rows`."""
-    table = frame.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that does not grow with samples or uploads, such as a header.
 
     Fails, rather than truncates or exhausts memory, if there are more than `max_rows`.
     """
-    table = collect_if_within(frame, max_rows)
-    if table is None:
+    table = frame.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
         raise ValueError(f"Found more than {max_rows:,} {what}.")
     return table
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from genoloom.plans.joins import lookup_join
 from genoloom.plans.staging import concurrently, local_frame, materialize, new_folder
-from genoloom.sources.storage import absolute_uri, exists, literal_path, store
+from genoloom.sources.storage import absolute_uri, literal_path, require_new, store
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,10 @@ def describe_uploads(files: DataFrame) -> DataFrame:
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as an upload, also empty ones and those of other types."""
+    """Every file below `folder` as an upload, also empty ones and those of other types.
+
+    The names come from the listing that Spark makes to plan any scan; a scan itself would skip empty files.
+    """
     listing = spark.read.option("recursiveFileLookup", True).text(literal_path(folder)).inputFiles()
     return describe_uploads(local_frame(spark, [{"uri": uri} for uri in listing], "uri string"))
 
@@ -150,8 +153,7 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     only appends its segments in order, which is valid for gzip too, and renames the file when it is whole.
     """
     spark = uploads.sparkSession
-    if exists(spark, folder):
-        raise FileExistsError(folder)
+    require_new(spark, folder)
     target = absolute_uri(spark, folder)
     file_system, root = _open_store(target)
     file_system.create_dir(root)

@@ -31,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if an output exists already."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(path)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """`path` as Spark resolves it: absolute, with its scheme, and percent-encoded."""
     file_system, location = _locate(spark, path)

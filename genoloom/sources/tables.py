@@ -19,13 +19,17 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table is kept."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """One table as it is now."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{self.folder}/{name}.parquet"))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self.path(name)))
 
     def write(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Add a table to the folder and return its stored rows."""
-        return store(frame, f"{self.folder}/{name}.parquet", *partition_by)
+        return store(frame, self.path(name), *partition_by)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """One table as a stream of the files that it has now and gains later."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genoloom.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,6 +31,7 @@ class StreamJob:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             self.table.apply(self.per_batch(batch) if self.per_batch else batch, batch_id)
+            log.info("Stored batch %d in %s.", batch_id, self.table.path)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)

@@ -12,7 +12,7 @@ from genoloom.operators import cohort, counting
 from genoloom.operators.evaluation import classification_report
 from genoloom.operators.pca import leading_eigenvectors
 from genoloom.queries.cohort import chi2_scores, impute_matrix, scaler_fit
-from genoloom.queries.training import variant_budget_sweep
+from genoloom.queries.training import train_population_classifier, variant_budget_sweep
 from tests import awkward
 from tests.by_hand import eigenvalues
 from tests.support import frame, rows_of, settings, write_tables
@@ -139,6 +139,13 @@ def test_training_needs_a_train_sample_and_a_called_variant(spark, tmp_path, row
         train(matrix, frame(spark, LABELS, [("s1", "A"), ("s2", "B")]), str(tmp_path))
 
 
+def test_training_leaves_another_runs_tables_alone(spark, awkward_tables, tmp_path):
+    (tmp_path / "model_variants.parquet").mkdir()
+    with pytest.raises(FileExistsError):
+        train_population_classifier(spark, awkward_tables, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["model_variants.parquet"]
+
+
 def test_sweep_reports_budgets_that_leave_little_or_nothing(spark, tmp_path):
     tables = {
         "matrix_columns": [(1, 0, "blank"), (1, 1, "called")],
