@@ -17,7 +17,7 @@ from genoloom.operators.forest.splitting import ForestSettings
 from genoloom.operators.scoring import MIN_CALLS, Coding
 from genoloom.queries.catalog import all_queries
 from genoloom.session import build_session
-from genoloom.sources.call_files import list_uploads, read_ordered_lines
+from genoloom.sources.call_files import read_call_folder
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns
 from genoloom.sources.tables import Tables
@@ -91,8 +91,7 @@ def _chain(spark: SparkSession, options: Options) -> None:
     chain.filter_train_and_score(
         *filtering.read_filter_inputs(spark, options.matrices, options.pvalues, _pvalue_columns(options)),
         read_panel_tsv(spark, options.panel),
-        list_uploads(spark, options.calls),
-        read_ordered_lines(spark, [options.calls]),
+        *read_call_folder(spark, options.calls),
         options.output,
         options.top,
         _training_settings(options),

@@ -14,7 +14,7 @@ from genoloom.operators import results
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.scoring import MIN_CALLS, Classifier, Coding, accepted, gate
 from genoloom.plans.staging import concurrently
-from genoloom.sources.call_files import list_uploads, read_ordered_lines
+from genoloom.sources.call_files import read_call_folder
 from genoloom.sources.payload_json import write_payloads
 from genoloom.sources.populations import DISPLAY_NAMES
 from genoloom.sources.tables import Tables
@@ -112,7 +112,7 @@ def score_files(
 ) -> DataFrame:
     """`score` every file below `call_folder`, and write the scored ones' documents to payloads.json."""
     scorer = Scorer.load(Tables(spark, model_folder).model, populations, settings)
-    outcomes = score(list_uploads(spark, call_folder), read_ordered_lines(spark, [call_folder]), scorer, output_folder)
+    outcomes = score(*read_call_folder(spark, call_folder), scorer, output_folder)
     documents = results.payloads(outcomes.where(F.col("status") == "scored"), scorer.names)
     write_payloads(documents, f"{output_folder}/payloads.json")
     log.info("Uploads by status: %s.", dict(sorted(outcomes.groupBy("status").count().collect())))

@@ -13,7 +13,7 @@ import logging
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from urllib.parse import quote
 
@@ -23,19 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import concurrently, local_frame, materialize, new_folder
+from genoloom.plans.staging import collect_bounded, local_frame, materialize, new_folder
 from genoloom.sources.storage import absolute_uri, literal_path, require_new, store
 
 log = logging.getLogger(__name__)
 
 CALL_FILE_PATTERN = "*.{vcf,vcf.gz}"
+MAX_DAMAGED_FILES = 1_000_000
 LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
 
-# Makes a file's upload_id from the name of the column with its URI. `F.col` keeps the URI itself.
-FileId = Callable[[str], Column]
-
 
 def _without_invalid_bytes(line: Column) -> Column:
     """Drop bytes that are not UTF-8. A line feed, which no line holds, shields real replacement characters."""
@@ -94,51 +92,54 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return describe_uploads(local_frame(spark, [{"uri": uri} for uri in listing], "uri string"))
 
 
-def read_ordered_lines(spark: SparkSession, paths: Sequence[str], id_of: FileId = F.col) -> DataFrame:
-    """The lines of the call files at or below `paths`. A damaged file gives those up to the damage.
+def read_ordered_lines(uploads: DataFrame, paths: Sequence[str], upload_id: Column | None = None) -> DataFrame:
+    """The lines of the call files at or below `paths`, except those that `uploads` marks as damaged.
 
+    Damaged files are dropped from the scan's listing, so any other read error still fails or retries its task.
     line_no is a struct that orders a file's lines without numbering them, which is all that scoring needs.
+    `upload_id` is an expression on `_metadata` that tells the files apart; by default, their URI.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN, ignoreCorruptFiles=True)
+    damaged = collect_bounded(uploads.where("damaged"), MAX_DAMAGED_FILES, "damaged files")["upload_id"].to_pylist()
+    if damaged:
+        log.warning("Leaving out %d damaged files, among them %s.", len(damaged), damaged[:5])
+    reader = uploads.sparkSession.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN)
+    scan = reader.text([literal_path(path) for path in paths], lineSep="\n")
+    uri = F.col("_metadata.file_path")
     order = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
-    return reader.text([literal_path(path) for path in paths], lineSep="\n").select(
-        id_of("_metadata.file_path").alias("upload_id"),
+    return scan.where(~uri.isin(damaged)).select(
+        (uri if upload_id is None else upload_id).alias("upload_id"),
         order.alias("line_no"),
         _without_invalid_bytes(F.col("value")).alias("line_text"),
     )
 
 
-def _damaged_files(spark: SparkSession, folder: str) -> DataFrame:
-    damaged = list_uploads(spark, folder).where("damaged")
-    if examples := [file.upload_id for file in damaged.take(5)]:
-        log.warning("Leaving out %d damaged files, among them %s.", damaged.count(), examples)
-    return damaged
+def read_call_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The uploads below `folder` and their lines, ready for scoring."""
+    uploads = list_uploads(spark, folder)
+    return uploads, read_ordered_lines(uploads, [folder])
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, id_of: FileId = F.col) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str, upload_id: Column | None = None) -> DataFrame:
     """The lines of the undamaged call files below `folder`, with line_no as the 1-based place in the file.
 
     A split's rows are shifted by the line counts of the splits before it, so no text is shuffled or sorted.
     The lines are staged first: Spark may cut the files elsewhere when it scans them again, and a large gzip
     file, which a single task must unpack, can then be parsed by many.
     """
-    lines = read_ordered_lines(spark, [folder], id_of).select("upload_id", "line_no.*", "line_text")
-    staged, damaged = concurrently(
-        spark,
-        lambda: store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE),
-        lambda: _damaged_files(spark, folder).select(id_of("upload_id").alias("upload_id")),
-    )
+    ordered = read_ordered_lines(list_uploads(spark, folder), [folder], upload_id)
+    lines = ordered.select("upload_id", "line_no.*", "line_text")
+    staged = store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
     split = ["upload_id", "split"]
     spans = staged.groupBy(split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
-    shifts = spans.select(*split, (last_line - F.col("last_row")).alias("shift"))
-    shifted = lookup_join(staged, materialize(shifts.join(damaged, "upload_id", "left_anti")), split, salt_by=["row"])
+    shifts = materialize(spans.select(*split, (last_line - F.col("last_row")).alias("shift")))
+    shifted = lookup_join(staged, shifts, split, salt_by=["row"])
     return shifted.select("upload_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def written_upload_id(uri: str) -> Column:
+def written_upload_id() -> Column:
     """The upload_id that `write_call_files` puts at the start of a file's name."""
-    return F.substring_index(F.substring_index(uri, "/", -1), "_", 1).cast("bigint")
+    return F.substring_index("_metadata.file_name", "_", 1).cast("bigint")
 
 
 def _encode(names: pa.Array, texts: pa.Array) -> pa.Array:

@@ -58,7 +58,8 @@ def score_arriving_files(
 
     def score(batch: DataFrame) -> DataFrame:
         paths = collect_bounded(batch.select("path"), files_per_batch, "files in a batch")["path"].to_pylist()
-        return scorer.outcomes(describe_uploads(batch), read_ordered_lines(spark, paths))
+        uploads = describe_uploads(batch)
+        return scorer.outcomes(uploads, read_ordered_lines(uploads, paths))
 
     listing = files.select("path", F.col("_metadata.file_path").alias("uri"))
     return StreamJob(listing, VersionedTable(spark, path, OUTCOME_SCHEMA.format(id_type="string")), score)

@@ -149,10 +149,11 @@ def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder):
     write(folder / "c.VCF", text)
     with settings(spark, {**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
         numbered = rows_of(call_files.read_numbered_lines(spark, str(folder)))
-        ordered = rows_of(call_files.read_ordered_lines(spark, [str(folder)]))
+        uploads, unnumbered = call_files.read_call_folder(spark, str(folder))
+        ordered = rows_of(unnumbered)
     assert [row[1:] for row in numbered] == list(enumerate(lines, 1)) * 3
     assert [row[::2] for row in ordered] == [row[::2] for row in numbered]
-    listed = rows_of(call_files.list_uploads(spark, str(folder)), "file_name", "upload_id")
+    listed = rows_of(uploads, "file_name", "upload_id")
     assert [name for name, _ in listed] == ["a.vcf", "a.vcf", "b.vcf.gz", "c.VCF"]
     assert {upload_id for _, upload_id in listed[:3]} == {row[0] for row in ordered}
 

@@ -64,10 +64,12 @@ def test_arriving_files_are_scored_once(spark, awkward_tables, tmp_path):
     assert catch_up() == [("a%20b.vcf", "scored", 2)]
     (inbox / "b.txt").write_bytes(text * 2)
     (inbox / "c.vcf").write_bytes(text)
+    (inbox / "cut é.vcf.gz").write_bytes(gzip.compress(text * 3)[:-9])
     (inbox / "later" / "d.vcf.gz").write_bytes(gzip.compress(text * 3))
     assert catch_up() == [
         ("a%20b.vcf", "scored", 2),
         ("b.txt", "bad_file_type", None),
         ("c.vcf", "too_few_calls", 1),
+        ("cut%20é.vcf.gz", "damaged_file", None),
         ("d.vcf.gz", "scored", 3),
     ]
