@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.datasets import SCHEMAS
-from genoloom.jobs import chain, filtering, loading, scoring, training
+from genoloom.jobs import chain, filtering, importing, loading, scoring, training
 from genoloom.jobs.features import FeatureSettings
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.forest.splitting import ForestSettings
@@ -25,6 +25,16 @@ from genoloom.streaming.uploads import score_arriving_files
 
 Options = argparse.Namespace
 
+_PATHS = {
+    "matrix": "wide genotype CSV",
+    "matrices": "path of the wide genotype CSV files, with {} for the chromosome",
+    "pvalues": "p-value CSV; where there is one per chromosome, with {} for it",
+    "panel": "TSV with the columns sample and pop",
+    "calls": "folder of .vcf and .vcf.gz files",
+    "model": "folder of a saved model",
+    "output": "where to write",
+}
+
 
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
@@ -114,6 +124,19 @@ def _load_calls(spark: SparkSession, options: Options) -> None:
     loading.load_records(spark, options.calls, options.output)
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Add delivered files to a folder of tables for the ready-made queries."""
+    tables = Tables(spark, options.output)
+    if options.matrices:
+        importing.import_matrix(tables, options.matrices)
+    if options.pvalues:
+        importing.import_pvalues(tables, options.pvalues, _pvalue_columns(options))
+    if options.panel:
+        importing.import_panel(tables, options.panel)
+    if options.calls:
+        importing.import_calls(tables, options.calls)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     query = all_queries()[options.name]
@@ -168,15 +191,12 @@ def _add_name_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--names", help="CSV of population codes and display names, with a header")
 
 
-_PATHS = {
-    "matrix": "wide genotype CSV",
-    "matrices": "path of the wide genotype CSV files, with {} for the chromosome",
-    "pvalues": "p-value CSV; where there is one per chromosome, with {} for it",
-    "panel": "TSV with the columns sample and pop",
-    "calls": "folder of .vcf and .vcf.gz files",
-    "model": "folder of a saved model",
-    "output": "where to write",
-}
+def _add_delivery_options(parser: argparse.ArgumentParser) -> None:
+    for path in ("matrices", "pvalues", "panel", "calls"):
+        parser.add_argument(f"--{path}", help=_PATHS[path])
+
+
+# Each command's function, input paths and groups of options. All of them end with an output path.
 _JOBS = {
     "filter": (_filter, ["matrix", "pvalues"], [_add_filter_options]),
     "combine": (_combine, ["matrices", "pvalues"], [_add_filter_options]),
@@ -191,6 +211,7 @@ _JOBS = {
     "load-matrix": (_load_matrix, ["matrices"], []),
     "load-pvalues": (_load_pvalues, ["pvalues"], [_add_pvalue_options]),
     "load-calls": (_load_calls, ["calls"], []),
+    "import": (_import, [], [_add_delivery_options, _add_pvalue_options]),
 }
 
 

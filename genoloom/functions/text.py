@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIRST_FIELD = r'^("(?:[^"]++|"")*+"|[^,]*+)'
+
 
 def first_csv_field(line: Column) -> Column:
     """The line's first field as written, with its quotes if it has any."""
-    quoted = F.regexp_extract(line, r'^("(?:[^"]++|"")*+"|[^,]*+)', 1)
+    quoted = F.regexp_extract(line, FIRST_FIELD, 1)
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 
 

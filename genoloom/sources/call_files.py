@@ -119,16 +119,16 @@ def read_call_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return uploads, read_ordered_lines(uploads, [folder])
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, upload_id: Column | None = None) -> DataFrame:
-    """The lines of the undamaged call files below `folder`, with line_no as the 1-based place in the file.
+def read_numbered_lines(uploads: DataFrame, folder: str, upload_id: Column | None = None) -> DataFrame:
+    """`read_ordered_lines` of a folder, with line_no as the 1-based place in the file.
 
     A split's rows are shifted by the line counts of the splits before it, so no text is shuffled or sorted.
     The lines are staged first: Spark may cut the files elsewhere when it scans them again, and a large gzip
     file, which a single task must unpack, can then be parsed by many.
     """
-    ordered = read_ordered_lines(list_uploads(spark, folder), [folder], upload_id)
+    ordered = read_ordered_lines(uploads, [folder], upload_id)
     lines = ordered.select("upload_id", "line_no.*", "line_text")
-    staged = store(lines, new_folder(spark, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    staged = store(lines, new_folder(uploads.sparkSession, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
     split = ["upload_id", "split"]
     spans = staged.groupBy(split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))

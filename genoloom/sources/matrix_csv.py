@@ -9,7 +9,9 @@ line breaks, and a sample must not have two lines for one chromosome.
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import SCHEMAS, GenotypeMatrix
 from genoloom.functions import vectors
-from genoloom.functions.text import first_csv_field, quote_csv, unquote_csv, without_prefix
+from genoloom.functions.text import FIRST_FIELD, first_csv_field, quote_csv, unquote_csv, without_prefix
 from genoloom.operators.reshaping import collect_header
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import local_frame
@@ -84,9 +86,8 @@ def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
         return local_frame(spark, [], "sample_id string, chrom int, fields string")
     line = F.col("value")
     first_field = first_csv_field(line)
-    header_rows = [{"value": header} for header in files.header_lines.values()]
-    known = local_frame(spark, header_rows, "value string").select(first_field, F.sha2(line, 256)).collect()
-    index_names, digests = zip(*known)
+    index_names = [re.match(FIRST_FIELD, header)[1] for header in files.header_lines.values()]
+    digests = [hashlib.sha256(header.encode()).hexdigest() for header in files.header_lines.values()]
     mismatch = F.raise_error(F.concat(F.lit("Unexpected header line in "), "_metadata.file_path"))
     is_header = F.when(~first_field.isin(*index_names), False).when(F.sha2(line, 256).isin(*digests), True)
     return (

@@ -10,7 +10,9 @@ import pytest
 
 from genoloom.cli import main
 from genoloom.jobs.filtering import filter_and_combine_files, filter_file
+from genoloom.queries.catalog import all_queries
 from tests.awkward import record
+from tests.support import rows_of
 
 POPS = ["FIN", "JPT", "XYZ"]
 N_VARIANTS = 40
@@ -141,6 +143,21 @@ def test_loaders_store_every_row(study, tmp_path, command, source, n_rows):
     assert len(pd.read_parquet(tmp_path / "table")) == n_rows
 
 
+def test_imported_files_serve_the_ready_made_queries(spark, study, tmp_path):
+    sources = {"matrices": "matrix_chr{}.csv", "pvalues": "p_chr{}.csv", "panel": "panel.tsv", "calls": "calls"}
+    main(["import", str(tmp_path), *(f"--{option}={study}/{name}" for option, name in sources.items())])
+    main(["query", "train_population_classifier", str(tmp_path), "--output", str(tmp_path)])
+
+    def run(name, *columns):
+        return rows_of(all_queries()[name](spark, str(tmp_path)), *columns)
+
+    assert run("filter_run_report", "chrom", "n_kept", "n_samples")[:3] == [(1, 40, 60), (2, 40, 59), (3, 0, 58)]
+    with_all_chromosomes = run("classify_cohort", "sample_id", "pop", "predicted_pop")[5:]
+    assert [predicted for _, _, predicted in with_all_chromosomes] == (POPS * 20)[5:]
+    verdicts = run("evidence_gate", "status", "matched_lines")
+    assert verdicts == [("bad_file_type", None), *[("too_few_calls", 0)] * 3, *[("too_few_calls", 5 * N_VARIANTS)] * 3]
+
+
 def test_a_query_is_run_by_name(spark, awkward_tables, tmp_path):
     main(["query", "evidence_gate", awkward_tables, "--output", f"{tmp_path}/gate", "--save", f"{tmp_path}/result"])
     assert len(pd.read_parquet(tmp_path / "result")) == 11

@@ -35,6 +35,10 @@ def unpacked(matrix):
     return matrix.rows.withColumn("dosages", unpack("dosages"))
 
 
+def numbered_lines(spark, folder):
+    return call_files.read_numbered_lines(call_files.list_uploads(spark, str(folder)), str(folder))
+
+
 def write(path: Path, content: str | bytes) -> str:
     data = content.encode() if isinstance(content, str) else content
     path.parent.mkdir(exist_ok=True)
@@ -148,7 +152,7 @@ def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder):
     (folder / "b.vcf.gz").write_bytes(gzip.compress(text[:9000].encode()) + gzip.compress(text[9000:].encode()))
     write(folder / "c.VCF", text)
     with settings(spark, {**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
-        numbered = rows_of(call_files.read_numbered_lines(spark, str(folder)))
+        numbered = rows_of(numbered_lines(spark, folder))
         uploads, unnumbered = call_files.read_call_folder(spark, str(folder))
         ordered = rows_of(unnumbered)
     assert [row[1:] for row in numbered] == list(enumerate(lines, 1)) * 3
@@ -168,14 +172,14 @@ def test_undecodable_bytes_are_dropped(spark, folder, name):
         b"\xef\xbf\xef\xbf\xbd\r",
     ]
     write(folder / name, b"\n".join(lines))
-    read = rows_of(call_files.read_numbered_lines(spark, str(folder)), "line_no", "line_text")
+    read = rows_of(numbered_lines(spark, folder), "line_no", "line_text")
     assert read == [(number, line.decode(errors="ignore")) for number, line in enumerate(lines, 1)]
 
 
 def test_a_damaged_file_is_reported_and_never_loaded_in_part(spark, folder, caplog):
     (folder / "cut.vcf.gz").write_bytes(gzip.compress(b"line\n" * 100_000)[:-12])
     write(folder / "whole.vcf.gz", "kept\n")
-    assert rows_of(call_files.read_numbered_lines(spark, str(folder)), "line_text") == [("kept",)]
+    assert rows_of(numbered_lines(spark, folder), "line_text") == [("kept",)]
     assert "Leaving out 1 damaged files" in caplog.text and "cut.vcf.gz" in caplog.text
 
 
