@@ -28,8 +28,10 @@ def is_header() -> Column:
 
 
 def stripped(line: str = "line_text") -> Column:
-    """The line without white space at either end."""
-    return F.btrim(line, F.lit(ASCII_WHITESPACE))
+    """The line without white space at either end. Trimming walks the whole line, so two bytes are checked first."""
+    first, last = (F.substring(F.col(line).cast("binary"), place, 1) for place in (1, -1))
+    is_bare = F.least(first, last) > F.lit(b" ")
+    return F.when(is_bare, F.col(line)).otherwise(F.btrim(line, F.lit(ASCII_WHITESPACE)))
 
 
 def has_sample_field(text: Column) -> Column:
