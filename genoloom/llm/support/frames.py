@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.plans.staging import new_folder
@@ -44,6 +46,21 @@ def count_shards(docs: DataFrame, shard_bytes: int) -> int:
     return max(1, -(-total // shard_bytes), min(cores, total // _MIN_TASK_BYTES))
 
 
+class _WithCode:
+    """Unpickles as the wrapped value."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of fixed size together with its class, so that executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
 
