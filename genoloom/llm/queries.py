@@ -17,16 +17,22 @@ from genoloom.llm.curriculum import mix_sources
 from genoloom.llm.dedup.embeddings import link_embeddings
 from genoloom.llm.dedup.jaccard import jaccard_join
 from genoloom.llm.dedup.lines import remove_repeated_chunks
+from genoloom.llm.filters.fitting import is_held_out
+from genoloom.llm.filters.quality import QualityModel
+from genoloom.llm.filters.toxicity import ToxicityModel
 from genoloom.llm.search import quantize, top_k
 from genoloom.llm.support.arrays import flat_values
 from genoloom.llm.support.frames import stage
 from genoloom.llm.support.vocabularies import vocabulary_path
+from genoloom.llm.tokens.piece_model import PieceModel
+from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
 from genoloom.llm.tokens.store import TokenStore
 from genoloom.plans.ranking import number_rows
 from genoloom.plans.staging import new_folder
 from genoloom.sources.storage import literal_path
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the small shares grow late.
 WEIGHT_CYCLE = [[6.0, 5.0, 4.0], [1.5, 2.5, 1.5], [0.5, 0.75, 2.0]]
@@ -39,6 +45,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def token_store_checksums(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store all documents as token ids, and read back each one's start, length and CRC-32."""
 
@@ -51,6 +62,30 @@ def token_store_checksums(spark: SparkSession, sf_dir: str, output: str | None =
     return store.documents().select("doc_id", "start", "n_tokens", F.arrow_udf(crc32, "bigint")("ids").alias("ids_crc32"))
 
 
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to the text again."""
+    model, digest = PieceModel.load(vocabulary_path(PIECE_FILE)), F.xxhash64("text")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", digest.alias("digest"))
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    restored = (digest == F.col("digest")).alias("round_trip")
+    return decoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), restored)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality; its one piece of metadata is its stated length."""
+    docs = read_table(spark, sf_dir, "documents")
+    length_class = F.floor(F.log2(F.coalesce("n_chars", F.length("text"))))
+    model = QualityModel.fit(docs, training_labels(spark, sf_dir), metadata=[length_class])
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, sf_dir))
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
     rows = quantize(read_table(spark, sf_dir, "embeddings"), 256)
