@@ -21,6 +21,8 @@ BUCKETS = 2**20
 DIMENSIONS = 8
 GRAM_SIZES = range(3, 7)
 _BATCH_DOCUMENTS = 64
+# The shares of clean and toxic texts that training starts from.
+_PRIOR = (0.9, 0.1)
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -133,7 +135,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from a bounded sample of the documents that `labels` (doc_id and the 0 or 1 `label`) covers.
 
-        Without any labelled document, every text scores 0.5.
+        Without any labelled document, every text scores 0.1.
         """
         sample = labelled_sample(docs, labels, label, bound)
         return cls.train(sample["text"].combine_chunks(), np.asarray(sample["label"]), settings)
@@ -143,7 +145,7 @@ class ToxicityModel:
         """Train the embeddings and the softmax jointly by minibatch descent on the cross-entropy."""
         random = np.random.default_rng(settings.seed)
         weights = random.normal(0, DIMENSIONS**-0.5, (2, DIMENSIONS)).astype(np.float32)
-        model = cls(np.zeros((BUCKETS, DIMENSIONS), np.float32), weights, np.zeros(2), settings.window_words)
+        model = cls(np.zeros((BUCKETS, DIMENSIONS), np.float32), weights, np.log(_PRIOR), settings.window_words)
         parts = [slice(first, first + _BATCH_DOCUMENTS) for first in range(0, len(texts), _BATCH_DOCUMENTS)]
         batches = [(_Bags.of(texts[part]), labels[part]) for part in parts]
         evidence = _evidence(batches, settings.confidence)
