@@ -36,8 +36,8 @@ def mix_sources(
     its end, joined by straight lines. All lists have one length, but a single weight stands for a constant.
 
     Sources share `budget_share` times the size of the corpus by their mean weights. No target exceeds `max_epochs`
-    times its source's size; the excess is shared out again. A use of a document is taken if its middle lies within
-    the target, so a source misses its target by at most half a document, however long that is.
+    times its source's size; the excess is shared out again. A use of a document is taken if its middle falls short
+    of the target, so a source misses its target by at most half a document, however long that is.
 
     Adds `size` (words, unless the argument gives another token count), `source_size`, `target`, `copies` (uses of
     this document), `epoch` (which use, from 0) and `position` (tokens demanded of all sources by the middle of this
