@@ -30,7 +30,11 @@ class Chunking:
             raise ValueError("window, reach and passes must be at least 1.")
 
     def spans(self, hashes: Column) -> Column:
-        """The distinct chunks of all passes as (first, length), for more than `reach` line hashes, counted from 1."""
+        """The distinct chunks of all passes over more than `reach` line hashes.
+
+        A span is one number, its first line (from 1) times 2^32 plus its length: Spark's set functions take linear
+        time on numbers, but quadratic time on structs.
+        """
 
         def one_pass(seed: Column) -> Column:
             ratings = let(F.transform(hashes, lambda line: F.xxhash64(line, seed)), self._ratings)
@@ -80,7 +84,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     removals = stage(removals.where(F.size("spans") > 0), "line-removals")
 
     rows = docs.drop("removed_lines").select(F.struct("*").alias("row"), row_key().alias("key"))
-    numbers = F.transform("spans", lambda span: F.sequence(span["first"], span["first"] + span["length"] - 1))
+    numbers = F.transform("spans", lambda span: F.sequence(_first(span), _first(span) + _length(span) - 1))
     rows = lookup_join(rows, removals, ["key"], "left").withColumn("gone", F.array_distinct(F.flatten(numbers)))
 
     def rest(lines: Column) -> Column:
@@ -132,12 +136,20 @@ def _without_final_breaks(text: Column) -> Column:
     return F.when(text.endswith("\n") | text.endswith("\r"), F.rtrim(text, F.lit("\r\n"))).otherwise(text)
 
 
+def _first(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def _length(span: Column) -> Column:
+    return (span % 2**32).cast("int")
+
+
 def _take(values: Column, span: Column) -> Column:
-    return F.slice(values, span["first"], span["length"])
+    return F.slice(values, _first(span), _length(span))
 
 
 def _between(cuts: Column) -> Column:
     def span(place: Column) -> Column:
-        return F.struct((cuts[place - 1] + 1).alias("first"), (cuts[place] - cuts[place - 1]).alias("length"))
+        return (cuts[place - 1] + 1) * 2**32 + cuts[place] - cuts[place - 1]
 
     return F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), span)

@@ -21,7 +21,8 @@ def page(name, n_lines):
 def spans_of(spark, pages, chunking):
     table = frame(spark, "place int, lines array<string>", list(enumerate(pages)))
     hashed = table.select("place", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
-    return [spans for _, spans in rows_of(hashed.select("place", chunking.spans(F.col("hashes"))))]
+    chunked = rows_of(hashed.select("place", chunking.spans(F.col("hashes"))))
+    return [[divmod(span, 2**32) for span in spans] for _, spans in chunked]
 
 
 def plain_removal(pages, spans):
