@@ -54,7 +54,9 @@ def _training_settings(options: Options) -> training.TrainingSettings:
     features = FeatureSettings(
         options.variants, options.chunk_size, options.components, options.test_share, options.split_first, options.seed
     )
-    forest = ForestSettings(options.trees, options.max_depth, options.min_split, options.min_leaf, options.seed)
+    forest = ForestSettings(
+        options.trees, options.max_depth, options.min_split, options.min_leaf, options.seed, options.max_train_rows
+    )
     return training.TrainingSettings(features, forest)
 
 
@@ -167,6 +169,7 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
         ("--max-depth", ForestSettings.max_depth, "levels below a tree's root"),
         ("--min-split", ForestSettings.min_samples_split, "samples needed to split a node"),
         ("--min-leaf", ForestSettings.min_samples_leaf, "samples needed in a leaf"),
+        ("--max-train-rows", ForestSettings.max_train_rows, "about the most samples that the forest is fitted on"),
     ]
     for flag, default, meaning in sizes:
         parser.add_argument(flag, type=_positive, default=default, help=meaning)

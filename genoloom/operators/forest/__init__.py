@@ -1,5 +1,5 @@
 """A class-weighted random forest whose trees are rows of a table.
 
-`training` spreads the growth of the trees over Spark tasks, with `crown` for the nodes that no single task can
-hold. `problem` and `splitting` are what runs inside a task. `voting` applies a stored forest.
+`binning` reduces the features to bytes, `training` spreads the growth of the trees over Spark tasks, and
+`splitting` holds the two steps that run inside a task. `voting` applies a stored forest.
 """

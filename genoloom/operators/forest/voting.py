@@ -16,8 +16,8 @@ from genoloom.plans.joins import broadcast_limit
 from genoloom.plans.shaping import constant
 from genoloom.plans.staging import materialize
 
-BYTES_PER_NODE = 64
-MAX_DEPTH = 1000
+BYTES_PER_NODE = 50
+BYTES_PER_LEAF_ENTRY = 16
 LEVELS_PER_CHECK = 4
 WALKS_PER_STEP = 100_000
 # The block sizes in which rows meet a forest that is too large to broadcast.
@@ -41,6 +41,7 @@ def _link(nodes: pa.Table, feature_ids: list[int], classes: list[str]) -> dict[s
     n_entries = np.append(pc.list_value_length(nodes["leaf_probs"]).fill_null(0).to_numpy(), 0)
     return {
         "roots": roots[nodes["tree_no"].to_numpy()[roots].argsort()],
+        "longest_walk": np.unique(nodes["tree_no"].to_numpy(), return_counts=True)[1].max(initial=0),
         "is_inner": feature >= 0,
         "feature": feature.clip(min=0),
         "threshold": np.append(nodes["threshold"].fill_null(np.nan).to_numpy(), np.nan),
@@ -56,7 +57,7 @@ def _leaves(trees: dict[str, np.ndarray], node: np.ndarray, first_cell: np.ndarr
     """Walk down from each `node`, reading that walk's features from `cells`, starting at its `first_cell`."""
     feature, threshold, children = trees["feature"], trees["threshold"], trees["children"]
     walking = np.flatnonzero(trees["is_inner"][node])
-    for _ in range(MAX_DEPTH // LEVELS_PER_CHECK):
+    for _ in range(trees["longest_walk"] // LEVELS_PER_CHECK + 2):
         if not len(walking):
             return node
         at, start = node[walking], first_cell[walking]
@@ -64,7 +65,7 @@ def _leaves(trees: dict[str, np.ndarray], node: np.ndarray, first_cell: np.ndarr
             at = children[2 * at + (cells[start + feature[at]] <= threshold[at])]
         node[walking] = at
         walking = walking[trees["is_inner"][at]]
-    raise ValueError(f"A tree has a cycle or about {MAX_DEPTH} levels.")
+    raise ValueError("A tree has a cycle.")
 
 
 def _votes(trees: dict[str, np.ndarray], values: np.ndarray, n_classes: int) -> np.ndarray:
@@ -99,10 +100,11 @@ class Forest:
     def load(cls, nodes: DataFrame) -> Forest:
         """Size up a model_nodes table, and broadcast it if it is small enough."""
         spark = nodes.sparkSession
-        n_nodes, n_trees = nodes.agg(F.count("*"), F.count_if("is_root")).first()
+        node_bytes = BYTES_PER_NODE + BYTES_PER_LEAF_ENTRY * F.zeroifnull(F.array_size("leaf_probs"))
+        n_nodes, n_trees, n_bytes = nodes.agg(F.count("*"), F.count_if("is_root"), F.sum(node_bytes)).first()
         if not n_trees:
             raise ValueError("The model has no trees.")
-        if n_nodes * BYTES_PER_NODE > broadcast_limit(spark):
+        if n_bytes > broadcast_limit(spark):
             entries = nodes.select("feature_idx", F.explode_outer("leaf_probs.pop").alias("pop"))
             feature_ids, classes = map(sorted, entries.agg(F.collect_set("feature_idx"), F.collect_set("pop")).first())
             return cls(nodes, feature_ids, classes, n_trees, n_nodes, None)
