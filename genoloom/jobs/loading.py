@@ -20,7 +20,7 @@ from genoloom.sources.call_files import list_uploads, read_numbered_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
-from genoloom.sources.storage import allow_unsorted_writes, store
+from genoloom.sources.storage import store
 from genoloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,6 @@ def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
     """Store wide per-chromosome CSV files as one row per cell, split by chromosome."""
     matrix = read_chromosome_csvs(spark, template)
     rows = matrix.rows.withColumn("dosages", unpack("dosages"))
-    allow_unsorted_writes(spark)
     return store(long_cells(rows, matrix.columns), path, "chrom")
 
 
@@ -77,8 +76,7 @@ def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, path: st
     columns = materialize(columns)
     chroms = columns.agg(F.collect_set("chrom")).first()[0]
     rows = matrix.rows.where(F.col("chrom").isin(chroms))
-    complete = spread(rows, "chrom").unionByName(absent_rows(rows, chroms))
+    complete = spread(rows, "chrom", "sample_id").unionByName(absent_rows(rows, chroms))
     table = filtered_genotypes_table(pvalues.sparkSession, path)
-    allow_unsorted_writes(table.spark)
     table.replace(long_cells(complete, columns).select(*FILTERED_COLUMNS), "chrom")
     return table.read().select(*FILTERED_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from genoloom.functions import vectors
 from genoloom.plans.joins import lookup_join
+from genoloom.plans.shaping import shuffle_tasks
 
 VARIANT = ["chrom", "col_no"]
 COUNTS = ["n_0", "n_1", "n_2"]
@@ -127,8 +128,8 @@ def population_counts(rows: DataFrame, labels: DataFrame) -> DataFrame:
     tiles = labelled.mapInArrow(_count_tiles, "chrom int, start int, pop string, tile binary")
     schema = f"chrom int, col_no int, {_COUNT_FIELDS}, by_pop map<string, struct<{_COUNT_FIELDS}>>"
     # Tiles compress so well that Spark, going by their size, would give them too few tasks.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return tiles.repartition(cores, "chrom", "start").groupBy("chrom", "start").applyInArrow(_merge_tiles, schema)
+    tiles = tiles.repartition(shuffle_tasks(rows.sparkSession), "chrom", "start")
+    return tiles.groupBy("chrom", "start").applyInArrow(_merge_tiles, schema)
 
 
 def _three(counts: Column | None) -> list[Column]:

@@ -4,28 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-_LARGEST_INT = 2**31 - 1
 HEATS = 128
 
 
-def _allow_group_limit(spark: SparkSession, n: int) -> None:
-    """Let Spark cut each task's rows to the best `n` before the shuffle; its default stops at 1000."""
-    if 0 <= int(spark.conf.get(_GROUP_LIMIT_SETTING)) < n <= _LARGEST_INT:
-        spark.conf.set(_GROUP_LIMIT_SETTING, str(n))
-
-
 def top_n_per_group(frame: DataFrame, group: str, order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The first `n` rows of every group, with their 1-based place in the column `rank`.
 
     It runs as a tournament. Each input task passes on its best `n` rows per group, the tasks meet in
     `HEATS` heats, and only the heats' winners reach the final, which so sees at most `HEATS * n` rows of a
-    group however large the group is.
+    group however large the group is. Spark makes the first cut only for an `n` within the session's
+    `spark.sql.optimizer.windowGroupLimitThreshold`, which `build_session` raises.
     """
-    _allow_group_limit(frame.sparkSession, n)
 
     def best(rows: DataFrame, *keys: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

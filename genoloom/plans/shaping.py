@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle. Unlike its cores, this is known before executors start."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a file scan out by `keys` if it has too few splits to use the cores; else leave it alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -14,6 +14,10 @@ SETTINGS = {
     # Genotypes compress to under two bits a cell, so few bytes already mean much work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Lets each task cut its rows to a chromosome's best N before the shuffle; the default stops at 1000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    # A task keeps a file open per chromosome, which spares a partitioned write the sort of all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # A training run compiles a few hundred small plans, and later steps reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The running counts per upload outgrow an executor's heap in time.

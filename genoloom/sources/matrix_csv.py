@@ -70,7 +70,7 @@ def write_chromosome_csvs(matrix: GenotypeMatrix, folder: str) -> str:
     """Write each chromosome's block as a CSV of its own. Returns the path template."""
     blocks = collect_header(matrix.columns).group_by("chrom", use_threads=False).aggregate([("snp_id", "list")])
     headers = {block["chrom"]: _header_line(block["snp_id_list"]) for block in blocks.to_pylist()}
-    rows = spread(matrix.rows.where(F.col("chrom").isin(*headers)), "chrom")
+    rows = spread(matrix.rows.where(F.col("chrom").isin(*headers)), "chrom", "sample_id")
     lines = _lines(rows, headers).sortWithinPartitions("chrom", "is_data").drop("is_data")
     lines.write.option("maxRecordsPerFile", 0).partitionBy("chrom").text(folder)
     return f"{folder}/chrom={{}}"

@@ -8,8 +8,6 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -75,16 +73,6 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def allow_unsorted_writes(spark: SparkSession) -> None:
-    """Let a task keep a file open per chromosome, which spares a partitioned write the sort of all its rows.
-
-    A value that the session has already is kept. The setting is never taken back, as that would break a write
-    that another thread has planned with it.
-    """
-    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
-        spark.conf.set(OPEN_FILES_SETTING, "32")
-
-
 def store(frame: DataFrame, path: str, *partition_by: str, **options: object) -> DataFrame:
     """Write a new Parquet table and return its stored rows. Fails if `path` is taken."""
     frame.write.options(**options).partitionBy(*partition_by).parquet(path)
