@@ -14,10 +14,17 @@ def first_csv_field(line: Column) -> Column:
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
 
 
+def on_one_line(field: Column) -> Column:
+    """The field, or an error if it holds a line break. Files with one record per line can be read in splits."""
+    shown = F.replace(F.replace(field, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    refusal = F.raise_error(F.concat(F.lit("A field of a delimited file must not hold a line break: "), shown))
+    return F.when(field.contains("\n") | field.contains("\r"), refusal).otherwise(field)
+
+
 def quote_csv(field: Column) -> Column:
     """The field in quotes if it is empty or holds a comma or a quote."""
     wrapped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike('^$|[",]'), wrapped).otherwise(field)
+    return F.when(on_one_line(field).rlike('^$|[",]'), wrapped).otherwise(field)
 
 
 def unquote_csv(field: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from genoloom.functions.text import on_one_line
 from genoloom.sources.storage import absolute_uri, exists, find, first_line, literal_path
 
 # Standard CSV quoting, with every field kept exactly as it is.
@@ -25,7 +26,15 @@ CSV_OPTIONS = {
 
 def split_header(line: str, separator: str = ",") -> list[str]:
     """The fields of a header line, unquoted and otherwise unchanged."""
-    return next(csv.reader([line], delimiter=separator))
+    fields = next(csv.reader([f"{line}\n"], delimiter=separator))
+    if fields and fields[-1].endswith("\n"):
+        raise ValueError(f"The header field {fields[-1][:80]!r} has a line break or an unclosed quote.")
+    return fields
+
+
+def without_line_breaks(table: DataFrame) -> DataFrame:
+    """`table`, but failing on any text with a line break, which would be read back as two records."""
+    return table.withColumns({name: on_one_line(F.col(name)) for name, kind in table.dtypes if kind == "string"})
 
 
 @dataclass(frozen=True)

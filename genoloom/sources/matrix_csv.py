@@ -2,8 +2,9 @@
 
 Such files have far more fields than a DataFrame can have columns, and their ids may repeat. They are
 therefore read and written as lines of text. A matrix is written as a folder of parts that each start with
-the header, so every part is a CSV file on its own. Dosages are read as packed vectors. Fields must not hold
-line breaks, and a sample must not have two lines for one chromosome.
+the header, so every part is a CSV file on its own. Dosages are read as packed vectors. A field with a line
+break is an error, and so is a line with more cells than its header. A sample must not have two lines for one
+chromosome.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from genoloom.datasets import SCHEMAS, GenotypeMatrix
 from genoloom.functions import vectors
 from genoloom.functions.text import FIRST_FIELD, first_csv_field, quote_csv, unquote_csv, without_prefix
 from genoloom.operators.reshaping import collect_header
-from genoloom.plans.shaping import spread
+from genoloom.plans.shaping import constant, spread
 from genoloom.plans.staging import local_frame
 from genoloom.sources.delimited import ChromosomeFiles, split_header
 
@@ -35,6 +36,8 @@ MISSING_CELLS = frozenset({"", ".", "<na>", "n/a", "na", "nan", "none", "null"})
 
 
 def _header_line(snp_ids: list[str]) -> str:
+    if broken := [snp_id for snp_id in snp_ids if snp_id and ("\n" in snp_id or "\r" in snp_id)]:
+        raise ValueError(f"A field of a delimited file must not hold a line break: {broken[0]!r}")
     line = io.StringIO()
     csv.writer(line, lineterminator="").writerow(["", *snp_ids])
     return line.getvalue()
@@ -90,11 +93,13 @@ def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
     digests = [hashlib.sha256(header.encode()).hexdigest() for header in files.header_lines.values()]
     mismatch = F.raise_error(F.concat(F.lit("Unexpected header line in "), "_metadata.file_path"))
     is_header = F.when(~first_field.isin(*index_names), False).when(F.sha2(line, 256).isin(*digests), True)
+    is_open = first_field.startswith('"') & ~first_field.rlike('^"(?:[^"]++|"")*+"')
+    broken = F.raise_error(F.concat(F.lit("A sample id has a line break or an unclosed quote: "), first_field))
     return (
         spark.read.text(list(files.paths.values()))
         .where(F.when(line == "", False).otherwise(~is_header.otherwise(mismatch)))
         .select(
-            unquote_csv(first_field).alias("sample_id"),
+            F.when(is_open, broken).otherwise(unquote_csv(first_field)).alias("sample_id"),
             files.chrom.alias("chrom"),
             without_prefix(line, F.octet_length(first_field)).alias("fields"),
         )
@@ -124,8 +129,12 @@ def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFr
 
 
 def _read(spark: SparkSession, files: ChromosomeFiles) -> GenotypeMatrix:
-    dosages = vectors.map_batches(_parse_fields, "fields", "binary")
-    rows = read_data_lines(spark, files).select("sample_id", "chrom", dosages.alias("dosages"))
+    parsed = read_data_lines(spark, files).withColumn("dosages", vectors.map_batches(_parse_fields, "fields", "binary"))
+    widths = {str(chrom): len(split_header(line)) - 1 for chrom, line in files.header_lines.items()}
+    fits = F.octet_length("dosages") <= constant(widths, "map<string, int>")[F.col("chrom").cast("string")]
+    complaint = "Sample %s has more cells than the header has ids. Does the header lack a field for the sample ids?"
+    dosages = F.when(fits, F.col("dosages")).otherwise(F.raise_error(F.format_string(complaint, "sample_id")))
+    rows = parsed.select("sample_id", "chrom", dosages.alias("dosages"))
     return GenotypeMatrix(_header_columns(spark, files.header_lines), rows)
 
 

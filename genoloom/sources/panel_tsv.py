@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.sources.delimited import CSV_OPTIONS, read_fields, split_header
+from genoloom.sources.delimited import CSV_OPTIONS, read_fields, split_header, without_line_breaks
 from genoloom.sources.storage import exists, first_line, literal_path
 
 # The columns that are read, by their name in the file.
@@ -29,4 +29,4 @@ def read_panel_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_panel_tsv(panel: DataFrame, path: str) -> None:
     """Write a panel table with its header; null is an empty field."""
-    panel.withColumnRenamed("sample_id", "sample").write.csv(path, sep="\t", **CSV_OPTIONS)
+    without_line_breaks(panel).withColumnRenamed("sample_id", "sample").write.csv(path, sep="\t", **CSV_OPTIONS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.plans.staging import local_frame
-from genoloom.sources.delimited import CSV_OPTIONS, ChromosomeFiles, read_fields, split_header
+from genoloom.sources.delimited import CSV_OPTIONS, ChromosomeFiles, read_fields, split_header, without_line_breaks
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +58,12 @@ def read_pvalue_csvs(
     template: str,
     chroms: Iterable[int] | None = None,
     columns: PValueColumns = PValueColumns(),
+    skip_unfit: bool = False,
 ) -> DataFrame:
     """The files at `template`, with `{}` for the chromosome, as chrom, snp_id and p_value text.
 
-    The columns are looked up in each file's own header. A chromosome whose file lacks them is skipped with
-    a warning. If no file has them, the choice itself is wrong and is rejected.
+    The columns are looked up in each file's own header, and a file that lacks them is an error. With
+    `skip_unfit` its chromosome is skipped with a warning instead, unless no file has them.
     """
     files = ChromosomeFiles.from_template(spark, template, chroms)
     by_header = defaultdict(list)
@@ -73,6 +74,8 @@ def read_pvalue_csvs(
         try:
             scans.append(_read_alike(spark, files, alike, columns))
         except ValueError as problem:
+            if not skip_unfit:
+                raise ValueError(f"In the p-values of chromosomes {alike}: {problem}") from problem
             log.warning("Skipping the p-values of chromosomes %s: %s", alike, problem)
             problems.append(problem)
     if scans:
@@ -84,7 +87,7 @@ def read_pvalue_csvs(
 
 def write_pvalue_csvs(pvalues: DataFrame, folder: str) -> str:
     """Write chrom, pos, snp_id and p_value as the filter job reads them. Returns the path template."""
-    fields = pvalues.select(
+    fields = without_line_breaks(pvalues).select(
         F.col("chrom").alias("chromosome"),
         F.col("chrom").alias("CHROM"),
         F.col("pos").alias("POS"),

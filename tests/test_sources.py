@@ -9,6 +9,7 @@ import pytest
 from genoloom.functions.vectors import unpack
 from genoloom.jobs import loading
 from genoloom.operators.filtering import top_variants
+from genoloom.queries.catalog import all_queries
 from genoloom.queries.cohort import anova_per_variant
 from genoloom.queries.files import export_filtered_genotypes
 from genoloom.sources import call_files
@@ -18,7 +19,7 @@ from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csv, read_pva
 from genoloom.sources.tables import Tables
 from genoloom.sources.versioned import VersionedTable
 from tests import awkward
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, write_tables
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 1}
 
@@ -77,6 +78,36 @@ def test_matrix_csv_errors(spark, folder):
         read_matrix_csv(spark, str(folder / "parts")).rows.collect()
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("a,b,c\ns1,0,1,2", "s1 has more cells"), (',a\n"s\r1",0', "line break"), (',"x\ny"\ns1,0', "line break")],
+)
+def test_a_matrix_whose_cells_cannot_be_placed_is_an_error(spark, folder, text, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_matrix_csv(spark, write(folder / "matrix.csv", text)).rows.collect()
+
+
+@pytest.mark.parametrize(
+    ("query", "sample_id", "snp_id"),
+    [
+        ("filter_combine_chromosomes", "s\r1", "x"),
+        ("filter_combine_chromosomes", "s1", "x\ny"),
+        ("ingest_matrix_csv", "s\r1", "x"),
+        ("ingest_panel_tsv", "s\r1", "x"),
+        ("ingest_pvalue_csv", "s1", "x\ny"),
+    ],
+)
+def test_an_id_with_a_line_break_is_never_written(spark, tmp_path, query, sample_id, snp_id):
+    tables = {
+        "matrix_columns": [(1, 0, snp_id)],
+        "matrix_rows": [(sample_id, 1, [1])],
+        "sample_panel": [(sample_id, "A", None, None)],
+        "variant_pvalues": [(1, 5, snp_id, "0.1")],
+    }
+    with pytest.raises(Exception, match="must not hold a line break"):
+        all_queries()[query](spark, write_tables(tmp_path, tables)).collect()
+
+
 def test_written_chromosomes_are_plain_csv_and_read_back_unchanged(spark, awkward_tables, folder):
     matrix = Tables(spark, awkward_tables).matrix
     template = write_chromosome_csvs(matrix, str(folder / "out"))
@@ -91,7 +122,9 @@ def test_p_value_columns_are_resolved_in_each_file(spark, folder, caplog):
     write(folder / "chr1" / "p1.csv", "CHROM,POS,SNP,P_Value\n9,5,\"'a' \",0.1\n9,6,,\"0,2\"")
     write(folder / "chr12" / "p12.csv", "P_Value,x,id,more\n0.3,,b")
     write(folder / "chr2" / "p2.csv", "a,b,c,p_value\n1,2,3,4")
-    rows = read_pvalue_csvs(spark, f"{folder}/chr{{}}/p{{}}.csv")
+    with pytest.raises(ValueError, match=r"chromosomes \[2\]: There is no column 'P_Value'"):
+        loading.load_pvalues(spark, f"{folder}/chr{{}}/p{{}}.csv", str(folder / "stored"))
+    rows = read_pvalue_csvs(spark, f"{folder}/chr{{}}/p{{}}.csv", skip_unfit=True)
     assert rows_of(rows) == [(1, "'a' ", "0.1"), (1, None, "0,2"), (12, "b", "0.3")]
     assert "Skipping the p-values of chromosomes [2]" in caplog.text
 
