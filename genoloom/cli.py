@@ -95,7 +95,7 @@ def _watch(spark: SparkSession, options: Options) -> None:
     """Score the call files that are new in a folder, each once."""
     model = Tables(spark, options.model).model
     scorer = scoring.Scorer.load(model, _populations(spark, options), _scoring_settings(options))
-    score_arriving_files(spark, options.calls, scorer, options.output).start(options.every).awaitTermination()
+    score_arriving_files(spark, options.calls, scorer, options.output).run(options.every)
 
 
 def _chain(spark: SparkSession, options: Options) -> None:

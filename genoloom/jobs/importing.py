@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import SCHEMAS
 from genoloom.functions.vectors import unpack
-from genoloom.plans.staging import local_frame
-from genoloom.sources.call_files import list_uploads, read_numbered_lines
+from genoloom.plans.ranking import number_rows
+from genoloom.plans.staging import local_frame, materialize
+from genoloom.sources.call_files import list_uploads, numbered, read_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.populations import DISPLAY_NAMES
@@ -35,15 +36,14 @@ def import_panel(tables: Tables, panel_tsv: str) -> None:
 
 
 def import_calls(tables: Tables, call_folder: str) -> None:
-    """Add uploads and vcf_lines, from the files below a folder. A file's upload_id is a hash of its URI.
+    """Add uploads and vcf_lines, from the files below a folder. They are numbered from 0 in the order of their URIs.
 
     Damaged files and those of other types become uploads without lines.
     """
-    files = list_uploads(tables.spark, call_folder)
-    uploads = files.select(
-        F.xxhash64("upload_id").alias("upload_id"), "job_id", "file_name", F.current_timestamp().alias("received_at")
-    )
-    if not uploads.groupBy("upload_id").count().where("count > 1").isEmpty():
-        raise ValueError(f"Two files below {call_folder} hash to the same upload_id; rename one of them.")
-    tables.write("vcf_lines", read_numbered_lines(files, call_folder, F.xxhash64("_metadata.file_path")))
-    tables.write("uploads", uploads)
+    files = list_uploads(tables.spark, call_folder).repartitionByRange("uri").withColumn("part", F.spark_partition_id())
+    uploads = materialize(number_rows(materialize(files), "part", "uri", "upload_id"))
+    # Each file holds one range of uploads, so that a scan for some of them skips the others.
+    lines = numbered(read_lines(uploads)).orderBy("upload_id", "line_no")
+    tables.write("vcf_lines", lines)
+    received_at = F.current_timestamp().alias("received_at")
+    tables.write("uploads", uploads.select("upload_id", "job_id", "file_name", received_at))

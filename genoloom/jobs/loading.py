@@ -16,7 +16,7 @@ from genoloom.operators.records import parse_records
 from genoloom.operators.reshaping import absent_rows, long_cells
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import materialize
-from genoloom.sources.call_files import list_uploads, read_numbered_lines
+from genoloom.sources.call_files import list_uploads, numbered, read_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
@@ -59,10 +59,15 @@ def load_labels(spark: SparkSession, panel_tsv: str, matrix_rows: DataFrame, pat
 
 
 def load_records(spark: SparkSession, call_folder: str, path: str, upload_id: Column | None = None) -> DataFrame:
-    """Store the records of all call files below a folder, each with its line's place in its file."""
-    records = parse_records(read_numbered_lines(list_uploads(spark, call_folder), call_folder, upload_id))
-    file_line = F.col("line_no").alias("file_line")
-    return store(records.select("upload_id", file_line, "chrom", "pos", "ref", "alt", "gt"), path)
+    """Store the records of all call files below a folder, each with its line's place in its file.
+
+    `upload_id` is an expression on the columns of `list_uploads` that tells the files apart; by default, their URI.
+    """
+    uploads = list_uploads(spark, call_folder)
+    lines = read_lines(uploads if upload_id is None else uploads.withColumn("upload_id", upload_id))
+    fields = ["chrom", "pos", "ref", "alt", "gt"]
+    records = parse_records(lines, keep=F.col("damaged").isNotNull()).select("upload_id", "line_no", *fields, "damaged")
+    return store(numbered(records).withColumnRenamed("line_no", "file_line"), path)
 
 
 def filtered_genotypes_table(spark: SparkSession, path: str) -> VersionedTable:

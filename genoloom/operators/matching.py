@@ -87,8 +87,15 @@ class SiteMatcher:
         return computed_once(parsed, hit=hit).withColumn("allele_no", allele_no.cast("int"))
 
     def calls(self, lines: DataFrame) -> DataFrame:
-        """One row per call: upload_id, line_no, allele_no, snp_idx, clean_id, gt and its code."""
-        found = self._match(lines, "inner").where("hit is not null and gt is not null")
+        """One row per call: upload_id, line_no, allele_no, snp_idx, clean_id, gt and its code.
+
+        A row that a file reader has marked as `damaged` passes as a call without a variant.
+        """
+        is_call = "hit is not null and gt is not null"
+        if "damaged" in lines.columns:
+            found = self._match(lines, "left").where("known is not null or damaged").where(f"{is_call} or damaged")
+        else:
+            found = self._match(lines, "inner").where(is_call)
         code = genotype_code(F.col("gt")).alias("code")
         return found.select("upload_id", "line_no", "allele_no", "hit.snp_idx", "hit.clean_id", "gt", code)
 
@@ -136,7 +143,8 @@ class SiteMatcher:
         holds_site = F.contains("named_id", F.concat_ws(":", "chrom", "pos")) & F.contains("named_id", "pair")
         first = F.min(F.struct("named_idx", "named_id")).alias("first")
         names = sites.join(starts, "start").where(holds_site).groupBy("snp_idx").agg(first)
-        return self._join(calls, names.select("snp_idx", "first.*"), ["snp_idx"], "inner")
+        named = self._join(calls, names.select("snp_idx", "first.*"), ["snp_idx"], "left")
+        return named.where("named_idx is not null or snp_idx is null")
 
 
 def last_calls(calls: DataFrame) -> DataFrame:

@@ -50,12 +50,12 @@ def allele_columns() -> dict[str, Column]:
     return {"ref": ref, "alt": alt, "gt": genotype_of(format_field, sample)}
 
 
-def parse_records(lines: DataFrame, all_samples: bool = False) -> DataFrame:
-    """The lines that are records, with fields, chrom, pos, ref, alt and gt in place of line_text."""
+def parse_records(lines: DataFrame, all_samples: bool = False, keep: Column | bool = False) -> DataFrame:
+    """The records, and any rows that meet `keep`, with fields, chrom, pos, ref, alt and gt in place of line_text."""
     fields = F.col("fields")
     return (
-        computed_once(lines.where(~is_header()), fields=split_fields(stripped(), all_samples))
-        .where(F.size(fields) > FIRST_SAMPLE)
+        computed_once(lines.where(~is_header() | keep), fields=split_fields(stripped(), all_samples))
+        .where((F.size(fields) > FIRST_SAMPLE) | keep)
         .withColumns({"chrom": bare_chrom(fields[CHROM]), "pos": fields[POS], **allele_columns()})
         .drop("line_text")
     )

@@ -46,17 +46,17 @@ class Coding(Enum):
 def gate(uploads: DataFrame, calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
     """Every upload with its sample_id, status, evidence, and, if it is accepted, its calls in each `Coding`.
 
-    The status is 'bad_file_type', 'damaged_file' (if `uploads` has a column `damaged` that says so),
+    The status is 'bad_file_type', 'damaged_file' (if it has a call without a variant, the mark of damage),
     'too_few_calls' or 'accepted'. Calls are first cut to the last one per variant, so an upload's list is no
     longer than the model's however many lines it has. Codings that no later step reads are pruned.
     """
     lists = {coding.column: F.expr(f"collect_list(struct(snp_idx, {coding.value} as value))") for coding in Coding}
     counts = {"matched_lines": F.sum("n_calls"), "distinct_variants": F.count("*")}
     totals = [total.alias(name) for name, total in {**counts, **lists}.items()]
-    evidence = last_calls(calls).groupBy("upload_id").agg(*totals)
+    evidence = last_calls(calls).groupBy("upload_id").agg(*totals, F.bool_or(F.isnull("snp_idx")).alias("damaged"))
 
     right_type = is_call_file(F.col("file_name"))
-    damaged = F.col("damaged") if "damaged" in uploads.columns else F.lit(False)
+    damaged = F.coalesce("damaged", F.lit(False))
     status = (
         F.when(~right_type, "bad_file_type")
         .when(damaged, "damaged_file")

@@ -1,8 +1,9 @@
 """Folders of VCF call files, plain or gzip-compressed.
 
-Plain files are read in splits, however large they are. A gzip file cannot be split and takes one task.
-Lines end at a line feed, and a byte order mark at the start of a file is skipped. As everywhere in Spark,
-files whose names start with '_' or '.' are hidden.
+Senders choose the names and the bytes, and no choice of theirs may lose a file or stop the others. Spark's own
+file source hides names that start with '_' or '.', fails on a colon, and cannot report a broken gzip stream as a
+row. So tasks list and read the files themselves, each file once. Plain files are read in splits, however large
+they are; a gzip file cannot be split and takes one task. Lines end at a line feed and are otherwise unchanged.
 """
 
 from __future__ import annotations
@@ -10,26 +11,31 @@ from __future__ import annotations
 import gzip
 import io
 import logging
+import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import batched, groupby
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genoloom.functions.uploads import is_call_file
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import collect_bounded, local_frame, materialize, new_folder
-from genoloom.sources.storage import absolute_uri, literal_path, require_new, store
+from genoloom.plans.shaping import shuffle_tasks
+from genoloom.plans.staging import local_frame, materialize, new_folder
+from genoloom.sources.storage import absolute_uri, exists, require_new, store
 
 log = logging.getLogger(__name__)
 
-CALL_FILE_PATTERN = "*.{vcf,vcf.gz}"
-MAX_DAMAGED_FILES = 1_000_000
+SPLIT_BYTES = 64 * 2**20
+BLOCK_BYTES = 2**20
 LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
@@ -49,97 +55,125 @@ def _open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(uri, safe="%/:@")))
 
 
-def _is_damaged(uri: str) -> bool:
-    """Whether a gzip file is cut short, fails its checksum, or is not gzip at all."""
-    if not uri.endswith(".vcf.gz"):
-        return False
-    file_system, path = _open_store(uri)
-    with file_system.open_input_stream(path, compression=None) as packed, gzip.open(packed) as content:
-        try:
-            content.seek(0, io.SEEK_END)
-        except (gzip.BadGzipFile, EOFError, zlib.error):
-            return True
-    return False
+def _entries(folder_uri: str) -> Iterator[dict]:
+    """What lies directly in a folder, but for the checksum files that Hadoop keeps beside others."""
+    file_system, path = _open_store(folder_uri)
+    if (info := file_system.get_file_info(path)).is_file:
+        found, folder_uri = [info], folder_uri.rpartition("/")[0]
+    else:
+        found = file_system.get_file_info(FileSelector(path))
+    checksums = {f".{info.base_name}.crc" for info in found}
+    for info in found:
+        if info.base_name not in checksums and info.type in (FileType.File, FileType.Directory):
+            escaped = re.sub(r"[\x00-\x7f]+", lambda plain: quote(plain[0]), info.base_name)
+            yield {"uri": f"{folder_uri.rstrip('/')}/{escaped}", "file_name": info.base_name, "size": info.size}
+
 
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"uri": pa.string(), "file_name": pa.string(), "size": pa.int64()})
+    entries = (entry for batch in batches for uri in batch["uri"].to_pylist() for entry in _entries(uri))
+    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(entries, 10_000))
 
-def describe_uploads(files: DataFrame) -> DataFrame:
-    """File URIs in the column `uri` as uploads: the URI is the upload_id and its digest the job_id.
 
-    Spark's reader either fails on a broken gzip file or silently stops at the break. So each one is first
-    unpacked once, on the executors, to fill the column `damaged`.
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below `folder` as an upload, whatever its name: uri, file_name, size, upload_id and job_id.
+
+    The upload_id is the URI and the job_id its digest. Tasks list one level of subfolders at a time.
     """
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folders, files = local_frame(spark, [{"uri": absolute_uri(spark, folder)}], "uri string"), None
+    while n_folders := folders.count():
+        listing = folders.select("uri").repartition(min(n_folders, shuffle_tasks(spark)), "uri")
+        level = materialize(listing.mapInArrow(_list_folders, "uri string, file_name string, size bigint"))
+        folders, found = level.where("size IS NULL"), level.where("size IS NOT NULL")
+        files = found if files is None else files.unionByName(found)
+    return files.withColumns({"upload_id": F.col("uri"), "job_id": F.md5("uri")})
+
+
+def _line_blocks(uri: str, start: int, stop: float) -> Iterator[pa.Array]:
+    """The lines of a file that begin from byte `start` up to `stop` of its content, some at a time."""
+    file_system, path = _open_store(uri)
+    with file_system.open_input_file(path) as file:
+        content = gzip.open(file) if uri.endswith(".gz") else io.BufferedReader(file, BLOCK_BYTES)
+        if start:
+            content.seek(start - 1)
+            content.readline()
+        while block := content.read(max(0, min(BLOCK_BYTES, stop - content.tell()))):
+            block += b"" if block.endswith(b"\n") else content.readline()
+            yield pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
 
-    def check(uris: pa.Array) -> pa.Array:
-        return pa.array(map(_is_damaged, uris.to_pylist()), pa.bool_())
 
-    uri = F.replace("uri", F.lit(":///"), F.lit(":/"))
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    uploads = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri").select(
-        uri.alias("upload_id"),
-        F.md5(uri).alias("job_id"),
-        name.alias("file_name"),
-        F.arrow_udf(check, "boolean")("uri").alias("damaged"),
-    )
-    return materialize(uploads)
+def _read_split(upload_id: pa.Scalar, uri: str, start: int, stop: float) -> Iterator[pa.RecordBatch]:
+    n_lines, damaged = 0, False
 
+    def rows(lines: pa.Array, mark: bool | None) -> pa.RecordBatch:
+        same = {"upload_id": upload_id, "split": start, "damaged": pa.scalar(mark, pa.bool_())}
+        columns = {name: pa.repeat(value, len(lines)) for name, value in same.items()}
+        return pa.record_batch({**columns, "row": n_lines + np.arange(len(lines)), "line": lines})
 
-def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as an upload, also empty ones and those of other types.
+    try:
+        for lines in _line_blocks(uri, start, stop):
+            yield rows(lines, None)
+            n_lines += len(lines)
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        damaged = True
+    yield rows(pa.nulls(1, pa.binary()), damaged)
 
-    The names come from the listing that Spark makes to plan any scan; a scan itself would skip empty files.
-    """
-    listing = spark.read.option("recursiveFileLookup", True).text(literal_path(folder)).inputFiles()
-    return describe_uploads(local_frame(spark, [{"uri": uri} for uri in listing], "uri string"))
 
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for upload_id, split in zip(batch["upload_id"], batch.to_pylist()):
+            yield from _read_split(upload_id, split["uri"], split["start"], split["stop"] or math.inf)
 
-def read_ordered_lines(uploads: DataFrame, paths: Sequence[str], upload_id: Column | None = None) -> DataFrame:
-    """The lines of the call files at or below `paths`, except those that `uploads` marks as damaged.
 
-    Damaged files are dropped from the scan's listing, so any other read error still fails or retries its task.
-    line_no is a struct that orders a file's lines without numbering them, which is all that scoring needs.
-    `upload_id` is an expression on `_metadata` that tells the files apart; by default, their URI.
+def read_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of the listed call files, in one pass: upload_id, line_no, line_text and damaged.
+
+    line_no is a struct of split and row, which orders a file's lines and is all that scoring needs. Every split
+    ends with a closing row without text. Only there is `damaged` set: true if the file is a gzip stream that is cut
+    short, fails its checksum or is none at all. Any other read error fails or retries its task.
     """
-    damaged = collect_bounded(uploads.where("damaged"), MAX_DAMAGED_FILES, "damaged files")["upload_id"].to_pylist()
-    if damaged:
-        log.warning("Leaving out %d damaged files, among them %s.", len(damaged), damaged[:5])
-    reader = uploads.sparkSession.read.options(recursiveFileLookup=True, pathGlobFilter=CALL_FILE_PATTERN)
-    scan = reader.text([literal_path(path) for path in paths], lineSep="\n")
-    uri = F.col("_metadata.file_path")
-    order = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
-    return scan.where(~uri.isin(damaged)).select(
-        (uri if upload_id is None else upload_id).alias("upload_id"),
-        order.alias("line_no"),
-        _without_invalid_bytes(F.col("value")).alias("line_text"),
-    )
+    whole = F.col("file_name").endswith(".gz") | (F.col("size") <= SPLIT_BYTES)
+    starts = F.sequence(F.lit(0), F.when(whole, 0).otherwise(F.col("size") - 1), F.lit(SPLIT_BYTES))
+    splits = uploads.where(is_call_file(F.col("file_name"))).withColumn("start", F.explode(starts))
+    n_splits, n_bytes = splits.agg(F.count("*"), F.sum(F.least("size", F.lit(SPLIT_BYTES)))).first()
+    n_tasks = min(max(n_splits, 1), max(shuffle_tasks(uploads.sparkSession), (n_bytes or 0) // SPLIT_BYTES))
+    splits = splits.select("upload_id", "uri", "start", F.when(~whole, F.col("start") + SPLIT_BYTES).alias("stop"))
+    schema = f"upload_id {dict(uploads.dtypes)['upload_id']}, split bigint, damaged boolean, row bigint, line binary"
+    lines = splits.repartition(n_tasks, "uri", "start").mapInArrow(_read_splits, schema)
+    text = _without_invalid_bytes(F.col("line").cast("string"))
+    return lines.select("upload_id", F.struct("split", "row").alias("line_no"), text.alias("line_text"), "damaged")
 
 
 def read_call_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The uploads below `folder` and their lines, ready for scoring."""
     uploads = list_uploads(spark, folder)
-    return uploads, read_ordered_lines(uploads, [folder])
+    return uploads, read_lines(uploads)
 
 
-def read_numbered_lines(uploads: DataFrame, folder: str, upload_id: Column | None = None) -> DataFrame:
-    """`read_ordered_lines` of a folder, with line_no as the 1-based place in the file.
+def numbered(rows: DataFrame) -> DataFrame:
+    """Rows made from `read_lines`, its closing rows among them, with line_no as the 1-based place in the file.
 
-    A split's rows are shifted by the line counts of the splits before it, so no text is shuffled or sorted.
-    The lines are staged first: Spark may cut the files elsewhere when it scans them again, and a large gzip
-    file, which a single task must unpack, can then be parsed by many.
+    Damaged files are logged and left out whole. A split's rows are shifted by the line counts of the splits before
+    it, so none is sorted. Both are known only once the files are read, so `rows` is staged: drop what is not needed.
     """
-    ordered = read_ordered_lines(uploads, [folder], upload_id)
-    lines = ordered.select("upload_id", "line_no.*", "line_text")
-    staged = store(lines, new_folder(uploads.sparkSession, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    flat = rows.select("*", "line_no.*").drop("line_no")
+    staged = store(flat, new_folder(rows.sparkSession, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
     split = ["upload_id", "split"]
-    spans = staged.groupBy(split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
-    last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
-    shifts = materialize(spans.select(*split, (last_line - F.col("last_row")).alias("shift")))
-    shifted = lookup_join(staged, shifts, split, salt_by=["row"])
-    return shifted.select("upload_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
+    closings = materialize(staged.where(F.col("damaged").isNotNull()).select(*split, "row", "damaged"))
+    if n_damaged := closings.where("damaged").count():
+        some = [row.upload_id for row in closings.where("damaged").orderBy("upload_id").take(5)]
+        log.warning("Leaving out %d damaged files, among them %s.", n_damaged, some)
+    lines_before = F.sum("row").over(Window.partitionBy("upload_id").orderBy("split")) - F.col("row")
+    shifts = closings.where("NOT damaged").select(*split, lines_before.alias("shift"))
+    shifted = lookup_join(staged.where(F.col("damaged").isNull()), shifts, split, salt_by=["row"])
+    return shifted.withColumn("line_no", F.col("row") + F.col("shift") + 1).select(*rows.drop("damaged").columns)
 
 
 def written_upload_id() -> Column:
     """The upload_id that `write_call_files` puts at the start of a file's name."""
-    return F.substring_index("_metadata.file_name", "_", 1).cast("bigint")
+    return F.substring_index("file_name", "_", 1).try_cast("bigint")
 
 
 def _encode(names: pa.Array, texts: pa.Array) -> pa.Array:

@@ -54,6 +54,10 @@ class VersionedTable:
         live = self._live()
         return self.merge(self._rows(live)) if self.merge and len(live) > 1 else self._rows(live)
 
+    def next_version(self) -> int:
+        """One more than the highest finished version."""
+        return max(self._live(), default=-1) + 1
+
     def replace(self, frame: DataFrame, *partition_by: str) -> None:
         """Make `frame` the whole table. Readers see the old rows until all new ones are in place."""
         self._write(frame, max(self._live(), default=-1) + 1, "whole", *partition_by)

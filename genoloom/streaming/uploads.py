@@ -5,8 +5,11 @@ None of them has a watermark: a row counts however late it comes.
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,8 @@ from genoloom.jobs.scoring import Scorer
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.scoring import MIN_CALLS
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import collect_bounded
-from genoloom.sources.call_files import describe_uploads, read_ordered_lines
-from genoloom.sources.storage import literal_path
+from genoloom.plans.staging import materialize
+from genoloom.sources.call_files import list_uploads, read_lines
 from genoloom.sources.tables import Tables
 from genoloom.sources.versioned import VersionedTable
 from genoloom.streaming.runner import StreamJob
@@ -26,7 +28,6 @@ OUTCOME_SCHEMA = (
     "upload_id {id_type}, sample_id string, status string, matched_lines bigint, dominant_pop string, "
     "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>"
 )
-FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_ID = 32
 
 
@@ -49,20 +50,44 @@ def score_arrivals(uploads: DataFrame, tables: Tables, scorer: Scorer, path: str
     return StreamJob(uploads, VersionedTable(tables.spark, path, OUTCOME_SCHEMA.format(id_type="bigint")), score)
 
 
-def score_arriving_files(
-    spark: SparkSession, call_folder: str, scorer: Scorer, path: str, files_per_batch: int = 1000
-) -> StreamJob:
-    """Score each file that appears below `call_folder` once. Files must be moved there complete."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(literal_path(call_folder))
+@dataclass(frozen=True)
+class FolderWatch:
+    """Scores each file that appears below `call_folder` once. Files must be moved there complete.
 
-    def score(batch: DataFrame) -> DataFrame:
-        paths = collect_bounded(batch.select("path"), files_per_batch, "files in a batch")["path"].to_pylist()
-        uploads = describe_uploads(batch)
-        return scorer.outcomes(uploads, read_ordered_lines(uploads, paths))
+    A stream of files would not see every name. The stored outcomes are the record of progress instead: whatever is
+    listed and has none is new, so a stop at any point loses and repeats nothing.
+    """
 
-    listing = files.select("path", F.col("_metadata.file_path").alias("uri"))
-    return StreamJob(listing, VersionedTable(spark, path, OUTCOME_SCHEMA.format(id_type="string")), score)
+    call_folder: str
+    scorer: Scorer
+    table: VersionedTable
+    files_per_batch: int
+
+    def catch_up(self) -> DataFrame:
+        """Score the files that have no outcome yet, and return all outcomes."""
+        listed = list_uploads(self.table.spark, self.call_folder)
+        waiting = materialize(listed.join(self.table.read(), "upload_id", "left_anti"))
+        n_batches = -(-waiting.count() // self.files_per_batch)
+        for batch in range(n_batches):
+            uploads = waiting.where(F.pmod(F.xxhash64("upload_id"), F.lit(n_batches)) == batch)
+            self.table.apply(self.scorer.outcomes(uploads, read_lines(uploads)), self.table.next_version())
+        return self.table.read()
+
+    def run(self, interval: str | None = None) -> None:
+        """Catch up, and then again for good with pauses of `interval`, such as '1 minute', if there is one."""
+        pause = interval and pd.Timedelta(interval).total_seconds()
+        self.catch_up()
+        while pause:
+            time.sleep(pause)
+            self.catch_up()
+
+
+def score_arriving_files(
+    spark: SparkSession, call_folder: str, scorer: Scorer, path: str, files_per_batch: int = 1000
+) -> FolderWatch:
+    """A watch on `call_folder` that keeps its outcomes at `path`."""
+    table = VersionedTable(spark, path, OUTCOME_SCHEMA.format(id_type="string"))
+    return FolderWatch(call_folder, scorer, table, files_per_batch)
 
 
 def upsert_last_calls(lines: DataFrame, variants: DataFrame, path: str) -> StreamJob:

@@ -50,6 +50,9 @@ def study(spark, tmp_path_factory):
     (calls / "FIN.vcf").write_bytes(texts["FIN"].replace(b"chr", b"ch\xffr"))
     (calls / "JPT.vcf.gz").write_bytes(gzip.compress(texts["JPT"]))
     (calls / "XYZ.vcf").write_bytes(texts["XYZ"].replace(b"\n", b"\r\n"))
+    (calls / "_batch").mkdir()
+    for name in ("_b.vcf", ".c.vcf", "_batch/d.vcf", "run 12:30.vcf"):
+        (calls / name).write_bytes(texts["JPT"])
     # Deliberately broken uploads.
     (calls / "cut.vcf.gz").write_bytes(gzip.compress(texts["FIN"] * 50)[:-30])
     (calls / "not gzip.vcf.gz").write_bytes(texts["FIN"])
@@ -63,8 +66,8 @@ def top_columns(study, chrom, n):
     return pd.read_csv(study / f"matrix_chr{chrom}.csv", index_col=0)[list(best)]
 
 
-def outcomes_by_file(folder):
-    outcomes = pd.read_parquet(folder / "outcomes.parquet")
+def outcomes_by_file(table):
+    outcomes = pd.read_parquet(table)
     return {row.upload_id.rsplit("/", 1)[1]: (row.status, row.dominant_pop) for row in outcomes.itertuples()}
 
 
@@ -72,6 +75,7 @@ EXPECTED_OUTCOMES = {
     "FIN.vcf": ("scored", "FIN"),
     "JPT.vcf.gz": ("scored", "JPT"),
     "XYZ.vcf": ("scored", "XYZ"),
+    **dict.fromkeys(["_b.vcf", ".c.vcf", "d.vcf", "run%2012%3A30.vcf"], ("scored", "JPT")),
     "not%20gzip.vcf.gz": ("damaged_file", None),
     "cut.vcf.gz": ("damaged_file", None),
     "empty.vcf": ("too_few_calls", None),
@@ -117,17 +121,21 @@ def test_combine_then_train_then_score(study, tmp_path, caplog):
     assert "accuracy  precision 1.0000  recall 1.0000  F1 1.0000  support 15" in caplog.text
 
     main(["score", f"{study}/calls", f"{tmp_path}/model", f"{tmp_path}/scores", "--min-calls", "50"])
-    assert outcomes_by_file(tmp_path / "scores") == EXPECTED_OUTCOMES
+    assert outcomes_by_file(tmp_path / "scores" / "outcomes.parquet") == EXPECTED_OUTCOMES
     parts = (tmp_path / "scores" / "payloads.json").glob("part-*")
     documents = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     names = ["Finnish in Finland", "Japanese in Tokyo, Japan", "XYZ"]
-    assert sorted(document["dominant_ancestry"] for document in documents) == documents[0]["labels"] == names
+    assert sorted(document["dominant_ancestry"] for document in documents) == [names[0], *[names[1]] * 5, names[2]]
+    assert documents[0]["labels"] == names
+
+    main(["watch", f"{study}/calls", f"{tmp_path}/model", f"{tmp_path}/live", "--min-calls", "50"])
+    assert outcomes_by_file(next((tmp_path / "live").iterdir())) == EXPECTED_OUTCOMES
 
 
 def test_chain_does_all_three(study, tmp_path):
     inputs = [f"{study}/{name}" for name in ("matrix_chr{}.csv", "p_chr{}.csv", "panel.tsv", "calls")]
     main(["chain", *inputs, str(tmp_path), "--top", "30", "--min-calls", "50", "--split-first", *SMALL_MODEL])
-    assert outcomes_by_file(tmp_path) == EXPECTED_OUTCOMES
+    assert outcomes_by_file(tmp_path / "outcomes.parquet") == EXPECTED_OUTCOMES
 
 
 @pytest.mark.parametrize(
@@ -135,7 +143,7 @@ def test_chain_does_all_three(study, tmp_path):
     [
         ("load-matrix", "matrix_chr{}.csv", (60 + 59 + 58 + 56 + 55) * N_VARIANTS),
         ("load-pvalues", "p_chr{}.csv", 5 * N_VARIANTS),
-        ("load-calls", "calls", 3 * 6 * N_VARIANTS),
+        ("load-calls", "calls", 7 * 6 * N_VARIANTS),
     ],
 )
 def test_loaders_store_every_row(study, tmp_path, command, source, n_rows):
@@ -155,7 +163,7 @@ def test_imported_files_serve_the_ready_made_queries(spark, study, tmp_path):
     with_all_chromosomes = run("classify_cohort", "sample_id", "pop", "predicted_pop")[5:]
     assert [predicted for _, _, predicted in with_all_chromosomes] == (POPS * 20)[5:]
     verdicts = run("evidence_gate", "status", "matched_lines")
-    assert verdicts == [("bad_file_type", None), *[("too_few_calls", 0)] * 3, *[("too_few_calls", 5 * N_VARIANTS)] * 3]
+    assert verdicts == [("bad_file_type", None), *[("too_few_calls", 0)] * 3, *[("too_few_calls", 5 * N_VARIANTS)] * 7]
 
 
 def test_a_query_is_run_by_name(spark, awkward_tables, tmp_path):

@@ -21,8 +21,6 @@ from genoloom.sources.versioned import VersionedTable
 from tests import awkward
 from tests.support import frame, rows_of, settings, write_tables
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 1}
-
 
 @pytest.fixture
 def folder(tmp_path):
@@ -37,7 +35,7 @@ def unpacked(matrix):
 
 
 def numbered_lines(spark, folder):
-    return call_files.read_numbered_lines(call_files.list_uploads(spark, str(folder)), str(folder))
+    return call_files.numbered(call_files.read_call_folder(spark, str(folder))[1])
 
 
 def write(path: Path, content: str | bytes) -> str:
@@ -177,17 +175,19 @@ def test_conflicting_labels_fail_the_load_even_for_a_sample_that_is_not_genotype
         loading.load_labels(spark, path, frame(spark, "matrix_rows", [("s1", 1, [])]), str(folder / "labels"))
 
 
-def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder):
+def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder, monkeypatch):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 2001)]
     text = "\n".join(lines) + "\n"
     write(folder / "a.vcf", text)
     write(folder / "deeper" / "a.vcf", text)
     (folder / "b.vcf.gz").write_bytes(gzip.compress(text[:9000].encode()) + gzip.compress(text[9000:].encode()))
     write(folder / "c.VCF", text)
-    with settings(spark, {**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
+    monkeypatch.setattr(call_files, "SPLIT_BYTES", 1009)
+    monkeypatch.setattr(call_files, "BLOCK_BYTES", 300)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
         numbered = rows_of(numbered_lines(spark, folder))
         uploads, unnumbered = call_files.read_call_folder(spark, str(folder))
-        ordered = rows_of(unnumbered)
+        ordered = rows_of(unnumbered.where("damaged is null").drop("damaged"))
     assert [row[1:] for row in numbered] == list(enumerate(lines, 1)) * 3
     assert [row[::2] for row in ordered] == [row[::2] for row in numbered]
     listed = rows_of(uploads, "file_name", "upload_id")
@@ -209,6 +209,13 @@ def test_undecodable_bytes_are_dropped(spark, folder, name):
     assert read == [(number, line.decode(errors="ignore")) for number, line in enumerate(lines, 1)]
 
 
+def test_a_byte_order_mark_and_a_line_longer_than_a_split_are_read_as_they_are(spark, folder, monkeypatch):
+    monkeypatch.setattr(call_files, "SPLIT_BYTES", 10)
+    lines = ["\N{BOM}#CHROM", "x" * 35, "", "last"]
+    write(folder / "a.vcf", "\n".join(lines))
+    assert rows_of(numbered_lines(spark, folder / "a.vcf"), "line_no", "line_text") == list(enumerate(lines, 1))
+
+
 def test_a_damaged_file_is_reported_and_never_loaded_in_part(spark, folder, caplog):
     (folder / "cut.vcf.gz").write_bytes(gzip.compress(b"line\n" * 100_000)[:-12])
     write(folder / "whole.vcf.gz", "kept\n")
