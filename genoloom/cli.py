@@ -20,6 +20,7 @@ from genoloom.session import build_session
 from genoloom.sources.call_files import read_call_folder
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns
+from genoloom.sources.storage import set_aside
 from genoloom.sources.tables import Tables
 from genoloom.streaming.uploads import score_arriving_files
 
@@ -216,13 +217,40 @@ _JOBS = {
     "load-calls": (_load_calls, ["calls"], []),
     "import": (_import, [], [_add_delivery_options, _add_pvalue_options]),
 }
+_IMPORTED_TABLES = {
+    "matrices": ["matrix_columns", "matrix_rows"],
+    "pvalues": ["variant_pvalues"],
+    "panel": ["sample_panel", "populations"],
+    "calls": ["uploads", "vcf_lines"],
+}
+
+
+def _own_outputs(options: Options) -> list[str]:
+    """The paths that a batch command writes. Anything else in its output folder is not its own."""
+    match options.command:
+        case "import":
+            given = [tables for source, tables in _IMPORTED_TABLES.items() if getattr(options, source)]
+            names = [f"{name}.parquet" for tables in given for name in tables]
+        case "combine":
+            names = [filtering.combined_matrix_name(options.top)]
+        case "train":
+            names = training.TRAINING_OUTPUTS
+        case "score":
+            names = scoring.SCORING_OUTPUTS
+        case "chain":
+            model = [f"model/{name}" for name in training.TRAINING_OUTPUTS]
+            names = [filtering.combined_matrix_name(options.top), *model, *scoring.SCORING_OUTPUTS]
+        case _:
+            return [options.output]
+    return [f"{options.output}/{name}" for name in names]
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("genoloom", description="Filter variants, train a classifier, score call files.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    parser.set_defaults(overwrite=False)
     for name, (run, paths, option_groups) in _JOBS.items():
         command = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
@@ -232,6 +260,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path, help=_PATHS[path])
         for add_options in option_groups:
             add_options(command)
+        if name != "watch":
+            command.add_argument("--overwrite", action="store_true", help="set this command's earlier outputs aside")
     commands.choices["watch"].add_argument("--every", help="keep looking this often, such as '1 minute'")
 
     purposes = [f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()]
@@ -254,4 +284,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("genoloom").setLevel(logging.INFO)
-    options.run(build_session(options.master), options)
+    spark = build_session(options.master)
+    if options.overwrite:
+        set_aside(spark, *_own_outputs(options))
+    options.run(spark, options)

@@ -20,12 +20,12 @@ from genoloom.sources.call_files import list_uploads, numbered, read_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
-from genoloom.sources.storage import store
-from genoloom.sources.versioned import VersionedTable
+from genoloom.sources.storage import replace_table, store
 
 log = logging.getLogger(__name__)
 
-FILTERED_COLUMNS = {"sample_id": "string", "column_idx": "int", "chrom": "int", "snp_id": "string", "dosage": "int"}
+FILTERED_TABLE = "filtered_genotypes"
+FILTERED_COLUMNS = ["sample_id", "column_idx", "chrom", "snp_id", "dosage"]
 
 
 def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
@@ -70,18 +70,13 @@ def load_records(spark: SparkSession, call_folder: str, path: str, upload_id: Co
     return store(numbered(records).withColumnRenamed("line_no", "file_line"), path)
 
 
-def filtered_genotypes_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `export_filtered` maintains, for later jobs to read."""
-    return VersionedTable(spark, path, ", ".join(map(" ".join, FILTERED_COLUMNS.items())))
-
-
-def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, path: str) -> DataFrame:
-    """Replace the table at `path` with the filtered, combined matrix as one row per sample and column."""
+def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, folder: str) -> DataFrame:
+    """Replace `FILTERED_TABLE` in `folder` with the filtered, combined matrix as one row per sample and column."""
     columns = filtering.combined_columns(filtering.locate(filtering.top_variants(pvalues, n), matrix.columns))
     columns = materialize(columns)
     chroms = columns.agg(F.collect_set("chrom")).first()[0]
     rows = matrix.rows.where(F.col("chrom").isin(chroms))
     complete = spread(rows, "chrom", "sample_id").unionByName(absent_rows(rows, chroms))
-    table = filtered_genotypes_table(pvalues.sparkSession, path)
-    table.replace(long_cells(complete, columns).select(*FILTERED_COLUMNS), "chrom")
-    return table.read().select(*FILTERED_COLUMNS)
+    stored = replace_table(long_cells(complete, columns).select(FILTERED_COLUMNS), folder, FILTERED_TABLE, "chrom")
+    log.info("Stored the filtered genotypes at %s/%s.", folder, FILTERED_TABLE)
+    return stored

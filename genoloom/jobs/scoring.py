@@ -21,6 +21,8 @@ from genoloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+SCORING_OUTPUTS = ("outcomes.parquet", "payloads.json")
+
 
 @dataclass(frozen=True)
 class ScoringSettings:

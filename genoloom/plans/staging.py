@@ -24,14 +24,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="genoloom-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="genoloom-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def usual_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The path in the shared folder that is the same for every run of a job on the same `source`."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.jobs import loading
-from genoloom.plans.staging import new_folder
+from genoloom.plans.staging import new_folder, usual_folder
 from genoloom.sources.call_files import write_call_files, written_upload_id
 from genoloom.sources.matrix_csv import write_chromosome_csvs
 from genoloom.sources.panel_tsv import write_panel_tsv
@@ -54,6 +54,5 @@ def ingest_vcf_folder(spark: SparkSession, folder: str, output: str | None = Non
 
 def export_filtered_genotypes(spark: SparkSession, folder: str, n: int = 100, output: str | None = None) -> DataFrame:
     """Store the filtered, combined genotypes as a long table split by chromosome. A rerun replaces it."""
-    tables = Tables(spark, folder)
-    path = f"{output or new_folder(spark, 'export')}/filtered_genotypes"
-    return loading.export_filtered(tables.matrix, tables.read("variant_pvalues"), n, path)
+    tables, output = Tables(spark, folder), output or usual_folder(spark, "export", folder)
+    return loading.export_filtered(tables.matrix, tables.read("variant_pvalues"), n, output)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -36,6 +41,39 @@ def require_new(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(path)
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def set_aside(spark: SparkSession, *paths: str) -> None:
+    """Make room for a rerun. Earlier outputs are never deleted, but kept beside their place under a hidden name."""
+    for path in paths:
+        if exists(spark, path):
+            file_system, location = _locate(spark, path)
+            location = file_system.makeQualified(location)
+            kept_at = f"{location.getParent().toString()}/_{location.getName()}.replaced-{uuid.uuid4().hex}"
+            _rename(spark, path, kept_at)
+            log.info("The earlier %s is kept at %s.", path, kept_at)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
+    """A draft folder to write the outputs `names` in. Once all are whole, they take the place of those in `folder`.
+
+    Until then readers see the earlier outputs, and a run that is interrupted leaves nothing in the next one's way.
+    """
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    set_aside(spark, *(f"{folder}/{name}" for name in names))
+    for name in names:
+        if exists(spark, f"{draft}/{name}"):
+            _rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    file_system, location = _locate(spark, draft)
+    file_system.delete(location, False)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """`path` as Spark resolves it: absolute, with its scheme, and percent-encoded."""
     file_system, location = _locate(spark, path)
@@ -76,4 +114,16 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 def store(frame: DataFrame, path: str, *partition_by: str, **options: object) -> DataFrame:
     """Write a new Parquet table and return its stored rows. Fails if `path` is taken."""
     frame.write.options(**options).partitionBy(*partition_by).parquet(path)
+    return read_like(frame, path)
+
+
+def read_like(frame: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at `path`, which has the columns of `frame`."""
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path)).select(*frame.columns)
+
+
+def replace_table(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Make `frame` the Parquet table `name` of `folder`, whether or not there is one, and return its stored rows."""
+    with replacing(frame.sparkSession, folder, name) as draft:
+        frame.write.partitionBy(*partition_by).parquet(f"{draft}/{name}")
+    return read_like(frame, f"{folder}/{name}")

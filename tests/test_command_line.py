@@ -134,7 +134,14 @@ def test_combine_then_train_then_score(study, tmp_path, caplog):
 
 def test_chain_does_all_three(study, tmp_path):
     inputs = [f"{study}/{name}" for name in ("matrix_chr{}.csv", "p_chr{}.csv", "panel.tsv", "calls")]
-    main(["chain", *inputs, str(tmp_path), "--top", "30", "--min-calls", "50", "--split-first", *SMALL_MODEL])
+    command = ["chain", *inputs, str(tmp_path), "--top", "30", "--min-calls", "50", "--split-first", *SMALL_MODEL]
+    # What an interrupted run might leave, and a folder that is not the command's own.
+    for name in ("genotypes_top30.csv", "model/model_variants.parquet", "outcomes.parquet", "model/notes"):
+        (tmp_path / name).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        main(command)
+    main([*command, "--overwrite"])
+    assert (tmp_path / "model" / "notes").exists()
     assert outcomes_by_file(tmp_path / "outcomes.parquet") == EXPECTED_OUTCOMES
 
 

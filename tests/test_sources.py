@@ -4,6 +4,7 @@ import csv
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from genoloom.functions.vectors import unpack
@@ -16,6 +17,7 @@ from genoloom.sources import call_files
 from genoloom.sources.matrix_csv import read_chromosome_csvs, read_matrix_csv, write_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csv, read_pvalue_csvs
+from genoloom.sources.storage import replace_table
 from genoloom.sources.tables import Tables
 from genoloom.sources.versioned import VersionedTable
 from tests import awkward
@@ -236,13 +238,23 @@ def test_uploads_are_restored_as_files(spark, awkward_tables, folder):
         call_files.write_call_files(tables.read("uploads"), tables.read("vcf_lines"), str(target))
 
 
-def test_a_second_export_replaces_the_first(spark, awkward_tables, folder):
-    first = export_filtered_genotypes(spark, awkward_tables, 100, str(folder))
-    assert {chrom for chrom, in rows_of(first, "chrom")} == {1, 2, 7}
-    second = rows_of(export_filtered_genotypes(spark, awkward_tables, 1, str(folder)))
-    assert second == rows_of(export_filtered_genotypes(spark, awkward_tables, 1)) and len(second) < first.count()
-    later_job = loading.filtered_genotypes_table(spark, f"{folder}/filtered_genotypes").read()
-    assert rows_of(later_job, *first.columns) == second
+def test_a_second_export_replaces_the_first_for_any_reader(spark, awkward_tables, tmp_path):
+    first = rows_of(export_filtered_genotypes(spark, awkward_tables, 100, str(tmp_path)))
+    assert {row[2] for row in first} == {1, 2, 7}
+    second = rows_of(export_filtered_genotypes(spark, awkward_tables, 1, str(tmp_path)))
+    assert second == rows_of(export_filtered_genotypes(spark, awkward_tables, 1)) and len(second) < len(first)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/filtered_genotypes"), *loading.FILTERED_COLUMNS) == second
+    kept, current = sorted(tmp_path.iterdir())
+    assert (len(pq.read_table(kept)), len(pq.read_table(current))) == (len(first), len(second))
+
+
+def test_an_interrupted_replacement_leaves_the_earlier_table(spark, folder):
+    replace_table(spark.range(3), str(folder), "table")
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('interrupted'), id) as id")
+    with pytest.raises(Exception, match="interrupted"):
+        replace_table(failing, str(folder), "table")
+    assert len(pq.read_table(folder / "table")) == 3
+    assert replace_table(spark.range(5), str(folder), "table").count() == 5
 
 
 def test_versions_count_once_and_only_when_finished(spark, folder):
