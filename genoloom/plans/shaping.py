@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import operator
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,22 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def within_ranges_of(keys: DataFrame, key: str, max_ranges: int = 32) -> Column:
+    """A filter that a scan can push down and that passes every integer `key` in `keys`: a few ranges around them.
+
+    The keys' span is counted in a fixed number of cells, and the ranges leave out the widest gaps between them.
+    """
+    first, last = keys.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return F.lit(False)
+    cell = F.shiftright(key, max(0, (last - first).bit_length() - 12)).alias("cell")
+    spans = sorted(span[1:] for span in keys.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(left[1], right[0]) for left, right in zip(spans, spans[1:]) if right[0] > left[1] + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    bounds = [first, *(bound for gap in widest for bound in gap), last]
+    return reduce(operator.or_, (F.col(key).between(low, high) for low, high in zip(bounds[::2], bounds[1::2])))
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns through a one-row generator.
 

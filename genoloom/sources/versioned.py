@@ -1,70 +1,99 @@
-"""A Parquet table that is replaced or updated without ever deleting or rewriting a file."""
+"""A Parquet table that is updated without ever deleting or rewriting a file."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from genoloom.plans.staging import local_frame
-from genoloom.sources.storage import exists, find, literal_path, store
+from genoloom.plans.staging import collect_bounded, local_frame, materialize
+from genoloom.sources.storage import exists, find, literal_path
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+MAX_BUCKETS = 1_000_000
+_INDEX = "bucket bigint, folder string"
+
+
+@dataclass
+class LiveFolders:
+    """What makes up a table as of its `latest` version: a folder per bucket, and the changes since by version."""
+
+    latest: int = -1
+    buckets: dict[int, str] = field(default_factory=dict)
+    changes: dict[int, str] = field(default_factory=dict)
+
+    @property
+    def n_versions(self) -> int:
+        """How many versions a reader has to merge; the buckets together count as one."""
+        return bool(self.buckets) + len(self.changes)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Each write goes to a new subfolder of `path` and counts once Spark has marked it finished.
 
-    A version holds either the whole table or changes to it. `merge` reduces any mix of rows and changes to
-    the current rows; without it, changes are plain additions. Readers take one subfolder per version, so an
-    interrupted or repeated write does no harm.
+    Most versions hold changes. `merge` reduces any mix of rows and changes to the current rows; without it, changes
+    are plain additions. Every so often the changes are folded into the buckets that they touch, and that version is
+    an index of all buckets' folders. `bucket` is a SQL expression that keeps rows which merge together; additions
+    without one are folded into a new bucket each time. Readers take one subfolder per version, so an interrupted or
+    repeated write does no harm.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    # How many versions a reader may have to merge before a whole one is written again.
+    # How many versions a reader may have to merge before they are folded in.
     max_live_versions: int = 32
+    bucket: str | None = None
 
-    def _live(self, before: int | None = None) -> dict[int, str]:
-        """The subfolders that make up the table, by version: the last whole one and the changes after it."""
-        live = {}
+    def live(self, before: int | None = None) -> LiveFolders:
+        """The subfolders that make up the table, or made it up `before` a version."""
+        live = LiveFolders()
         for folder in find(self.spark, f"{self.path}/{{}}-{{}}-{{}}"):
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            if (before is None or int(version) < before) and exists(self.spark, f"{folder}/_SUCCESS"):
-                live[int(version)] = literal_path(folder)
-                if kind == "whole":
+            name = folder.rsplit("/", 1)[1]
+            number, kind, _ = name.split("-")
+            if (before is None or int(number) < before) and exists(self.spark, f"{folder}/_SUCCESS"):
+                live.latest = max(live.latest, int(number))
+                if kind == "index":
+                    index = collect_bounded(self._rows([name], _INDEX), MAX_BUCKETS, "buckets")
+                    live.buckets = dict(zip(*index.to_pydict().values()))
                     break
+                live.changes[int(number)] = name
         return live
 
-    def _rows(self, live: dict[int, str]) -> DataFrame:
-        if not live:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*live.values())
-
-    def _write(self, frame: DataFrame, version: int, kind: str, *partition_by: str) -> None:
-        store(frame, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", *partition_by, **MARK_SUCCESS)
-
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = self._live()
-        return self.merge(self._rows(live)) if self.merge and len(live) > 1 else self._rows(live)
-
-    def next_version(self) -> int:
-        """One more than the highest finished version."""
-        return max(self._live(), default=-1) + 1
-
-    def replace(self, frame: DataFrame, *partition_by: str) -> None:
-        """Make `frame` the whole table. Readers see the old rows until all new ones are in place."""
-        self._write(frame, max(self._live(), default=-1) + 1, "whole", *partition_by)
+        live = self.live()
+        rows = self._rows([*live.buckets.values(), *live.changes.values()], self.schema)
+        return self.merge(rows) if self.merge and live.n_versions > 1 else rows
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Store already merged `changes` as `version`. Applying a version again leaves the table as it is."""
-        if self.merge and len(earlier := self._live(before=version)) >= self.max_live_versions:
-            self._write(self.merge(changes.unionByName(self._rows(earlier))), version, "whole")
+        live = self.live(before=version)
+        if live.n_versions < self.max_live_versions:
+            self._commit(changes, version, "changes")
         else:
-            self._write(changes, version, "changes")
+            self._fold(materialize(changes).unionByName(self._rows(live.changes.values(), self.schema)), live, version)
+
+    def _fold(self, changes: DataFrame, live: LiveFolders, version: int) -> None:
+        """Write the buckets that `changes` touch anew, and leave the others where they are."""
+        bucket = F.expr(f"cast({self.bucket or (0 if self.merge else version)} as bigint)").alias("bucket")
+        touched = collect_bounded(changes.select(bucket).distinct(), MAX_BUCKETS, "buckets")["bucket"].to_pylist()
+        earlier = self._rows([live.buckets[key] for key in touched if key in live.buckets], self.schema)
+        rows, name = changes.unionByName(earlier), f"buckets_{uuid.uuid4().hex}"
+        rows = (self.merge(rows) if self.merge else rows).select("*", bucket)
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        folders = live.buckets | {key: f"{name}/bucket={key}" for key in touched}
+        index = [{"bucket": key, "folder": folder} for key, folder in folders.items()]
+        self._commit(local_frame(self.spark, index, _INDEX).coalesce(1), version, "index")
+
+    def _rows(self, names: Iterable[str], schema: str) -> DataFrame:
+        paths = [literal_path(f"{self.path}/{name}") for name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+
+    def _commit(self, frame: DataFrame, version: int, kind: str) -> None:
+        frame.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")

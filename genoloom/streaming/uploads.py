@@ -18,6 +18,7 @@ from genoloom.jobs.scoring import Scorer
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.scoring import MIN_CALLS
 from genoloom.plans.joins import lookup_join
+from genoloom.plans.shaping import within_ranges_of
 from genoloom.plans.staging import materialize
 from genoloom.sources.call_files import list_uploads, read_lines
 from genoloom.sources.tables import Tables
@@ -28,7 +29,7 @@ OUTCOME_SCHEMA = (
     "upload_id {id_type}, sample_id string, status string, matched_lines bigint, dominant_pop string, "
     "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>"
 )
-_BYTES_PER_ID = 32
+UPLOADS_PER_BUCKET = 4096
 
 
 def _highest(keys: list[str], totals: DataFrame) -> DataFrame:
@@ -41,10 +42,9 @@ def score_arrivals(uploads: DataFrame, tables: Tables, scorer: Scorer, path: str
 
     def score(batch: DataFrame) -> DataFrame:
         ids = batch.where(is_call_file(F.col("file_name"))).select("upload_id")
-        first, last, n_ids = ids.agg(F.min("upload_id"), F.max("upload_id"), F.count("*")).first()
-        # The range reaches the scan, which so skips the stored lines of earlier uploads.
-        nearby = tables.vcf_lines.where(F.col("upload_id").between(first, last))
-        lines = lookup_join(nearby, ids, ["upload_id"], salt_by=["line_no"], lookup_bytes=n_ids * _BYTES_PER_ID)
+        # The ranges reach the scan, which so skips the stored lines between a late upload and the recent ones.
+        nearby = tables.vcf_lines.where(within_ranges_of(ids, "upload_id"))
+        lines = lookup_join(nearby, ids, ["upload_id"], salt_by=["line_no"])
         return scorer.outcomes(batch, lines)
 
     return StreamJob(uploads, VersionedTable(tables.spark, path, OUTCOME_SCHEMA.format(id_type="bigint")), score)
@@ -70,7 +70,7 @@ class FolderWatch:
         n_batches = -(-waiting.count() // self.files_per_batch)
         for batch in range(n_batches):
             uploads = waiting.where(F.pmod(F.xxhash64("upload_id"), F.lit(n_batches)) == batch)
-            self.table.apply(self.scorer.outcomes(uploads, read_lines(uploads)), self.table.next_version())
+            self.table.apply(self.scorer.outcomes(uploads, read_lines(uploads)), self.table.live().latest + 1)
         return self.table.read()
 
     def run(self, interval: str | None = None) -> None:
@@ -93,7 +93,8 @@ def score_arriving_files(
 def upsert_last_calls(lines: DataFrame, variants: DataFrame, path: str) -> StreamJob:
     """Keep each upload's call with the highest line_no per variant, in whatever order lines arrive.
 
-    The stored table is the only state: a state store would hold a second copy of every call for good.
+    The stored table is the only state: a state store would hold a second copy of every call for good. It is kept in
+    ranges of uploads, and a range is written again only if lines arrive for it.
     """
     matcher = SiteMatcher(variants)
 
@@ -102,7 +103,7 @@ def upsert_last_calls(lines: DataFrame, variants: DataFrame, path: str) -> Strea
         return calls.groupBy("upload_id", "snp_idx").agg(F.max("line_no").alias("line_no"), code)
 
     schema = "upload_id bigint, snp_idx bigint, line_no bigint, code int"
-    table = VersionedTable(lines.sparkSession, path, schema, latest)
+    table = VersionedTable(lines.sparkSession, path, schema, latest, bucket=f"upload_id div {UPLOADS_PER_BUCKET}")
     return StreamJob(lines, table, lambda batch: latest(matcher.calls(batch)))
 
 

@@ -1,18 +1,20 @@
 """Streams reach the batch result whatever the order of arrival, across restarts and replayed batches."""
 
 import gzip
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from genoloom.jobs.scoring import Scorer, ScoringSettings
+from genoloom.plans.shaping import within_ranges_of
 from genoloom.queries import scoring_sql, streams, streams_sql
 from genoloom.sources.tables import Tables
 from genoloom.sources.versioned import VersionedTable
-from genoloom.streaming.uploads import score_arriving_files
+from genoloom.streaming.uploads import UPLOADS_PER_BUCKET, score_arriving_files, upsert_last_calls
 from tests.awkward import record
-from tests.support import assert_same_rows, link_tables, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, link_tables, plan_of, rows_of, run_sql
 
 CASES = [
     (streams.score_uploads_stream, "uploads", scoring_sql.UPLOAD_OUTCOMES),
@@ -73,3 +75,42 @@ def test_arriving_files_are_scored_once(spark, awkward_tables, tmp_path):
         ("cut%20é.vcf.gz", "damaged_file", None),
         ("d.vcf.gz", "scored", 3),
     ]
+
+
+def test_a_long_stream_rewrites_only_the_buckets_that_it_touches(spark, awkward_tables, tmp_path):
+    (tmp_path / "vcf_lines.parquet").mkdir()
+    variants = Tables(spark, awkward_tables).read("model_variants")
+    job = upsert_last_calls(Tables(spark, str(tmp_path)).stream("vcf_lines", 1), variants, str(tmp_path / "calls"))
+    job = replace(job, table=replace(job.table, max_live_versions=16))
+    uploads = [0, 1] * 8 + [2] * 10 + [0] + [3] * 8
+
+    def deliver_and_run(batches):
+        for batch in batches:
+            line = (uploads[batch] * UPLOADS_PER_BUCKET, batch, record("1", "100", "A", "G"))
+            pq.write_table(arrow_table("vcf_lines", [line]), tmp_path / "vcf_lines.parquet" / f"{batch:02d}.parquet")
+        return rows_of(job.catch_up(), "upload_id", "line_no"), job.table.live()
+
+    _, early = deliver_and_run(range(17))
+    deliver_and_run(range(17, 33))
+    rows, late = deliver_and_run(range(33, 35))
+    assert rows == [(upload * UPLOADS_PER_BUCKET, line_no) for upload, line_no in enumerate([26, 15, 25, 34])]
+    assert late.buckets[1] == early.buckets[1] and late.buckets[0] != early.buckets[0]
+    assert (len(late.buckets), list(late.changes)) == (4, [34, 33])
+
+
+def test_plain_additions_are_folded_together_too(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", max_live_versions=3)
+    for version in range(8):
+        table.apply(spark.range(version, version + 1), version)
+    assert rows_of(table.read()) == [(number,) for number in range(8)]
+    assert (len(table.live().buckets), len(table.live().changes)) == (2, 1)
+
+
+def test_a_late_upload_does_not_widen_the_scan_to_all_since(spark, supplied_tables):
+    batch = frame(spark, "upload_id bigint", [(key,) for key in [3, *range(90_000, 90_100)]])
+    near = within_ranges_of(batch, "upload_id")
+    assert spark.range(100_000).toDF("upload_id").where(near).count() == 101
+    scan = plan_of(Tables(spark, supplied_tables).vcf_lines.where(near))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(upload_id,3)" in scan
+    scattered = spark.range(500).selectExpr("xxhash64(id) as upload_id")
+    assert scattered.where(within_ranges_of(scattered, "upload_id")).count() == 500
