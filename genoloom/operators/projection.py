@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoloom.functions import vectors
 from genoloom.functions.variant_ids import clean_id
-from genoloom.plans.staging import collect_bounded
+from genoloom.plans.staging import collect_bounded, share
 
 MAX_MODEL_VARIANTS = 2_000_000
 
@@ -92,7 +92,7 @@ class VariantList:
         Variants with equal clean ids share a call. A cell without a call, or with a null code, is missing.
         """
         layout = self.table["snp_idx"].to_numpy(), self.places_in(self.table["clean_id"])
-        shared = self.spark.sparkContext.broadcast(layout)
+        shared = share(self.spark, layout, "variant places")
 
         def scatter(lists: pa.Array) -> pa.Array:
             snp_idx, source = shared.value
@@ -119,7 +119,7 @@ class VariantList:
             weights = loadings / stds[members, None]
             supplied = places[members] >= 0
             maps.append((places[members][supplied], weights[supplied], means[members] @ weights))
-        shared = self.spark.sparkContext.broadcast(maps)
+        shared = share(self.spark, maps, "loadings")
         defined = {name: place for place, name in enumerate(self.feature_names)}
         picks = [defined.get(name, len(defined)) for name in (defined if names is None else names)]
 

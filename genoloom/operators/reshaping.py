@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from genoloom.functions import vectors
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.staging import collect_bounded
+from genoloom.plans.staging import collect_bounded, share
 
 MAX_COLUMNS = 20_000_000
 
@@ -37,7 +37,7 @@ def columns_by_chromosome(header: pa.Table) -> dict[int, np.ndarray]:
 
 def take_columns(rows: DataFrame, header: pa.Table) -> DataFrame:
     """Cut every matrix row down to the header's columns of its chromosome, packed. Needs no shuffle."""
-    picks = rows.sparkSession.sparkContext.broadcast(columns_by_chromosome(header))
+    picks = share(rows.sparkSession, columns_by_chromosome(header), "column numbers")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

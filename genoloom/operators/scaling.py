@@ -25,6 +25,7 @@ from genoloom.operators.counting import (
     squared_deviations,
 )
 from genoloom.operators.reshaping import collect_header, sample_vectors
+from genoloom.plans.staging import share
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def impute(matrix: GenotypeMatrix, samples: DataFrame) -> DataFrame:
     if dropped := modes.filter(~usable)["clean_id"].to_pylist():
         log.warning("Dropped %d variants that are missing for all samples: %s.", len(dropped), dropped)
     kept = modes.filter(usable)
-    fills = samples.sparkSession.sparkContext.broadcast(kept["mode_dosage"].to_numpy())
+    fills = share(samples.sparkSession, kept["mode_dosage"].to_numpy(), "fill values")
     n_filled = (kept.num_rows - vectors.count_called("dosages")).alias("n_filled")
     cells = vectors.as_text(vectors.fill_missing("dosages", fills)).alias("cells")
     return sample_vectors(matrix.rows, kept).join(samples, "sample_id").select(*samples.columns, n_filled, cells)
@@ -84,7 +85,7 @@ def scaler_arrays(scaler: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def standardize(samples: DataFrame, scaler: pa.Table, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Turn each row's packed `dosages` into one row per chunk, with chunk_no and the standardized `z`."""
-    parameters = samples.sparkSession.sparkContext.broadcast(scaler_arrays(scaler))
+    parameters = share(samples.sparkSession, scaler_arrays(scaler), "scalers")
     chunks = chunk_slices(scaler.num_rows, chunk_size)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,12 +10,15 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 6
+MAX_SHARED_BYTES = 512 * 2**20
+# Multiplies every limit on what is collected or shared whole, for machines with the memory to spare.
+HEADROOM_SETTING = "spark.genoloom.headroom"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,17 +61,35 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _scaled(spark: SparkSession, limit: int) -> int:
+    return int(limit * float(spark.conf.get(HEADROOM_SETTING, "1")))
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that does not grow with samples or uploads, such as a header.
 
-    Fails, rather than truncates or exhausts memory, if there are more than `max_rows`.
+    Fails, rather than truncates or exhausts memory, if there are more than `max_rows` times the headroom.
     """
+    max_rows = min(_scaled(frame.sparkSession, max_rows), 2**31 - 2)
     table = frame.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise ValueError(f"Found more than {max_rows:,} {what}.")
+        raise ValueError(f"Found more than {max_rows:,} {what}. Raise {HEADROOM_SETTING} to allow more.")
     return table
 
 
+def _bytes_in(value: Any) -> int:
+    if isinstance(value, (dict, list, tuple)):
+        return sum(map(_bytes_in, value.values() if isinstance(value, dict) else value))
+    return len(value) if isinstance(value, str) else value.nbytes
+
+
+def share(spark: SparkSession, value: Any, what: str) -> Broadcast:
+    """Broadcast arrays or texts, in any nesting, once their bytes are checked."""
+    if (size := _bytes_in(value)) > _scaled(spark, MAX_SHARED_BYTES):
+        raise ValueError(f"Every executor would get {size:,} bytes of {what}. Raise {HEADROOM_SETTING} to allow it.")
+    return spark.sparkContext.broadcast(value)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]] | pa.Table, schema: str) -> DataFrame:
     """A few rows as a DataFrame of known size that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -26,7 +26,7 @@ from genoloom.functions import vectors
 from genoloom.functions.text import FIRST_FIELD, first_csv_field, quote_csv, unquote_csv, without_prefix
 from genoloom.operators.reshaping import collect_header
 from genoloom.plans.shaping import constant, spread
-from genoloom.plans.staging import local_frame
+from genoloom.plans.staging import local_frame, share
 from genoloom.sources.delimited import ChromosomeFiles, split_header
 
 # The block number of a file that is not tied to one chromosome.
@@ -45,7 +45,7 @@ def _header_line(snp_ids: list[str]) -> str:
 
 def _lines(rows: DataFrame, header_lines: dict[int, str]) -> DataFrame:
     """Matrix rows as text, with a chromosome's header ahead of its first row in every task."""
-    headers = rows.sparkSession.sparkContext.broadcast(header_lines)
+    headers = share(rows.sparkSession, header_lines, "header text")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"chrom": pa.int32(), "is_data": pa.bool_(), "line": pa.string()})
