@@ -26,16 +26,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    """About 3000 samples and 400 uploads."""
+    return _sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def supplied_tables():
     """About 300 samples and 40 uploads."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_tables():
     """About 30 samples and 4 uploads."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
