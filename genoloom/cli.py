@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.datasets import SCHEMAS
-from genoloom.jobs import chain, filtering, importing, loading, scoring, training
+from genoloom.jobs import chain, filtering, importing, loading, merging, scoring, training
 from genoloom.jobs.features import FeatureSettings
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.forest.splitting import ForestSettings
@@ -112,6 +112,11 @@ def _chain(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge a folder of call files into per-chromosome matrix CSV files, in place of earlier ones."""
+    merging.merge_call_files(spark, options.calls, options.output, options.min_share)
+
+
 def _load_matrix(spark: SparkSession, options: Options) -> None:
     """Store per-chromosome matrix CSV files as a long Parquet table."""
     loading.load_matrix(spark, options.matrices, options.output)
@@ -191,6 +196,11 @@ def _add_scoring_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--name-by-substring", action="store_true", help="name calls by the first containing id")
 
 
+def _add_merge_option(parser: argparse.ArgumentParser) -> None:
+    meaning = "share of all persons that must carry a variant"
+    parser.add_argument("--min-share", type=float, default=merging.MIN_CARRIER_SHARE, help=meaning)
+
+
 def _add_name_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--names", help="CSV of population codes and display names, with a header")
 
@@ -202,6 +212,7 @@ def _add_delivery_options(parser: argparse.ArgumentParser) -> None:
 
 # Each command's function, input paths and groups of options. All of them end with an output path.
 _JOBS = {
+    "merge": (_merge, ["calls"], [_add_merge_option]),
     "filter": (_filter, ["matrix", "pvalues"], [_add_filter_options]),
     "combine": (_combine, ["matrices", "pvalues"], [_add_filter_options]),
     "train": (_train, ["matrix", "panel"], [_add_training_options]),
@@ -260,7 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path, help=_PATHS[path])
         for add_options in option_groups:
             add_options(command)
-        if name != "watch":
+        if name not in ("merge", "watch"):
             command.add_argument("--overwrite", action="store_true", help="set this command's earlier outputs aside")
     commands.choices["watch"].add_argument("--every", help="keep looking this often, such as '1 minute'")
 

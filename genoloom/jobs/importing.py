@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from genoloom.datasets import SCHEMAS
 from genoloom.functions.vectors import unpack
 from genoloom.plans.ranking import number_rows
-from genoloom.plans.staging import local_frame, materialize
+from genoloom.plans.staging import materialize
 from genoloom.sources.call_files import list_uploads, numbered, read_lines
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
-from genoloom.sources.populations import DISPLAY_NAMES
+from genoloom.sources.populations import built_in_populations
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
 from genoloom.sources.tables import Tables
 
@@ -31,8 +30,7 @@ def import_pvalues(tables: Tables, template: str, columns: PValueColumns = PValu
 def import_panel(tables: Tables, panel_tsv: str) -> None:
     """Add sample_panel from a TSV file, and the built-in display names as populations."""
     tables.write("sample_panel", read_panel_tsv(tables.spark, panel_tsv))
-    names = [{"pop": pop, "display_name": name} for pop, name in DISPLAY_NAMES.items()]
-    tables.write("populations", local_frame(tables.spark, names, SCHEMAS["populations"]).coalesce(1))
+    tables.write("populations", built_in_populations(tables.spark))
 
 
 def import_calls(tables: Tables, call_folder: str) -> None:

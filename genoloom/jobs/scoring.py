@@ -86,7 +86,7 @@ class Scorer:
 
     def outcomes(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
         """Every upload with its dominant population, or with the reason and count behind its rejection."""
-        return results.outcomes(self.classify(self.gate(uploads, lines)), self.names)
+        return results.outcomes(self.classify(self.gate(uploads, lines)), self.names, len(self.classifier.variants))
 
     def compare(
         self, uploads: DataFrame, lines: DataFrame, coding: Coding, fills: np.ndarray | None = None

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.functions.uploads import percent_text
+from genoloom.functions.uploads import file_kind, percent_text
 from genoloom.operators.cohort import MAX_POPULATIONS
 from genoloom.plans.shaping import constant
 from genoloom.plans.staging import collect_bounded, local_frame
@@ -19,6 +19,9 @@ from genoloom.plans.staging import collect_bounded, local_frame
 TIE_DECIMALS = 9
 # A population is shown only above this percentage.
 MIN_SHOWN_PERCENT = 0.01
+GENOME_BUILD = "GRCh37"
+# The columns of `outcomes` that are stored, but left out of its summaries.
+DETAILS = ("probabilities", "message")
 
 
 def display_names(populations: DataFrame) -> dict[str, str]:
@@ -50,8 +53,34 @@ def _shown() -> Column:
     return F.filter(ranked(), lambda item: item["percentage"] > MIN_SHOWN_PERCENT)
 
 
-def outcomes(classified: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """One row per upload: its dominant population if it was scored, else the reason for rejecting it."""
+def _reason() -> Column:
+    return F.when(file_kind(F.col("file_name")) == "no_file", "no_file").otherwise(F.col("status"))
+
+
+def _message(n_model_variants: int) -> Column:
+    """What to tell the sender of a gated upload; null if it was accepted."""
+    too_few = (
+        f"Only %d lines of the file match the model's {n_model_variants} variants, which is too few for an estimate. "
+        f"Please check that its genome build is {GENOME_BUILD}."
+    )
+    return (
+        F.when(_reason() == "no_file", "No file arrived. Please choose a file and send it again.")
+        .when(_reason() == "bad_file_type", "Please send a file whose name ends in .vcf or .vcf.gz.")
+        .when(_reason() == "damaged_file", "The file could not be unpacked to its end. Please send it again.")
+        .when(_reason() == "too_few_calls", F.format_string(too_few, "matched_lines"))
+        .alias("message")
+    )
+
+
+def rejections(gated: DataFrame, n_model_variants: int) -> DataFrame:
+    """One row per rejected upload: the reason, the counts behind it, and a message for its sender."""
+    n_variants = F.when(F.col("status") == "too_few_calls", n_model_variants).cast("bigint").alias("n_model_variants")
+    rejected = gated.where(F.col("status") != "accepted")
+    return rejected.select("upload_id", _reason().alias("reason"), "matched_lines", n_variants, _message(n_model_variants))
+
+
+def outcomes(classified: DataFrame, names: Mapping[str, str], n_model_variants: int) -> DataFrame:
+    """One row per upload: its dominant population if it was scored, else a message on why it was rejected."""
     return classified.withColumn("top", dominant()).select(
         "upload_id",
         "sample_id",
@@ -61,6 +90,7 @@ def outcomes(classified: DataFrame, names: Mapping[str, str]) -> DataFrame:
         _name_of(F.col("top.pop"), names).alias("dominant_name"),
         F.col("top.percentage").alias("dominant_pct"),
         "probabilities",
+        _message(n_model_variants),
     )
 
 

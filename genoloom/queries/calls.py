@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.operators import matching, records, scoring
+from genoloom.operators import matching, records, results, scoring
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.projection import VariantList
 from genoloom.operators.scoring import Coding
-from genoloom.plans.staging import concurrently, materialize, new_folder
+from genoloom.plans.staging import concurrently, materialize, new_folder, usual_folder
+from genoloom.sources.storage import replace_table
 from genoloom.sources.tables import Tables
 
 
@@ -109,3 +110,10 @@ def model_variant_coverage(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     gated = materialize(_gated(tables).select("status", Coding.STRICT.column))
     return scoring.variant_coverage(gated, tables.read("model_variants"))
+
+
+def explain_rejected_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tell each rejected upload's sender what went wrong, and store that in place of earlier explanations."""
+    tables, output = Tables(spark, folder), output or usual_folder(spark, "rejections", folder)
+    rejected = results.rejections(_gated(tables), tables.read("model_variants").count())
+    return replace_table(rejected, output, "rejections.parquet")

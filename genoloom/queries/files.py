@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoloom.functions.text import without_prefix
 from genoloom.jobs import loading
+from genoloom.jobs.merging import MIN_CARRIER_SHARE, merge_calls
 from genoloom.plans.staging import new_folder, usual_folder
 from genoloom.sources.call_files import write_call_files, written_upload_id
-from genoloom.sources.matrix_csv import write_chromosome_csvs
+from genoloom.sources.delimited import ChromosomeFiles
+from genoloom.sources.matrix_csv import read_data_lines, write_chromosome_csvs
 from genoloom.sources.panel_tsv import write_panel_tsv
 from genoloom.sources.pvalue_csv import write_pvalue_csvs
 from genoloom.sources.tables import Tables
@@ -56,3 +59,16 @@ def export_filtered_genotypes(spark: SparkSession, folder: str, n: int = 100, ou
     """Store the filtered, combined genotypes as a long table split by chromosome. A rerun replaces it."""
     tables, output = Tables(spark, folder), output or usual_folder(spark, "export", folder)
     return loading.export_filtered(tables.matrix, tables.read("variant_pvalues"), n, output)
+
+
+def build_matrix_from_calls(
+    spark: SparkSession, folder: str, min_share: float = MIN_CARRIER_SHARE, output: str | None = None
+) -> DataFrame:
+    """Merge the people in all call files into per-chromosome matrices of common variants, and return their lines.
+
+    The `merge` command runs the same job on a folder of plain and gzip call files. A rerun replaces the matrices.
+    """
+    template = merge_calls(Tables(spark, folder).vcf_lines, output or usual_folder(spark, "merged", folder), min_share)
+    lines = read_data_lines(spark, ChromosomeFiles.from_template(spark, template, None))
+    n_columns = (F.octet_length("fields") - F.octet_length(F.replace("fields", F.lit(",")))).alias("n_columns")
+    return lines.select("sample_id", "chrom", n_columns, without_prefix(F.col("fields"), 1).alias("cells"))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.functions.text import without_prefix
-from genoloom.jobs.filtering import FilterRun, combined_matrix_path, run_filter
+from genoloom.jobs.filtering import WARNING_SCHEMA, FilterRun, combined_matrix_name, combined_matrix_path, run_filter
 from genoloom.operators import association, cohort, filtering, profiling
 from genoloom.operators.counting import population_counts
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.reshaping import collect_header, columns_by_chromosome, take_columns
-from genoloom.plans.staging import concurrently, local_frame, new_folder
+from genoloom.plans.staging import concurrently, local_frame, new_folder, usual_folder
 from genoloom.sources.delimited import ChromosomeFiles
 from genoloom.sources.matrix_csv import ALL_CHROMOSOMES, read_data_lines
+from genoloom.sources.storage import replacing
 from genoloom.sources.tables import Tables
 
 
@@ -81,6 +82,16 @@ def filter_combine_chromosomes(
     return _written_rows(spark, run_filter(tables.matrix, tables.read("variant_pvalues"), n, path))
 
 
+def filter_warnings(
+    spark: SparkSession, folder: str, n: int = VARIANTS_PER_CHROMOSOME, output: str | None = None
+) -> DataFrame:
+    """Filter in place of an earlier run, and list where p-values run out or no top variant is in the matrix."""
+    tables = Tables(spark, folder)
+    with replacing(spark, output or usual_folder(spark, "filter", folder), combined_matrix_name(n)) as draft:
+        run = run_filter(tables.matrix, tables.read("variant_pvalues"), n, combined_matrix_path(draft, n))
+    return local_frame(spark, run.warnings, WARNING_SCHEMA)
+
+
 def top_variant_dosage_by_population(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Compare populations on the strongest variants: their mean dosage per chromosome."""
     tables = Tables(spark, folder)

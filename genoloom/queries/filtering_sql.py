@@ -120,3 +120,17 @@ with ids as (
 select snp_id, clean_id, replace(site[1], 'chr', '') as chrom, site[2] as pos, site[3] as ref, site[4] as alt,
        n_rows
 from ids"""
+
+CHROMOSOME_WARNINGS = f"""
+with {top_tables(7000)},
+counted as (
+    select chrom, (select count(*) from numeric_pvalues n where n.chrom = c.chrom) as n_numeric
+    from (select chrom from matrix_columns intersect select chrom from variant_pvalues) c where chrom between 1 and 22
+)
+select chrom, 'fewer_than_n' as warning, n_numeric, null::varchar[] as top_ids, null::varchar[] as matrix_ids
+from counted where n_numeric < 7000
+union all
+select chrom, 'no_overlap', n_numeric,
+       (select list(snp_id order by p_rank)[:5] from top_rows t where t.chrom = counted.chrom),
+       (select list(snp_id order by col_no)[:5] from matrix_columns m where m.chrom = counted.chrom)
+from counted where n_numeric > 0 and chrom not in (select chrom from combined)"""

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.jobs.scoring import Scorer, ScoringSettings, score
 from genoloom.operators import cohort, evaluation, results, scaling
+from genoloom.operators.auditing import audit_model
 from genoloom.operators.counting import genotype_counts
 from genoloom.operators.projection import matrix_columns_of
 from genoloom.operators.reshaping import collect_header
 from genoloom.operators.scoring import Classifier, Coding
 from genoloom.plans.staging import concurrently, new_folder
 from genoloom.sources.payload_json import read_payloads, write_payloads
+from genoloom.sources.populations import built_in_populations
+from genoloom.sources.storage import exists
 from genoloom.sources.tables import Tables
 
 
@@ -26,7 +29,7 @@ def _stored_outcomes(spark: SparkSession, folder: str, output: str | None, setti
     tables = Tables(spark, folder)
     scorer = Scorer.load(tables.model, tables.read("populations"), settings)
     outcomes = score(tables.read("uploads"), tables.vcf_lines, scorer, output or new_folder(spark, "scores"))
-    return outcomes.drop("probabilities")
+    return outcomes.drop(*results.DETAILS)
 
 
 def score_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -98,3 +101,13 @@ def cohort_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate the saved model on the labelled cohort: accuracy, and precision, recall and F1 by population."""
     return evaluation.classification_report(classify_cohort(spark, folder))
+
+
+def audit_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Check a saved model before use: list what scoring would silently set to zero, ignore or fail to reach.
+
+    `folder` may be a model folder, and is only read. Without a table of populations, the built-in names apply.
+    """
+    tables = Tables(spark, folder)
+    has_names = exists(spark, tables.path("populations"))
+    return audit_model(tables.model, tables.read("populations") if has_names else built_in_populations(spark))

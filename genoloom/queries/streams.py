@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.jobs.scoring import Scorer
 from genoloom.operators.counting import COUNTS
+from genoloom.operators.results import DETAILS
 from genoloom.plans.staging import new_folder
 from genoloom.sources.tables import Tables
 from genoloom.streaming import cohort, uploads
@@ -22,7 +23,7 @@ def score_uploads_stream(spark: SparkSession, folder: str, output: str | None =
     """
     tables, output = Tables(spark, folder), output or new_folder(spark, "scores")
     scorer = Scorer.load(tables.model, tables.read("populations"))
-    return uploads.score_arrivals(tables.stream("uploads"), tables, scorer, output).catch_up().drop("probabilities")
+    return uploads.score_arrivals(tables.stream("uploads"), tables, scorer, output).catch_up().drop(*DETAILS)
 
 
 def stream_last_call_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

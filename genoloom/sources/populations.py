@@ -1,5 +1,10 @@
 """Default display names, for models trained on the public 1000 Genomes panel."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from genoloom.datasets import SCHEMAS
+from genoloom.plans.staging import local_frame
+
 # The 26 population codes of 1000 Genomes phase 3 and the names shown for them.
 DISPLAY_NAMES = {
     "ACB": "African Caribbean in Barbados",
@@ -29,3 +34,9 @@ DISPLAY_NAMES = {
     "TSI": "Toscani in Italia (Tuscany, Italy)",
     "YRI": "Yoruba in Ibadan, Nigeria",
 }
+
+
+def built_in_populations(spark: SparkSession) -> DataFrame:
+    """`DISPLAY_NAMES` as a populations table."""
+    names = [{"pop": pop, "display_name": name} for pop, name in DISPLAY_NAMES.items()]
+    return local_frame(spark, names, SCHEMAS["populations"]).coalesce(1)

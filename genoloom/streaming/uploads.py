@@ -27,7 +27,8 @@ from genoloom.streaming.runner import StreamJob
 
 OUTCOME_SCHEMA = (
     "upload_id {id_type}, sample_id string, status string, matched_lines bigint, dominant_pop string, "
-    "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>"
+    "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>, "
+    "message string"
 )
 UPLOADS_PER_BUCKET = 4096
 

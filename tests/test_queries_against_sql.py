@@ -73,6 +73,8 @@ CASES = [
     (files.ingest_panel_tsv, files_sql.LABELS),
     (files.ingest_vcf_folder, files_sql.FILE_RECORDS),
     (files.export_filtered_genotypes, files_sql.FILTERED_GENOTYPES),
+    (files.build_matrix_from_calls, files_sql.COMMON_VARIANT_MATRICES),
+    (filtering.filter_warnings, filtering_sql.CHROMOSOME_WARNINGS),
     (streams.score_uploads_stream, scoring_sql.UPLOAD_OUTCOMES),
     (streams.stream_last_call_upsert, streams_sql.CURRENT_CALLS),
     (streams.stream_evidence_counts, streams_sql.EVIDENCE_COUNTS),
