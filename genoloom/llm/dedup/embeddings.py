@@ -67,7 +67,7 @@ def link_embeddings(
     hashed = items.select("content", "embedding").mapInArrow(hash_vectors, "content binary, cells array<bigint>")
     members = stage(_blocks(stage(hashed, "lattice-cells"), lattices), "lattice-blocks")
     members = members.withColumn("load", F.lit(1 / stripe_vectors))
-    classes = link_rows(rows.drop("embedding"), items, members, "embedding", match)
+    classes = link_rows(rows.drop("embedding"), items, members, match)
     vec_id, component_id = F.col("key.id"), F.col("root.id")
     kept = F.coalesce(vec_id == component_id, F.col("key") == F.col("root"))
     return classes.select(vec_id.alias("vec_id"), "n_links", component_id.alias("component_id"), kept.alias("kept"))
@@ -91,5 +91,5 @@ def _blocks(hashed: DataFrame, lattices: int) -> DataFrame:
     visits = hashed.select("content", F.posexplode("cells").alias("place", "cell"))
     visits = visits.select("content", "cell", (F.col("place") % (lattices + 1) == 0).alias("at_home"))
     resident = F.min(F.when(F.col("at_home"), F.xxhash64("content"))).alias("block")
-    met = with_summary(visits, "cell", "content", resident, F.count("*").alias("n"), having="n > 1 AND block IS NOT NULL")
-    return met.select("content", "block").distinct()
+    met = with_summary(visits, "cell", "content", resident, F.count("*").alias("n"), having="n > 1")
+    return met.select("content", "block").dropna().distinct()

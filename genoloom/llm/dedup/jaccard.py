@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoloom.llm.dedup.count_tree import CountTree, reaches
-from genoloom.llm.dedup.linking import distinct_items, link_rows
+from genoloom.llm.dedup.linking import Matcher, connect_rows, distinct_items, link_rows
 from genoloom.llm.dedup.prefix_blocks import assign_blocks
 from genoloom.llm.dedup.shingles import overlaps, shingle_sets
 from genoloom.llm.support.frames import row_key, stage
@@ -45,23 +45,34 @@ def jaccard_join(
     are separate documents. A null id sorts last, so only a component without any id has a null component_id. Other
     columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(docs, threshold, width, shard_bytes, stripe_sets)
-    return classes.select(F.col("key.id").alias("doc_id"), "n_shingles", F.col("root.id").alias("component_id"), "n_links")
+    classes = link_rows(*_blocked(docs, threshold, width, shard_bytes, stripe_sets))
+    return classes.selectExpr("key.id AS doc_id", "n_shingles", "root.id AS component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    *,
+    shard_bytes: int = SHARD_BYTES,
+    stripe_sets: int = STRIPE_SETS,
+) -> DataFrame:
     """Of each component of `jaccard_join`, the one row with the smallest doc_id, with all its columns.
 
-    Of rows with the same id and text one stays, even if the text is empty; a hash of the other columns decides.
+    Links are not counted, which spares most comparisons within a large group of near-copies. Of rows with the same
+    id and text one stays, even if the text is empty; a hash of the other columns decides.
     """
-    classes = _classes(docs, threshold, width, SHARD_BYTES, STRIPE_SETS)
+    classes = connect_rows(*_blocked(docs, threshold, width, shard_bytes, stripe_sets))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     rows = rows.withColumn("repeat", repeat).where("repeat = 1")
     return rows.join(classes.where("key != root").select("key").distinct(), "key", "left_anti").select("row.*")
 
 
-def _classes(docs: DataFrame, threshold: float, width: int, shard_bytes: int, stripe_sets: int) -> DataFrame:
+def _blocked(
+    docs: DataFrame, threshold: float, width: int, shard_bytes: int, stripe_sets: int
+) -> tuple[DataFrame, DataFrame, DataFrame, Matcher]:
+    """The rows, their distinct sets, those sets' blocks, and the search of one tile."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -72,9 +83,10 @@ def _classes(docs: DataFrame, threshold: float, width: int, shard_bytes: int, st
         similar = reaches(overlaps(shingles, sizes, left, right), sizes[left] + sizes[right], ratio)
         return left[similar], right[similar]
 
-    rows = stage(assign_blocks(docs.select(row_key().alias("key"), "text"), width, ratio, shard_bytes), "shingle-blocks")
+    texts = docs.select(row_key().alias("key"), "text")
+    rows = stage(assign_blocks(texts, width, ratio, shard_bytes), "shingle-blocks")
     items = stage(distinct_items(rows, "text", "n_shingles", "blocks"), "shingle-sets")
     places = F.greatest(F.lit(1.0), F.col("n_shingles") / _USUAL_SHINGLES)
     load = F.least(F.lit(0.5), places / stripe_sets)
     members = items.select("content", load.alias("load"), F.explode("blocks").alias("block"))
-    return link_rows(rows.select("key", "content", "n_shingles"), items, members, "text", match)
+    return rows.select("key", "content", "n_shingles"), items.drop("n_shingles", "blocks"), members, match

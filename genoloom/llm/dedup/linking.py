@@ -28,44 +28,96 @@ def distinct_items(rows: DataFrame, *payload: str) -> DataFrame:
     return summarize(rows, "content", "key", F.min("key").alias("node"), F.count("*").alias("copies"), *picked)
 
 
-def link_rows(rows: DataFrame, items: DataFrame, members: DataFrame, payload: str, matcher: Matcher) -> DataFrame:
+def link_rows(rows: DataFrame, items: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
     """`rows` with `n_links`, the other rows linked directly, and `root`, the smallest key reachable by links.
 
     `members` puts items (`content`) into one or more `block`s, and gives the `load` of each as its share of a
-    stripe. Copies of one item link with each other, and rows without content with nothing.
+    stripe. Copies of one item link with each other, and rows without content with nothing. Counting needs every
+    tile, so the work in a block grows with the square of its distinct items, though it is spread evenly.
     """
-    links = stage(_search_tiles(items.select("content", "node", "copies", payload), members, matcher), "links")
+    placed = _in_stripes(members).withColumn("facing", F.sequence(F.lit(0), F.col("stripes") - 1))
+    links = _search_tiles(items, placed, matcher)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = items.join(degrees, "node", "left").join(connected_components(links), "node", "left")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    classes = classes.select("content", "salts", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
+    classes = _with_roots(items, connected_components(links)).join(degrees, "node", "left")
+    n_links = F.zeroifnull("n_links") + F.col("copies") - 1
+    return _per_row(rows, classes.select("content", "salts", "root", n_links.alias("n_links"))).fillna(0, ["n_links"])
+
+
+def connect_rows(rows: DataFrame, items: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
+    """`rows` with the same `root` as from `link_rows`, in about linear time for a group of near-copies of any size.
+
+    Each stripe first meets only itself and its two neighbours, which connects most of such a group. After that,
+    the items of a block's largest component have nothing left to learn from each other, and meet only the rest.
+    """
+    striped = stage(_in_stripes(members), "stripes")
+    neighbours = F.array(*(F.pmod(F.col("stripe") + step, "stripes") for step in (-1, 0, 1)))
+    ring = striped.withColumn("facing", F.array_distinct(neighbours))
+    roots = connected_components(_search_tiles(items, ring, matcher))
+    unfinished = striped.where("stripes > 3")
+    if not unfinished.isEmpty():
+        known = unfinished.join(_with_roots(items, roots).select("content", "root"), "content")
+        links = _search_tiles(items, _facing_outsiders(known), matcher)
+        roots = connected_components(links.select("node", "other").union(roots))
+    return _per_row(rows, _with_roots(items, roots).select("content", "salts", "root"))
+
+
+def _with_roots(items: DataFrame, roots: DataFrame) -> DataFrame:
+    return items.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _per_row(rows: DataFrame, classes: DataFrame) -> DataFrame:
     linked = join_summary(rows.where(F.col("content").isNotNull()), classes, "content", "key")
-    alone = rows.where(F.col("content").isNull()).withColumns({"n_links": F.lit(0), "root": F.col("key")})
-    return linked.unionByName(alone).drop("content")
+    alone = rows.where(F.col("content").isNull()).withColumn("root", F.col("key"))
+    return linked.unionByName(alone, allowMissingColumns=True).drop("content")
 
 
-def _search_tiles(items: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
-    """(node, other, n_links) per tile and linked item, where `other` stands for its component within the tile."""
-    totals = [F.count("*").alias("n"), F.ceil(F.sum(F.col("load").cast("decimal(8,6)"))).cast("int").alias("stripes")]
+def _stripes_needed() -> Column:
+    """Loads add up as decimals, so that a task that is run again finds the same number."""
+    return F.ceil(F.sum(F.col("load").cast("decimal(8,6)"))).cast("int")
+
+
+def _in_stripes(members: DataFrame) -> DataFrame:
+    """The members of blocks that have several, with their `stripe` and the block's number of `stripes`."""
+    totals = F.count("*").alias("n"), _stripes_needed().alias("stripes")
     shared = with_summary(members, "block", "content", *totals, having="n > 1")
-    blocks = shared.groupBy("content").agg(F.collect_list(F.struct("block", "stripes")).alias("blocks"))
-    placed = items.join(blocks.hint("merge"), "content").select("*", F.inline("blocks"))
-    placed = placed.withColumns({"blocks": F.col("blocks.block"), "stripe": F.pmod(F.hash("content"), "stripes")})
-    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
-    placed = placed.withColumns({"low": F.least("stripe", "facing"), "high": F.greatest("stripe", "facing")})
+    return shared.withColumn("stripe", F.pmod(F.hash("content"), "stripes"))
+
+
+def _facing_outsiders(members: DataFrame) -> DataFrame:
+    """Give the items outside their block's largest component stripes of their own, which alone face all others."""
+    sizes = members.groupBy("block", "root").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    members = join_summary(members, summarize(members, "block", "content").join(largest, "block"), "block", "content")
+    members = stage(members.withColumn("load", F.when(F.col("root") != F.col("largest"), F.col("load"))), "outsiders")
+    members = with_summary(members, "block", "content", _stripes_needed().alias("outer"), having="outer > 0")
+    is_inside, outer = F.col("load").isNull(), F.col("outer")
+    stripe = F.when(is_inside, F.col("stripe")).otherwise(F.pmod(F.hash("content"), outer) - outer)
+    last_faced = F.when(is_inside, -1).otherwise(F.col("stripes") - 1)
+    return members.withColumns({"stripe": stripe, "facing": F.sequence(-outer, last_faced)})
+
+
+def _search_tiles(items: DataFrame, placed: DataFrame, matcher: Matcher) -> DataFrame:
+    """Send each item to the tiles of its `stripe` with those that it is `facing`, and search them.
+
+    Returns (node, other, n_links) per tile and linked item, where `other` stands for its component in the tile.
+    """
+    places = placed.groupBy("content").agg(F.collect_list(F.struct("block", "stripe", "facing")).alias("places"))
+    copies = items.drop("salts").join(places.hint("merge"), "content").withColumn("blocks", F.col("places.block"))
+    copies = copies.select("*", F.inline("places")).withColumn("facing", F.explode("facing"))
+    copies = copies.withColumns({"low": F.least("stripe", "facing"), "high": F.greatest("stripe", "facing")})
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("content")
-        wanted = _own_pairs(tile)
+        wanted, nodes = _own_pairs(tile), tile["node"]
         left, right = matcher(tile, wanted) if wanted.any() else np.nonzero(wanted)
         ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
         n_links = np.bincount(ends, np.asarray(tile["copies"])[partners], len(tile)).astype(np.int64)
         linked = np.flatnonzero(n_links)
         others = _local_components(ends, partners, len(tile))[linked]
-        return pa.table({"node": tile["node"].take(linked), "other": tile["node"].take(others), "n_links": n_links[linked]})
+        return pa.table({"node": nodes.take(linked), "other": nodes.take(others), "n_links": n_links[linked]})
 
     schema = items.select("node", F.col("node").alias("other"), F.col("copies").alias("n_links")).schema
-    return placed.drop("stripes", "facing").groupBy("block", "low", "high").applyInArrow(search, schema)
+    return stage(copies.drop("places", "facing").groupBy("block", "low", "high").applyInArrow(search, schema), "links")
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:

@@ -89,6 +89,15 @@ def test_one_document_of_each_group_stays(spark):
     assert_passed_through(kept)
 
 
+def test_skipping_comparisons_within_a_component_loses_no_link(spark):
+    chance = random.Random(1)
+    texts = [*families(), *(edited(prose(200, 7), chance.randint(1, 5), chance) for _ in range(300))]
+    sets = list(map(plain_shingles, texts))
+    plain = classes(range(len(texts)), lambda one, other: similar(sets[one], sets[other], Fraction(3, 4)))
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), stripe_sets=8)
+    assert rows_of(kept, "doc_id") == sorted({(root,) for _, root in plain})
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert rows_of(jaccard_join(documents(spark, rows))) == [(key, 0, key, 0) for key, _ in rows]
