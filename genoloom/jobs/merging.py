@@ -52,7 +52,8 @@ def common_variant_matrix(lines: DataFrame, min_share: float = MIN_CARRIER_SHARE
     widths = [{"chrom": chrom, "width": width} for chrom, width in columns.groupBy("chrom").count().collect()]
     rows = persons.select("sample_id", F.inline(constant(widths, "array<struct<chrom: int, width: int>>")))
     dosages = F.arrow_udf(_filled_out, "binary")("width", "listed").alias("dosages")
-    return GenotypeMatrix(columns, rows.join(listed, ["sample_id", "chrom"], "left").select("sample_id", "chrom", dosages))
+    rows = rows.join(listed, ["sample_id", "chrom"], "left")
+    return GenotypeMatrix(columns, rows.select("sample_id", "chrom", dosages))
 
 
 def _filled_out(widths: pa.Array, listed: pa.Array) -> pa.Array:
@@ -73,5 +74,5 @@ def merge_calls(lines: DataFrame, folder: str, min_share: float = MIN_CARRIER_SH
 
 
 def merge_call_files(spark: SparkSession, call_folder: str, folder: str, min_share: float = MIN_CARRIER_SHARE) -> str:
-    """`merge_calls` for all plain and gzip call files below `call_folder`. A person's id starts with their file's URI."""
+    """`merge_calls` for the call files below `call_folder`. A person's id starts with their file's URI."""
     return merge_calls(numbered(read_lines(list_uploads(spark, call_folder))), folder, min_share)

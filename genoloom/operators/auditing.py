@@ -58,10 +58,11 @@ def _tree_findings(nodes: DataFrame, columns: DataFrame) -> dict[str, DataFrame]
     links = nodes.select("tree_no", "node_id", "is_root", "left_id", "right_id").groupBy("tree_no")
     traced = links.applyInArrow(_trace, "node_id bigint, reached boolean, has_children boolean")
     inner = nodes.where("leaf_probs is null").join(traced, "node_id").join(columns, "feature_idx", "left")
+    lacks_a_part = "threshold is null or feature_name is null or not has_children"
     return {
         "bad_root": nodes.groupBy("tree_no").agg(F.count_if("is_root").alias("roots")).where("roots != 1"),
         "bad_leaf": nodes.where(F.abs(total - 1) > PROBABILITY_TOLERANCE).select("node_id"),
-        "incomplete_node": inner.where("threshold is null or feature_name is null or not has_children").select("node_id"),
+        "incomplete_node": inner.where(lacks_a_part).select("node_id"),
         "unreachable_node": traced.where("not reached").select("node_id"),
     }
 

@@ -76,7 +76,8 @@ def rejections(gated: DataFrame, n_model_variants: int) -> DataFrame:
     """One row per rejected upload: the reason, the counts behind it, and a message for its sender."""
     n_variants = F.when(F.col("status") == "too_few_calls", n_model_variants).cast("bigint").alias("n_model_variants")
     rejected = gated.where(F.col("status") != "accepted")
-    return rejected.select("upload_id", _reason().alias("reason"), "matched_lines", n_variants, _message(n_model_variants))
+    message = _message(n_model_variants)
+    return rejected.select("upload_id", _reason().alias("reason"), "matched_lines", n_variants, message)
 
 
 def outcomes(classified: DataFrame, names: Mapping[str, str], n_model_variants: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries on a tiny, made-up study, against results that were worked out by hand."""
 
 import logging
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import pytest
 
@@ -43,7 +43,7 @@ TABLES = {
     "variant_pvalues": [(1, 1, "rs1", "0.1"), (1, 2, "x", "0.2"), (1, 3, "y", "1"), (2, 1, "'flat'", "0.5")]
     + [(2, 2, None, "0.5"), (2, 3, "flat", "NA"), (3, 1, "z", "0.1")],
     "populations": [("A", "People of A")],
-    "uploads": [(key, f"job{key}", name, datetime(2024, 1, 1, tzinfo=timezone.utc)) for key, (name, _) in FILES.items()],
+    "uploads": [(key, f"job{key}", name, datetime(2024, 1, 1, tzinfo=UTC)) for key, (name, _) in FILES.items()],
     "vcf_lines": [(key, number, line) for key, (_, lines) in FILES.items() for number, line in enumerate(lines)],
     "model_variants": [*VARIANTS, (2, "1:100:A:G", 1, 0.0, 1.0, [0.0], None)],
     "model_columns": [(0, "PC1_Chr1")],
@@ -92,7 +92,8 @@ def test_coverage_of_the_models_variants(spark, study):
 
 def test_the_matrix_shape(spark, study):
     ids = ["rs1", " 1:200:C:T", "flat"]
-    assert rows_of(cohort.matrix_shape(spark, study)) == [(0, 5, 3, 5, ids), (1, 5, 2, 2, ids[:2]), (2, 2, 1, 0, ids[2:])]
+    expected = [(0, 5, 3, 5, ids), (1, 5, 2, 2, ids[:2]), (2, 2, 1, 0, ids[2:])]
+    assert rows_of(cohort.matrix_shape(spark, study)) == expected
 
 
 def test_a_fresh_selection_against_the_saved_one(spark, study):
@@ -151,7 +152,7 @@ def test_the_audit_finds_each_kind_of_fault(spark, study, tmp_path):
     assert rows_of(scoring.audit_saved_model(spark, study)) == [("no_display_name", "B"), ("no_display_name", "C")]
     ids = ["1:100:A:G", "chr1:100:A:G", "rs7"]
     faulty = {
-        "model_variants": [*VARIANTS, *((place, snp_id, 2, 0.0, 1.0, [0.0], None) for place, snp_id in enumerate(ids, 2))],
+        "model_variants": VARIANTS + [(at, snp_id, 2, 0.0, 1.0, [0.0], None) for at, snp_id in enumerate(ids, 2)],
         "model_columns": [(0, "PC1_Chr1"), (1, "PC2_Chr1")],
         "model_nodes": [
             *[(0, 0, True, 0, 1.0, 1, 2, None), (1, 0, False, 0, 1.0, 0, 10, None), leaf(2, 0, FIN=0.5, JPT=None)],
