@@ -12,15 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.llm.tokens.piece_model import PIECES, PieceModel
+from genoloom.llm.tokens.piece_model import PieceModel
+from genoloom.plans.shaping import constant
 from genoloom.plans.staging import local_frame
 
-# `stray` is a character that the model lacks.
-_EDGE = "struct<end: int, size: int, tail: int, id: int, score: double, stray: string>"
+# Spark interprets a fold step by step, which is far cheaper on numbers than on structs. So an edge has a `code`:
+# its end times _END, plus its label times _LABEL, plus its size. The label is _FIRST_PIECE plus the piece's place
+# in the model's list, or the code point of a character that the model lacks.
+_LABEL, _END, _FIRST_PIECE = 2**10, 2**32, 0x110000
 _STRETCH = 256
 _FOLDED_AT_ONCE = 512
 _STRAY_PENALTY = 10.0
@@ -31,19 +36,41 @@ def segment_words(words: DataFrame, keys: Sequence[str], model: PieceModel) -> D
 
     If `words` is partitioned by some of the keys, nothing is shuffled.
     """
-    edges = _edges(words, keys, model).groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    origin = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0.0), F.lit("")).cast(_EDGE)
-    advance = _advance_by_priority if model.merges else _advance_by_sum
-    trellis = _fold_onto_stack(F.col("edges"), F.array(F.array(origin)), advance, model.longest + 1)
-    survivors = edges.select(*keys, F.transform(trellis, lambda leaders: leaders[0]).alias("survivors"))
-    path = _fold_onto_stack(F.col("survivors"), F.slice("survivors", 1, 1), _trace_back, 1)
-
-    def ids_of(edge: Column) -> Column:
-        stray_bytes = F.regexp_extract_all(F.hex(edge["stray"]), F.lit(".."), 0)
-        fallback = F.transform(stray_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
-
-    return survivors.select(*keys, F.flatten(F.transform(path, ids_of)).alias("ids"))
+    lattices = _edges(words, keys, model).groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    start = F.lit(0).cast("bigint").alias("code")
+    if model.merges:
+        trellis = _fold_onto_stack(F.col("edges"), F.array(start), _advance_by_priority, (model.longest + 1) ** 2)
+    else:
+        origin = F.array(F.struct(start, F.lit(0.0).alias("total")))
+        trellis = _fold_onto_stack(F.col("edges"), origin, _advance_by_sum, model.longest + 1)["code"]
+    path = _fold_onto_stack(F.col("trellis"), F.array(F.col("trellis")[0]), _trace_back, 1)
+    paths = lattices.select(*keys, trellis.alias("trellis")).select(*keys, path.alias("path"))
+    piece_ids = constant(model.pieces["id"].to_pylist(), "array<int>")
+
+    def ids_of(code: Column) -> Column:
+        label = (code % _END / _LABEL).cast("int")
+        fallback = F.transform(_utf8_bytes(label), lambda byte: byte + model.first_byte_id)
+        return F.when(label >= _FIRST_PIECE, F.array(piece_ids[label - _FIRST_PIECE])).otherwise(fallback)
+
+    return paths.select(*keys, F.flatten(F.transform("path", ids_of)).alias("ids"))
+
+
+def _piece_frame(spark: SparkSession, model: PieceModel) -> DataFrame:
+    """For each piece ending at 0: its code, its two parts', and the last at their join that has its priority."""
+    pieces = model.pieces
+    sizes = pc.utf8_length(pieces["piece"]).cast(pa.int64())
+    codes = pc.add((_FIRST_PIECE + np.arange(len(pieces))) * _LABEL, sizes)
+    to_join = pc.multiply(sizes.take(pieces["right"]), _END)
+    columns = {
+        "piece": pieces["piece"],
+        "score": pieces["score"],
+        "code": codes,
+        "left": pc.subtract(codes.take(pieces["left"]), to_join),
+        "right": codes.take(pieces["right"]),
+        "last_tied": pc.subtract(codes.take(pieces["last_tied"]), to_join),
+    }
+    schema = "piece string, score double, code bigint, left bigint, right bigint, last_tied bigint"
+    return local_frame(spark, pa.table(columns), schema)
 
 
 def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
@@ -51,7 +78,8 @@ def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFram
 
     # Finding a character takes a scan from the string's start, so a long word is cut into overlapping stretches.
     def stretch(offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), F.substring("word", offset + 1, _STRETCH + model.longest).alias("stretch"))
+        text = F.substring("word", offset + 1, _STRETCH + model.longest)
+        return F.struct(offset.alias("offset"), text.alias("stretch"))
 
     offsets = F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))
     rows = words.select(*keys, F.inline(F.transform(offsets, stretch))).withColumn("length", F.length("stretch"))
@@ -61,15 +89,15 @@ def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFram
     rows = rows.withColumn("piece", F.substring("stretch", F.col("start") + 1, F.col("size")))
 
     # The size of a model file is checked when it is read.
-    pieces = F.broadcast(local_frame(words.sparkSession, model.pieces, PIECES))
-    matches = rows.join(pieces, "piece", "left").where("id IS NOT NULL OR size = 1")
+    matches = rows.join(F.broadcast(_piece_frame(words.sparkSession, model)), "piece", "left")
+    end = (F.col("offset") + F.col("start") + F.col("size")) * _END
     if model.merges:
-        score = F.when(F.col("size") == 1, float("inf")).otherwise(F.col("score"))
+        details = [(end + F.col(name)).alias(name) for name in ("left", "right", "last_tied")]
     else:
-        score = F.coalesce("score", F.lit(pc.min(model.pieces["score"]).as_py() - _STRAY_PENALTY))
-    end, stray = F.col("offset") + F.col("start") + F.col("size"), F.when(F.col("id").isNull(), F.col("piece"))
-    edge = F.struct(end.alias("end"), "size", "tail", "id", score.alias("score"), stray.alias("stray"))
-    return matches.select(*keys, edge.alias("edge"))
+        stray_score = pc.min(model.pieces["score"]).as_py() - _STRAY_PENALTY
+        details = ["size", F.coalesce("score", F.lit(stray_score)).alias("score")]
+    edge = F.struct((end + F.coalesce("code", F.ascii("piece") * _LABEL + 1)).alias("code"), *details)
+    return matches.where("code IS NOT NULL OR size = 1").select(*keys, edge.alias("edge"))
 
 
 def _fold_onto_stack(items: Column, stack: Column, step: Callable[[Column, Column], Column], depth: int) -> Column:
@@ -82,45 +110,46 @@ def _fold_onto_stack(items: Column, stack: Column, step: Callable[[Column, Colum
         top = F.aggregate(F.slice(items, first, _FOLDED_AT_ONCE), F.slice(state, 1, depth), step)
         return F.concat(top, F.slice(state, depth + 1, F.size(state)))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE)), stack, fold_some)
-
-
-def _push(entry: Column, stack: Column) -> Column:
-    return F.concat(F.array(entry), stack)
-
-
-def _replace_top(entry: Column, stack: Column) -> Column:
-    return _push(entry, F.slice(stack, 2, F.size(stack)))
+    in_parts = F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE)), stack, fold_some)
+    return F.when(F.size(items) <= _FOLDED_AT_ONCE, F.aggregate(items, stack, step)).otherwise(in_parts)
 
 
 def _advance_by_sum(trellis: Column, edge: Column) -> Column:
-    """One unigram step. `trellis[k][0]` is the survivor k positions back, with its whole path's score.
+    """One unigram step. `trellis[k]` is the survivor k positions back, with its whole path's score.
 
     Edges come by end and then by size, so a single character opens each position, and a longer piece wins a tie.
     """
 
-    def total(back: Column | int) -> Column:
-        return trellis[back][0]["score"] + edge["score"]
+    def after(back: Column | int) -> Column:
+        return F.struct(edge["code"].alias("code"), (trellis[back]["total"] + edge["score"]).alias("total"))
 
-    opened = _push(F.array(edge.withField("score", total(0))), trellis)
-    improved = _replace_top(F.array(edge.withField("score", total(edge["size"]))), trellis)
-    is_better = total(edge["size"]) >= trellis[0][0]["score"]
-    return F.when(edge["size"] == 1, opened).when(is_better, improved).otherwise(trellis)
+    is_better = after(edge["size"])["total"] >= trellis[0]["total"]
+    improved = F.array_prepend(F.slice(trellis, 2, F.size(trellis)), after(edge["size"]))
+    return F.when(edge["size"] == 1, F.array_prepend(trellis, after(0))).when(is_better, improved).otherwise(trellis)
 
 
 def _advance_by_priority(trellis: Column, edge: Column) -> Column:
-    """One byte-pair step. `trellis[k]` lists the edges that led in turn k positions back, the survivor first.
+    """One byte-pair step. `trellis` lists every edge that has led at its end, latest first, so survivors come first.
 
-    An edge takes the lead if its right part is the present leader, and its left part is what leads at the join
-    once all merges of at least its own priority are made.
+    Edges come by end and then by priority, and a single character opens each position. A merge takes the lead if
+    its right part is the present leader, and its left part led at the join and was not displaced there by a merge
+    of at least its own priority.
     """
-    left = F.filter(trellis[edge["tail"]], lambda leader: leader["score"] >= edge["score"])[0]
-    is_better = (trellis[0][0]["size"] == edge["tail"]) & (left["size"] == edge["size"] - edge["tail"])
-    improved = _replace_top(_push(edge, trellis[0]), trellis)
-    return F.when(edge["size"] == 1, _push(F.array(edge), trellis)).when(is_better, improved).otherwise(trellis)
+    displacer = F.get(trellis, F.array_position(trellis, edge["left"]).cast("int") - 2)
+    is_better = edge["right"].isNull() | ((trellis[0] == edge["right"]) & (displacer > edge["last_tied"]))
+    return F.when(is_better, F.array_prepend(trellis, edge["code"])).otherwise(trellis)
+
+
+def _trace_back(path: Column, code: Column) -> Column:
+    """Going from the word's end to its start, take the first edge that ends where the path so far begins."""
+    joins = F.shiftright(code, 32) == F.shiftright(path[0], 32) - path[0].bitwiseAND(_LABEL - 1)
+    return F.when(joins & (code > 0), F.array_prepend(path, code)).otherwise(path)
+
 
+def _utf8_bytes(code_point: Column) -> Column:
+    def encoded(lead_mark: int, n_more: int) -> Column:
+        more = [F.shiftright(code_point, 6 * place) % 64 + 0x80 for place in reversed(range(n_more))]
+        return F.array(F.shiftright(code_point, 6 * n_more) + lead_mark, *more)
 
-def _trace_back(path: Column, survivor: Column) -> Column:
-    """Going from the word's end to its start, take each survivor that ends where the path so far begins."""
-    joins = (survivor["end"] == path[0]["end"] - path[0]["size"]) & (survivor["end"] > 0)
-    return F.when(joins, _push(survivor, path)).otherwise(path)
+    short = F.when(code_point < 0x80, encoded(0, 0)).when(code_point < 0x800, encoded(0xC0, 1))
+    return short.when(code_point < 0x10000, encoded(0xE0, 2)).otherwise(encoded(0xF0, 3))

@@ -14,15 +14,15 @@ from genoloom.llm.support.vocabularies import read_vocabulary
 
 # SentencePiece writes a space as this mark. Here it stays a space, which takes a third of the bytes.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-PIECES = "piece string, id int, score double, tail int"
 
 
 @dataclass(frozen=True)
 class PieceModel:
     """A byte-pair or unigram model with byte fallback.
 
-    `pieces` lists the pieces that an encoding can hold. In a byte-pair model each is the merge of two others, and
-    `tail` is the length of the right one.
+    `pieces` lists the pieces that an encoding can hold, with id and score: single characters first, and then, in a
+    byte-pair model, by priority. There each is the merge of two others, whose places in the list are `left` and
+    `right`, and `last_tied` is the last place with the same priority.
     """
 
     definition: bytes
@@ -46,15 +46,10 @@ class PieceModel:
         if proto.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
             raise ValueError("Only byte-pair and unigram models are supported.")
         merges = proto.trainer_spec.model_type == TrainerSpec.BPE
-        rows = [
-            {"piece": piece.replace(SPACE_MARK, " "), "id": ids[piece], "score": score, "tail": tail}
-            for piece, score in scores.items()
-            if (tail := _last_merge(piece, scores) if merges else 0) is not None
-        ]
-        return cls(definition, merges, pa.Table.from_pylist(rows), max(map(len, scores)), first_byte_id)
+        return cls(definition, merges, _piece_table(scores, ids, merges), max(map(len, scores)), first_byte_id)
 
     def separable_bytes(self) -> np.ndarray:
-        """For each pair of bytes as `256 * left + right`: whether a character ends there that no piece joins to the next."""
+        """For each pair of bytes, as `256 * left + right`: whether a text can be cut there without cutting a piece."""
         separable = np.ones((256, 256), bool)
         separable[:, 0x80:0xC0] = False
         for left, right in {pair for piece in self.pieces["piece"].to_pylist() for pair in pairwise(piece.encode())}:
@@ -62,6 +57,24 @@ class PieceModel:
         return separable.ravel()
 
 
+def _piece_table(scores: dict[str, float], ids: dict[str, int], merges: bool) -> pa.Table:
+    tails = {piece: _last_merge(piece, scores) if merges else 0 for piece in scores}
+    usable = [piece for piece, tail in tails.items() if tail is not None]
+    usable.sort(key=lambda piece: (len(piece) > 1, -scores[piece] * merges, len(piece)))
+    places = {piece: place for place, piece in enumerate(usable)}
+    last_places = {scores[piece]: place for piece, place in places.items()}
+    columns = {
+        "piece": [piece.replace(SPACE_MARK, " ") for piece in usable],
+        "id": [ids[piece] for piece in usable],
+        "score": [scores[piece] for piece in usable],
+        "left": [places[piece[: -tails[piece]]] if tails[piece] else None for piece in usable],
+        "right": [places[piece[-tails[piece] :]] if tails[piece] else None for piece in usable],
+        "last_tied": [last_places[scores[piece]] for piece in usable],
+    }
+    types = dict.fromkeys(columns, pa.int64()) | {"piece": pa.string(), "score": pa.float64()}
+    return pa.table(columns, pa.schema(types))
+
+
 def _last_merge(piece: str, scores: dict[str, float]) -> int | None:
     """The length of the right part in the merge that completes `piece`: 0 for a character, None if none does.
 
