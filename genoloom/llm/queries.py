@@ -22,7 +22,7 @@ from genoloom.llm.filters.quality import QualityModel
 from genoloom.llm.filters.toxicity import ToxicityModel
 from genoloom.llm.search import quantize, top_k
 from genoloom.llm.support.arrays import flat_values
-from genoloom.llm.support.frames import stage
+from genoloom.llm.support.frames import stage, with_small_batches
 from genoloom.llm.support.vocabularies import vocabulary_path
 from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
@@ -65,7 +65,7 @@ def token_store_checksums(spark: SparkSession, sf_dir: str, output: str | None =
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to the text again."""
     model, digest = PieceModel.load(vocabulary_path(PIECE_FILE)), F.xxhash64("text")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", digest.alias("digest"))
+    docs = read_table(with_small_batches(spark), sf_dir, "documents").select("doc_id", "text", digest.alias("digest"))
     decoded = decode_pieces(encode_pieces(docs, model), model)
     restored = (digest == F.col("digest")).alias("round_trip")
     return decoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), restored)

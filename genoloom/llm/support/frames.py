@@ -14,6 +14,18 @@ from genoloom.sources.storage import store
 
 SALTS = 64
 _MIN_TASK_BYTES = 2**20
+# Spark's batch sizes suit short rows. With a list of token ids per row they take hundreds of megabytes a task.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
+
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """A sibling of `spark` with the same settings and `SMALL_BATCHES`. The caller's session stays as it is."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in (spark.conf.getAll | SMALL_BATCHES).items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
 
 
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:

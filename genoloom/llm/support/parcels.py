@@ -49,8 +49,8 @@ def address_of(parcels: pa.Table) -> int:
 
 
 def deliver(parcels: DataFrame, n_destinations: int) -> GroupedData:
-    """Parcels grouped by destination. Their bytes understate the work, so the number of tasks is fixed."""
-    return parcels.repartition(n_destinations, "destination").groupBy("destination")
+    """Parcels grouped by destination. Their bytes understate the work, so each destination gets a task."""
+    return parcels.repartitionById(n_destinations, "destination").groupBy("destination")
 
 
 def deal(rows: DataFrame, n_shards: int, prepare: Callable[[pa.Table], pa.Table] = lambda rows: rows) -> GroupedData:

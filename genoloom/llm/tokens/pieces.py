@@ -29,12 +29,10 @@ from genoloom.llm.support.parcels import PARCELS, address_of, deal, deliver, pac
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel
 
-# A word's edges take some hundred times its own bytes, so buckets are kept smaller than shards.
-_BUCKETS_PER_SHARD = 3
 _SLICE = 2**20
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 16 * 2**20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 * 2**20) -> DataFrame:
     """Every row of `docs` with `ids` in place of its text: those that the SentencePiece library gives, with no markers.
 
     A null text gives null and an empty one an empty list. Texts and words of any length are encoded whole. Among
@@ -43,8 +41,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 16 *
     """
     definition = docs.sparkSession.sparkContext.broadcast(model.definition)
     separable = model.separable_bytes()
-    n_shards = count_shards(docs, shard_bytes)
-    n_buckets = _BUCKETS_PER_SHARD * n_shards
+    n_shards = n_buckets = count_shards(docs, shard_bytes)
 
     def normalize(rows: pa.Table) -> pa.Table:
         return rows.drop_columns("text").append_column("text", _normalized(rows["text"], definition.value))
@@ -68,7 +65,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 16 *
     shards = deal(rows, n_shards, normalize)
     buckets = deliver(shards.applyInArrow(ask, PARCELS), n_buckets)
     words = buckets.applyInArrow(_distinct_words, "destination int, number int, word string")
-    segmented = segment_words(words.repartition(n_buckets, "destination"), ["number", "destination"], model)
+    segmented = segment_words(words.repartitionById(n_buckets, "destination"), ["number", "destination"], model)
     answers = buckets.cogroup(segmented.groupBy("destination")).applyInArrow(_answer, PARCELS)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("ids array<int>")])
     return shards.cogroup(deliver(answers, n_shards)).applyInArrow(assemble, schema).select(*back, "ids")
@@ -114,7 +111,8 @@ def _words(texts: pa.ChunkedArray, separable: np.ndarray) -> tuple[pa.Dictionary
 def _asking_order(words: pa.StringArray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of a shard's distinct words that its rows' order cannot change, so answers need not repeat them."""
     buckets = (hash_strings(words) % n_buckets).astype(np.int32)
-    order = pc.sort_indices(pa.table({"bucket": buckets, "word": words}), [("bucket", "ascending"), ("word", "ascending")])
+    keys = pa.table({"bucket": buckets, "word": words})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return np.asarray(order), buckets
 
 
