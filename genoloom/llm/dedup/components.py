@@ -13,7 +13,7 @@ from genoloom.llm.support.frames import stage, with_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (node, other) of any sortable type: each node that can reach a smaller one, and the smallest, `root`."""
+    """For edges (node, other) of any sortable type: each node that reaches a smaller one, with the least as `root`."""
     edges = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     while True:
         edges = stage(edges.where("node != other").distinct(), "component-edges")
@@ -29,7 +29,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.bool_or(F.expr("other < node")).alias("leaf"))
+    is_leaf = F.bool_or(F.col("other") < F.col("node")).alias("leaf")
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), is_leaf)
     return nodes.where("leaf AND n > 1").count() == 0
 
 

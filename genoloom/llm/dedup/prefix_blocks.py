@@ -27,7 +27,7 @@ from genoloom.llm.support.parcels import PARCELS, address_of, deal, deliver, pac
 
 
 def assign_blocks(texts: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
-    """For each row (key, text): key, n_shingles, `blocks`, and, if it has any, its text and its set's digest `content`."""
+    """For each row (key, text): key, n_shingles, `blocks`, and if it has any, text and its set's digest `content`."""
     n_shards = count_shards(texts, shard_bytes)
 
     def tally(parcels: pa.Table) -> pa.Table:
@@ -56,7 +56,8 @@ def _tally(texts: pa.ChunkedArray, width: int, n_buckets: int, shard: int) -> pa
     # In this order a leader's records are adjacent, and its name compresses away.
     order = np.argsort(firsts)
     addresses, leaders = addresses[order], np.repeat(names[by_name], sizes)[firsts[order]]
-    records = pa.table({"token": addresses.astype(np.uint32), "count": counts[order].astype(np.uint32), "leader": leaders})
+    tokens, counts = addresses.astype(np.uint32), counts[order].astype(np.uint32)
+    records = pa.table({"token": tokens, "count": counts, "leader": leaders})
     return pack(records, (addresses >> 32).astype(np.min_scalar_type(n_buckets)), shard)
 
 

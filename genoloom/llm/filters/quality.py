@@ -107,7 +107,12 @@ class FactorizationMachine:
 
     @classmethod
     def train(
-        cls, batches: Sequence[tuple[Features, np.ndarray]], n_features: int, epochs: int = 4, min_steps: int = 200, seed: int = 0
+        cls,
+        batches: Sequence[tuple[Features, np.ndarray]],
+        n_features: int,
+        epochs: int = 4,
+        min_steps: int = 200,
+        seed: int = 0,
     ) -> FactorizationMachine:
         """Minimize the logistic loss. Few batches are passed over until `min_steps` of them were seen."""
         random = np.random.default_rng(seed)

@@ -65,7 +65,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
 
 def transitions(candidate: str) -> list[float]:
     """The shares of steps between lower case, upper case, digits and the rest, of repeats and runs, and the entropy."""
-    classes = ["a" if sign.islower() else "A" if sign.isupper() else "0" if sign.isdigit() else "_" for sign in candidate]
+    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "_" for c in candidate]
     moves, steps = Counter(pairwise(classes)), Counter(ord(right) - ord(left) for left, right in pairwise(candidate))
     entropy = sum(count / len(candidate) * math.log2(len(candidate) / count) for count in Counter(candidate).values())
     counts = [*(moves[pair] for pair in _CLASS_PAIRS), steps[0], steps[1]]

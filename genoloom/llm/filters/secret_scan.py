@@ -17,7 +17,9 @@ from genoloom.llm.filters.secret_features import COMMON_WORDS, CONTEXT_CHARACTER
 from genoloom.plans.staging import materialize
 
 MAX_DICTIONARY_WORDS = 1_000_000
-_CANDIDATES = "doc_id bigint, path string, start int, end int, rule string, candidate string, before string, after string"
+_CANDIDATES = (
+    "doc_id bigint, path string, start int, end int, rule string, candidate string, before string, after string"
+)
 _DESCRIBED = ("candidate", "before", "after", "path")
 
 
@@ -71,15 +73,15 @@ class SecretScanner:
         depth: int = 12,
         seed: int = 0,
     ) -> SecretScanner:
-        """Learn from reviewed findings: candidate, before, after, path and the boolean `is_secret`.
+        """Learn from labelled findings: candidate, before, after, path and the boolean `is_secret`.
 
-        At most `max_findings` distinct ones are used, chosen by a hash. Those without a verdict are ignored, and
+        At most `max_findings` distinct ones are used, chosen by a hash. Those without a label are ignored, and
         other nulls count as empty text. If none is left, the scanner reports every candidate with score 1.
         """
         if len(dictionary) > MAX_DICTIONARY_WORDS:
             raise ValueError(f"A dictionary of more than {MAX_DICTIONARY_WORDS:,} words is too large to broadcast.")
-        reviewed = findings.select(*_DESCRIBED, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
-        sample = reviewed.distinct().orderBy(F.xxhash64(*reviewed.columns)).limit(max_findings)
+        labelled = findings.select(*_DESCRIBED, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
+        sample = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
         sample = materialize(sample.select(_features(dictionary), "label"))
         if sample.isEmpty():
             return cls(None, dictionary)

@@ -78,7 +78,8 @@ class _Bags:
         uses = _distinct(owners_of(self.n_words)[taken] << 32 | self.words[taken])
         texts, words = uses >> 32, uses & 0xFFFFFFFF
         grams = self.grams[ranges(offsets_of(self.n_grams)[words], self.n_grams[words])]
-        return np.unique(_distinct(np.repeat(texts, self.n_grams[words]) * BUCKETS + grams) % BUCKETS, return_counts=True)
+        pairs = _distinct(np.repeat(texts, self.n_grams[words]) * BUCKETS + grams)
+        return np.unique(pairs % BUCKETS, return_counts=True)
 
     def only(self, buckets: np.ndarray) -> _Bags:
         """The same texts with just the flagged buckets."""
@@ -141,7 +142,9 @@ class ToxicityModel:
         return cls.train(sample["text"].combine_chunks(), np.asarray(sample["label"]), settings)
 
     @classmethod
-    def train(cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    def train(
+        cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = ToxicitySettings()
+    ) -> ToxicityModel:
         """Train the embeddings and the softmax jointly by minibatch descent on the cross-entropy."""
         random = np.random.default_rng(settings.seed)
         weights = random.normal(0, DIMENSIONS**-0.5, (2, DIMENSIONS)).astype(np.float32)
@@ -171,7 +174,8 @@ class ToxicityModel:
         A label does not say which window earned it, so the error is shared among windows by a softmax.
         """
         buckets, places = np.unique(bags.grams, return_inverse=True)
-        margins, starts, stops, counts = bags.windows((self.embeddings[buckets] @ self._direction)[places], self.window_words)
+        gram_margins = (self.embeddings[buckets] @ self._direction)[places]
+        margins, starts, stops, counts = bags.windows(gram_margins, self.window_words)
         worst = reduce_rows(np.maximum, margins, counts)
         errors = sigmoid(worst + self.bias[1] - self.bias[0]) - labels
         blame = np.exp(margins - np.repeat(worst, counts))

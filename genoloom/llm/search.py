@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from genoloom.llm.support.arrays import flat_values, owners_of
@@ -51,7 +51,7 @@ def top_k(
     queries, n_query_blocks = _in_blocks(_sparse_rows(queries).distinct(), "query_block", block_postings)
     corpus, n_corpus_blocks = _in_blocks(_sparse_rows(corpus), "corpus_block", block_postings)
 
-    def facing(rows: DataFrame, other_block: str, count: int):
+    def facing(rows: DataFrame, other_block: str, count: int) -> GroupedData:
         rows = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         tile = ["query_block", "corpus_block"]
         return rows.repartition(2 * n_query_blocks * n_corpus_blocks, *tile).groupBy(*tile)
@@ -66,7 +66,8 @@ def top_k(
 
 
 def _sparse_rows(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("id").cast("bigint"), *(F.col(name).cast("array<bigint>") for name in ("terms", "weights")))
+    lists = [F.col(name).cast("array<bigint>") for name in ("terms", "weights")]
+    rows = rows.select(F.col("id").cast("bigint"), *lists)
     whole = ~F.exists(F.concat("terms", "weights"), F.isnull) & (F.size("terms") == F.size("weights"))
     return rows.where(F.col("id").isNotNull() & whole)
 

@@ -38,7 +38,8 @@ def prose(n_words, seed):
 def documents(spark, rows):
     """Pairs of doc_id and text, or triples that also have a source, as a table of documents."""
     rows = [(*row, "web")[:3] for row in rows]
-    return frame(spark, DOCUMENTS, [(key, text, "en", source, text and len(text) or None) for key, text, source in rows])
+    rows = [(key, text, "en", source, None if text is None else len(text)) for key, text, source in rows]
+    return frame(spark, DOCUMENTS, rows)
 
 
 def with_clashes(table):
@@ -55,9 +56,10 @@ def assert_passed_through(result, *replaced):
 
 def classes(ids, linked):
     """Each row's number of links and smallest reachable id, by trying every pair of places."""
-    neighbours = [[other for other in range(len(ids)) if other != one and linked(one, other)] for one in range(len(ids))]
+    places = range(len(ids))
+    neighbours = [[other for other in places if other != one and linked(one, other)] for one in places]
     result = []
-    for one in range(len(ids)):
+    for one in places:
         reached, pending = {one}, [one]
         while pending:
             fresh = set(neighbours[pending.pop()]) - reached

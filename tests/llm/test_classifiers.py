@@ -40,7 +40,8 @@ def test_the_linear_time_identity_equals_the_sum_over_pairs():
 
 
 def test_the_factors_learn_what_no_linear_model_can():
-    rows, either = Features(np.array([0, 2, 0, 3, 1, 2, 1, 3] * 8), np.ones(64), np.full(32, 2)), np.array([0, 1, 1, 0] * 8)
+    rows = Features(np.array([0, 2, 0, 3, 1, 2, 1, 3] * 8), np.ones(64), np.full(32, 2))
+    either = np.array([0, 1, 1, 0] * 8)
     assert ((FactorizationMachine.train([(rows, either)], 4).margins(rows) > 0) == either).all()
 
 
@@ -67,7 +68,8 @@ def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
 def test_odd_rows_all_get_a_score(spark, kind):
     labels = frame(spark, LABELS, [(key, int(key % 4 > 0), int(key % 4 == 0)) for key in range(400)])
     named = {"metadata": ["source"]} if kind is QualityModel else {}
-    model = kind.fit(with_clashes(documents(spark, [*training_rows(), (1, None), (2, "")])), with_clashes(labels), **named)
+    docs = documents(spark, [*training_rows(), (1, None), (2, "")])
+    model = kind.fit(with_clashes(docs), with_clashes(labels), **named)
     rows = [*enumerate(ODD_TEXTS), (None, "no id", None), (20, prose(200_000, 0)), (21, "x" * 100_000)]
     scored = model.score(with_clashes(documents(spark, rows + rows[::-1])).repartition(3))
     assert_passed_through(scored, "score", "predicted")
@@ -80,7 +82,10 @@ def test_odd_rows_all_get_a_score(spark, kind):
     assert untrained.score(documents(spark, [(1, None)])).first().predicted == (kind is QualityModel)
 
 
-@pytest.mark.parametrize("query, label, rare, least_f1", [(queries.quality_scores, "quality", 0, 0.9), (queries.toxicity_scores, "toxic", 1, 0.7)])
+@pytest.mark.parametrize(
+    "query, label, rare, least_f1",
+    [(queries.quality_scores, "quality", 0, 0.9), (queries.toxicity_scores, "toxic", 1, 0.7)],
+)
 def test_held_out_documents_are_classified_well(spark, supplied_tables, query, label, rare, least_f1):
     labels = queries.read_table(spark, supplied_tables, "labels")
     held_out = query(spark, supplied_tables).where("held_out").join(labels, "doc_id")

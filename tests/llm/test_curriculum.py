@@ -46,7 +46,7 @@ def test_each_stretch_of_the_mix_follows_the_schedule(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, " \n", "blank"), (3, "x y", None), (3, "x y", None), (None, "z " * 99_999, "a"), (5, "x", "new")]
+    rows = [(1, None, "a"), (2, " \n", "blank"), *[(3, "x y", None)] * 2, (None, "z " * 99_999, "a"), (5, "x", "new")]
     docs = with_clashes(documents(spark, rows))
     schedule = frame(spark, SCHEDULE, [(source, [1.0]) for source in ("a", "blank", None, "absent")])
     mix = mix_sources(docs, schedule, budget_share=9, max_epochs=2, keep_unused=True)
@@ -59,7 +59,9 @@ def test_odd_rows(spark):
     assert mix_sources(docs.limit(0), schedule).collect() == mix_sources(docs, schedule.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("rows", [[("a", [-1.0])], [("a", [1.0])] * 2, [("a", [1.0] * 2), ("b", [1.0] * 3)], [("a", None)]])
+@pytest.mark.parametrize(
+    "rows", [[("a", [-1.0])], [("a", [1.0])] * 2, [("a", [1.0] * 2), ("b", [1.0] * 3)], [("a", None)]]
+)
 def test_a_faulty_schedule_is_refused(spark, rows):
     with pytest.raises(ValueError, match="schedule"):
         mix_sources(documents(spark, [(1, "x", "a")]), frame(spark, SCHEDULE, rows))
@@ -68,12 +70,14 @@ def test_a_faulty_schedule_is_refused(spark, rows):
 def test_sources_take_their_turns_by_code_point_with_null_last(spark):
     ordered = ["", "B", "a", "Ａ", "\U0001f600", None]
     schedule = queries.cycling_schedule(documents(spark, [(1, "x", source) for source in ordered[::-1] * 2]))
-    assert [(source, np.trapezoid(weights) / 2) for source, weights in rows_of(schedule)] == list(zip(ordered, [5, 2, 1] * 2))
+    means = [(source, np.trapezoid(weights) / 2) for source, weights in rows_of(schedule)]
+    assert means == list(zip(ordered, [5, 2, 1] * 2))
 
 
 def test_the_query_meets_the_capped_targets(spark, supplied_tables):
     docs = queries.read_table(spark, supplied_tables, "documents").collect()
-    mixed, by_source = {row.doc_id: row for row in queries.source_mix(spark, supplied_tables).collect()}, defaultdict(list)
+    mixed = {row.doc_id: row for row in queries.source_mix(spark, supplied_tables).collect()}
+    by_source = defaultdict(list)
     for doc in docs:
         assert mixed[doc.doc_id].size == len(doc.text.encode().split())
         by_source[doc.source].append(mixed[doc.doc_id])

@@ -57,7 +57,8 @@ def test_clusters_chains_and_odd_rows_equal_a_plain_comparison(spark):
     centres = e8.unit_rows(random.standard_normal((4, 32)))
     cluster = turned(centres[[0] * 70], 0.976, random) * random.uniform(0.1, 9, (70, 1))
     chain = [np.cos(angle) * centres[1] + np.sin(angle) * centres[2] for angle in random.permutation(12) * 0.2]
-    sound = [vector.tolist() for vector in [*cluster, *chain, *[centres[3]] * 5]] + [[1.0, 2.0], [2.0, 4.1], [1.0, 2.0, 0.0]]
+    sound = [vector.tolist() for vector in [*cluster, *chain, *[centres[3]] * 5]]
+    sound += [[1.0, 2.0], [2.0, 4.1], [1.0, 2.0, 0.0]]
     damaged = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(sound), (0, sound[0]), (None, sound[75])]
 

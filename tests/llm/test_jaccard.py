@@ -47,7 +47,9 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("threshold, width, sizing", [("0.75", 5, {"shard_bytes": 60_000, "stripe_sets": 16}), ("0.4", 2, {})])
+@pytest.mark.parametrize(
+    "threshold, width, sizing", [("0.75", 5, {"shard_bytes": 60_000, "stripe_sets": 16}), ("0.4", 2, {})]
+)
 def test_links_and_components_equal_a_plain_join(spark, threshold, width, sizing):
     exactly_at = ["a b c d e f g", "a b c d e f g h"]
     short = ["One Two", " one\ttwo\n", "one two three", "É é", "é é"]
@@ -71,7 +73,8 @@ def test_the_tree_keeps_every_similar_pair_and_prunes_most_others():
 
 def test_a_passage_that_all_documents_share_makes_no_block(spark):
     docs = documents(spark, [(key, f"{prose(60, -1)} {prose(40, key + 2)}") for key in range(300)])
-    assert assign_blocks(docs.select(row_key().alias("key"), "text"), 5, Fraction(3, 4), 2**16).where("size(blocks) > 0").isEmpty()
+    assigned = assign_blocks(docs.select(row_key().alias("key"), "text"), 5, Fraction(3, 4), 2**16)
+    assert assigned.where("size(blocks) > 0").isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -83,7 +86,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(200, 0)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (7, prose(200, 1)), (8, None), (9, ""), (9, "")]
+    rows = [(5, text), *[(3, f"{text} more")] * 2, (None, text), (7, prose(200, 1)), (8, None), (9, ""), (9, "")]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
     assert rows_of(kept, "doc_id", "text") == [rows[1], *rows[4:7]]
     assert_passed_through(kept)

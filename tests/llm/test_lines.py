@@ -62,19 +62,20 @@ def test_removal_equals_a_plain_pass_over_the_same_chunks(spark, broadcast_bytes
 
 
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
-    summarized = lines.with_summary
-    monkeypatch.setattr(
-        lines, "with_summary", lambda rows, *rest, **named: summarized(rows.withColumn("fingerprint", F.lit(0)), *rest, **named)
-    )
+    def with_colliding_hashes(rows, *rest, summarize=lines.with_summary, **named):
+        return summarize(rows.withColumn("fingerprint", F.lit(0)), *rest, **named)
+
+    monkeypatch.setattr(lines, "with_summary", with_colliding_hashes)
     result = remove_repeated_chunks(documents(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")]))
     assert rows_of(result, "doc_id", "text") == [(1, "a\nb"), (2, "a\nB"), (3, "")]
 
 
 def test_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
-    staying = [*enumerate(ODD_TEXTS), (20, "one line"), (21, "one line"), (22, "x\r\n\r\ny"), (22, "x\r\n\r\ny"), (23, long)]
+    staying = [*enumerate(ODD_TEXTS), (20, "one line"), (21, "one line"), *[(22, "x\r\n\r\ny")] * 2, (23, long)]
     going = [(24, "x\r\n\r\ny\r\n"), (None, "x\r\n\r\ny"), (25, long)]
-    result = remove_repeated_chunks(with_clashes(documents(spark, going + staying)).withColumn("removed_lines", F.lit("old")))
+    docs = with_clashes(documents(spark, going + staying)).withColumn("removed_lines", F.lit("old"))
+    result = remove_repeated_chunks(docs)
     expected = [*((key, text, 0) for key, text in staying), (24, "", 2), (None, "", 2), (25, "", 20_000)]
     assert Counter(rows_of(result, "doc_id", "text", "removed_lines")) == Counter(expected)
     assert_passed_through(result)
@@ -84,6 +85,7 @@ def test_odd_rows(spark):
 def test_the_query_loses_no_distinct_line_and_empties_exact_copies(spark, supplied_tables):
     before = rows_of(queries.read_table(spark, supplied_tables, "documents"), "doc_id", "text")
     after = dict(rows_of(queries.deduplicated_lines(spark, supplied_tables), "doc_id", "text"))
-    assert {line for _, text in before for line in text.split("\n")} | {""} == set("\n".join(after.values()).split("\n"))
+    distinct_lines = {line for _, text in before for line in text.split("\n")}
+    assert set("\n".join(after.values()).split("\n")) == distinct_lines | {""}
     first = {text: key for key, text in reversed(before)}
     assert {after[key] for key, text in before if "\n" in text and first[text] != key} == {""}

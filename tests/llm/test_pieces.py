@@ -32,7 +32,8 @@ def hard_texts(model):
     """Made-up strings in which many merges compete: glued pieces, runs of few letters, and very long words."""
     chance, pieces = random.Random(0), model.pieces["piece"].to_pylist()
     glued = ["".join(chance.choices(pieces, k=12)).replace(" ", "", 8) for _ in range(400)]
-    runs = ["".join(chance.choices(letters, k=40)) for letters in ("a", "ab", "e s", "-=", "   x", "ino") for _ in range(30)]
+    alphabets = ("a", "ab", "e s", "-=", "   x", "ino")
+    runs = ["".join(chance.choices(letters, k=40)) for letters in alphabets for _ in range(30)]
     spaces = [" " * count + "a" for count in range(40)]
     return [*ODD_TEXTS, *glued, *runs, *spaces, "a" * 3001, prose(5000, 1).replace(" ", ""), prose(50_000, 2)]
 

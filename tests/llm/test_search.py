@@ -28,7 +28,10 @@ def plain_top_k(asked, corpus, k, skip_own_id):
 def test_hits_equal_a_plain_search_with_many_ties(spark, scale, block_postings, skip_own_id):
     chance = random.Random(0)
     sizes = [chance.randint(0, 5) for _ in range(200)]
-    corpus = [(key - 20, chance.choices(range(-3, 12), k=n), chance.choices([-scale, scale, 2 * scale], k=n)) for key, n in enumerate(sizes)]
+    corpus = [
+        (key, chance.choices(range(-3, 12), k=n), chance.choices([-scale, scale, 2 * scale], k=n))
+        for key, n in enumerate(sizes, -20)
+    ]
     asked, corpus = corpus[::4], [*corpus, corpus[7], (999, list(range(5000)), [1] * 5000)]
     tables = frame(spark, SPARSE, [*asked, asked[1]]), with_clashes(frame(spark, SPARSE, corpus))
     found = top_k(*tables, 7, skip_own_id=skip_own_id, block_postings=block_postings)

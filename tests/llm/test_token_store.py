@@ -36,7 +36,7 @@ def encoder(path):
     return byte_pairs.TextEncoder(read_vocabulary(path))
 
 
-FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.<é  　\x1f\u0085日", "  ", " the", "'ll", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.<é  　\x1f\u0085日", "  ", " the", "a,", ".\n", "'ll", "<|endoftext|>"])
 
 
 @settings(max_examples=300, deadline=None)
@@ -59,9 +59,10 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 
 def test_odd_rows_come_back_as_one_gapless_stream(spark, tmp_path, path, library):
-    rows = [*zip(range(50, 0, -1), ODD_TEXTS), (7, prose(150_000, 0)), (3, "twice"), (3, "twice"), (3, "b"), (None, "c")]
+    rows = [*zip(range(50, 0, -1), ODD_TEXTS), (7, prose(150_000, 0)), *[(3, "twice")] * 2, (3, "b"), (None, "c")]
     docs = with_clashes(documents(spark, rows)).repartition(3)
-    store = TokenStore(spark, str(tmp_path)).write(docs, path, 2, ["source", "key", "ids", "start"], Layout("delta", 2**18))
+    metadata = ["source", "key", "ids", "start"]
+    store = TokenStore(spark, str(tmp_path)).write(docs, path, 2, metadata, Layout("delta", 2**18))
     stored = store.documents().orderBy("start").collect()
     assert [row.doc_id for row in stored] == [*sorted(key for key, _ in rows[:-1]), None]
     assert Counter((row.doc_id, *row.ids) for row in stored) == Counter((key, *library(text), 2) for key, text in rows)
@@ -70,7 +71,8 @@ def test_odd_rows_come_back_as_one_gapless_stream(spark, tmp_path, path, library
 
     stream = [token for row in stored for token in row.ids]
     for start, stop in [(1, 20), (len(stream) - 150, len(stream) + 9), (5, 5), (len(stream), len(stream) + 1)]:
-        assert [token for row in store.tokens(start, stop).orderBy("start").collect() for token in row.ids] == stream[start:stop]
+        cut = store.tokens(start, stop).orderBy("start").collect()
+        assert [token for row in cut for token in row.ids] == stream[start:stop]
     with pytest.raises(Exception, match="already exists"):
         store.write(docs, path, 2)
 
