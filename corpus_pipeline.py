@@ -6,6 +6,8 @@ written as Parquet to the shared folder and read back, so a lost executor costs
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from genoloom.llm.support.frames import stage
 from genoloom.llm.support.vocabularies import vocabulary_path
 from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.llm.tokens.pieces import encode_pieces
+from genoloom.session import build_session
 
 # Every stage drops any other column, and turns an empty table into an empty one.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -95,3 +98,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), f"pipeline-{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
