@@ -1,9 +1,11 @@
-"""Calling the `tokenizers` library once per distinct word of a task rather than once per occurrence."""
+"""Calling the `tokenizers` library once per distinct word that a worker sees, rather than once per occurrence."""
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 from genoloom.llm.support.arrays import concatenate_rows, cut_texts, offsets_of, string_array, text_bytes
 
 IDS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 16
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -23,16 +25,36 @@ def _keeps_words_apart(config: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, in which a word's ids do not depend on its neighbours."""
     splitter = config["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and config["normalizer"] is None
         and not any(config["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
+            token["lstrip"] or token["rstrip"] or re.search(r"[,.]|[^!-~]", token["content"])
             for token in config["added_tokens"]
         )
     )
 
 
+def _at_punctuation(data: np.ndarray) -> np.ndarray:
+    """More places that no token reaches across: from a letter to a comma or stop, and after a lone line feed."""
+    letter, cuts = (data | 0x20) - np.uint8(ord("a")) < 26, np.zeros(len(data), bool)
+    cuts[1:] = letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[2:] |= (letter[:-2] | (data[:-2] == ord("."))) & (data[1:-1] == ord("\n")) & letter[2:]
+    return cuts
+
+
+class SharedTokenizer:
+    """A tokenizer file to broadcast. A worker builds the encoder once, and its tasks share what that remembers."""
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """This process's encoder."""
+        return TextEncoder(self._definition)
+
+
 class TextEncoder:
     """Gives exactly the ids that the library gives for each whole text, without added special tokens.
 
@@ -59,7 +81,7 @@ class TextEncoder:
         if not self._by_word:
             return self._call_library(texts.fill_null(""))
         data, offsets = text_bytes(texts)
-        words, counts = cut_texts(data, offsets, self._word_starts(data, offsets))
+        words, counts = cut_texts(data, offsets, self._word_starts(data, offsets) | _at_punctuation(data))
         words = words.dictionary_encode()
         return concatenate_rows(self._recall(words.dictionary).take(words.indices), counts)
 

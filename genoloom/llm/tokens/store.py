@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genoloom.llm.support.arrays import bounded_slices, byte_lengths, flat_values, list_array, offsets_of
-from genoloom.llm.support.frames import count_shards
+from genoloom.llm.support.frames import broadcast_with_code, count_shards
 from genoloom.llm.support.vocabularies import read_vocabulary
-from genoloom.llm.tokens.byte_pairs import TextEncoder
+from genoloom.llm.tokens.byte_pairs import SharedTokenizer
 from genoloom.plans.joins import lookup_join
 from genoloom.sources.storage import literal_path, store
 
@@ -31,7 +31,7 @@ class Layout:
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    text_bytes_per_file: int = 64 * 2**20
+    text_bytes_per_file: int = 32 * 2**20
     row_group_bytes: int = 16 * 2**20
     page_bytes: int = 256 * 2**10
     page_rows: int = 256
@@ -76,12 +76,12 @@ class TokenStore:
         kept, less any that is named like one of the store's own. An empty table gives an empty store. Fails if
         the folder holds a store already.
         """
-        definition = self.spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+        tokenizer = broadcast_with_code(self.spark, SharedTokenizer(read_vocabulary(tokenizer_file)))
         encoded = StructType.fromDDL(_ENCODED)
         kept = [name for name in metadata if name.lower() not in ("doc_id", "text", "part", *encoded.names)]
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, written = TextEncoder(definition.value), 0
+            encoder, written = tokenizer.value.encoder, 0
             for batch in batches:
                 for rows in bounded_slices(byte_lengths(batch["text"]), 8 * 2**20):
                     ids, lengths = flat_values(encoder.encode(batch["text"][rows]))
@@ -127,5 +127,6 @@ class TokenStore:
 
     @staticmethod
     def _placed(documents: DataFrame, parts: DataFrame) -> DataFrame:
-        placed = lookup_join(documents.drop("start"), parts.select("part", F.col("part_start").alias("start")), ["part"])
+        starts = parts.select("part", F.col("part_start").alias("start"))
+        placed = lookup_join(documents.drop("start"), starts, ["part"])
         return placed.withColumn("start", F.col("start") + F.col("part_offset")).drop("part", "part_offset")
