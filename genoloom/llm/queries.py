@@ -55,11 +55,14 @@ def token_store_checksums(spark: SparkSession, sf_dir: str, output: str | None =
 
     def crc32(ids: pa.Array) -> pa.Array:
         values, lengths = flat_values(ids)
-        return pa.array(map(zlib.crc32, np.split(values.astype("<u4"), np.cumsum(lengths))[:-1]), pa.int64())
+        rows = np.split(values, np.cumsum(lengths))[:-1]
+        return pa.array((zlib.crc32(row.astype("<u4")) for row in rows), pa.int64())
 
+    spark = with_small_batches(spark)
     store = TokenStore(spark, output or new_folder(spark, "token-store"))
     store.write(read_table(spark, sf_dir, "documents"), vocabulary_path(BYTE_PAIR_FILE), END_ID, ["lang", "source"])
-    return store.documents().select("doc_id", "start", "n_tokens", F.arrow_udf(crc32, "bigint")("ids").alias("ids_crc32"))
+    checksum = F.arrow_udf(crc32, "bigint")("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
