@@ -106,11 +106,15 @@ def _fold_onto_stack(items: Column, stack: Column, step: Callable[[Column, Colum
     Each step copies its state. Setting the rest of the stack aside for many steps keeps a long word affordable.
     """
 
-    def fold_some(state: Column, first: Column) -> Column:
-        top = F.aggregate(F.slice(items, first, _FOLDED_AT_ONCE), F.slice(state, 1, depth), step)
-        return F.concat(top, F.slice(state, depth + 1, F.size(state)))
+    def fold_some(parts: Column, first: Column) -> Column:
+        def split(top: Column) -> Column:
+            rest = F.slice(parts, 2, F.size(parts))
+            return F.concat(F.array(F.slice(top, 1, depth), F.slice(top, depth + 1, F.size(top))), rest)
 
-    in_parts = F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE)), stack, fold_some)
+        return F.aggregate(F.slice(items, first, _FOLDED_AT_ONCE), parts[0], step, split)
+
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE))
+    in_parts = F.flatten(F.aggregate(firsts, F.array(stack), fold_some))
     return F.when(F.size(items) <= _FOLDED_AT_ONCE, F.aggregate(items, stack, step)).otherwise(in_parts)
 
 

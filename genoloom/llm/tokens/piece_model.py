@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from genoloom.llm.support.vocabularies import read_vocabulary
 
@@ -57,6 +57,13 @@ class PieceModel:
         return separable.ravel()
 
 
+def without_normalizer(definition: bytes) -> bytes:
+    """The same model for text that is normalized already."""
+    proto = ModelProto.FromString(definition)
+    proto.normalizer_spec.CopyFrom(NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False))
+    return proto.SerializeToString()
+
+
 def _piece_table(scores: dict[str, float], ids: dict[str, int], merges: bool) -> pa.Table:
     tails = {piece: _last_merge(piece, scores) if merges else 0 for piece in scores}
     usable = [piece for piece, tail in tails.items() if tail is not None]

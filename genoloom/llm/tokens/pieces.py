@@ -7,6 +7,8 @@ and the shards put their documents together from the answers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,8 +29,11 @@ from genoloom.llm.support.arrays import (
 from genoloom.llm.support.frames import broadcast_with_code, carry, count_shards
 from genoloom.llm.support.parcels import PARCELS, address_of, deal, deliver, pack, unpack
 from genoloom.llm.tokens.lattice import segment_words
-from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel
+from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel, without_normalizer
 
+# A word's edges meet in one row, at about a kilobyte per character. Beyond this many bytes, which only freaks such
+# as one letter repeated without end reach, the library's own encoder stands in and gives the same ids.
+MAX_LATTICE_WORD = 2**15
 _SLICE = 2**20
 
 
@@ -40,6 +45,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     no rows give no rows. The order of the rows is not kept.
     """
     definition = docs.sparkSession.sparkContext.broadcast(model.definition)
+    for_words = docs.sparkSession.sparkContext.broadcast(without_normalizer(model.definition))
     separable = model.separable_bytes()
     n_shards = n_buckets = count_shards(docs, shard_bytes)
 
@@ -51,6 +57,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
         order, buckets = _asking_order(words, n_buckets)
         return pack(pa.table({"word": words.take(order)}), buckets[order], address_of(parcels))
 
+    def answer(parcels: pa.Table, segmented: pa.Table) -> pa.Table:
+        asked, shards = unpack(parcels)
+        words = asked["word"].combine_chunks().dictionary_encode()
+        known = [segmented.select(["number", "ids"]), *_oversized_words(words.dictionary, for_words.value)]
+        ids = pa.concat_tables(known).sort_by("number").select(["ids"])
+        return pack(ids.take(words.indices), shards, address_of(parcels))
+
     def assemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         rows = unpack(parcels)[0]
         words, counts = _words(rows["text"], separable)
@@ -66,7 +79,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     buckets = deliver(shards.applyInArrow(ask, PARCELS), n_buckets)
     words = buckets.applyInArrow(_distinct_words, "destination int, number int, word string")
     segmented = segment_words(words.repartitionById(n_buckets, "destination"), ["number", "destination"], model)
-    answers = buckets.cogroup(segmented.groupBy("destination")).applyInArrow(_answer, PARCELS)
+    answers = buckets.cogroup(segmented.groupBy("destination")).applyInArrow(answer, PARCELS)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("ids array<int>")])
     return shards.cogroup(deliver(answers, n_shards)).applyInArrow(assemble, schema).select(*back, "ids")
 
@@ -117,15 +130,19 @@ def _asking_order(words: pa.StringArray, n_buckets: int) -> tuple[np.ndarray, np
 
 
 def _distinct_words(parcels: pa.Table) -> pa.Table:
+    """A bucket's words for the lattice, numbered by their first occurrence among all that were asked for."""
     words = pc.unique(unpack(parcels)[0]["word"])
-    numbers = np.arange(len(words), dtype=np.int32)
-    return pa.table({"destination": np.full_like(numbers, address_of(parcels)), "number": numbers, "word": words})
+    numbers = np.flatnonzero(byte_lengths(words) <= MAX_LATTICE_WORD).astype(np.int32)
+    bucket = np.full_like(numbers, address_of(parcels))
+    return pa.table({"destination": bucket, "number": numbers, "word": words.take(numbers)})
 
 
-def _answer(parcels: pa.Table, segmented: pa.Table) -> pa.Table:
-    asked, shards = unpack(parcels)
-    numbers = asked["word"].combine_chunks().dictionary_encode().indices
-    return pack(segmented.sort_by("number").select(["ids"]).take(numbers), shards, address_of(parcels))
+def _oversized_words(words: pa.StringArray, definition: bytes) -> Iterator[pa.Table]:
+    numbers = np.flatnonzero(byte_lengths(words) > MAX_LATTICE_WORD).astype(np.int32)
+    if len(numbers):
+        processor = SentencePieceProcessor(model_proto=definition)
+        ids = pa.array((processor.encode(word.as_py()) for word in words.take(numbers)), pa.list_(pa.int32()))
+        yield pa.table({"number": numbers, "ids": ids})
 
 
 class _Decoder:

@@ -11,7 +11,7 @@ from genoloom.llm import queries
 from genoloom.llm.support.vocabularies import vocabulary_path
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import PieceModel
-from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
+from genoloom.llm.tokens.pieces import MAX_LATTICE_WORD, decode_pieces, encode_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 from tests.support import frame, plan_of, rows_of
 
@@ -35,7 +35,8 @@ def hard_texts(model):
     alphabets = ("a", "ab", "e s", "-=", "   x", "ino")
     runs = ["".join(chance.choices(letters, k=40)) for letters in alphabets for _ in range(30)]
     spaces = [" " * count + "a" for count in range(40)]
-    return [*ODD_TEXTS, *glued, *runs, *spaces, "a" * 3001, prose(5000, 1).replace(" ", ""), prose(50_000, 2)]
+    endless = ["a" * 3001, "in" * MAX_LATTICE_WORD, "x" + " " * (MAX_LATTICE_WORD + 5)]
+    return [*ODD_TEXTS, *glued, *runs, *spaces, *endless, prose(5000, 1).replace(" ", ""), prose(50_000, 2)]
 
 
 def assert_same_ids(spark, model):
