@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+MAX_HEADER_BYTES = 512 * 2**20
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -104,8 +106,12 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream = file_system.open(file)
         try:
             stream = codec.createInputStream(stream) if codec else stream
+            stream = _java(spark, "org.apache.commons.io.input.BoundedInputStream")(stream, MAX_HEADER_BYTES)
             text = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
-            return (text.readLine() or "").removeprefix("\N{BOM}") or None
+            line = text.readLine() or ""
+            if stream.getCount() >= MAX_HEADER_BYTES:
+                raise ValueError(f"The first line of {path} does not end within {MAX_HEADER_BYTES:,} bytes.")
+            return line.removeprefix("\N{BOM}") or None
         finally:
             stream.close()
     return None

@@ -65,7 +65,10 @@ def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
         assert rows_of(unpacked(matrix), "sample_id", "dosages") == [(f"s{n}", [n] * width) for n in range(3)]
 
 
-def test_matrix_csv_errors(spark, folder):
+def test_matrix_csv_errors(spark, folder, monkeypatch):
+    monkeypatch.setattr("genoloom.sources.storage.MAX_HEADER_BYTES", 100_000)
+    with pytest.raises(ValueError, match="does not end within"):
+        read_matrix_csv(spark, write(folder / "endless.csv", ",a" * 60_000))
     with pytest.raises(FileNotFoundError):
         read_matrix_csv(spark, str(folder / "absent.csv"))
     with pytest.raises(ValueError, match="no header"):
