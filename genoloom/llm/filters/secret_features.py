@@ -34,7 +34,7 @@ _LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}={0,2}", re.ASCII)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CLASS_PAIRS = list(product("aA0_", repeat=2))
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
-_NEIGHBOURS, _NEIGHBOUR_BUCKETS, _PATH_BUCKETS = 2, 64, 16
+_NEIGHBOURS, _NEIGHBOUR_BUCKETS, _PATH_BUCKETS = 2, 128, 16
 CONTEXT_CHARACTERS = 48
 
 
@@ -53,13 +53,16 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
 
 def describe(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """Length, character transitions, dictionary coverage, and hashed words of the path and of either side."""
+    # The word just before says most. In buckets of its own, no chance neighbour can pass for it.
+    preceding = _LETTERS.findall(before)[-_NEIGHBOURS:]
     return [
         len(candidate),
         *transitions(candidate),
         dictionary_coverage(candidate, dictionary),
         *_hashed(_LETTERS.findall(path), _PATH_BUCKETS),
-        *_hashed(_LETTERS.findall(before)[-_NEIGHBOURS:], _NEIGHBOUR_BUCKETS),
-        *_hashed(_LETTERS.findall(after)[:_NEIGHBOURS], _NEIGHBOUR_BUCKETS // 4),
+        *_hashed(preceding[-1:], _NEIGHBOUR_BUCKETS),
+        *_hashed(preceding[:-1], _NEIGHBOUR_BUCKETS // 2),
+        *_hashed(_LETTERS.findall(after)[:_NEIGHBOURS], _NEIGHBOUR_BUCKETS // 8),
     ]
 
 
