@@ -89,8 +89,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str,
     A summary is copied only for the salts that its rows have, so rare keys cost nothing extra. Both sides reach
     the join by plain shuffles, which lets adaptive execution split further what is still too large.
     """
-    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    copies = copies.where(F.getbit("salts", "salt") == 1).drop("salts")
+    salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    copies = summary.withColumn("salt", F.explode(salts)).drop("salts")
     return rows.withColumn("salt", _salt(spread_by)).join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
