@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,18 +33,17 @@ def is_held_out(folds: int = 5) -> Column:
 
 def metadata_values(metadata: Sequence[Column | str]) -> Column:
     """Some columns or expressions as one list of strings."""
-    return F.array(*((F.col(value) if isinstance(value, str) else value).cast("string") for value in metadata)).cast(
-        "array<string>"
-    )
+    columns = [F.col(value) if isinstance(value, str) else value for value in metadata]
+    return F.array(*(column.cast("string") for column in columns)).cast("array<string>")
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, metadata: Sequence[Column | str] = ()
-) -> pa.Table:
+) -> DataFrame:
     """Whole labelled documents (text, metadata, label), taken in the order of a hash until a bound is reached.
 
     Labels other than 0 and 1 are ignored, and a doc_id with several gets their mean. A repeated row counts once.
-    Only ids and sizes are shuffled to choose the sample.
+    Only ids and sizes are shuffled to choose the sample, which comes as one partition in that order.
     """
     value = F.col(label).cast("double")
     labels = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("label"))
@@ -54,8 +54,21 @@ def labelled_sample(
     chosen = sizes.join(labels, "doc_id").orderBy("draw").limit(bound.rows).toArrow()
     chosen = chosen.filter(np.cumsum(np.asarray(chosen["bytes"]), dtype=np.int64) <= bound.text_bytes)
     chosen = local_frame(docs.sparkSession, chosen.select(["draw", "label"]), "draw bigint, label double")
-    sample = rows.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).toArrow()
-    return sample.sort_by("draw").select(["text", "metadata", "label"])
+    sample = rows.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"])
+    return sample.repartition(1).sortWithinPartitions("draw").select("text", "metadata", "label")
+
+
+def fit_parameters(sample: DataFrame, train: Callable[[pa.Table], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Run `train` on the executor that holds a `labelled_sample`, and fetch only the arrays that it returns."""
+
+    def train_there(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            np.savez_compressed(packed := io.BytesIO(), *train(pa.Table.from_batches(batches)))
+            yield pa.record_batch({"arrays": [packed.getvalue()]})
+
+    for row in sample.mapInArrow(train_there, "arrays binary").collect():
+        return list(np.load(io.BytesIO(row.arrays)).values())
+    return list(train(sample.limit(0).toArrow()))
 
 
 def with_scores(

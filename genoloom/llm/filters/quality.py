@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from genoloom.llm.filters.fitting import Adagrad, SampleBound, labelled_sample, sigmoid, with_scores
+from genoloom.llm.filters.fitting import Adagrad, SampleBound, fit_parameters, labelled_sample, sigmoid, with_scores
 from genoloom.llm.support.arrays import hash_strings, owners_of, reduce_rows, scramble, split_words, text_bytes
 
 WORD_BUCKETS = 2**18
@@ -168,10 +168,15 @@ class QualityModel:
 
         Without any labelled document, every text scores about 0.5.
         """
-        sample = labelled_sample(docs, labels, label, bound, metadata).combine_chunks()
-        parts = [part for part in sample.to_batches(_BATCH_DOCUMENTS) if len(part)]
-        batches = [(Features.of(part["text"], part["metadata"]), np.asarray(part["label"])) for part in parts]
-        return cls(FactorizationMachine.train(batches, _N_FEATURES), metadata)
+
+        def train(sample: pa.Table) -> tuple[np.ndarray, ...]:
+            parts = [part for part in sample.combine_chunks().to_batches(_BATCH_DOCUMENTS) if len(part)]
+            batches = [(Features.of(part["text"], part["metadata"]), np.asarray(part["label"])) for part in parts]
+            machine = FactorizationMachine.train(batches, _N_FEATURES)
+            return machine.bias, machine.weights, machine.factors
+
+        parameters = fit_parameters(labelled_sample(docs, labels, label, bound, metadata), train)
+        return cls(FactorizationMachine(*parameters), metadata)
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Every row of `docs` with its `score`, the probability of being good, and `predicted`, 1 from `threshold` on.

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from genoloom.llm.filters.fitting import Adagrad, SampleBound, labelled_sample, sigmoid, with_scores
+from genoloom.llm.filters.fitting import Adagrad, SampleBound, fit_parameters, labelled_sample, sigmoid, with_scores
 from genoloom.llm.support.arrays import hash_strings, offsets_of, owners_of, ranges, reduce_rows, scramble, split_words
 
 BUCKETS = 2**20
@@ -138,8 +138,12 @@ class ToxicityModel:
 
         Without any labelled document, every text scores 0.1.
         """
-        sample = labelled_sample(docs, labels, label, bound)
-        return cls.train(sample["text"].combine_chunks(), np.asarray(sample["label"]), settings)
+
+        def train(sample: pa.Table) -> tuple[np.ndarray, ...]:
+            model = cls.train(sample["text"].combine_chunks(), np.asarray(sample["label"]), settings)
+            return model.embeddings, model.weights, model.bias
+
+        return cls(*fit_parameters(labelled_sample(docs, labels, label, bound), train), settings.window_words)
 
     @classmethod
     def train(

@@ -57,10 +57,10 @@ def test_unseen_misspellings_and_a_passage_at_the_end_of_a_long_text_are_caught(
 def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     docs = documents(spark, [*training_rows(), *[(1, "repeated")] * 50, (2, "long " * 9000), (None, "no id")])
     labels = frame(spark, LABELS, [(key, key % 3 or None, None) for key in range(400)] + [(1, 0, 0), (None, 1, 1)])
-    whole = labelled_sample(docs, labels, "quality", SampleBound(1000, 10**6))
+    whole = labelled_sample(docs, labels, "quality", SampleBound(1000, 10**6)).toArrow()
     assert len(whole) == 134 and sorted(set(whole["label"].to_pylist())) == [0.5, 1.0]
-    assert labelled_sample(docs.repartition(5), labels, "quality", SampleBound(20, 10**6)).equals(whole[:20])
-    small = labelled_sample(docs, labels, "quality", SampleBound(1000, 3000))
+    assert labelled_sample(docs.repartition(5), labels, "quality", SampleBound(20, 10**6)).toArrow().equals(whole[:20])
+    small = labelled_sample(docs, labels, "quality", SampleBound(1000, 3000)).toArrow()
     assert 2000 < sum(len(text) for text in small["text"].to_pylist()) <= 3000
 
 
