@@ -20,68 +20,44 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from genoloom.llm.dedup.census import Census
 from genoloom.llm.dedup.shingles import shingle_sets
 from genoloom.llm.support.arrays import hash_strings, list_array, offsets_of, owners_of
 from genoloom.llm.support.frames import count_shards
-from genoloom.llm.support.parcels import PARCELS, address_of, deal, deliver, pack, unpack
+from genoloom.llm.support.parcels import PARCELS, Route, address_of, deal, unpack
 
 
 def assign_blocks(texts: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
     """For each row (key, text): key, n_shingles, `blocks`, and if it has any, text and its set's digest `content`."""
     n_shards = count_shards(texts, shard_bytes)
+    census = Census(Route.among(n_shards))
 
     def tally(parcels: pa.Table) -> pa.Table:
-        return _tally(unpack(parcels)[0]["text"], width, n_shards, address_of(parcels))
+        return _tally(unpack(parcels)[0]["text"], width, census, address_of(parcels))
 
     def assign(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assign(unpack(parcels)[0], answers, width, threshold, n_shards)
+        return _assign(unpack(parcels)[0], answers, width, threshold, census)
 
     shards = deal(texts, n_shards)
-    answers = deliver(shards.applyInArrow(tally, PARCELS), n_shards).applyInArrow(_answer, PARCELS)
+    answers = census.answers(shards.applyInArrow(tally, PARCELS))
     added = StructType.fromDDL("n_shingles bigint, blocks array<bigint>, text string, content binary")
-    return shards.cogroup(deliver(answers, n_shards)).applyInArrow(assign, StructType([texts.schema["key"], *added]))
+    return shards.cogroup(answers).applyInArrow(assign, StructType([texts.schema["key"], *added]))
 
 
-def _addresses(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Shortened hashes: a bucket in the upper 32 bits, and a token within that bucket in the lower."""
-    return shingles % np.uint64(n_buckets << 32)
-
-
-def _tally(texts: pa.ChunkedArray, width: int, n_buckets: int, shard: int) -> pa.Table:
-    """A shard's count and leader for each of its shingles, parcelled by bucket. The smallest text hash leads."""
+def _tally(texts: pa.ChunkedArray, width: int, census: Census, shard: int) -> pa.Table:
+    """A shard's tally of its shingles. The smallest text hash leads."""
     names = hash_strings(texts.fill_null("")).astype(np.uint32)
     by_name = np.argsort(names)
     shingles, sizes = shingle_sets(texts.take(by_name), width)
-    addresses, firsts, counts = np.unique(_addresses(shingles, n_buckets), return_index=True, return_counts=True)
-    # In this order a leader's records are adjacent, and its name compresses away.
-    order = np.argsort(firsts)
-    addresses, leaders = addresses[order], np.repeat(names[by_name], sizes)[firsts[order]]
-    tokens, counts = addresses.astype(np.uint32), counts[order].astype(np.uint32)
-    records = pa.table({"token": tokens, "count": counts, "leader": leaders})
-    return pack(records, (addresses >> 32).astype(np.min_scalar_type(n_buckets)), shard)
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    """Tell each shard the corpus-wide count and leader of those of its shingles that two documents hold."""
-    records, shards = unpack(parcels)
-    tokens, places = np.unique(np.asarray(records["token"]), return_inverse=True)
-    counts = np.bincount(places, np.asarray(records["count"])).astype(np.int64)
-    leaders = np.full(len(tokens), np.iinfo(np.uint32).max, np.uint32)
-    np.minimum.at(leaders, places, np.asarray(records["leader"]))
-    shared = counts[places] > 1
-    totals = pa.table({"token": tokens, "count": counts, "leader": leaders})
-    return pack(totals.take(places[shared]), shards[shared], address_of(parcels))
-
-
-def _prefix_leaders(addresses: np.ndarray, sizes: np.ndarray, answers: pa.Table, threshold: Fraction) -> pa.ListArray:
+    return census.tally(shingles, np.repeat(names[by_name], sizes), shard)
+
+
+def _prefix_leaders(
+    places: np.ndarray, counts: np.ndarray, leaders: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> pa.ListArray:
     """Each set's distinct leaders among the shared shingles of its prefix."""
-    if not len(answers):
-        return list_array(np.empty(0, np.int64), np.zeros_like(sizes))
-    totals, buckets = unpack(answers)
-    places = pc.index_in(addresses, pa.array(buckets.astype(np.uint64) << 32 | np.asarray(totals["token"])))
-    owners, totals = owners_of(sizes)[np.asarray(places.is_valid())], totals.take(places.drop_null())
-    leaders = np.asarray(totals["leader"])
-    leaders = leaders[np.lexsort([leaders, np.asarray(totals["count"]), owners])]
+    owners = owners_of(sizes)[places]
+    leaders = leaders[np.lexsort([leaders, counts, owners])]
     # Unshared shingles come first, so the prefix is all but the last ceil(t * n) - 1 of the shared ones.
     from_end = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
     in_prefix = from_end * threshold.denominator >= sizes[owners] * threshold.numerator
@@ -89,9 +65,9 @@ def _prefix_leaders(addresses: np.ndarray, sizes: np.ndarray, answers: pa.Table,
     return list_array(pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(sizes)))
 
 
-def _assign(rows: pa.Table, answers: pa.Table, width: int, threshold: Fraction, n_buckets: int) -> pa.Table:
+def _assign(rows: pa.Table, answers: pa.Table, width: int, threshold: Fraction, census: Census) -> pa.Table:
     shingles, sizes = shingle_sets(rows["text"], width)
-    blocks = _prefix_leaders(_addresses(shingles, n_buckets), sizes, answers, threshold)
+    blocks = _prefix_leaders(*census.shared(shingles, answers), sizes, threshold)
     has_blocks = pc.greater(blocks.value_lengths(), 0)
     digests = pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, offsets_of(sizes)[1:-1])), pa.binary())
     text, content = (pc.if_else(has_blocks, values, None) for values in (rows["text"], digests))

@@ -7,7 +7,9 @@ buckets, and has the buckets answer. An item then costs one record per shard, ho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from genoloom.llm.support.arrays import bounded_slices, byte_lengths
 
 PARCELS = "destination int, sender int, parcel binary"
 _PARCELS = pa.schema({"destination": pa.int32(), "sender": pa.int32(), "parcel": pa.binary()})
+# Among more senders than this, the wrapping of a direct parcel costs more than a second trip of its records.
+MAX_DIRECT = 2048
 
 
 def pack(records: pa.Table, destinations: np.ndarray, sender: int = 0) -> pa.Table:
@@ -40,7 +44,10 @@ def unpack(parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     parcels = parcels.sort_by("sender")
     tables = [pa.ipc.open_stream(parcel.as_py(), options=options).read_all() for parcel in parcels["parcel"]]
-    return pa.concat_tables(tables), np.repeat(np.asarray(parcels["sender"]), [len(table) for table in tables])
+    records = pa.concat_tables(tables)
+    if "relayed_from" in records.column_names:
+        return records.drop_columns("relayed_from"), np.asarray(records["relayed_from"])
+    return records, np.repeat(np.asarray(parcels["sender"]), [len(table) for table in tables])
 
 
 def address_of(parcels: pa.Table) -> int:
@@ -53,8 +60,55 @@ def deliver(parcels: DataFrame, n_destinations: int) -> GroupedData:
     return parcels.repartitionById(n_destinations, "destination").groupBy("destination")
 
 
-def deal(rows: DataFrame, n_shards: int, prepare: Callable[[pa.Table], pa.Table] = lambda rows: rows) -> GroupedData:
-    """Rows with a `text` column as `n_shards` groups of parcels, after `prepare` has seen them.
+@dataclass(frozen=True)
+class Route:
+    """The way that records take from `size` senders to as many destinations. What arrives is the same on any route.
+
+    Direct parcels number `size` squared, and end up holding a record each. With a `width` above 1, a sender makes
+    one parcel for that many consecutive destinations instead. A relay gathers those of a range of senders, about
+    one sender's worth of records, and repacks them by destination.
+    """
+
+    size: int
+    width: int
+
+    @classmethod
+    def among(cls, size: int) -> Route:
+        """Direct while that is cheaper, and then with the width that makes the fewest parcels."""
+        return cls(size, 1 if size <= MAX_DIRECT else math.isqrt(size))
+
+    def send(self, records: pa.Table, destinations: np.ndarray, sender: int) -> pa.Table:
+        """The parcels of one sender."""
+        if self.width == 1:
+            return pack(records, destinations, sender)
+        streets, doors = np.divmod(destinations.astype(np.int32), self.width)
+        addressed = records.append_column("door", pa.array(doors.astype(np.min_scalar_type(self.width))))
+        return pack(addressed, streets * self.width + sender * self.width // self.size, sender)
+
+    def relay(self, parcels: pa.Table) -> pa.Table:
+        """The parcels that a relay makes of those that it got. Relays are numbered in the order of their senders."""
+        (records, senders), relay = unpack(parcels), address_of(parcels)
+        destinations = np.asarray(records["door"]).astype(np.int32) + relay // self.width * self.width
+        return pack(records.drop_columns("door").append_column("relayed_from", pa.array(senders)), destinations, relay)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels of all senders, grouped by destination."""
+
+        def relay(gathered: pa.Table) -> pa.Table:
+            return self.relay(gathered)
+
+        if self.width > 1:
+            parcels = deliver(parcels, self.size + self.width).applyInArrow(relay, PARCELS)
+        return deliver(parcels, self.size)
+
+
+def deal(
+    rows: DataFrame,
+    n_shards: int,
+    prepare: Callable[[pa.Table], pa.Table] = lambda rows: rows,
+    row_bytes: Callable[[pa.Table], np.ndarray] = lambda rows: byte_lengths(rows["text"]),
+) -> GroupedData:
+    """Rows as `n_shards` groups of parcels, after `prepare` has seen them. By default a row's size is its text's.
 
     A row's shard is a hash of its values, so a task that is run again sends the same rows to the same shards.
     A task's rows that are equal in every column go to consecutive shards, so that no shard gets them all.
@@ -69,7 +123,7 @@ def deal(rows: DataFrame, n_shards: int, prepare: Callable[[pa.Table], pa.Table]
             repeats += np.searchsorted(seen, draws, "right") - np.searchsorted(seen, draws)
             seen = np.sort(np.concatenate([seen, draws]), kind="stable")
             shards, table = (draws + repeats) % n_shards, pa.table(batch).drop_columns("draw")
-            for part in bounded_slices(byte_lengths(table["text"]), 32 * 2**20):
+            for part in bounded_slices(row_bytes(table), 32 * 2**20):
                 yield from pack(prepare(table[part]), shards[part]).to_batches()
 
     draw = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))

@@ -27,7 +27,7 @@ from genoloom.llm.support.arrays import (
     text_bytes,
 )
 from genoloom.llm.support.frames import broadcast_with_code, carry, count_shards
-from genoloom.llm.support.parcels import PARCELS, address_of, deal, deliver, pack, unpack
+from genoloom.llm.support.parcels import PARCELS, Route, address_of, deal, unpack
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel, without_normalizer
 
@@ -48,6 +48,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     for_words = docs.sparkSession.sparkContext.broadcast(without_normalizer(model.definition))
     separable = model.separable_bytes()
     n_shards = n_buckets = count_shards(docs, shard_bytes)
+    route = Route.among(n_shards)
 
     def normalize(rows: pa.Table) -> pa.Table:
         return rows.drop_columns("text").append_column("text", _normalized(rows["text"], definition.value))
@@ -55,14 +56,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     def ask(parcels: pa.Table) -> pa.Table:
         words = _words(unpack(parcels)[0]["text"], separable)[0].dictionary
         order, buckets = _asking_order(words, n_buckets)
-        return pack(pa.table({"word": words.take(order)}), buckets[order], address_of(parcels))
+        return route.send(pa.table({"word": words.take(order)}), buckets[order], address_of(parcels))
 
     def answer(parcels: pa.Table, segmented: pa.Table) -> pa.Table:
         asked, shards = unpack(parcels)
         words = asked["word"].combine_chunks().dictionary_encode()
         known = [segmented.select(["number", "ids"]), *_oversized_words(words.dictionary, for_words.value)]
         ids = pa.concat_tables(known).sort_by("number").select(["ids"])
-        return pack(ids.take(words.indices), shards, address_of(parcels))
+        return route.send(ids.take(words.indices), shards, address_of(parcels))
 
     def assemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         rows = unpack(parcels)[0]
@@ -76,12 +77,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     away, back = carry(docs.drop("text", "ids"))
     rows = docs.select(*away, "text")
     shards = deal(rows, n_shards, normalize)
-    buckets = deliver(shards.applyInArrow(ask, PARCELS), n_buckets)
+    buckets = route.deliver(shards.applyInArrow(ask, PARCELS))
     words = buckets.applyInArrow(_distinct_words, "destination int, number int, word string")
     segmented = segment_words(words.repartitionById(n_buckets, "destination"), ["number", "destination"], model)
     answers = buckets.cogroup(segmented.groupBy("destination")).applyInArrow(answer, PARCELS)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("ids array<int>")])
-    return shards.cogroup(deliver(answers, n_shards)).applyInArrow(assemble, schema).select(*back, "ids")
+    return shards.cogroup(route.deliver(answers)).applyInArrow(assemble, schema).select(*back, "ids")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
