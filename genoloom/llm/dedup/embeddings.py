@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoloom.llm.dedup.e8 import LatticeHasher, unit_rows
+from genoloom.llm.dedup.e8 import LatticeHasher
+from genoloom.llm.dedup.lattice_blocks import assign_blocks, by_length
 from genoloom.llm.dedup.linking import distinct_items, link_rows
-from genoloom.llm.support.arrays import flat_values, list_array, offsets_of
-from genoloom.llm.support.frames import row_key, stage, with_summary
-
-_HASHED_AT_ONCE = 2048
+from genoloom.llm.support.frames import row_key, stage
 
 
 def link_embeddings(
@@ -24,6 +22,7 @@ def link_embeddings(
     recall: float = 0.995,
     lattices: int = 5,
     seed: int = 0,
+    shard_bytes: int = 12 * 2**20,
     stripe_vectors: int = 1024,
 ) -> DataFrame:
     """One row per row (vec_id, embedding): vec_id, n_links, component_id and kept.
@@ -31,7 +30,8 @@ def link_embeddings(
     Two vectors link if their cosine, in double precision, is at least `threshold`. No pair below it ever links, and
     a pair at it is found with probability `recall`. `n_links` counts the other rows linked directly, `component_id`
     is the smallest vec_id reachable by links, and `kept` says that this is the row's own. More `lattices` per table
-    keep unrelated vectors apart in a larger corpus, at the price of more tables.
+    keep unrelated vectors apart in a larger corpus, at the price of more tables. `shard_bytes` and `stripe_vectors`
+    size the tasks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows link with each other, and rows that only share an id are separate
@@ -41,55 +41,21 @@ def link_embeddings(
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.when(finite & F.exists(vector, lambda x: x != 0), F.col("embedding"))
+    rows = vectors.select(row_key("vec_id", "embedding").alias("key"), usable.alias("embedding"))
+    hasher_for = partial(LatticeHasher, threshold=threshold, recall=recall, lattices=lattices, seed=seed)
     digest = F.unhex(F.md5(F.col("embedding").cast("string")))
-    content = F.when(finite & F.exists(vector, lambda x: x != 0), digest)
-    rows = vectors.select(row_key("vec_id", "embedding").alias("key"), content.alias("content"), "embedding")
-    rows = stage(rows, "vectors")
-    items = stage(distinct_items(rows, "embedding"), "distinct-vectors")
-
-    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashers = {}
-        for batch in batches:
-            for places, units in _by_length(batch["embedding"], _HASHED_AT_ONCE):
-                dimensions = units.shape[1]
-                if dimensions not in hashers:
-                    hashers[dimensions] = LatticeHasher(dimensions, threshold, recall, lattices, seed)
-                names = hashers[dimensions].cells(units)
-                names = list_array(names.ravel(), np.full(len(units), names[0].size))
-                yield pa.record_batch({"content": batch["content"].take(places), "cells": names})
+    rows = stage(assign_blocks(rows, hasher_for, shard_bytes).withColumn("content", digest), "lattice-blocks")
+    items = stage(distinct_items(rows, "embedding", "blocks"), "distinct-vectors")
 
     def match(tile: pa.Table, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         close = np.zeros_like(wanted)
-        for places, units in _by_length(tile["embedding"], len(tile)):
+        for places, units in by_length(tile["embedding"], len(tile)):
             close[np.ix_(places, places)] = units @ units.T >= threshold
         return np.nonzero(close & wanted)
 
-    hashed = items.select("content", "embedding").mapInArrow(hash_vectors, "content binary, cells array<bigint>")
-    members = stage(_blocks(stage(hashed, "lattice-cells"), lattices), "lattice-blocks")
-    members = members.withColumn("load", F.lit(1 / stripe_vectors))
-    classes = link_rows(rows.drop("embedding"), items, members, match)
+    members = items.select("content", F.lit(1 / stripe_vectors).alias("load"), F.explode("blocks").alias("block"))
+    classes = link_rows(rows.select("key", "content"), items.drop("blocks"), members, match)
     vec_id, component_id = F.col("key.id"), F.col("root.id")
     kept = F.coalesce(vec_id == component_id, F.col("key") == F.col("root"))
     return classes.select(vec_id.alias("vec_id"), "n_links", component_id.alias("component_id"), kept.alias("kept"))
-
-
-def _by_length(vectors: pa.Array | pa.ChunkedArray, max_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places and unit vectors of at most `max_rows` rows of one length at a time."""
-    values, lengths = flat_values(vectors)
-    starts = offsets_of(lengths)
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        for places in np.split(alike, range(max_rows, len(alike), max_rows)):
-            yield places, unit_rows(values[starts[places, None] + np.arange(length)].astype(np.float64))
-
-
-def _blocks(hashed: DataFrame, lattices: int) -> DataFrame:
-    """(content, block): each cell's residents and probers, under the name of one resident.
-
-    Close vectors meet in many cells, but mostly under the same name, so their components travel only a few times.
-    """
-    visits = hashed.select("content", F.posexplode("cells").alias("place", "cell"))
-    visits = visits.select("content", "cell", (F.col("place") % (lattices + 1) == 0).alias("at_home"))
-    resident = F.min(F.when(F.col("at_home"), F.xxhash64("content"))).alias("block")
-    met = with_summary(visits, "cell", "content", resident, F.count("*").alias("n"), having="n > 1")
-    return met.select("content", "block").dropna().distinct()

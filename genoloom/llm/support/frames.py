@@ -51,9 +51,12 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return store(frame, new_folder(frame.sparkSession, purpose), compression="zstd")
 
 
-def count_shards(docs: DataFrame, shard_bytes: int) -> int:
-    """Into how many parts to cut `docs` so that each holds at most about `shard_bytes` of text and no core idles."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def count_shards(docs: DataFrame, shard_bytes: int, row_bytes: Column | None = None) -> int:
+    """Into how many parts to cut `docs` so that each holds at most about `shard_bytes` and no core idles.
+
+    A row's size is that of its text, unless `row_bytes` gives another.
+    """
+    total = docs.agg(F.sum(F.octet_length("text") if row_bytes is None else row_bytes)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return max(1, -(-total // shard_bytes), min(cores, total // _MIN_TASK_BYTES))
 

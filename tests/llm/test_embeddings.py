@@ -8,6 +8,9 @@ import pytest
 from genoloom.llm import queries
 from genoloom.llm.dedup import e8
 from genoloom.llm.dedup.embeddings import link_embeddings
+from genoloom.llm.dedup.lattice_blocks import assign_blocks
+from genoloom.llm.support import parcels
+from genoloom.llm.support.frames import row_key
 from tests.llm.corpus import classes, with_clashes
 from tests.support import frame, rows_of
 
@@ -52,7 +55,9 @@ def test_recall_against_brute_force_just_above_the_threshold_and_no_link_below(s
     assert (found[:, 1] <= true_links).all() and found[:, 1].sum() >= 0.98 * true_links.sum() > 0
 
 
-def test_clusters_chains_and_odd_rows_equal_a_plain_comparison(spark):
+@pytest.mark.parametrize("shard_bytes", [2**20, 12_000], ids=["one shard", "relayed shards"])
+def test_clusters_chains_and_odd_rows_equal_a_plain_comparison(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(parcels, "MAX_DIRECT", 3)
     random = np.random.default_rng(3)
     centres = e8.unit_rows(random.standard_normal((4, 32)))
     cluster = turned(centres[[0] * 70], 0.976, random) * random.uniform(0.1, 9, (70, 1))
@@ -70,7 +75,18 @@ def test_clusters_chains_and_odd_rows_equal_a_plain_comparison(spark):
     expected = [(key, n_links, root, key == root) for key, (n_links, root) in zip(ids, classes(ids, linked))]
     expected += [(key, 0, key, True) for key in range(500, 500 + len(damaged))]
     vectors = with_clashes(frame(spark, VECTORS, [*rows, *enumerate(damaged, 500)]))
-    assert Counter(rows_of(link_embeddings(vectors, stripe_vectors=16))) == Counter(expected)
+    assert Counter(rows_of(link_embeddings(vectors, shard_bytes=shard_bytes, stripe_vectors=16))) == Counter(expected)
+
+
+def test_copies_link_across_shards_and_a_lone_vector_joins_no_block(spark):
+    copied, lone = np.random.default_rng(4).standard_normal((2, 64)).tolist()
+    vectors = frame(spark, VECTORS, [*enumerate([copied] * 20), *[(0, copied)] * 20, (99, lone)])
+    expected = [(key, 39, 0, key == 0) for key in [*range(20), *[0] * 20]] + [(99, 0, 99, True)]
+    assert Counter(rows_of(link_embeddings(vectors, shard_bytes=12_000))) == Counter(expected)
+    keyed = vectors.select(row_key("vec_id", "embedding").alias("key"), "embedding")
+    blocked = assign_blocks(keyed, lambda dimensions: e8.LatticeHasher(dimensions, 0.95, 0.995, 5, 0), 12_000)
+    shapes = Counter((len(row.blocks), row.embedding is None) for row in blocked.collect())
+    assert shapes == {(1, False): 40, (0, True): 1}
 
 
 def test_extreme_magnitudes_keep_their_direction():
