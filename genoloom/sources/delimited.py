@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The column in which Spark hands over a line that has more or fewer fields than its header.
+_RAGGED_LINE = "_ragged_line"
 
 
 def split_header(line: str, separator: str = ",") -> list[str]:
@@ -76,9 +78,20 @@ class ChromosomeFiles:
 
 
 def read_fields(spark: SparkSession, paths: list[str], header: list[str], separator: str = ",") -> DataFrame:
-    """The data lines of delimited files with this `header`, as the text columns field_0, field_1 and so on."""
+    """The data lines of delimited files with this `header`, as the text columns field_0, field_1 and so on.
+
+    Each line is a record, so that files can be read in splits. A line break within quotes leaves a line with the wrong
+    number of fields and a quote without its partner, and reading a field of such a line fails.
+    """
     by_place = [f"field_{place}" for place in range(len(header))]
     # Given the header's own names, Spark checks each part against them; it cannot take repeated ones.
-    distinct = all(header) and len({name.lower() for name in header}) == len(header)
-    schema = StructType([StructField(name, StringType()) for name in (header if distinct else by_place)])
-    return spark.read.csv(paths, schema, sep=separator, enforceSchema=not distinct, **CSV_OPTIONS).toDF(*by_place)
+    distinct = all(header) and len({name.lower() for name in header} - {_RAGGED_LINE}) == len(header)
+    names = [*(header if distinct else by_place), _RAGGED_LINE]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    counting = {"columnNameOfCorruptRecord": _RAGGED_LINE, "columnPruning": False}
+    lines = spark.read.options(**counting).csv(paths, schema, sep=separator, enforceSchema=not distinct, **CSV_OPTIONS)
+    line, border = F.col(_RAGGED_LINE), re.escape(separator)
+    torn = (F.regexp_count(line, F.lit('"')) % 2 == 1) & line.rlike(f'(^|{border})"|"({border}|$)')
+    refusal = F.raise_error(F.concat(F.lit("A field has a line break or an unclosed quote: "), line))
+    fields = (F.when(torn, refusal).otherwise(F.col(name)).alias(name) for name in by_place)
+    return lines.toDF(*by_place, _RAGGED_LINE).select(*fields)

@@ -166,6 +166,20 @@ def test_panel_columns_are_found_by_name(spark, folder):
         read_panel_tsv(spark, write(folder / "other", "sample\tPop\ns1\tA"))
 
 
+@pytest.mark.parametrize("record", ['"s\n1",A,f', 's1,"A\r\nB",f', 's1,A,"f\rm"', 's1,"A\n\n""B""\n",f', 's1,"A,f'])
+def test_a_delivered_record_that_spans_lines_is_an_error(spark, folder, record):
+    text = f"sample,pop,gender\ns0,A,m\n{record}\ns2,B,f"
+    pvalues = read_pvalue_csv(spark, write(folder / "p1.csv", text), 1, PValueColumns(0, 1))
+    for rows in (pvalues, read_panel_tsv(spark, write(folder / "panel", text.replace(",", "\t")))):
+        with pytest.raises(Exception, match="line break or an unclosed quote"):
+            rows.collect()
+
+
+def test_quotes_that_end_no_field_are_text_even_in_a_short_line(spark, folder):
+    path = write(folder / "panel", 'sample\tpop\tgender\ns"1\tA\n"s""2"\tB\ns3"\tC\tf')
+    assert rows_of(read_panel_tsv(spark, path)) == [('s"1', "A"), ('s"2', "B"), ('s3"', "C")]
+
+
 def test_parts_with_different_headers_are_an_error(spark, folder):
     write(folder / "parts" / "one", "\N{BOM}sample\tpop\ta.b `c`\r\ns1\tA\tx")
     assert rows_of(read_panel_tsv(spark, str(folder / "parts"))) == [("s1", "A")]
