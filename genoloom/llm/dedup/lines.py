@@ -1,4 +1,4 @@
-"""Removing runs of lines that the corpus repeats, found by content-defined chunking."""
+"""Removing runs of lines that the corpus repeats, found by content-defined chunking and by every pair of lines."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ class Chunking:
 
     A rolling hash of the `window` lines that end with a line's successor rates the gap between the two. A text is
     cut at each gap that rates lower than all within `reach` of it. So cuts move with the content when lines are
-    inserted elsewhere, and a chunk has more than `reach` lines, about `2 * reach + 1` on average. A short repeated
-    run can straddle a cut, so each text is cut `passes` times with independent hashes.
+    inserted elsewhere, and a chunk has more than `reach` lines, about `2 * reach + 1` on average. Each text is cut
+    `passes` times with independent hashes.
     """
 
     window: int = 2
@@ -67,7 +67,10 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row of `docs`, its text without the chunks of several lines that occurred earlier, and `removed_lines`.
+    """Every row of `docs`, its text without the runs of two or more lines that occurred earlier, and `removed_lines`.
+
+    A repeated run need not begin or end at a cut, so every two consecutive lines count as a chunk too. These pairs
+    cover any run wherever it stands, and `chunking` cannot change the result. A line that repeats alone stays.
 
     Earlier means a smaller doc_id (nulls last), or higher up in the same text, so the first occurrence of every
     line stays. Hashes only nominate chunks; one goes only if its bytes equal an earlier chunk's, apart from the
@@ -103,7 +106,10 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
         def chunk(span: Column) -> Column:
             return F.struct(span.alias("span"), F.xxhash64(_take(hashes, span)).alias("fingerprint"))
 
-        return F.when(F.size(hashes) > chunking.reach, F.transform(chunking.spans(hashes), chunk))
+        n_lines = F.size(hashes)
+        pairs = _pairs(n_lines)
+        spans = F.when(n_lines > chunking.reach, F.array_union(chunking.spans(hashes), pairs)).otherwise(pairs)
+        return F.when(n_lines > 1, F.transform(spans, chunk))
 
     hashes = F.transform(_lines("text"), lambda line: F.xxhash64(_without_final_breaks(line)))
     chunks = stage(texts.select("key", F.inline(let(hashes, fingerprinted))), "line-chunks")
@@ -148,6 +154,10 @@ def _take(values: Column, span: Column) -> Column:
     return F.slice(values, _first(span), _length(span))
 
 
+def _pairs(n_lines: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), n_lines - 1), lambda first: first * 2**32 + 2)
+
+
 def _between(cuts: Column) -> Column:
     def span(place: Column) -> Column:
         return (cuts[place - 1] + 1) * 2**32 + cuts[place] - cuts[place - 1]

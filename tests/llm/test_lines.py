@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def spans_of(spark, pages, chunking):
     return [[divmod(span, 2**32) for span in spans] for _, spans in chunked]
 
 
+def short_runs(pages):
+    """The spans of 2 to 5 lines at every position of each page."""
+    return [[(first, size) for size in range(2, 6) for first in range(1, len(own) - size + 2)] for own in pages]
+
+
 def plain_removal(pages, spans):
     seen, result = set(), []
     for own, own_spans in zip(pages, spans):
@@ -47,7 +53,7 @@ def test_chunks_tile_a_text_and_survive_a_shift(spark, reach):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**27, 0])
-def test_removal_equals_a_plain_pass_over_the_same_chunks(spark, broadcast_bytes):
+def test_removal_equals_a_plain_pass_over_the_chunks_and_all_short_runs(spark, broadcast_bytes):
     chance, passages = random.Random(0), [page(f"passage{size}", size) for size in (2, 3, 6, 12)] + [["same"] * 9]
     pages = [
         [line for part in range(3) for line in page(f"own{key}.{part}", chance.randint(0, 3)) + chance.choice(passages)]
@@ -56,9 +62,25 @@ def test_removal_equals_a_plain_pass_over_the_same_chunks(spark, broadcast_bytes
     docs = documents(spark, [(key, "\n".join(own)) for key, own in enumerate(pages)][::-1]).repartition(4)
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         result = [row[1:] for row in rows_of(remove_repeated_chunks(docs), "doc_id", "text", "removed_lines")]
-    assert result == plain_removal(pages, spans_of(spark, pages, Chunking()))
+    spans = [{*chunks, *runs} for chunks, runs in zip(spans_of(spark, pages, Chunking()), short_runs(pages))]
+    assert result == plain_removal(pages, spans)
     left = Counter(line for text, _ in result for line in text.split("\n") if line)
-    assert set(left) == {line for own in pages for line in own} and left[passages[3][6]] <= 2
+    assert set(left) == {line for own in pages for line in own} and left[passages[3][6]] == 1
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 3, passes=1)])
+def test_a_repeated_run_goes_at_every_position_and_a_lone_line_stays(spark, chunking):
+    pages = []
+    for size, above, below in product(range(1, 6), range(4), range(4)):
+        name = f"{size}.{above}.{below}"
+        shared = page(f"shared{name}", size)
+        pages.append(page(f"title{name}", 1) + shared + page(f"end{name}", 1))
+        pages.append(page(f"above{name}", above) + shared + page(f"below{name}", below))
+    pages.append(["title", "a", "b", "between", "a", "b", "end"])
+    docs = documents(spark, [(key, "\n".join(own)) for key, own in enumerate(pages)])
+    result = [row[1:] for row in rows_of(remove_repeated_chunks(docs, chunking), "doc_id", "text", "removed_lines")]
+    assert sum(removed for _, removed in result) == 16 * (2 + 3 + 4 + 5) + 2
+    assert result == plain_removal(pages, short_runs(pages))
 
 
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
