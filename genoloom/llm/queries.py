@@ -58,8 +58,8 @@ def token_store_checksums(spark: SparkSession, sf_dir: str, output: str | None =
         rows = np.split(values, np.cumsum(lengths))[:-1]
         return pa.array((zlib.crc32(row.astype("<u4")) for row in rows), pa.int64())
 
-    spark = with_small_batches(spark)
-    store = TokenStore(spark, output or new_folder(spark, "token-store"))
+    output, spark = output or new_folder(spark, "token-store"), with_small_batches(spark)
+    store = TokenStore(spark, output)
     store.write(read_table(spark, sf_dir, "documents"), vocabulary_path(BYTE_PAIR_FILE), END_ID, ["lang", "source"])
     checksum = F.arrow_udf(crc32, "bigint")("ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)

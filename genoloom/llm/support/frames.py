@@ -9,7 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.plans.staging import new_folder
+from genoloom.plans.staging import new_folder, shared_folder
 from genoloom.sources.storage import store
 
 SALTS = 64
@@ -19,11 +19,17 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.
 
 
 def with_small_batches(spark: SparkSession) -> SparkSession:
-    """A sibling of `spark` with the same settings and `SMALL_BATCHES`. The caller's session stays as it is."""
+    """A sibling of `spark` with the same settings and `SMALL_BATCHES`. The caller's session stays as it is.
+
+    A reused session can list settings of the whole application, which no session may change; those are left out.
+    The shared folder is one of them, so it is handed to the application first.
+    """
+    shared_folder(spark)
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in (spark.conf.getAll | SMALL_BATCHES).items():
-        if inherited.get(key) != value:
+        belongs_to_spark = key.startswith("spark.") and not key.startswith("spark.genoloom.")
+        if inherited.get(key) != value and (sibling.conf.isModifiable(key) or not belongs_to_spark):
             sibling.conf.set(key, value)
     return sibling
 

@@ -3,6 +3,8 @@
 import pytest
 
 from genoloom.llm import queries
+from genoloom.llm.support.frames import with_small_batches
+from genoloom.plans.joins import BROADCAST_SETTING
 from tests.llm.corpus import DOCUMENTS, with_clashes
 from tests.support import frame
 
@@ -41,3 +43,14 @@ def test_rows_of_nulls_give_rows_and_leave_the_session_alone(spark, folder, n_ro
     before = spark.conf.getAll
     assert len(query(spark, folder).collect()) == (n_rows if query in ONE_ROW_EACH else 0)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("query", [queries.token_store_checksums, queries.piece_round_trip])
+def test_a_reused_session_may_list_settings_that_cannot_be_changed(spark, folder, n_rows, tmp_path, query):
+    reused = spark.newSession()
+    # This is what `getOrCreate` does with the settings for a session that exists already.
+    for key, value in {"spark.checkpoint.dir": str(tmp_path), "spark.executor.memory": "3g"}.items():
+        reused._jsparkSession.sessionState().conf().setConfString(key, value)
+    reused.conf.set(BROADCAST_SETTING, "12345")
+    assert with_small_batches(reused).conf.get(BROADCAST_SETTING) == "12345"
+    assert len(query(reused, folder).collect()) == n_rows
