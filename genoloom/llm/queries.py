@@ -1,7 +1,8 @@
 """The text operators at their production settings, each over a whole table of a folder.
 
 The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id, quality,
-toxic) for some of the documents, and `embeddings.parquet` (vec_id, embedding).
+toxic) for some of the documents, `embeddings.parquet` (vec_id, embedding, label) and `benchmark.parquet` (item_id,
+text).
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from genoloom.llm.dedup.lines import remove_repeated_chunks
 from genoloom.llm.filters.fitting import is_held_out
 from genoloom.llm.filters.quality import QualityModel
 from genoloom.llm.filters.toxicity import ToxicityModel
+from genoloom.llm.retrieval.lexical import rank_documents
+from genoloom.llm.retrieval.negatives import mine_hard_negatives
 from genoloom.llm.search import quantize, top_k
 from genoloom.llm.support.arrays import flat_values
 from genoloom.llm.support.frames import stage, with_small_batches
 from genoloom.llm.support.vocabularies import vocabulary_path
+from genoloom.llm.tokens.counting import count_tokens
 from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
 from genoloom.llm.tokens.store import TokenStore
@@ -34,6 +38,7 @@ from genoloom.sources.storage import literal_path
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
+CONTEXT_TOKENS = 1024
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: the small shares grow late.
 WEIGHT_CYCLE = [[6.0, 5.0, 4.0], [1.5, 2.5, 1.5], [0.5, 0.75, 2.0]]
 BUDGET_SHARE = 1.5
@@ -74,6 +79,12 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), restored)
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's size in bytes and in byte-pair tokens, and whether it overflows a context of 1024 tokens."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, vocabulary_path(BYTE_PAIR_FILE), CONTEXT_TOKENS).drop("text")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being of good quality; its one piece of metadata is its stated length."""
     docs = read_table(spark, sf_dir, "documents")
@@ -95,6 +106,22 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k(rows.where("id % 50 = 0"), rows, 5, skip_own_id=True).withColumnRenamed("id", "vec_id")
 
 
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item: the places to look for leaks of it."""
+    items = read_table(spark, sf_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(read_table(spark, sf_dir, "documents"), items, 10).withColumnRenamed("query_id", "item_id")
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, ten hard negatives for each of its five closest positives.
+
+    Every seventh row counts under the next of the ten labels. Such label noise is what the band is there to withstand.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("bigint") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's links and component at a cosine of 0.95."""
     return link_embeddings(read_table(spark, sf_dir, "embeddings"))

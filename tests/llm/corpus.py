@@ -70,8 +70,8 @@ def classes(ids, linked):
 
 
 def run_sql(sql, folder):
-    """Run DuckDB SQL over a folder's documents and embeddings."""
+    """Run DuckDB SQL over a folder's documents, embeddings and benchmark."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
         return pa.table(connection.sql(sql).arrow())

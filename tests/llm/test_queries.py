@@ -11,7 +11,8 @@ from tests.support import frame
 SCHEMAS = {
     "documents": DOCUMENTS,
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 ONE_ROW_EACH = [
     queries.token_store_checksums,
@@ -22,7 +23,9 @@ ONE_ROW_EACH = [
     queries.document_duplicates,
     queries.deduplicated_lines,
     queries.source_mix,
+    queries.token_counts,
 ]
+SEARCHES = [queries.nearest_embeddings, queries.benchmark_matches, queries.hard_negatives]
 
 
 @pytest.fixture(scope="module", params=[0, 2])
@@ -38,7 +41,7 @@ def folder(spark, tmp_path_factory, n_rows):
     return str(path)
 
 
-@pytest.mark.parametrize("query", [*ONE_ROW_EACH, queries.nearest_embeddings])
+@pytest.mark.parametrize("query", [*ONE_ROW_EACH, *SEARCHES])
 def test_rows_of_nulls_give_rows_and_leave_the_session_alone(spark, folder, n_rows, query):
     before = spark.conf.getAll
     assert len(query(spark, folder).collect()) == (n_rows if query in ONE_ROW_EACH else 0)
