@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from genoloom.functions.text import without_prefix
 
 MISSING = -128
+# Spellings of a missing cell, in lower case.
+MISSING_CELLS = ("", ".", "<na>", "n/a", "na", "nan", "none", "null")
 CELLS_PER_BLOCK = 2**20
 
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
@@ -62,6 +64,17 @@ def from_matrix(matrix: np.ndarray) -> pa.BinaryArray:
     return _from_cells(pa.binary(), matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def to_records(packed: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values as their fixed-size records end to end, and how many each value holds."""
+    cells, offsets = _to_cells(pack(packed))
+    return cells.view(record), np.diff(offsets) // record.itemsize
+
+
+def from_records(records: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """Records as one binary value for each run that begins at one of `starts`."""
+    return _from_cells(pa.binary(), records.view(np.int8), np.append(starts, len(records)) * records.itemsize)
+
+
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a numeric matrix as an Arrow list column."""
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
@@ -107,6 +120,25 @@ def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.BinaryArray
     return _from_cells(pa.binary(), cells, bounds.searchsorted(offsets))
 
 
+def take_fields(fields: pa.Array, columns: np.ndarray) -> pa.StringArray:
+    """The cells `columns` of CSV fields. A number keeps its spelling, a missing cell is empty, and any other fails."""
+    text, offsets = _to_cells(fields.cast(pa.binary()))
+    bounds = np.append(np.flatnonzero(text == ord(",")), len(text))
+    firsts = bounds.searchsorted(offsets)
+    places = firsts[:-1, None] + columns
+    places = pa.array(places.ravel(), mask=(places >= firsts[1:, None]).ravel())
+    cells = _from_cells(pa.string(), text, bounds).take(places).fill_null(",").dictionary_encode()
+    bare = pc.utf8_trim(cells.dictionary, ',\t "')
+    numbers = pc.if_else(pc.is_in(pc.utf8_lower(bare), pa.array(MISSING_CELLS)), None, bare)
+    try:
+        numbers.cast(pa.float64())
+    except pa.ArrowInvalid as problem:
+        raise ValueError(f"A cell is not a dosage. {problem}") from None
+    spellings = pc.binary_join_element_wise(",", numbers.fill_null(""), "")
+    text, offsets = _to_cells(spellings.take(cells.indices).cast(pa.binary()))
+    return _from_cells(pa.string(), text, offsets[np.arange(len(fields) + 1) * len(columns)])
+
+
 def in_slices(batch: Sliceable) -> list[Sliceable]:
     """An Arrow batch or column cut into runs of rows whose temporary arrays stay small."""
     return [batch[rows] for rows in row_blocks(len(batch), batch.nbytes // max(1, len(batch)))] or [batch]

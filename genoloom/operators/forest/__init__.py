@@ -1,5 +1,6 @@
 """A class-weighted random forest whose trees are rows of a table.
 
-`binning` reduces the features to bytes, `training` spreads the growth of the trees over Spark tasks, and
-`splitting` holds the two steps that run inside a task. `voting` applies a stored forest.
+`binning` reduces the features to bytes, and `training` grows the trees as a series of Spark jobs. `pieces` holds what
+those jobs' tasks do with their share of a node's rows, and `splitting` the choice of a split. `voting` applies a
+stored forest.
 """
