@@ -1,7 +1,14 @@
-"""Class probabilities from a forest that is stored as a table of nodes."""
+"""Class probabilities from a forest that is stored as a table of nodes.
+
+Damage to a tree stops nothing. A node with leaf_probs is a leaf, and any other without a threshold goes right. A path
+gives every class 0 if it runs in a circle or lacks what it needs: a root, a feature_idx to compare, or a child within
+its own tree. A null prob counts as 0, and of several roots the one with the smallest id counts. The mean is always over
+all trees, so the probabilities of a damaged forest may add up to less than 1.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,51 +33,58 @@ ROWS_PER_BLOCK = 500_000
 
 
 def _link(nodes: pa.Table, feature_ids: list[int], classes: list[str]) -> dict[str, np.ndarray]:
-    """Whole trees as arrays, in which a leaf is its own child.
-
-    A last, empty leaf stands in for any child that the table lacks, so a damaged path casts no vote.
-    """
+    """Whole trees as arrays, in which a leaf is its own child. Every damaged path leads to a last, empty leaf."""
+    dead_end, tree = nodes.num_rows, np.append(nodes["tree_no"].to_numpy(), 0)
 
     def places(values: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray, default: int) -> np.ndarray:
         return np.append(pc.index_in(values, among, skip_nulls=True).fill_null(default).to_numpy(), default)
 
     roots = np.flatnonzero(nodes["is_root"].to_numpy())
+    roots = roots[nodes["node_id"].to_numpy()[roots].argsort()]
+    is_inner = np.append(nodes["leaf_probs"].is_null().to_numpy(), False)
     feature = places(nodes["feature_idx"], pa.array(feature_ids, pa.int64()), -1)
-    children = [places(nodes[side], nodes["node_id"], nodes.num_rows) for side in ("right_id", "left_id")]
+    can_choose = (feature >= 0) | np.append(nodes["threshold"].is_null().to_numpy(), False)
+    children = np.array([places(nodes[side], nodes["node_id"], dead_end) for side in ("right_id", "left_id")])
+    children = np.where(can_choose & (tree[children] == tree), children, dead_end)
     entries = pc.list_flatten(nodes["leaf_probs"])
     n_entries = np.append(pc.list_value_length(nodes["leaf_probs"]).fill_null(0).to_numpy(), 0)
+    label = places(pc.struct_field(entries, "pop"), pa.array(classes, pa.string()), -1)[:-1]
     return {
-        "roots": roots[nodes["tree_no"].to_numpy()[roots].argsort()],
-        "longest_walk": np.unique(nodes["tree_no"].to_numpy(), return_counts=True)[1].max(initial=0),
-        "is_inner": feature >= 0,
+        "roots": roots[np.unique(tree[roots], return_index=True)[1]],
+        "is_inner": is_inner,
         "feature": feature.clip(min=0),
         "threshold": np.append(nodes["threshold"].fill_null(np.nan).to_numpy(), np.nan),
-        "children": np.where(feature >= 0, children, np.arange(len(feature))).T.ravel(),
+        "children": np.where(is_inner, children, np.arange(len(feature))).T.ravel(),
         "n_entries": n_entries,
         "first_entry": n_entries.cumsum() - n_entries,
-        "label": places(pc.struct_field(entries, "pop"), pa.array(classes, pa.string()), 0),
-        "prob": pc.struct_field(entries, "prob").to_numpy(),
+        "label": label.clip(min=0),
+        "prob": np.where(label >= 0, pc.struct_field(entries, "prob").fill_null(0).to_numpy(), 0),
     }
 
 
 def _leaves(trees: dict[str, np.ndarray], node: np.ndarray, first_cell: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Walk down from each `node`, reading that walk's features from `cells`, starting at its `first_cell`."""
-    feature, threshold, children = trees["feature"], trees["threshold"], trees["children"]
-    walking = np.flatnonzero(trees["is_inner"][node])
-    for _ in range(trees["longest_walk"] // LEVELS_PER_CHECK + 2):
-        if not len(walking):
-            return node
+    """Walk down from each `node`, reading that walk's features from `cells`, starting at its `first_cell`.
+
+    A walk runs in a circle if it returns to its landmark, which moves up to it at doubling intervals (Brent, 1980).
+    """
+    feature, threshold, children, is_inner = (trees[name] for name in ("feature", "threshold", "children", "is_inner"))
+    walking, landmark, n_checks = np.flatnonzero(is_inner[node]), node.copy(), 0
+    while len(walking):
         at, start = node[walking], first_cell[walking]
         for _ in range(LEVELS_PER_CHECK):
             at = children[2 * at + (cells[start + feature[at]] <= threshold[at])]
-        node[walking] = at
-        walking = walking[trees["is_inner"][at]]
-    raise ValueError("A tree has a cycle.")
+        at[at == landmark[walking]] = len(is_inner) - 1
+        node[walking], n_checks = at, n_checks + 1
+        if n_checks.bit_count() == 1:
+            landmark[walking] = at
+        walking = walking[is_inner[at]]
+    return node
 
 
 def _votes(trees: dict[str, np.ndarray], values: np.ndarray, n_classes: int) -> np.ndarray:
     """For each row of `values`, the class shares of the leaves that it reaches, added up in tree order."""
-    votes, cells = np.zeros(len(values) * n_classes), values.ravel()
+    # Even a forest without any feature reads a cell, to no effect.
+    votes, cells = np.zeros(len(values) * n_classes), np.append(values, 0)
     for some in vectors.row_blocks(len(trees["roots"]), len(values), WALKS_PER_STEP):
         roots = trees["roots"][some]
         row = np.tile(np.arange(len(values)), len(roots))
@@ -97,20 +111,27 @@ class Forest:
     linked: Broadcast[dict[str, np.ndarray]] | None
 
     @classmethod
-    def load(cls, nodes: DataFrame) -> Forest:
-        """Size up a model_nodes table, and broadcast it if it is small enough."""
+    def load(cls, nodes: DataFrame, listed: Container[int] | None = None) -> Forest:
+        """Size up a model_nodes table, and broadcast it if it is small enough.
+
+        Given the feature ids that are `listed` as the model's columns, a node with any other counts as having none.
+        """
+
+        def usable(ids: Iterable[int]) -> list[int]:
+            return sorted(feature_idx for feature_idx in ids if listed is None or feature_idx in listed)
+
         spark = nodes.sparkSession
         node_bytes = BYTES_PER_NODE + BYTES_PER_LEAF_ENTRY * F.zeroifnull(F.array_size("leaf_probs"))
-        n_nodes, n_trees, n_bytes = nodes.agg(F.count("*"), F.count_if("is_root"), F.sum(node_bytes)).first()
+        n_nodes, n_trees, n_bytes = nodes.agg(F.count("*"), F.size(F.collect_set("tree_no")), F.sum(node_bytes)).first()
         if not n_trees:
             raise ValueError("The model has no trees.")
         if n_bytes > broadcast_limit(spark):
             entries = nodes.select("feature_idx", F.explode_outer("leaf_probs.pop").alias("pop"))
-            feature_ids, classes = map(sorted, entries.agg(F.collect_set("feature_idx"), F.collect_set("pop")).first())
-            return cls(nodes, feature_ids, classes, n_trees, n_nodes, None)
+            feature_ids, classes = entries.agg(F.collect_set("feature_idx"), F.collect_set("pop")).first()
+            return cls(nodes, usable(feature_ids), sorted(classes), n_trees, n_nodes, None)
         table = nodes.toArrow()
-        feature_ids = sorted(table["feature_idx"].drop_null().unique().to_pylist())
-        classes = sorted(pc.struct_field(pc.list_flatten(table["leaf_probs"]), "pop").unique().to_pylist())
+        feature_ids = usable(table["feature_idx"].drop_null().unique().to_pylist())
+        classes = sorted(pc.struct_field(pc.list_flatten(table["leaf_probs"]), "pop").drop_null().unique().to_pylist())
         linked = spark.sparkContext.broadcast(_link(table, feature_ids, classes))
         return cls(nodes, feature_ids, classes, n_trees, n_nodes, linked)
 

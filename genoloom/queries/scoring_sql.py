@@ -9,20 +9,26 @@ def _votes(values: str) -> str:
     """The table votes (id, pop, category, percentage, percentage_str, place), from id, snp_idx and value."""
     return f"""{model_inputs(values)},
 walk as (
-    select id, unnest((select list(node_id) from model_nodes where is_root)) as node_id
-    from (select distinct id from variant_values)
-    union all
-    select walk.id, case when feature_value <= threshold then left_id else right_id end
-    from walk join model_nodes n using (node_id)
-    join inputs on inputs.id = walk.id and inputs.feature_idx = n.feature_idx
+    select id, tree_no, node_id
+    from (select distinct id from variant_values),
+         (select tree_no, min(node_id) as node_id from model_nodes where is_root group by tree_no)
+    union
+    select walk.id, tree_no, case when feature_value <= threshold then left_id else right_id end
+    from walk join model_nodes n using (tree_no, node_id)
+    left join inputs on inputs.id = walk.id and inputs.feature_idx = n.feature_idx
+    where leaf_probs is null and (threshold is null or feature_value is not null)
 ),
-leaves as (select node_id, unnest(leaf_probs, recursive := true) from model_nodes),
+leaves as (
+    select * from (select tree_no, node_id, unnest(leaf_probs, recursive := true) from model_nodes)
+    where pop is not null
+),
+reached as (select id, pop, sum(prob) as total from walk join leaves using (tree_no, node_id) group by all),
 classes as (select distinct pop, coalesce(display_name, pop) as category from leaves left join populations using (pop)),
 probabilities as (
-    select id, pop, category, coalesce(total, 0) / (select count(*) from model_nodes where is_root) as probability
+    select id, pop, category, coalesce(total, 0) / (select count(distinct tree_no) from model_nodes) as probability
     from (select id, unnest((select list(pop) from classes)) as pop from (select distinct id from variant_values))
     join classes using (pop)
-    left join (select id, pop, sum(prob) as total from walk join leaves using (node_id) group by all) using (id, pop)
+    left join reached using (id, pop)
 ),
 votes as (
     select *, 100 * probability as percentage, printf('%.2f%%', percentage) as percentage_str,
