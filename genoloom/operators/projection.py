@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,20 @@ from pyspark.sql import functions as F
 
 from genoloom.functions import vectors
 from genoloom.functions.variant_ids import clean_id
-from genoloom.plans.staging import collect_bounded, share
+from genoloom.operators.chunks import Tiles, count_blocks, linear_map, side_by_side
+from genoloom.operators.reshaping import MAX_COLUMNS
+from genoloom.plans.joins import broadcast_limit
+from genoloom.plans.shaping import constant
+from genoloom.plans.staging import collect_bounded, materialize, share
 
-MAX_MODEL_VARIANTS = 2_000_000
+# A 1-based component and its chunk_no. 'Chr' stands for chunk here, not for chromosome.
+FEATURE_NAME = "PC%d_Chr%d"
+_TRANSFORM = ["mean_dosage", "std_dosage", "loadings"]
 
 
-def feature_name(component: int, chunk_no: int) -> str:
-    """The name of a chunk's 1-based component. 'Chr' stands for chunk here, not for chromosome."""
-    return f"PC{component}_Chr{chunk_no}"
+def feature_names(n_components: Mapping[int, int]) -> list[str]:
+    """The names of all features in order, given the number of components by chunk_no."""
+    return [FEATURE_NAME % (place + 1, chunk_no) for chunk_no, count in n_components.items() for place in range(count)]
 
 
 def matrix_columns_of(variants: DataFrame, columns: DataFrame) -> DataFrame:
@@ -34,48 +41,45 @@ def matrix_columns_of(variants: DataFrame, columns: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VariantList:
-    """The model's variants in list order: snp_idx, clean_id, chunk_no, mean_dosage, std_dosage, loadings.
+    """The `stored` variants of a model, and as `table` their snp_idx, clean_id and chunk_no in list order.
 
-    Its length is a training setting, whatever the number of samples or uploads.
+    The list is as long as one sample's vector, whatever the number of samples or uploads. The loadings are many times
+    that. Within the broadcast limit they are part of `table`, and vectors are projected where they are. Beyond it they
+    stay where they are stored, and each chunk's are joined to that chunk's cells.
     """
 
-    spark: SparkSession
+    stored: DataFrame
     table: pa.Table
 
     @classmethod
     def load(cls, variants: DataFrame) -> VariantList:
-        """Collect a saved model's variants table."""
-        cleaned = variants.withColumn("clean_id", clean_id("snp_id"))
-        table = collect_bounded(cleaned, MAX_MODEL_VARIANTS, "model variants")
-        return cls(variants.sparkSession, table.sort_by("snp_idx").combine_chunks())
+        """Size up a saved model's variants table, and collect what may be."""
+        listed = variants.withColumns({"clean_id": clean_id("snp_id"), "n_components": F.size("loadings")})
+        n_bytes = listed.agg(F.zeroifnull(F.sum(8 * (F.col("n_components") + 2)))).first()[0]
+        left_out = _TRANSFORM if n_bytes > broadcast_limit(variants.sparkSession) else []
+        table = collect_bounded(listed.drop("snp_id", *left_out), MAX_COLUMNS, "model variants")
+        return cls(variants, table.sort_by("snp_idx").combine_chunks())
 
     def __len__(self) -> int:
         return self.table.num_rows
 
-    @cached_property
-    def _chunks(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Each chunk's places in the list and its matrix of loadings."""
-        chunk_nos = self.table["chunk_no"].to_numpy()
-        chunks = {}
-        for chunk_no in np.unique(chunk_nos).tolist():
-            places = np.flatnonzero(chunk_nos == chunk_no)
-            loadings = self.table["loadings"].take(places)
-            chunks[chunk_no] = places, vectors.lists_to_matrix(loadings, len(loadings[0]))
-        return chunks
-
     @property
-    def feature_index(self) -> list[dict]:
-        """The chunk_no, component and feature_name of every feature, in the order of `features`."""
-        return [
-            {"chunk_no": chunk_no, "component": component, "feature_name": feature_name(component, chunk_no)}
-            for chunk_no, (_, loadings) in self._chunks.items()
-            for component in range(1, loadings.shape[1] + 1)
-        ]
+    def spark(self) -> SparkSession:
+        """The session that the model was read in."""
+        return self.stored.sparkSession
+
+    @cached_property
+    def _chunks(self) -> dict[int, np.ndarray]:
+        """Each chunk's places in the list, by ascending chunk_no."""
+        order = self.table["chunk_no"].to_numpy().argsort(kind="stable")
+        chunk_nos, starts = np.unique(self.table["chunk_no"].to_numpy()[order], return_index=True)
+        return dict(zip(chunk_nos.tolist(), np.split(order, starts[1:])))
 
     @property
     def feature_names(self) -> list[str]:
-        """The names of all features that the list defines."""
-        return [feature["feature_name"] for feature in self.feature_index]
+        """The names of all features that the list defines, by chunk and component."""
+        counts = self.table["n_components"].to_numpy()
+        return feature_names({chunk_no: counts[places[0]] for chunk_no, places in self._chunks.items()})
 
     def places_in(self, clean_ids: pa.ChunkedArray) -> np.ndarray:
         """For each variant, the first place of its clean id among `clean_ids`, or -1."""
@@ -104,24 +108,34 @@ class VariantList:
 
         return vectors.map_batches(scatter, calls, "binary")
 
-    def features(
-        self, vector: Column | str, names: Sequence[str | None] | None = None, places: np.ndarray | None = None
-    ) -> Column:
-        """Standardize and project a packed vector, giving the features `names` (by default all) as an array.
-
-        `places` tells where each variant's cell is in the vector, if that is not in list order. A missing
-        cell and a variant without a place count as dosage 0. A name that the list does not define gives 0.
+    def project(
+        self,
+        frame: DataFrame,
+        key: str,
+        vector: Column | str,
+        names: Sequence[str] | None = None,
+        places: np.ndarray | None = None,
+    ) -> DataFrame:
+        """Standardize and project a packed vector, and add the features `names` (by default all) as `features`.
+
+        `key` must identify the rows. `places` tells where each variant's cell is in the vector, if that is not in list
+        order. A missing cell and a variant without a place count as dosage 0. A name that the list does not define
+        gives 0, and a null vector gives null.
         """
-        means, stds = self.table["mean_dosage"].to_numpy(), self.table["std_dosage"].to_numpy()
         places = np.arange(len(self)) if places is None else places
+        defined = {name: place for place, name in enumerate(self.feature_names)}
+        picks = [defined.get(name, len(defined)) for name in (defined if names is None else names)]
+        if "loadings" in self.table.column_names:
+            return frame.withColumn("features", self._project_in_place(vector, places, picks))
+        return self._project_by_chunk(frame, key, vector, places, picks)
+
+    def _project_in_place(self, vector: Column | str, places: np.ndarray, picks: list[int]) -> Column:
         maps = []
-        for members, loadings in self._chunks.values():
-            weights = loadings / stds[members, None]
+        for members in self._chunks.values():
+            weights, centre = linear_map(*self.table.select(_TRANSFORM).take(members).columns)
             supplied = places[members] >= 0
-            maps.append((places[members][supplied], weights[supplied], means[members] @ weights))
+            maps.append((places[members][supplied], weights[supplied], centre))
         shared = share(self.spark, maps, "loadings")
-        defined = {name: place for place, name in enumerate(self.feature_names)}
-        picks = [defined.get(name, len(defined)) for name in (defined if names is None else names)]
 
         def project(packed: pa.Array) -> pa.Array:
             cells = vectors.to_matrix(packed)
@@ -133,3 +147,29 @@ class VariantList:
             return vectors.matrix_to_lists(result)
 
         return vectors.map_batches(project, vector, "array<double>")
+
+    def _project_by_chunk(
+        self, frame: DataFrame, key: str, vector: Column | str, places: np.ndarray, picks: list[int]
+    ) -> DataFrame:
+        sources = share(self.spark, places[np.concatenate(list(self._chunks.values()))], "variant places")
+
+        def in_chunk_order(packed: pa.Array) -> pa.Array:
+            cells = np.pad(vectors.to_matrix(packed, sources.value.max() + 1), [(0, 0), (0, 1)])
+            return vectors.from_matrix(cells.take(sources.value, axis=1))
+
+        frame = materialize(frame.withColumn("_cells", vectors.map_batches(in_chunk_order, vector, "binary")))
+        rows, widths = frame.where(F.col("_cells").isNotNull()), list(map(len, self._chunks.values()))
+        spans = constant(list(zip(accumulate(widths, initial=1), widths)), "array<array<int>>")
+        pieces = F.posexplode(F.transform(spans, lambda span: F.substring("_cells", span[0], span[1])))
+        pieces = rows.select(key, pieces.alias("chunk", "dosages"), F.lit(0).alias("start"))
+
+        members = F.sort_array(F.collect_list(F.struct("snp_idx", *_TRANSFORM))).alias("members")
+        chunks = self.stored.groupBy("chunk_no").agg(members).select(
+            (F.array_position(constant(list(self._chunks), "array<int>"), F.col("chunk_no")) - 1).cast("int"),
+            F.array_repeat(F.lit(0), F.size("members")),
+            *(F.col("members")[name] for name in _TRANSFORM),
+        )
+        tiles = Tiles(pieces, key, len(widths), count_blocks(rows.count()))
+        joined = side_by_side(tiles.project(chunks.toDF("chunk", "fills", "means", "stds", "loadings")), key)
+        picked = F.transform(constant(picks, "array<int>"), lambda at: F.coalesce(F.get("features", at), F.lit(0.0)))
+        return frame.drop("_cells").join(joined.withColumn("features", picked), key, "left")

@@ -6,7 +6,7 @@ col_no. Its chromosomes ascend; within one, columns may come in any order and ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +35,46 @@ def columns_by_chromosome(header: pa.Table) -> dict[int, np.ndarray]:
     return dict(zip(chroms.tolist(), np.split(header["col_no"].to_numpy(), starts[1:])))
 
 
+def _by_chromosome(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    batch = batch.sort_by("chrom")
+    runs = zip(*np.unique(batch["chrom"], return_index=True, return_counts=True))
+    return ((chrom, batch.slice(start, count)) for chrom, start, count in runs)
+
+
+def cells_by_chromosome(
+    batch: pa.RecordBatch, picks: Callable[[int], np.ndarray]
+) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Each chromosome in a batch of matrix rows, its rows, and their cells in the columns that `picks` gives for it."""
+    batch = batch.drop_columns("dosages").append_column("dosages", vectors.pack(batch["dosages"]))
+    for chrom, rows in _by_chromosome(batch):
+        columns = picks(chrom)
+        yield chrom, rows, vectors.to_matrix(rows["dosages"], columns.max(initial=-1) + 1).take(columns, axis=1)
+
+
+def holds_text(rows: DataFrame) -> bool:
+    """Whether the rows' dosages are CSV fields."""
+    return dict(rows.dtypes)["dosages"] == "string"
+
+
 def take_columns(rows: DataFrame, header: pa.Table) -> DataFrame:
-    """Cut every matrix row down to the header's columns of its chromosome, packed. Needs no shuffle."""
-    picks = share(rows.sparkSession, columns_by_chromosome(header), "column numbers")
+    """Cut every matrix row down to the header's columns of its chromosome, packed or as text. Needs no shuffle."""
+    shared, as_text = share(rows.sparkSession, columns_by_chromosome(header), "column numbers"), holds_text(rows)
 
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def picks(chrom: int) -> np.ndarray:
+        return shared.value.get(chrom, np.empty(0, np.int32))
+
+    def take_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.set_column(2, "dosages", vectors.pack(batch["dosages"])).sort_by("chrom")
-            pieces = []
-            for chrom, start, count in zip(*np.unique(batch["chrom"], return_index=True, return_counts=True)):
-                columns = picks.value.get(chrom, np.empty(0, np.int32))
-                cells = vectors.to_matrix(batch["dosages"].slice(start, count), columns.max(initial=-1) + 1)
-                pieces.append(vectors.from_matrix(cells.take(columns, axis=1)))
-            yield batch.set_column(2, "dosages", pa.concat_arrays(pieces))
+            blocks = ((own, vectors.from_matrix(cells)) for _, own, cells in cells_by_chromosome(batch, picks))
+            yield pa.concat_batches([own.set_column(2, "dosages", packed) for own, packed in blocks])
+
+    def take_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (some for batch in batches for some in vectors.in_slices(batch)):
+            for chrom, own in _by_chromosome(some):
+                yield own.set_column(2, "dosages", vectors.take_fields(own["dosages"], picks(chrom)))
 
-    schema = "sample_id string, chrom int, dosages binary"
-    return rows.select("sample_id", "chrom", "dosages").mapInArrow(take, schema)
+    schema = f"sample_id string, chrom int, dosages {'string' if as_text else 'binary'}"
+    return rows.select("sample_id", "chrom", "dosages").mapInArrow(take_text if as_text else take_cells, schema)
 
 
 def join_chromosomes(taken_rows: DataFrame, header: pa.Table) -> DataFrame:
@@ -59,14 +83,14 @@ def join_chromosomes(taken_rows: DataFrame, header: pa.Table) -> DataFrame:
     A chromosome that a sample lacks gives missing cells. One shuffle replaces a chain of outer joins, and
     a group has at most one row per chromosome.
     """
-    blank = f"{vectors.MISSING % 256:x}"
+    blanks = "repeat(',', {})" if holds_text(taken_rows) else f"unhex(repeat('{vectors.MISSING % 256:x}', {{}}))"
     pieces = [
-        f"coalesce(pieces[{chrom}], unhex(repeat('{blank}', {len(columns)})))"
+        f"coalesce(pieces[{chrom}], {blanks.format(len(columns))})"
         for chrom, columns in columns_by_chromosome(header).items()
     ]
     by_sample = taken_rows.repartition("sample_id").groupBy("sample_id")
     grouped = by_sample.agg(F.map_from_entries(F.collect_list(F.struct("chrom", "dosages"))).alias("pieces"))
-    return grouped.select("sample_id", F.concat(F.lit(b""), *map(F.expr, pieces)).alias("dosages"))
+    return grouped.select("sample_id", F.concat(*map(F.expr, [blanks.format(0), *pieces])).alias("dosages"))
 
 
 def sample_vectors(rows: DataFrame, header: pa.Table) -> DataFrame:

@@ -21,7 +21,7 @@ from genoloom.operators.projection import VariantList, matrix_columns_of
 from genoloom.operators.reshaping import collect_header, sample_vectors
 from genoloom.operators.results import dominant
 from genoloom.plans.shaping import constant
-from genoloom.plans.staging import collect_bounded, concurrently
+from genoloom.plans.staging import collect_bounded, concurrently, share
 
 MIN_CALLS = 800
 MAX_FEATURES = 100_000
@@ -88,9 +88,12 @@ def forest_inputs(gated: DataFrame, variants: VariantList, names: Mapping[int, s
     columns = F.arrays_zip(
         constant(list(names), "array<bigint>").alias("feature_idx"),
         constant(list(names.values()), "array<string>").alias("feature_name"),
-        variants.features(variants.align(Coding.STRICT.column), list(names.values())).alias("feature_value"),
+        F.col("features").alias("feature_value"),
     )
-    return accepted(gated).select("upload_id", F.inline(columns))
+    values = variants.align(Coding.STRICT.column)
+    projected = variants.project(accepted(gated), "upload_id", values, list(names.values()))
+    # A plain inline would have Spark filter on the array first, and so project twice.
+    return projected.select("upload_id", F.inline_outer(columns)).dropna(subset="feature_idx")
 
 
 def variant_coverage(gated: DataFrame, variants: DataFrame) -> DataFrame:
@@ -129,29 +132,31 @@ class Classifier:
     model: SavedModel
     variants: VariantList
     forest: Forest
-    inputs: list[str | None]
+    inputs: list[str]
 
     @classmethod
     def load(cls, model: SavedModel) -> Classifier:
         """Load the variant list with its scalers and components, the model columns and the forest."""
-        variants, names, forest = concurrently(
-            model.variants.sparkSession,
-            lambda: VariantList.load(model.variants),
-            lambda: load_feature_names(model.columns),
-            lambda: Forest.load(model.nodes),
-        )
-        return cls(model, variants, forest, [names.get(feature_idx) for feature_idx in forest.feature_ids])
+
+        def load_forest() -> tuple[Forest, list[str]]:
+            names = load_feature_names(model.columns)
+            forest = Forest.load(model.nodes, listed=names)
+            return forest, [names[feature_idx] for feature_idx in forest.feature_ids]
+
+        variants, voting = concurrently(model.nodes.sparkSession, lambda: VariantList.load(model.variants), load_forest)
+        return cls(model, variants, *voting)
 
     def values(self, coding: Coding = Coding.STRICT, fills: np.ndarray | None = None) -> Column:
         """A gated upload's value per model variant, packed. Without `fills`, an uncalled one counts as 0."""
         aligned = self.variants.align(coding.column)
         if fills is None:
             return aligned
-        return vectors.fill_missing(aligned, self.variants.spark.sparkContext.broadcast(fills))
+        return vectors.fill_missing(aligned, share(self.variants.spark, fills, "fill values"))
 
     def classify_uploads(self, gated: DataFrame, values: Column | str, name: str = "probabilities") -> DataFrame:
         """Add the class probabilities for `values` to gated uploads; they are null for rejected ones."""
-        return self.forest.vote(gated, "upload_id", self.variants.features(values, self.inputs), name)
+        projected = self.variants.project(gated, "upload_id", values, self.inputs)
+        return self.forest.vote(projected, "upload_id", F.col("features"), name).drop("features")
 
     def compare(self, uploads: DataFrame, default: Column, other: Column) -> DataFrame:
         """Classify accepted uploads by `other` values, beside the pop that their `default` values give."""
@@ -169,5 +174,6 @@ class Classifier:
     def classify_samples(self, matrix: GenotypeMatrix) -> DataFrame:
         """The class probabilities of every sample of a matrix. A missing cell or column counts as 0."""
         header = collect_header(matrix_columns_of(self.model.variants, matrix.columns))
-        features = self.variants.features("dosages", self.inputs, self.variants.places_in(header["clean_id"]))
-        return self.forest.vote(sample_vectors(matrix.rows, header), "sample_id", features).drop("dosages")
+        samples, places = sample_vectors(matrix.rows, header), self.variants.places_in(header["clean_id"])
+        projected = self.variants.project(samples, "sample_id", "dosages", self.inputs, places).drop("dosages")
+        return self.forest.vote(projected, "sample_id", F.col("features")).drop("features")

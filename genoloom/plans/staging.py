@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -51,17 +50,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for the length of a block. Lost partitions are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def _scaled(spark: SparkSession, limit: int) -> int:
+def with_headroom(spark: SparkSession, limit: int) -> int:
+    """A limit times the session's `spark.genoloom.headroom`."""
     return int(limit * float(spark.conf.get(HEADROOM_SETTING, "1")))
 
 
@@ -70,7 +60,7 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
 
     Fails, rather than truncates or exhausts memory, if there are more than `max_rows` times the headroom.
     """
-    max_rows = min(_scaled(frame.sparkSession, max_rows), 2**31 - 2)
+    max_rows = min(with_headroom(frame.sparkSession, max_rows), 2**31 - 2)
     table = frame.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
         raise ValueError(f"Found more than {max_rows:,} {what}. Raise {HEADROOM_SETTING} to allow more.")
@@ -85,7 +75,7 @@ def _bytes_in(value: Any) -> int:
 
 def share(spark: SparkSession, value: Any, what: str) -> Broadcast:
     """Broadcast arrays or texts, in any nesting, once their bytes are checked."""
-    if (size := _bytes_in(value)) > _scaled(spark, MAX_SHARED_BYTES):
+    if (size := _bytes_in(value)) > with_headroom(spark, MAX_SHARED_BYTES):
         raise ValueError(f"Every executor would get {size:,} bytes of {what}. Raise {HEADROOM_SETTING} to allow it.")
     return spark.sparkContext.broadcast(value)
 

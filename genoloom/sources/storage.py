@@ -11,9 +11,13 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from genoloom.plans.staging import with_headroom
+
 log = logging.getLogger(__name__)
 
 MAX_HEADER_BYTES = 512 * 2**20
+# A file stream otherwise passes over a file that was last changed a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
@@ -49,15 +53,40 @@ def _rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
-def set_aside(spark: SparkSession, *paths: str) -> None:
-    """Make room for a rerun. Earlier outputs are never deleted, but kept beside their place under a hidden name."""
-    for path in paths:
-        if exists(spark, path):
-            file_system, location = _locate(spark, path)
-            location = file_system.makeQualified(location)
-            kept_at = f"{location.getParent().toString()}/_{location.getName()}.replaced-{uuid.uuid4().hex}"
-            _rename(spark, path, kept_at)
-            log.info("The earlier %s is kept at %s.", path, kept_at)
+def _set_aside(spark: SparkSession, folder: str, *names: str) -> None:
+    """Earlier outputs are never deleted, but kept beside their place under a hidden name."""
+    for name in names:
+        if exists(spark, f"{folder}/{name}"):
+            kept_at = f"{folder}/_{name}.replaced-{uuid.uuid4().hex}"
+            _rename(spark, f"{folder}/{name}", kept_at)
+            log.info("The earlier %s is kept at %s.", name, kept_at)
+
+
+@contextmanager
+def _draft_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new hidden path in `folder`. Whatever the block leaves there is this run's own, and is removed."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
+def split_path(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The absolute folder that `path` lies in, and its name there."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    return location.getParent().toString(), location.getName()
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft folder that becomes the new `path` by a single rename, once the block has succeeded."""
+    with _draft_in(spark, split_path(spark, path)[0]) as draft:
+        yield draft
+        require_new(spark, path)
+        _rename(spark, draft, path)
 
 
 @contextmanager
@@ -66,20 +95,28 @@ def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
 
     Until then readers see the earlier outputs, and a run that is interrupted leaves nothing in the next one's way.
     """
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    yield draft
-    set_aside(spark, *(f"{folder}/{name}" for name in names))
-    for name in names:
-        if exists(spark, f"{draft}/{name}"):
-            _rename(spark, f"{draft}/{name}", f"{folder}/{name}")
-    file_system, location = _locate(spark, draft)
-    file_system.delete(location, False)
+    with _draft_in(spark, folder) as draft:
+        yield draft
+        _set_aside(spark, folder, *names)
+        for name in names:
+            if exists(spark, f"{draft}/{name}"):
+                _rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Write the single partition of `lines` as a new plain file at exactly `path`."""
+    spark = lines.sparkSession
+    with _draft_in(spark, split_path(spark, path)[0]) as draft:
+        lines.write.option("maxRecordsPerFile", 0).text(draft, compression="none")
+        (part,) = find(spark, f"{draft}/part-{{}}")
+        require_new(spark, path)
+        _rename(spark, part, path)
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
-    """`path` as Spark resolves it: absolute, with its scheme, and percent-encoded."""
+    """`path` as Spark reports it in `_metadata.file_path`: absolute, with its scheme, and percent-encoded."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return _locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
 
 
 def find(spark: SparkSession, template: str) -> Iterator[str]:
@@ -95,7 +132,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     Only that line is read, so a header costs the same whatever the size of the file.
     """
     file_system, location = _locate(spark, path)
-    files = file_system.listStatusIterator(location)
+    files, max_bytes = file_system.listStatusIterator(location), with_headroom(spark, MAX_HEADER_BYTES)
     while files.hasNext():
         status = files.next()
         file = status.getPath()
@@ -106,11 +143,11 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream = file_system.open(file)
         try:
             stream = codec.createInputStream(stream) if codec else stream
-            stream = _java(spark, "org.apache.commons.io.input.BoundedInputStream")(stream, MAX_HEADER_BYTES)
+            stream = _java(spark, "org.apache.commons.io.input.BoundedInputStream")(stream, max_bytes)
             text = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
             line = text.readLine() or ""
-            if stream.getCount() >= MAX_HEADER_BYTES:
-                raise ValueError(f"The first line of {path} does not end within {MAX_HEADER_BYTES:,} bytes.")
+            if stream.getCount() >= max_bytes:
+                raise ValueError(f"The first line of {path} does not end within {max_bytes:,} bytes.")
             return line.removeprefix("\N{BOM}") or None
         finally:
             stream.close()

@@ -1,15 +1,26 @@
-"""A folder of Parquet tables: the cohort, the uploads and the saved model."""
+"""A folder of Parquet tables: the cohort, the uploads and the saved model.
+
+A model's tables belong together. Each training run therefore adds them as one subfolder `model-NUMBER-ID`, by a single
+rename, and the highest number is the model in use. An earlier one is never touched, so whoever is scoring with it can
+finish. Where there is no such subfolder, the model's tables lie among the others.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.datasets import SCHEMAS, GenotypeMatrix, SavedModel
 from genoloom.plans.shaping import spread
-from genoloom.sources.storage import literal_path, store
+from genoloom.plans.staging import concurrently
+from genoloom.sources.storage import ANY_FILE_AGE, find, literal_path, publishing, require_new, store
+
+MODEL_TABLES = ("model_variants", "model_columns", "model_nodes", "predictions", "test_report")
+_MODEL_FOLDER = re.compile(r"/model-(\d{6})-[0-9a-f]{8}$")
 
 
 @dataclass(frozen=True)
@@ -21,7 +32,25 @@ class Tables:
 
     def path(self, name: str) -> str:
         """Where a table is kept."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.model_folder if name in MODEL_TABLES else self.folder}/{name}.parquet"
+
+    @cached_property
+    def model_folder(self) -> str:
+        """Where the model in use is. It is looked up once, so that all its tables are of one run."""
+        return max(filter(_MODEL_FOLDER.search, find(self.spark, f"{self.folder}/model-{{}}")), default=self.folder)
+
+    def next_model_folder(self, replace: bool = False) -> str:
+        """The path to publish a new model at. Fails if there is a model already, unless asked to `replace` it."""
+        if not replace:
+            require_new(self.spark, *map(self.path, MODEL_TABLES))
+        number = int(_MODEL_FOLDER.search(self.model_folder)[1]) if self.model_folder != self.folder else 0
+        return f"{self.folder}/model-{number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def install_model(self, model: SavedModel, replace: bool = False) -> None:
+        """Make a copy of `model` the folder's model in use."""
+        with publishing(self.spark, self.next_model_folder(replace)) as draft:
+            tables = zip(MODEL_TABLES, (model.variants, model.columns, model.nodes))
+            concurrently(self.spark, *(partial(Tables(self.spark, draft).write, *table) for table in tables))
 
     def read(self, name: str) -> DataFrame:
         """One table as it is now."""
@@ -33,7 +62,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """One table as a stream of the files that it has now and gains later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         # A stream takes a folder or a pattern. As a pattern, the path may also be a single file.
         return reader.parquet(literal_path(f"{self.folder}/{name}") + "[.]parquet")
 

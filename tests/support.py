@@ -37,6 +37,11 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def model_in(folder: Path) -> Path:
+    """The latest model that was published in a folder."""
+    return max(folder.glob("model-*"))
+
+
 def link_tables(folder: Path, *sources: Path | str) -> str:
     """Complete `folder` with links to the tables that it lacks, from the first source that has each."""
     for source in sources:

@@ -126,7 +126,7 @@ def test_small_chunks_are_joined_into_one_feature_set(spark):
     chunked = FeatureSettings(chunk_size=5, n_components=4, test_share=0)
     fitted = fit_features(matrix, hold_out(matrix, panel, chunked), chunked)
 
-    assert fitted.variants.feature_names == [f"PC{j + 1}_Chr{chunk}" for chunk, k in ((1, 4), (2, 3)) for j in range(k)]
+    assert fitted.feature_names == [f"PC{j + 1}_Chr{chunk}" for chunk, k in ((1, 4), (2, 3)) for j in range(k)]
     z = (cells - cells.mean(axis=0)) / cells.std(axis=0)
     features = np.array([row.features for row in fitted.samples.collect()])
     np.testing.assert_allclose(features.var(axis=0, ddof=1), [*eigenvalues(z[:, :5])[:4], *eigenvalues(z[:, 5:])[:3]])
