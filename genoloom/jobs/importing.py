@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from genoloom.functions.vectors import unpack
 from genoloom.plans.ranking import number_rows
 from genoloom.plans.staging import materialize
-from genoloom.sources.call_files import list_uploads, numbered, read_lines
+from genoloom.sources.call_files import numbered, read_call_folder
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.populations import built_in_populations
@@ -38,10 +38,10 @@ def import_calls(tables: Tables, call_folder: str) -> None:
 
     Damaged files and those of other types become uploads without lines.
     """
-    files = list_uploads(tables.spark, call_folder).repartitionByRange("uri").withColumn("part", F.spark_partition_id())
+    files, lines = read_call_folder(tables.spark, call_folder)
+    files = files.repartitionByRange("uri").withColumn("part", F.spark_partition_id())
     uploads = materialize(number_rows(materialize(files), "part", "uri", "upload_id"))
     # Each file holds one range of uploads, so that a scan for some of them skips the others.
-    lines = numbered(read_lines(uploads)).orderBy("upload_id", "line_no")
-    tables.write("vcf_lines", lines)
+    tables.write("vcf_lines", numbered(lines, uploads).orderBy("upload_id", "line_no"))
     received_at = F.current_timestamp().alias("received_at")
     tables.write("uploads", uploads.select("upload_id", "job_id", "file_name", received_at))

@@ -12,11 +12,11 @@ from genoloom.functions.pvalues import parse_p_value
 from genoloom.functions.vectors import unpack
 from genoloom.operators import filtering
 from genoloom.operators.cohort import labelled_samples
-from genoloom.operators.records import parse_records
+from genoloom.operators.records import parse_lines
 from genoloom.operators.reshaping import absent_rows, long_cells
 from genoloom.plans.shaping import spread
 from genoloom.plans.staging import materialize
-from genoloom.sources.call_files import list_uploads, numbered, read_lines
+from genoloom.sources.call_files import numbered, read_call_folder
 from genoloom.sources.matrix_csv import read_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
@@ -63,11 +63,10 @@ def load_records(spark: SparkSession, call_folder: str, path: str, upload_id: Co
 
     `upload_id` is an expression on the columns of `list_uploads` that tells the files apart; by default, their URI.
     """
-    uploads = list_uploads(spark, call_folder)
-    lines = read_lines(uploads if upload_id is None else uploads.withColumn("upload_id", upload_id))
-    fields = ["chrom", "pos", "ref", "alt", "gt"]
-    records = parse_records(lines, keep=F.col("damaged").isNotNull()).select("upload_id", "line_no", *fields, "damaged")
-    return store(numbered(records).withColumnRenamed("line_no", "file_line"), path)
+    uploads, lines = read_call_folder(spark, call_folder)
+    parsed = parse_lines(lines).select("upload_id", "line_no", "chrom", "pos", "ref", "alt", "gt", "damaged")
+    placed = numbered(parsed, None if upload_id is None else uploads.withColumn("upload_id", upload_id))
+    return store(placed.where("pos IS NOT NULL").withColumnRenamed("line_no", "file_line"), path)
 
 
 def export_filtered(matrix: GenotypeMatrix, pvalues: DataFrame, n: int, folder: str) -> DataFrame:

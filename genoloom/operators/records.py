@@ -50,15 +50,22 @@ def allele_columns() -> dict[str, Column]:
     return {"ref": ref, "alt": alt, "gt": genotype_of(format_field, sample)}
 
 
-def parse_records(lines: DataFrame, all_samples: bool = False, keep: Column | bool = False) -> DataFrame:
-    """The records, and any rows that meet `keep`, with fields, chrom, pos, ref, alt and gt in place of line_text."""
+def _with_named_fields(split: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    return (
-        computed_once(lines.where(~is_header() | keep), fields=split_fields(stripped(), all_samples))
-        .where((F.size(fields) > FIRST_SAMPLE) | keep)
-        .withColumns({"chrom": bare_chrom(fields[CHROM]), "pos": fields[POS], **allele_columns()})
-        .drop("line_text")
-    )
+    named = split.withColumns({"chrom": bare_chrom(fields[CHROM]), "pos": fields[POS], **allele_columns()})
+    return named.drop("line_text")
+
+
+def parse_records(lines: DataFrame, all_samples: bool = False) -> DataFrame:
+    """The records, with fields, chrom, pos, ref, alt and gt in place of line_text."""
+    split = computed_once(lines.where(~is_header()), fields=split_fields(stripped(), all_samples))
+    return _with_named_fields(split.where(F.size("fields") > FIRST_SAMPLE))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the columns of `parse_records`, which are all null if it is no record."""
+    split = computed_once(lines, fields=F.when(~is_header(), split_fields(stripped())))
+    return _with_named_fields(split.withColumn("fields", F.when(F.size("fields") > FIRST_SAMPLE, F.col("fields"))))
 
 
 def split_alleles(lines: DataFrame) -> DataFrame:

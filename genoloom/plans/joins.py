@@ -33,7 +33,7 @@ def lookup_join(
     salt_by: Sequence[str] = (),
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Inner or left join that tolerates any skew in `facts`.
+    """Inner, left or anti join that tolerates any skew in `facts`.
 
     A lookup within the broadcast limit is broadcast, so the facts are not shuffled at all. A larger one is
     joined by shuffle, with each key's facts spread over `SALT_BUCKETS` tasks by the `salt_by` columns; leave

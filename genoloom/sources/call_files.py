@@ -1,44 +1,44 @@
 """Folders of VCF call files, plain or gzip-compressed.
 
-Senders choose the names and the bytes, and no choice of theirs may lose a file or stop the others. Spark's own
-file source hides names that start with '_' or '.', fails on a colon, and cannot report a broken gzip stream as a
-row. So tasks list and read the files themselves, each file once. Plain files are read in splits, however large
-they are; a gzip file cannot be split and takes one task. Lines end at a line feed and are otherwise unchanged.
+Spark's text source reads the plain files, in splits however large they are. But senders choose the names and the
+bytes, and no choice of theirs may lose a file or stop the others. Spark hides names that start with '_' or '.', fails
+on a colon, drops a leading byte order mark, and cannot report a broken gzip stream as a row. A listing therefore looks
+at each file's name and first three bytes, and such files are read whole by one task each.
+
+Lines end at a line feed and lose any bytes that are not UTF-8. They are otherwise unchanged.
 """
 
 from __future__ import annotations
 
+import codecs
 import gzip
-import io
 import logging
-import math
-import re
 import uuid
-import zlib
 from collections.abc import Iterator
-from itertools import batched, groupby
-from urllib.parse import quote
+from functools import partial
+from itertools import groupby
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoloom.functions.uploads import is_call_file
 from genoloom.plans.joins import lookup_join
 from genoloom.plans.shaping import shuffle_tasks
-from genoloom.plans.staging import local_frame, materialize, new_folder
-from genoloom.sources.storage import absolute_uri, exists, require_new, store
+from genoloom.plans.staging import collect_bounded, local_frame, materialize, new_folder
+from genoloom.sources.raw_files import ENTRIES, RAW_LINES, first_bytes, open_folders, open_store, read_whole
+from genoloom.sources.storage import ANY_FILE_AGE, absolute_uri, exists, literal_path, require_new, store
 
 log = logging.getLogger(__name__)
 
-SPLIT_BYTES = 64 * 2**20
-BLOCK_BYTES = 2**20
+TASK_BYTES = 64 * 2**20
+MAX_NAMED_FILES = 1_000_000
 LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
+# Paths that Spark hides or cannot open. Whether it can open a name beyond ASCII depends on the machine's locale.
+_ODD_PATH = r"/[._]|\._COPYING_(/|$)|[^ -9;-~]"
 
 
 def _without_invalid_bytes(line: Column) -> Column:
@@ -50,125 +50,132 @@ def _without_invalid_bytes(line: Column) -> Column:
     )
 
 
-def _open_store(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path behind one of Spark's URIs, for use inside a task."""
-    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(uri, safe="%/:@")))
+def _root_uri(spark: SparkSession, folder: str) -> str:
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return absolute_uri(spark, folder)
+
+
+def _has_ordinary_path(root: str) -> Column:
+    below_root = F.substr("uri", F.lit(len(root.rstrip("/")) + 1))
+    return ~F.concat_ws("/", below_root, "file_name").rlike(_ODD_PATH)
 
 
-def _entries(folder_uri: str) -> Iterator[dict]:
-    """What lies directly in a folder, but for the checksum files that Hadoop keeps beside others."""
-    file_system, path = _open_store(folder_uri)
-    if (info := file_system.get_file_info(path)).is_file:
-        found, folder_uri = [info], folder_uri.rpartition("/")[0]
-    else:
-        found = file_system.get_file_info(FileSelector(path))
-    checksums = {f".{info.base_name}.crc" for info in found}
-    for info in found:
-        if info.base_name not in checksums and info.type in (FileType.File, FileType.Directory):
-            escaped = re.sub(r"[\x00-\x7f]+", lambda plain: quote(plain[0]), info.base_name)
-            yield {"uri": f"{folder_uri.rstrip('/')}/{escaped}", "file_name": info.base_name, "size": info.size}
+def _as_pattern(uri: str) -> str:
+    """A pattern that matches this path alone. In a plain path, Spark would take `_spark_metadata` for its listing."""
+    return literal_path(unquote(uri)) + "{/}"
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One task lists the folder itself, and its subfolders are dealt out."""
+    top = local_frame(spark, [{"uri": _root_uri(spark, folder)}], ENTRIES)
+    top = top.mapInArrow(partial(open_folders, recursive=False), ENTRIES).repartition(shuffle_tasks(spark), "uri")
+    return top.mapInArrow(partial(open_folders, recursive=True), ENTRIES)
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the `ENTRIES` that appear below `folder`, but for the `overlooked_files`. No file is opened."""
+    root = _root_uri(spark, folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    fields = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(_as_pattern(root), "binaryFile", fields).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("length").alias("size"),
+        (1000 * F.unix_micros("modificationTime")).alias("modified_ns"),
+    )
+    return files.where(_has_ordinary_path(root) & (F.col("size") > 0))
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"uri": pa.string(), "file_name": pa.string(), "size": pa.int64()})
-    entries = (entry for batch in batches for uri in batch["uri"].to_pylist() for entry in _entries(uri))
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(entries, 10_000))
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below `folder` that `stream_files` leaves out: empty ones, and those with odd paths."""
+    return _list_files(spark, folder).where(~_has_ordinary_path(absolute_uri(spark, folder)) | (F.col("size") == 0))
+
+
+def as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """Files of `folder` with their URI as upload_id, its digest as job_id, and whether Spark reads them `as_text`."""
+    spark = files.sparkSession
+    plain = F.col("file_name").endswith(".vcf") & _has_ordinary_path(absolute_uri(spark, folder))
+    start = F.arrow_udf(first_bytes, "binary")(F.when(plain, F.col("uri")))
+    added = {"upload_id": F.col("uri"), "job_id": F.md5("uri"), "as_text": plain & (start != F.lit(codecs.BOM_UTF8))}
+    return materialize(files.repartition(shuffle_tasks(spark), "uri").withColumns(added))
 
 
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as an upload, whatever its name: uri, file_name, size, upload_id and job_id.
+    """Every file below `folder` as an upload, whatever its name: the columns of `ENTRIES` and of `as_uploads`."""
+    return as_uploads(_list_files(spark, folder), folder)
+
+
+def _scan_text(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """A split's lines reach one task in order, so within a split their serial numbers have no gaps."""
+    lines = spark.read.text(patterns, lineSep="\n", pathGlobFilter="*.vcf", recursiveFileLookup=True)
+    # Spark applies a filter on the name before it opens the file.
+    return lines.where(~F.col("_metadata.file_name").contains(":")).select(
+        F.col("_metadata.file_path").alias("upload_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
 
-    The upload_id is the URI and the job_id its digest. Tasks list one level of subfolders at a time.
-    """
-    if not exists(spark, folder):
-        raise FileNotFoundError(folder)
-    folders, files = local_frame(spark, [{"uri": absolute_uri(spark, folder)}], "uri string"), None
-    while n_folders := folders.count():
-        listing = folders.select("uri").repartition(min(n_folders, shuffle_tasks(spark)), "uri")
-        level = materialize(listing.mapInArrow(_list_folders, "uri string, file_name string, size bigint"))
-        folders, found = level.where("size IS NULL"), level.where("size IS NOT NULL")
-        files = found if files is None else files.unionByName(found)
-    return files.withColumns({"upload_id": F.col("uri"), "job_id": F.md5("uri")})
-
-
-def _line_blocks(uri: str, start: int, stop: float) -> Iterator[pa.Array]:
-    """The lines of a file that begin from byte `start` up to `stop` of its content, some at a time."""
-    file_system, path = _open_store(uri)
-    with file_system.open_input_file(path) as file:
-        content = gzip.open(file) if uri.endswith(".gz") else io.BufferedReader(file, BLOCK_BYTES)
-        if start:
-            content.seek(start - 1)
-            content.readline()
-        while block := content.read(max(0, min(BLOCK_BYTES, stop - content.tell()))):
-            block += b"" if block.endswith(b"\n") else content.readline()
-            yield pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
-
-
-def _read_split(upload_id: pa.Scalar, uri: str, start: int, stop: float) -> Iterator[pa.RecordBatch]:
-    n_lines, damaged = 0, False
-
-    def rows(lines: pa.Array, mark: bool | None) -> pa.RecordBatch:
-        same = {"upload_id": upload_id, "split": start, "damaged": pa.scalar(mark, pa.bool_())}
-        columns = {name: pa.repeat(value, len(lines)) for name, value in same.items()}
-        return pa.record_batch({**columns, "row": n_lines + np.arange(len(lines)), "line": lines})
-
-    try:
-        for lines in _line_blocks(uri, start, stop):
-            yield rows(lines, None)
-            n_lines += len(lines)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        damaged = True
-    yield rows(pa.nulls(1, pa.binary()), damaged)
-
-
-def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for upload_id, split in zip(batch["upload_id"], batch.to_pylist()):
-            yield from _read_split(upload_id, split["uri"], split["start"], split["stop"] or math.inf)
-
-
-def read_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of the listed call files, in one pass: upload_id, line_no, line_text and damaged.
-
-    line_no is a struct of split and row, which orders a file's lines and is all that scoring needs. Every split
-    ends with a closing row without text. Only there is `damaged` set: true if the file is a gzip stream that is cut
-    short, fails its checksum or is none at all. Any other read error fails or retries its task.
+
+def read_lines(uploads: DataFrame, folder: str | None = None) -> DataFrame:
+    """The lines of the call files among `uploads`, in one pass: upload_id, line_no, line_text and damaged.
+
+    Pass `folder` if the uploads are all its files. Otherwise their paths are collected, which suits a batch of them.
+    line_no is a struct that orders a file's lines, and that is all that scoring needs. `damaged` is set only on a last
+    row without text, which a broken gzip file gets.
     """
-    whole = F.col("file_name").endswith(".gz") | (F.col("size") <= SPLIT_BYTES)
-    starts = F.sequence(F.lit(0), F.when(whole, 0).otherwise(F.col("size") - 1), F.lit(SPLIT_BYTES))
-    splits = uploads.where(is_call_file(F.col("file_name"))).withColumn("start", F.explode(starts))
-    n_splits, n_bytes = splits.agg(F.count("*"), F.sum(F.least("size", F.lit(SPLIT_BYTES)))).first()
-    n_tasks = min(max(n_splits, 1), max(shuffle_tasks(uploads.sparkSession), (n_bytes or 0) // SPLIT_BYTES))
-    splits = splits.select("upload_id", "uri", "start", F.when(~whole, F.col("start") + SPLIT_BYTES).alias("stop"))
-    schema = f"upload_id {dict(uploads.dtypes)['upload_id']}, split bigint, damaged boolean, row bigint, line binary"
-    lines = splits.repartition(n_tasks, "uri", "start").mapInArrow(_read_splits, schema)
-    text = _without_invalid_bytes(F.col("line").cast("string"))
-    return lines.select("upload_id", F.struct("split", "row").alias("line_no"), text.alias("line_text"), "damaged")
+    spark = uploads.sparkSession
+    whole = uploads.where(is_call_file(F.col("file_name")) & ~F.col("as_text"))
+    is_plain = F.col("file_name").endswith(".vcf")
+    n_whole, n_plain, n_bytes = whole.agg(F.count("*"), F.count_if(is_plain), F.zeroifnull(F.sum("size"))).first()
+    n_tasks = min(max(n_whole, 1), max(shuffle_tasks(spark), n_bytes // TASK_BYTES))
+    lines = whole.select("uri").repartition(n_tasks, "uri").mapInArrow(read_whole, RAW_LINES)
+    lines = lines.withColumns({"split": F.lit(0).cast("bigint"), "line": F.col("line").cast("string")})
+
+    if folder:
+        scanned = _scan_text(spark, [_as_pattern(absolute_uri(spark, folder))])
+        if n_plain:
+            twice = whole.where(is_plain).select("upload_id")
+            scanned = lookup_join(scanned, twice, ["upload_id"], "left_anti", salt_by=["split"])
+        lines = lines.unionByName(scanned, allowMissingColumns=True)
+    elif uris := collect_bounded(uploads.where("as_text").select("uri"), MAX_NAMED_FILES, "files")["uri"].to_pylist():
+        scanned = _scan_text(spark, [literal_path(unquote(uri)) for uri in uris])
+        lines = lines.unionByName(scanned, allowMissingColumns=True)
+    text = _without_invalid_bytes(F.col("line")).alias("line_text")
+    return lines.select("upload_id", F.struct("split", "row").alias("line_no"), text, "damaged")
 
 
 def read_call_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The uploads below `folder` and their lines, ready for scoring."""
     uploads = list_uploads(spark, folder)
-    return uploads, read_lines(uploads)
+    return uploads, read_lines(uploads, folder)
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """Rows made from `read_lines`, its closing rows among them, with line_no as the 1-based place in the file.
+def numbered(rows: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """One row for each of `read_lines`, with line_no as the 1-based place in the file.
 
-    Damaged files are logged and left out whole. A split's rows are shifted by the line counts of the splits before
-    it, so none is sorted. Both are known only once the files are read, so `rows` is staged: drop what is not needed.
+    Given `uploads`, a file takes the upload_id that its uri has there. Damaged files are logged and left out whole. A
+    split's rows are shifted by the line counts of the splits before it, so none is sorted. Both are known only once
+    the files are read, so `rows` is staged: drop the columns that are not needed.
     """
     flat = rows.select("*", "line_no.*").drop("line_no")
     staged = store(flat, new_folder(rows.sparkSession, "lines"), maxRecordsPerFile=LINES_PER_STAGED_FILE)
-    split = ["upload_id", "split"]
-    closings = materialize(staged.where(F.col("damaged").isNotNull()).select(*split, "row", "damaged"))
-    if n_damaged := closings.where("damaged").count():
-        some = [row.upload_id for row in closings.where("damaged").orderBy("upload_id").take(5)]
-        log.warning("Leaving out %d damaged files, among them %s.", n_damaged, some)
-    lines_before = F.sum("row").over(Window.partitionBy("upload_id").orderBy("split")) - F.col("row")
-    shifts = closings.where("NOT damaged").select(*split, lines_before.alias("shift"))
-    shifted = lookup_join(staged.where(F.col("damaged").isNull()), shifts, split, salt_by=["row"])
-    return shifted.withColumn("line_no", F.col("row") + F.col("shift") + 1).select(*rows.drop("damaged").columns)
+    staged, split = staged.withColumnRenamed("upload_id", "uri"), ["uri", "split"]
+    extent = F.count("*").alias("n"), F.min("row").alias("first"), F.max("damaged").alias("cut")
+    splits = staged.groupBy(split).agg(*extent)
+    lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
+    splits = splits.select(*split, "cut", (lines_before - F.col("first") + 1).alias("shift"))
+    if uploads is None:
+        splits = materialize(splits.withColumn("upload_id", F.col("uri")))
+    else:
+        splits = materialize(splits.join(uploads.select("uri", "upload_id"), "uri"))
+    size = F.sum(F.octet_length(F.concat("uri", "upload_id")) + 64)
+    n_damaged, example, n_bytes = splits.agg(F.count("cut"), F.min(F.when(F.col("cut"), F.col("uri"))), size).first()
+    if n_damaged:
+        log.warning("Leaving out %d damaged files, among them %s.", n_damaged, example)
+    shifted = lookup_join(staged, splits.where("cut IS NULL"), split, salt_by=["row"], lookup_bytes=n_bytes or 0)
+    return shifted.withColumn("line_no", F.col("row") + F.col("shift")).select(*rows.drop("damaged").columns)
 
 
 def written_upload_id() -> Column:
@@ -190,7 +197,7 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     spark = uploads.sparkSession
     require_new(spark, folder)
     target = absolute_uri(spark, folder)
-    file_system, root = _open_store(target)
+    file_system, root = open_store(target)
     file_system.create_dir(root)
 
     ending = F.right(F.regexp_replace("file_name", r"[^\w. -]", "_"), F.lit(KEPT_NAME_LENGTH))
@@ -208,7 +215,7 @@ def write_call_files(uploads: DataFrame, lines: DataFrame, folder: str) -> None:
     encoded = padded.select("name", "segment", F.arrow_udf(_encode, "binary")("name", "text").alias("content"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_store(target)
+        file_system, root = open_store(target)
         pieces = (piece for batch in batches for piece in zip(batch["name"].to_pylist(), batch["content"]))
         for name, contents in groupby(pieces, key=lambda piece: piece[0]):
             unfinished = f"{root}/.{uuid.uuid4().hex}"
