@@ -20,6 +20,11 @@ TIE_DECIMALS = 9
 # A population is shown only above this percentage.
 MIN_SHOWN_PERCENT = 0.01
 GENOME_BUILD = "GRCh37"
+OUTCOME_SCHEMA = (
+    "upload_id {id_type}, sample_id string, status string, matched_lines bigint, dominant_pop string, "
+    "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>, "
+    "message string"
+)
 # The columns of `outcomes` that are stored, but left out of its summaries.
 DETAILS = ("probabilities", "message")
 

@@ -19,7 +19,7 @@ from genoloom.streaming import cohort, uploads
 def score_uploads_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score call files as they arrive, once each, and carry on after a stop.
 
-    `genoloom.streaming.uploads.score_arriving_files` does the same for a folder that call files are moved into.
+    `genoloom.streaming.folders.score_arriving_files` does the same for a folder that call files are moved into.
     """
     tables, output = Tables(spark, folder), output or new_folder(spark, "scores")
     scorer = Scorer.load(tables.model, tables.read("populations"))

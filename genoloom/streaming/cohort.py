@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.operators import counting
 from genoloom.operators.cohort import known_labels
 from genoloom.operators.filtering import check_budget, lowest_pvalues, top_variants
-from genoloom.sources.versioned import VersionedTable
-from genoloom.streaming.runner import StreamJob
+from genoloom.sources.batches import read_batch
+from genoloom.streaming.runner import StreamJob, running_totals
 
 
 def track_top_variants(pvalues: DataFrame, n: int, path: str) -> StreamJob:
-    """Keep each autosome's `n` lowest-p variants. A batch's best compete with the stored list alone."""
+    """Keep each autosome's `n` lowest-p variants. A batch's best compete with the last stored list alone."""
     check_budget(n)
     schema = "chrom int, p_rank int, snp_id string, p_value double"
-    table = VersionedTable(pvalues.sparkSession, path, schema, partial(lowest_pvalues, n=n), max_live_versions=1)
-    return StreamJob(pvalues, table, partial(top_variants, n=n))
+
+    def update(batch: DataFrame, batch_id: int) -> DataFrame:
+        so_far = read_batch(batch.sparkSession, path, batch_id - 1, schema)
+        return lowest_pvalues(top_variants(batch, n).union(so_far), n, largest_group=2 * n)
+
+    def last_list(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).scalar())
+
+    return StreamJob(pvalues, path, schema, update, last_list)
 
 
 def _with_statistics(counts: DataFrame) -> DataFrame:
@@ -33,17 +38,10 @@ def _with_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def _latest_statistics(rows: DataFrame) -> DataFrame:
-    highest = [F.max(name).alias(name) for name in counting.COUNTS]
-    return _with_statistics(rows.groupBy(counting.VARIANT).agg(*highest))
-
-
 def track_variant_statistics(matrix_rows: DataFrame, panel: DataFrame, path: str) -> StreamJob:
     """Keep each variant's genotype counts, mode, mean and deviation over the labelled samples so far.
 
     The state is three counters per variant, however many samples arrive.
     """
     labelled = matrix_rows.join(known_labels(panel).select("sample_id"), "sample_id")
-    statistics = _with_statistics(counting.genotype_counts(labelled))
-    table = VersionedTable(panel.sparkSession, path, statistics.schema.toDDL(), _latest_statistics)
-    return StreamJob(statistics, table)
+    return running_totals(_with_statistics(counting.genotype_counts(labelled)), counting.VARIANT, path)

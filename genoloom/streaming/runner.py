@@ -1,4 +1,4 @@
-"""Running a stream into a versioned table, each batch exactly once."""
+"""Running a stream into a Parquet table with one partition per batch, each batch exactly once."""
 
 from __future__ import annotations
 
@@ -7,37 +7,61 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from genoloom.sources.versioned import VersionedTable
+from genoloom.sources.batches import add_batch, batch_path, read_batches
+from genoloom.sources.storage import exists
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the table that it keeps current. `per_batch` turns a batch into changes to the table.
+    """A stream, and the table at `path` that it adds to.
 
-    The stream's progress is kept inside the table's folder, and a batch's id is its version in the table.
-    After a stop, Spark hands the unfinished batch over again under the same id, which changes nothing twice.
+    `per_batch` turns a batch and its id into the rows of `schema` to store, or into None if there is nothing to
+    store. `current` reduces the stored rows, with their batch_id, to those that count now.
+
+    Spark keeps the stream's progress and state in `_progress` inside the table. After a stop it hands the unfinished
+    batch over again under the same id, and a batch that is stored already is not stored twice.
     """
 
     stream: DataFrame
-    table: VersionedTable
-    per_batch: Callable[[DataFrame], DataFrame] | None = None
+    path: str
+    schema: str
+    per_batch: Callable[[DataFrame, int], DataFrame | None] = lambda batch, batch_id: batch
+    current: Callable[[DataFrame], DataFrame] = lambda stored: stored
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if exists(batch.sparkSession, batch_path(self.path, batch_id)):
+            # The stream's state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        elif (rows := self.per_batch(batch, batch_id)) is not None:
+            add_batch(rows, self.path, batch_id)
+            log.info("Stored batch %d in %s.", batch_id, self.path)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new data every `interval`, such as '1 minute'; without one, stop once caught up."""
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            self.table.apply(self.per_batch(batch) if self.per_batch else batch, batch_id)
-            log.info("Stored batch %d in %s.", batch_id, self.table.path)
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.table.path}/progress").start()
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._store).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.path}/_progress").start()
+
+    def read(self) -> DataFrame:
+        """The result as of the last stored batch."""
+        return self.current(read_batches(self.stream.sparkSession, self.path, self.schema)).drop("batch_id")
 
     def catch_up(self) -> DataFrame:
-        """Process whatever has arrived since the last run, and return the table's rows."""
+        """Process whatever has arrived since the last run, and return the result."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.read()
+
+
+def running_totals(totals: DataFrame, keys: list[str], path: str) -> StreamJob:
+    """Store a streaming aggregation by `keys`. A batch holds the keys that it changed; a key's latest row counts."""
+
+    def latest(stored: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "batch_id").alias(name) for name in totals.columns if name not in keys]
+        return stored.groupBy(keys).agg(*values)
+
+    return StreamJob(totals, path, totals.schema.toDDL(), current=latest)

@@ -5,97 +5,38 @@ None of them has a watermark: a row counts however late it comes.
 
 from __future__ import annotations
 
-import time
-from dataclasses import dataclass
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions.uploads import file_kind, is_call_file, utc_date
 from genoloom.jobs.scoring import Scorer
 from genoloom.operators.matching import SiteMatcher
+from genoloom.operators.results import OUTCOME_SCHEMA
 from genoloom.operators.scoring import MIN_CALLS
 from genoloom.plans.joins import lookup_join
 from genoloom.plans.shaping import within_ranges_of
-from genoloom.plans.staging import materialize
-from genoloom.sources.call_files import list_uploads, read_lines
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import VersionedTable
-from genoloom.streaming.runner import StreamJob
-
-OUTCOME_SCHEMA = (
-    "upload_id {id_type}, sample_id string, status string, matched_lines bigint, dominant_pop string, "
-    "dominant_name string, dominant_pct double, probabilities array<struct<pop: string, probability: double>>, "
-    "message string"
-)
-UPLOADS_PER_BUCKET = 4096
-
-
-def _highest(keys: list[str], totals: DataFrame) -> DataFrame:
-    """Merge running totals. They only ever grow, so each key's highest are its latest."""
-    return totals.groupBy(keys).agg(*(F.max(name).alias(name) for name in totals.columns if name not in keys))
+from genoloom.streaming.runner import StreamJob, running_totals
 
 
 def score_arrivals(uploads: DataFrame, tables: Tables, scorer: Scorer, path: str) -> StreamJob:
     """Score each arriving upload once. Its lines must be complete in the vcf_lines of `tables` by then."""
 
-    def score(batch: DataFrame) -> DataFrame:
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
         ids = batch.where(is_call_file(F.col("file_name"))).select("upload_id")
         # The ranges reach the scan, which so skips the stored lines between a late upload and the recent ones.
         nearby = tables.vcf_lines.where(within_ranges_of(ids, "upload_id"))
         lines = lookup_join(nearby, ids, ["upload_id"], salt_by=["line_no"])
         return scorer.outcomes(batch, lines)
 
-    return StreamJob(uploads, VersionedTable(tables.spark, path, OUTCOME_SCHEMA.format(id_type="bigint")), score)
-
-
-@dataclass(frozen=True)
-class FolderWatch:
-    """Scores each file that appears below `call_folder` once. Files must be moved there complete.
-
-    A stream of files would not see every name. The stored outcomes are the record of progress instead: whatever is
-    listed and has none is new, so a stop at any point loses and repeats nothing.
-    """
-
-    call_folder: str
-    scorer: Scorer
-    table: VersionedTable
-    files_per_batch: int
-
-    def catch_up(self) -> DataFrame:
-        """Score the files that have no outcome yet, and return all outcomes."""
-        listed = list_uploads(self.table.spark, self.call_folder)
-        waiting = materialize(listed.join(self.table.read(), "upload_id", "left_anti"))
-        n_batches = -(-waiting.count() // self.files_per_batch)
-        for batch in range(n_batches):
-            uploads = waiting.where(F.pmod(F.xxhash64("upload_id"), F.lit(n_batches)) == batch)
-            self.table.apply(self.scorer.outcomes(uploads, read_lines(uploads)), self.table.live().latest + 1)
-        return self.table.read()
-
-    def run(self, interval: str | None = None) -> None:
-        """Catch up, and then again for good with pauses of `interval`, such as '1 minute', if there is one."""
-        pause = interval and pd.Timedelta(interval).total_seconds()
-        self.catch_up()
-        while pause:
-            time.sleep(pause)
-            self.catch_up()
-
-
-def score_arriving_files(
-    spark: SparkSession, call_folder: str, scorer: Scorer, path: str, files_per_batch: int = 1000
-) -> FolderWatch:
-    """A watch on `call_folder` that keeps its outcomes at `path`."""
-    table = VersionedTable(spark, path, OUTCOME_SCHEMA.format(id_type="string"))
-    return FolderWatch(call_folder, scorer, table, files_per_batch)
+    return StreamJob(uploads, path, OUTCOME_SCHEMA.format(id_type="bigint"), score)
 
 
 def upsert_last_calls(lines: DataFrame, variants: DataFrame, path: str) -> StreamJob:
     """Keep each upload's call with the highest line_no per variant, in whatever order lines arrive.
 
-    The stored table is the only state: a state store would hold a second copy of every call for good. It is kept in
-    ranges of uploads, and a range is written again only if lines arrive for it.
+    The stored table is the only state: a state store would hold a second copy of every call for good. A batch adds
+    its own last calls and reads no earlier ones; the highest line_no among all batches counts.
     """
     matcher = SiteMatcher(variants)
 
@@ -104,8 +45,7 @@ def upsert_last_calls(lines: DataFrame, variants: DataFrame, path: str) -> Strea
         return calls.groupBy("upload_id", "snp_idx").agg(F.max("line_no").alias("line_no"), code)
 
     schema = "upload_id bigint, snp_idx bigint, line_no bigint, code int"
-    table = VersionedTable(lines.sparkSession, path, schema, latest, bucket=f"upload_id div {UPLOADS_PER_BUCKET}")
-    return StreamJob(lines, table, lambda batch: latest(matcher.calls(batch)))
+    return StreamJob(lines, path, schema, lambda batch, batch_id: latest(matcher.calls(batch)), latest)
 
 
 def track_evidence(lines: DataFrame, variants: DataFrame, path: str, min_calls: int = MIN_CALLS) -> StreamJob:
@@ -117,13 +57,11 @@ def track_evidence(lines: DataFrame, variants: DataFrame, path: str, min_calls:
         F.col("n_matched").alias("matched_lines"),
         (F.col("n_matched") >= min_calls).alias("enough"),
     )
-    merge = partial(_highest, ["upload_id"])
-    return StreamJob(totals, VersionedTable(lines.sparkSession, path, totals.schema.toDDL(), merge))
+    return running_totals(totals, ["upload_id"], path)
 
 
 def track_intake(uploads: DataFrame, path: str) -> StreamJob:
     """Keep the number of uploads per UTC day and kind of file."""
     day = utc_date(F.col("received_at")).alias("received_day")
     totals = uploads.groupBy(day, file_kind(F.col("file_name")).alias("file_kind")).agg(F.count("*").alias("n_uploads"))
-    merge = partial(_highest, ["received_day", "file_kind"])
-    return StreamJob(totals, VersionedTable(uploads.sparkSession, path, totals.schema.toDDL(), merge))
+    return running_totals(totals, ["received_day", "file_kind"], path)

@@ -1,7 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, across restarts and replayed batches."""
 
 import gzip
-from dataclasses import replace
+import os
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from genoloom.jobs.scoring import Scorer, ScoringSettings
 from genoloom.plans.shaping import within_ranges_of
 from genoloom.queries import scoring_sql, streams, streams_sql
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import VersionedTable
-from genoloom.streaming.uploads import UPLOADS_PER_BUCKET, score_arriving_files, upsert_last_calls
+from genoloom.streaming import runner
+from genoloom.streaming.folders import score_arriving_files
+from genoloom.streaming.uploads import upsert_last_calls
 from tests.awkward import record
 from tests.support import arrow_table, assert_same_rows, frame, link_tables, plan_of, rows_of, run_sql
 
@@ -38,13 +40,13 @@ def test_stream_survives_stops_and_a_crash_after_writing(spark, supplied_tables,
         pq.write_table(whole.take(deliveries[number]), inbox / f"{number}.parquet")
         return query(spark, folder, output=str(tmp_path / "result"))
 
-    def write_then_crash(table, changes, version, apply=VersionedTable.apply):
-        apply(table, changes, version)
+    def write_then_crash(rows, path, batch_id, add_batch=runner.add_batch):
+        add_batch(rows, path, batch_id)
         raise RuntimeError("made-up crash")
 
     deliver_and_run(0)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-        patch.setattr(VersionedTable, "apply", write_then_crash)
+        patch.setattr(runner, "add_batch", write_then_crash)
         deliver_and_run(1)
     expected = run_sql(sql, supplied_tables)
     assert_same_rows(deliver_and_run(2).toArrow(), expected)
@@ -77,33 +79,50 @@ def test_arriving_files_are_scored_once(spark, awkward_tables, tmp_path):
     ]
 
 
-def test_a_long_stream_rewrites_only_the_buckets_that_it_touches(spark, awkward_tables, tmp_path):
+def test_a_running_watch_finds_hidden_and_empty_files_that_come_alone(spark, awkward_tables, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    scorer = Scorer.load(Tables(spark, awkward_tables).model, settings=ScoringSettings(min_calls=1))
+    job = score_arriving_files(spark, str(inbox), scorer, str(tmp_path / "result"))
+
+    def crash(rows, path, batch_id):
+        raise RuntimeError("made-up crash")
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 300
+        while len(list(tmp_path.glob("result/batch_id=*"))) < count:
+            assert not watch.awaitTermination(1) and time.monotonic() < deadline
+
+    (inbox / ".hidden.vcf").write_text(record("1", "100", "A", "G"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(runner, "add_batch", crash)
+        job.catch_up()
+    watch = job.start("1 second")
+    try:
+        wait_for_batches(1)
+        (inbox / "empty.vcf").touch()
+        wait_for_batches(2)
+    finally:
+        watch.stop()
+    (inbox / "_late.txt").write_text("x")
+    assert rows_of(job.catch_up(), "status") == [("bad_file_type",), ("scored",), ("too_few_calls",)]
+
+
+def test_a_batch_adds_its_own_calls_and_leaves_earlier_ones_alone_however_old_its_file(spark, awkward_tables, tmp_path):
     (tmp_path / "vcf_lines.parquet").mkdir()
     variants = Tables(spark, awkward_tables).read("model_variants")
     job = upsert_last_calls(Tables(spark, str(tmp_path)).stream("vcf_lines", 1), variants, str(tmp_path / "calls"))
-    job = replace(job, table=replace(job.table, max_live_versions=16))
-    uploads = [0, 1] * 8 + [2] * 10 + [0] + [3] * 8
-
-    def deliver_and_run(batches):
-        for batch in batches:
-            line = (uploads[batch] * UPLOADS_PER_BUCKET, batch, record("1", "100", "A", "G"))
-            pq.write_table(arrow_table("vcf_lines", [line]), tmp_path / "vcf_lines.parquet" / f"{batch:02d}.parquet")
-        return rows_of(job.catch_up(), "upload_id", "line_no"), job.table.live()
-
-    _, early = deliver_and_run(range(17))
-    deliver_and_run(range(17, 33))
-    rows, late = deliver_and_run(range(33, 35))
-    assert rows == [(upload * UPLOADS_PER_BUCKET, line_no) for upload, line_no in enumerate([26, 15, 25, 34])]
-    assert late.buckets[1] == early.buckets[1] and late.buckets[0] != early.buckets[0]
-    assert (len(late.buckets), list(late.changes)) == (4, [34, 33])
-
-
-def test_plain_additions_are_folded_together_too(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint", max_live_versions=3)
-    for version in range(8):
-        table.apply(spark.range(version, version + 1), version)
-    assert rows_of(table.read()) == [(number,) for number in range(8)]
-    assert (len(table.live().buckets), len(table.live().changes)) == (2, 1)
+
+    def deliver_and_run(line_no, gt, changed_at):
+        path = tmp_path / "vcf_lines.parquet" / f"{line_no}.parquet"
+        pq.write_table(arrow_table("vcf_lines", [(7, line_no, record("1", "100", "A", "G", gt))]), path)
+        os.utime(path, (changed_at, changed_at))
+        return rows_of(job.catch_up(), "line_no", "code"), set(tmp_path.glob("calls/batch_id=*/*.parquet"))
+
+    first, early_files = deliver_and_run(9, "1/1", time.time())
+    second, files = deliver_and_run(2, "0/1", time.time() - 400 * 86_400)
+    assert first == second == [(9, 2)] and early_files < files
+    stored = pq.read_table(tmp_path / "calls", columns=["batch_id", "line_no"])
+    assert stored.to_pydict() == {"batch_id": [0, 1], "line_no": [9, 2]}
 
 
 def test_a_late_upload_does_not_widen_the_scan_to_all_since(spark, supplied_tables):
