@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from genoloom.datasets import SCHEMAS
-from genoloom.jobs import chain, filtering, importing, loading, merging, scoring, training
+from genoloom.jobs import chain, filtering, importing, inbox, loading, merging, scoring, training
 from genoloom.jobs.features import FeatureSettings
 from genoloom.operators.filtering import VARIANTS_PER_CHROMOSOME
 from genoloom.operators.forest.splitting import ForestSettings
@@ -20,9 +20,9 @@ from genoloom.session import build_session
 from genoloom.sources.call_files import read_call_folder
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns
-from genoloom.sources.storage import set_aside
+from genoloom.sources.storage import replacing, split_path
 from genoloom.sources.tables import Tables
-from genoloom.streaming.uploads import score_arriving_files
+from genoloom.streaming.folders import score_arriving_files
 
 Options = argparse.Namespace
 
@@ -72,18 +72,20 @@ def _populations(spark: SparkSession, options: Options) -> DataFrame | None:
 
 def _filter(spark: SparkSession, options: Options) -> None:
     """Keep the lowest-p variants of one matrix CSV."""
-    filtering.filter_file(spark, options.matrix, options.pvalues, options.top, options.output, _pvalue_columns(options))
+    inputs, columns = (options.matrix, options.pvalues, options.top), _pvalue_columns(options)
+    filtering.filter_file(spark, *inputs, options.output, columns, single_file=options.single_file)
 
 
 def _combine(spark: SparkSession, options: Options) -> None:
     """Keep each autosome's lowest-p variants and join them into one matrix CSV."""
-    columns = _pvalue_columns(options)
-    filtering.filter_and_combine_files(spark, options.matrices, options.pvalues, options.top, options.output, columns)
+    inputs, columns = (options.matrices, options.pvalues, options.top), _pvalue_columns(options)
+    filtering.filter_and_combine_files(spark, *inputs, options.output, columns, single_file=options.single_file)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Train, evaluate and save a classifier from a matrix CSV and a panel TSV."""
-    training.train_from_files(spark, options.matrix, options.panel, options.output, _training_settings(options))
+    settings = _training_settings(options)
+    training.train_from_files(spark, options.matrix, options.panel, options.output, settings, options.overwrite)
 
 
 def _score(spark: SparkSession, options: Options) -> None:
@@ -96,7 +98,15 @@ def _watch(spark: SparkSession, options: Options) -> None:
     """Score the call files that are new in a folder, each once."""
     model = Tables(spark, options.model).model
     scorer = scoring.Scorer.load(model, _populations(spark, options), _scoring_settings(options))
-    score_arriving_files(spark, options.calls, scorer, options.output).run(options.every)
+    score_arriving_files(spark, options.calls, scorer, options.output).start(options.every).awaitTermination()
+
+
+def _drain(spark: SparkSession, options: Options) -> None:
+    """Score an inbox's new call files, and print the URI of every file there that may now be removed."""
+    populations, settings = _populations(spark, options), _scoring_settings(options)
+    run = inbox.drain_inbox(spark, options.calls, options.model, options.output, populations, settings)
+    for (uri,) in run.handled.toLocalIterator():
+        print(uri)
 
 
 def _chain(spark: SparkSession, options: Options) -> None:
@@ -109,6 +119,7 @@ def _chain(spark: SparkSession, options: Options) -> None:
         options.top,
         _training_settings(options),
         _scoring_settings(options),
+        options.overwrite,
     )
 
 
@@ -166,6 +177,10 @@ def _add_filter_options(parser: argparse.ArgumentParser) -> None:
     _add_pvalue_options(parser)
 
 
+def _add_single_file_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--single-file", action="store_true", help="write one CSV file instead of a folder of parts")
+
+
 def _add_training_options(parser: argparse.ArgumentParser) -> None:
     sizes = [
         ("--variants", FeatureSettings.n_variants, "variants kept by chi-square"),
@@ -213,11 +228,12 @@ def _add_delivery_options(parser: argparse.ArgumentParser) -> None:
 # Each command's function, input paths and groups of options. All of them end with an output path.
 _JOBS = {
     "merge": (_merge, ["calls"], [_add_merge_option]),
-    "filter": (_filter, ["matrix", "pvalues"], [_add_filter_options]),
-    "combine": (_combine, ["matrices", "pvalues"], [_add_filter_options]),
+    "filter": (_filter, ["matrix", "pvalues"], [_add_filter_options, _add_single_file_option]),
+    "combine": (_combine, ["matrices", "pvalues"], [_add_filter_options, _add_single_file_option]),
     "train": (_train, ["matrix", "panel"], [_add_training_options]),
     "score": (_score, ["calls", "model"], [_add_scoring_options, _add_name_option]),
     "watch": (_watch, ["calls", "model"], [_add_scoring_options, _add_name_option]),
+    "drain": (_drain, ["calls", "model"], [_add_scoring_options, _add_name_option]),
     "chain": (
         _chain,
         ["matrices", "pvalues", "panel", "calls"],
@@ -236,24 +252,22 @@ _IMPORTED_TABLES = {
 }
 
 
-def _own_outputs(options: Options) -> list[str]:
-    """The paths that a batch command writes. Anything else in its output folder is not its own."""
+def _run_over_earlier_outputs(spark: SparkSession, options: Options) -> None:
+    """Let a command write to a draft, which replaces its own earlier outputs, and no others, once it has succeeded."""
+    folder, inner_path = options.output, ""
     match options.command:
         case "import":
             given = [tables for source, tables in _IMPORTED_TABLES.items() if getattr(options, source)]
             names = [f"{name}.parquet" for tables in given for name in tables]
         case "combine":
             names = [filtering.combined_matrix_name(options.top)]
-        case "train":
-            names = training.TRAINING_OUTPUTS
         case "score":
             names = scoring.SCORING_OUTPUTS
-        case "chain":
-            model = [f"model/{name}" for name in training.TRAINING_OUTPUTS]
-            names = [filtering.combined_matrix_name(options.top), *model, *scoring.SCORING_OUTPUTS]
         case _:
-            return [options.output]
-    return [f"{options.output}/{name}" for name in names]
+            folder, name = split_path(spark, options.output)
+            names, inner_path = [name], f"/{name}"
+    with replacing(spark, folder, *names) as draft:
+        options.run(spark, Options(**vars(options) | {"output": draft + inner_path}))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -271,8 +285,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path, help=_PATHS[path])
         for add_options in option_groups:
             add_options(command)
-        if name not in ("merge", "watch"):
-            command.add_argument("--overwrite", action="store_true", help="set this command's earlier outputs aside")
+        if name not in ("merge", "watch", "drain"):
+            command.add_argument("--overwrite", action="store_true", help="replace earlier outputs if this succeeds")
     commands.choices["watch"].add_argument("--every", help="keep looking this often, such as '1 minute'")
 
     purposes = [f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()]
@@ -296,6 +310,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("genoloom").setLevel(logging.INFO)
     spark = build_session(options.master)
-    if options.overwrite:
-        set_aside(spark, *_own_outputs(options))
-    options.run(spark, options)
+    # The jobs that save a model replace their outputs themselves.
+    if options.overwrite and options.command not in ("train", "chain"):
+        _run_over_earlier_outputs(spark, options)
+    else:
+        options.run(spark, options)

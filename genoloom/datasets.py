@@ -38,6 +38,7 @@ class GenotypeMatrix:
     `rows` holds at most one row per sample_id and chrom. Its `dosages` are the copies of the alternate
     allele by col_no, as an array or as a packed vector (see `genoloom.functions.vectors`). A cell is
     missing if it is null, if the list ends before it, or if the sample has no row for the chromosome.
+    For filtering and writing alone, `dosages` may also be text: each cell after a comma, fractional or not.
     """
 
     columns: DataFrame

@@ -36,3 +36,8 @@ def unquote_csv(field: Column) -> Column:
 def without_prefix(text: Column, n_bytes: Column | int) -> Column:
     """The text after its first `n_bytes`. Cutting by bytes spares a walk over every character."""
     return F.substr(text.cast("binary"), F.lit(n_bytes) + 1).cast("string")
+
+
+def count_cells(fields: Column) -> Column:
+    """The number of unquoted cells in a text that has a comma before each."""
+    return F.octet_length(fields) - F.octet_length(F.replace(fields, F.lit(",")))

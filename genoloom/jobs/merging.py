@@ -8,16 +8,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.datasets import AUTOSOMES, GenotypeMatrix
 from genoloom.functions import vectors
 from genoloom.operators.records import all_sample_genotypes
 from genoloom.plans.joins import lookup_join
+from genoloom.plans.ranking import number_within
 from genoloom.plans.shaping import constant
 from genoloom.plans.staging import materialize, new_folder
-from genoloom.sources.call_files import list_uploads, numbered, read_lines
+from genoloom.sources.call_files import numbered, read_call_folder
 from genoloom.sources.matrix_csv import write_chromosome_csvs
 from genoloom.sources.storage import replacing, store
 
@@ -43,13 +44,14 @@ def common_variant_matrix(lines: DataFrame, min_share: float = MIN_CARRIER_SHARE
 
     needed = math.ceil(Fraction(str(min_share)) * persons.count())
     carriers = cells.groupBy("chrom", "snp_id").agg(F.count_if(F.col("dosage") > 0).alias("carriers"))
-    col_no = (F.row_number().over(Window.partitionBy("chrom").orderBy("snp_id")) - 1).alias("col_no")
-    columns = materialize(carriers.where(F.col("carriers") >= needed).select("chrom", col_no, "snp_id"))
+    common = carriers.where(F.col("carriers") >= needed).drop("carriers")
+    columns, sizes = number_within(common, "chrom", "snp_id", "col_no")
+    columns = columns.select("chrom", F.col("col_no").cast("int"), "snp_id")
 
     # Only the cells other than 0 are shuffled; the rows are filled out where they arrive.
     listed = lookup_join(cells.where("dosage is distinct from 0"), columns, ["chrom", "snp_id"], salt_by=["sample_id"])
     listed = listed.groupBy("sample_id", "chrom").agg(F.collect_list(F.struct("col_no", "dosage")).alias("listed"))
-    widths = [{"chrom": chrom, "width": width} for chrom, width in columns.groupBy("chrom").count().collect()]
+    widths = [{"chrom": chrom, "width": width} for chrom, width in sizes.items()]
     rows = persons.select("sample_id", F.inline(constant(widths, "array<struct<chrom: int, width: int>>")))
     dosages = F.arrow_udf(_filled_out, "binary")("width", "listed").alias("dosages")
     rows = rows.join(listed, ["sample_id", "chrom"], "left")
@@ -75,4 +77,4 @@ def merge_calls(lines: DataFrame, folder: str, min_share: float = MIN_CARRIER_SH
 
 def merge_call_files(spark: SparkSession, call_folder: str, folder: str, min_share: float = MIN_CARRIER_SHARE) -> str:
     """`merge_calls` for the call files below `call_folder`. A person's id starts with their file's URI."""
-    return merge_calls(numbered(read_lines(list_uploads(spark, call_folder))), folder, min_share)
+    return merge_calls(numbered(read_call_folder(spark, call_folder)[1]), folder, min_share)

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from genoloom.plans.joins import lookup_join
+from genoloom.plans.staging import local_frame, materialize
+
 HEATS = 128
 
 
-def top_n_per_group(frame: DataFrame, group: str, order: Sequence[Column], n: int, rank: str) -> DataFrame:
+def top_n_per_group(
+    frame: DataFrame, group: str, order: Sequence[Column], n: int, rank: str, largest_group: int | None = None
+) -> DataFrame:
     """The first `n` rows of every group, with their 1-based place in the column `rank`.
 
     It runs as a tournament. Each input task passes on its best `n` rows per group, the tasks meet in
     `HEATS` heats, and only the heats' winners reach the final, which so sees at most `HEATS * n` rows of a
     group however large the group is. Spark makes the first cut only for an `n` within the session's
-    `spark.sql.optimizer.windowGroupLimitThreshold`, which `build_session` raises.
+    `spark.sql.optimizer.windowGroupLimitThreshold`, which `build_session` raises. If the `largest_group` is known to
+    be no larger than the final anyway, there are no heats.
     """
 
     def best(rows: DataFrame, *keys: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
+    if largest_group is not None and largest_group <= HEATS * n:
+        return best(frame, group)
     winners = best(frame.withColumn("_heat", F.spark_partition_id() % HEATS), group, "_heat")
     return best(winners.drop("_heat", rank), group)
 
@@ -42,3 +51,20 @@ def number_rows(frame: DataFrame, block: str, order: str, index: str) -> DataFra
     offsets = sizes.select(F.map_from_arrays(F.col("sizes")[block], F.transform("sizes", rows_before))).scalar()
     place = F.row_number().over(Window.partitionBy(block).orderBy(order)) - 1
     return frame.withColumn(index, place).withColumn(index, offsets[F.col(block)] + F.col(index))
+
+
+def number_within(frame: DataFrame, group: str, order: str, index: str) -> tuple[DataFrame, dict[int, int]]:
+    """Number the rows of each of a few integer groups from 0, by the unique `order`. Also returns the groups' sizes.
+
+    A range sort spreads even one group over many tasks. Each task numbers its own rows, and a run of rows is shifted
+    by the sizes of its group's earlier runs. There are about as many runs as tasks and groups together.
+    """
+    ranged = frame.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    placed = materialize(ranged.withColumns({"_task": F.spark_partition_id(), index: F.monotonically_increasing_id()}))
+    sizes, shifts = Counter(), []
+    for key, task, first, count in sorted(placed.groupBy(group, "_task").agg(F.min(index), F.count("*")).collect()):
+        shifts.append({group: key, "_task": task, "_shift": sizes[key] - first})
+        sizes[key] += count
+    lookup = local_frame(frame.sparkSession, shifts, f"{group} int, _task int, _shift bigint")
+    shifted = lookup_join(placed, lookup, [group, "_task"], lookup_bytes=64 * len(shifts))
+    return shifted.withColumn(index, F.col(index) + F.col("_shift")).drop("_task", "_shift"), dict(sizes)

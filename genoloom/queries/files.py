@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoloom.functions.text import without_prefix
+from genoloom.functions.text import count_cells, without_prefix
 from genoloom.jobs import loading
-from genoloom.jobs.merging import MIN_CARRIER_SHARE, merge_calls
+from genoloom.jobs.merging import MATRICES, MIN_CARRIER_SHARE, merge_calls
 from genoloom.plans.staging import new_folder, usual_folder
 from genoloom.sources.call_files import write_call_files, written_upload_id
-from genoloom.sources.delimited import ChromosomeFiles
-from genoloom.sources.matrix_csv import read_data_lines, write_chromosome_csvs
+from genoloom.sources.matrix_csv import read_written_lines, write_chromosome_csvs
 from genoloom.sources.panel_tsv import write_panel_tsv
 from genoloom.sources.pvalue_csv import write_pvalue_csvs
 from genoloom.sources.tables import Tables
@@ -68,7 +67,8 @@ def build_matrix_from_calls(
 
     The `merge` command runs the same job on a folder of plain and gzip call files. A rerun replaces the matrices.
     """
-    template = merge_calls(Tables(spark, folder).vcf_lines, output or usual_folder(spark, "merged", folder), min_share)
-    lines = read_data_lines(spark, ChromosomeFiles.from_template(spark, template, None))
-    n_columns = (F.octet_length("fields") - F.octet_length(F.replace("fields", F.lit(",")))).alias("n_columns")
-    return lines.select("sample_id", "chrom", n_columns, without_prefix(F.col("fields"), 1).alias("cells"))
+    output = output or usual_folder(spark, "merged", folder)
+    merge_calls(Tables(spark, folder).vcf_lines, output, min_share)
+    n_columns, cells = count_cells(F.col("fields")), without_prefix(F.col("fields"), 1)
+    lines = read_written_lines(spark, f"{output}/{MATRICES}")
+    return lines.select("sample_id", "chrom", n_columns.alias("n_columns"), cells.alias("cells"))

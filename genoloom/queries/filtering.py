@@ -54,8 +54,9 @@ def duplicate_variant_ids(spark: SparkSession, folder: str, n: int = VARIANTS_PE
 def filter_run_report(spark: SparkSession, folder: str, n: int = VARIANTS_PER_CHROMOSOME) -> DataFrame:
     """Account for a filter run: per autosome, what is read, dropped and kept, or why it is skipped."""
     tables = Tables(spark, folder)
-    matrix, pvalues = tables.matrix, tables.read("variant_pvalues")
-    return filtering.run_report(matrix.columns, pvalues, _located(tables, n), matrix_rows=matrix.rows)
+    matrix, histogram = tables.matrix, filtering.PValueHistogram.of(tables.read("variant_pvalues"))
+    located = filtering.locate(histogram.top_variants(n), matrix.columns)
+    return filtering.run_report(matrix.columns, histogram, located, matrix.rows)
 
 
 def filter_one_chromosome(

@@ -2,9 +2,9 @@
 
 Such files have far more fields than a DataFrame can have columns, and their ids may repeat. They are
 therefore read and written as lines of text. A matrix is written as a folder of parts that each start with
-the header, so every part is a CSV file on its own. Dosages are read as packed vectors. A field with a line
-break is an error, and so is a line with more cells than its header. A sample must not have two lines for one
-chromosome.
+the header, so every part is a CSV file on its own, or on request as a single file. Dosages are read as packed
+vectors, which hold whole numbers only, or as text. A field with a line break is an error, and so is a line with
+more cells than its header. A sample must not have two lines for one chromosome.
 """
 
 from __future__ import annotations
@@ -14,25 +14,29 @@ import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoloom.datasets import SCHEMAS, GenotypeMatrix
 from genoloom.functions import vectors
-from genoloom.functions.text import FIRST_FIELD, first_csv_field, quote_csv, unquote_csv, without_prefix
-from genoloom.operators.reshaping import collect_header
+from genoloom.functions.text import FIRST_FIELD, count_cells, first_csv_field, quote_csv, unquote_csv, without_prefix
+from genoloom.operators.reshaping import holds_text
 from genoloom.plans.shaping import constant, spread
 from genoloom.plans.staging import local_frame, share
 from genoloom.sources.delimited import ChromosomeFiles, split_header
+from genoloom.sources.storage import literal_path, write_text_file
 
 # The block number of a file that is not tied to one chromosome.
 ALL_CHROMOSOMES = 0
-# Spellings of a missing cell, in lower case.
-MISSING_CELLS = frozenset({"", ".", "<na>", "n/a", "na", "nan", "none", "null"})
+# The size of a part of a chromosome's CSV. It has enough lines to be worth its copy of the header.
+PART_CELLS = 64 * 2**20
+MIN_PART_LINES = 256
+_IDS_PER_SEGMENT = 4096
 
 
 def _header_line(snp_ids: list[str]) -> str:
@@ -43,42 +47,79 @@ def _header_line(snp_ids: list[str]) -> str:
     return line.getvalue()
 
 
-def _lines(rows: DataFrame, header_lines: dict[int, str]) -> DataFrame:
-    """Matrix rows as text, with a chromosome's header ahead of its first row in every task."""
-    headers = share(rows.sparkSession, header_lines, "header text")
+def _data_line(rows: DataFrame) -> Column:
+    fields = F.col("dosages") if holds_text(rows) else vectors.map_batches(vectors.to_fields, "dosages", "string")
+    return F.concat(quote_csv(F.col("sample_id")), fields).alias("line")
+
+
+def write_matrix_csv(sample_vectors: DataFrame, snp_ids: list[str], path: str, single_file: bool = False) -> None:
+    """Write one line per row of (sample_id, dosages) under the header `snp_ids`.
+
+    For a `single_file` the lines are still made in parallel, but one task streams them all to storage.
+    """
+    header = share(sample_vectors.sparkSession, _header_line(snp_ids), "header text")
+
+    def under_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = list(islice(batches, 1))
+        if first or single_file:
+            yield from chain([pa.record_batch({"line": [header.value]})], first, batches)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"chrom": pa.int32(), "is_data": pa.bool_(), "line": pa.string()})
-        started = set()
-        for batch in batches:
-            for chrom in set(batch["chrom"].unique().to_pylist()) - started:
-                started.add(chrom)
-                yield pa.record_batch([[chrom], [False], [headers.value[chrom]]], schema=schema)
-            for some in vectors.in_slices(batch):
-                lines = pc.binary_join_element_wise(some["field"], vectors.to_fields(some["dosages"]), "")
-                yield pa.record_batch([some["chrom"], pa.repeat(True, len(lines)), lines], schema=schema)
+        for some in (some for batch in batches for some in vectors.in_slices(batch)):
+            cells = some["dosages"] if pa.types.is_string(some["dosages"].type) else vectors.to_fields(some["dosages"])
+            yield pa.record_batch({"line": pc.binary_join_element_wise(some["field"], cells, "")})
+
+    rows = sample_vectors.select(quote_csv(F.col("sample_id")).alias("field"), "dosages")
+    if single_file:
+        lines = rows.mapInArrow(render, "line string").repartition(1)
+        write_text_file(lines.mapInArrow(under_header, "line string"), path)
+    else:
+        lines = rows.mapInArrow(lambda batches: under_header(render(batches)), "line string")
+        lines.write.option("maxRecordsPerFile", 0).text(path)
 
-    fields = rows.select("chrom", quote_csv(F.col("sample_id")).alias("field"), "dosages")
-    return fields.mapInArrow(render, "chrom int, is_data boolean, line string")
 
+def _header_lines(columns: DataFrame) -> DataFrame:
+    """Each chrom's header as a `line`. Short segments of it are joined in parallel first."""
 
-def write_matrix_csv(sample_vectors: DataFrame, snp_ids: list[str], path: str) -> None:
-    """Write one line per row of (sample_id, dosages) under the header `snp_ids`."""
-    rows = sample_vectors.withColumn("chrom", F.lit(ALL_CHROMOSOMES))
-    lines = _lines(rows, {ALL_CHROMOSOMES: _header_line(snp_ids)})
-    lines.select("line").write.option("maxRecordsPerFile", 0).text(path)
+    def joined(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], "").alias("line")
+
+    fields = columns.withColumn("line", F.concat(F.lit(","), quote_csv(F.coalesce("snp_id", F.lit("")))))
+    segments = fields.groupBy("chrom", F.expr(f"col_no div {_IDS_PER_SEGMENT}").alias("segment")).agg(joined("col_no"))
+    return segments.groupBy("chrom").agg(joined("segment"))
 
 
 def write_chromosome_csvs(matrix: GenotypeMatrix, folder: str) -> str:
-    """Write each chromosome's block as a CSV of its own. Returns the path template."""
-    blocks = collect_header(matrix.columns).group_by("chrom", use_threads=False).aggregate([("snp_id", "list")])
-    headers = {block["chrom"]: _header_line(block["snp_id_list"]) for block in blocks.to_pylist()}
-    rows = spread(matrix.rows.where(F.col("chrom").isin(*headers)), "chrom", "sample_id")
-    lines = _lines(rows, headers).sortWithinPartitions("chrom", "is_data").drop("is_data")
-    lines.write.option("maxRecordsPerFile", 0).partitionBy("chrom").text(folder)
+    """Write each chromosome that has columns as a CSV of its own. Returns the path template.
+
+    Tasks put the headers together, and each part gets its copy in the shuffle that brings it its lines.
+    """
+    marked = matrix.columns.selectExpr("chrom", "true AS is_column").union(matrix.rows.selectExpr("chrom", "false"))
+    shapes = marked.groupBy("chrom").agg(F.count_if("is_column").alias("width"), F.count_if(~F.col("is_column")))
+    parts, n_parts = {}, 0
+    for chrom, width, n_rows in sorted(shapes.where("width > 0").collect()):
+        parts[chrom] = {"first": n_parts, "count": n_rows // max(MIN_PART_LINES, PART_CELLS // width) + 1}
+        n_parts += parts[chrom]["count"]
+    own = constant(parts, "map<string, struct<first: int, count: int>>")[F.col("chrom").cast("string")]
+
+    every_part = F.explode(F.sequence(own["first"], own["first"] + own["count"] - 1)).alias("part")
+    headers = _header_lines(matrix.columns).select("chrom", every_part, F.lit(False).alias("is_data"), "line")
+    rows = spread(matrix.rows.where(F.col("chrom").isin(*parts)), "chrom", "sample_id")
+    data = rows.select("chrom", own["first"] + F.pmod(F.hash("sample_id"), own["count"]), F.lit(True), _data_line(rows))
+    lines = headers.union(data).repartitionById(max(1, n_parts), "part").sortWithinPartitions("chrom", "is_data")
+    lines.select("chrom", "line").write.option("maxRecordsPerFile", 0).partitionBy("chrom").text(folder)
     return f"{folder}/chrom={{}}"
 
 
+def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_data_lines` for a folder of `write_chromosome_csvs`, where only a header starts with a comma."""
+    line = F.col("value")
+    lines = spark.read.text(literal_path(folder), recursiveFileLookup=True).where(~line.startswith(","))
+    chrom = F.regexp_extract("_metadata.file_path", "chrom=(-?[0-9]+)/[^/]*$", 1).cast("int").alias("chrom")
+    fields = without_prefix(line, F.octet_length(first_csv_field(line))).alias("fields")
+    return lines.select(unquote_csv(first_csv_field(line)).alias("sample_id"), chrom, fields)
+
+
 def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
     """The data lines as sample_id, chrom and `fields`: the unparsed cells, each after its comma.
 
@@ -108,7 +149,7 @@ def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
 
 def _parse_cell(text: str) -> int:
     bare = text.strip().strip('"')
-    if bare.lower() in MISSING_CELLS:
+    if bare.lower() in vectors.MISSING_CELLS:
         return vectors.MISSING
     number = float(bare)
     if not number.is_integer() or abs(number) > 127:
@@ -128,21 +169,27 @@ def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFr
     return local_frame(spark, pa.concat_tables(blocks), SCHEMAS["matrix_columns"])
 
 
-def _read(spark: SparkSession, files: ChromosomeFiles) -> GenotypeMatrix:
-    parsed = read_data_lines(spark, files).withColumn("dosages", vectors.map_batches(_parse_fields, "fields", "binary"))
+def _read(spark: SparkSession, files: ChromosomeFiles, as_text: bool) -> GenotypeMatrix:
+    cells = F.col("fields") if as_text else vectors.map_batches(_parse_fields, "fields", "binary")
+    n_cells = count_cells(F.col("dosages")) if as_text else F.octet_length("dosages")
+    parsed = read_data_lines(spark, files).withColumn("dosages", cells)
     widths = {str(chrom): len(split_header(line)) - 1 for chrom, line in files.header_lines.items()}
-    fits = F.octet_length("dosages") <= constant(widths, "map<string, int>")[F.col("chrom").cast("string")]
+    fits = n_cells <= constant(widths, "map<string, int>")[F.col("chrom").cast("string")]
     complaint = "Sample %s has more cells than the header has ids. Does the header lack a field for the sample ids?"
     dosages = F.when(fits, F.col("dosages")).otherwise(F.raise_error(F.format_string(complaint, "sample_id")))
     rows = parsed.select("sample_id", "chrom", dosages.alias("dosages"))
     return GenotypeMatrix(_header_columns(spark, files.header_lines), rows)
 
 
-def read_matrix_csv(spark: SparkSession, path: str, chrom: int = ALL_CHROMOSOMES) -> GenotypeMatrix:
+def read_matrix_csv(
+    spark: SparkSession, path: str, chrom: int = ALL_CHROMOSOMES, as_text: bool = False
+) -> GenotypeMatrix:
     """One wide CSV file, or folder of parts, as a matrix with the single block `chrom`."""
-    return _read(spark, ChromosomeFiles.single(spark, path, chrom))
+    return _read(spark, ChromosomeFiles.single(spark, path, chrom), as_text)
 
 
-def read_chromosome_csvs(spark: SparkSession, template: str, chroms: Iterable[int] | None = None) -> GenotypeMatrix:
+def read_chromosome_csvs(
+    spark: SparkSession, template: str, chroms: Iterable[int] | None = None, as_text: bool = False
+) -> GenotypeMatrix:
     """The wide CSV files at `template`, with `{}` for the chromosome, as one matrix; by default all of them."""
-    return _read(spark, ChromosomeFiles.from_template(spark, template, chroms))
+    return _read(spark, ChromosomeFiles.from_template(spark, template, chroms), as_text)

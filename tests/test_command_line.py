@@ -3,16 +3,19 @@
 import gzip
 import json
 import logging
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from genoloom.cli import main
-from genoloom.jobs.filtering import filter_and_combine_files, filter_file
+from genoloom.jobs import training
+from genoloom.jobs.filtering import filter_and_combine_files, filter_and_hand_over, filter_file
 from genoloom.queries.catalog import all_queries
+from genoloom.sources.tables import Tables
 from tests.awkward import record
-from tests.support import rows_of
+from tests.support import model_in, rows_of
 
 POPS = ["FIN", "JPT", "XYZ"]
 N_VARIANTS = 40
@@ -109,7 +112,7 @@ def test_repeated_ids_are_kept_and_reported(spark, tmp_path, caplog):
     assert run.repeated_ids == ["b"] and "1 columns repeat a variant id" in caplog.text
 
 
-def test_combine_then_train_then_score(study, tmp_path, caplog):
+def test_combine_then_train_then_score(study, tmp_path, caplog, capsys):
     caplog.set_level(logging.INFO, "genoloom")
     main(["combine", f"{study}/matrix_chr{{}}.csv", f"{study}/p_chr{{}}.csv", str(tmp_path), "--top", "30"])
     combined = pd.concat([top_columns(study, chrom, 30) for chrom in (1, 2)], axis=1)
@@ -129,7 +132,62 @@ def test_combine_then_train_then_score(study, tmp_path, caplog):
     assert documents[0]["labels"] == names
 
     main(["watch", f"{study}/calls", f"{tmp_path}/model", f"{tmp_path}/live", "--min-calls", "50"])
-    assert outcomes_by_file(next((tmp_path / "live").iterdir())) == EXPECTED_OUTCOMES
+    assert outcomes_by_file(tmp_path / "live") == EXPECTED_OUTCOMES
+
+    main(["drain", f"{study}/calls", f"{tmp_path}/model", f"{tmp_path}/drained", "--min-calls", "50"])
+    drained = outcomes_by_file(tmp_path / "drained" / "outcomes.parquet")
+    assert {**drained, "notes.txt": ("bad_file_type", None)} == EXPECTED_OUTCOMES
+    assert {uri.rsplit("/", 1)[1] for uri in capsys.readouterr().out.split()} == set(EXPECTED_OUTCOMES) - {"notes.txt"}
+
+
+def test_a_failed_or_killed_retraining_leaves_the_model_in_use(spark, study, awkward_tables, tmp_path):
+    folder, panel = tmp_path / "model", f"{study}/panel.tsv"
+    Tables(spark, str(folder)).install_model(Tables(spark, awkward_tables).model)
+    old, loaded_early = model_in(folder), Tables(spark, str(folder)).model
+    command = ["train", f"{study}/matrix_chr1.csv", panel, str(folder), *SMALL_MODEL]
+
+    def die_before_publishing(spark, draft, path):
+        shutil.copytree(draft.removeprefix("file:"), folder / "_draft-of-a-killed-run")
+        raise KeyboardInterrupt
+
+    with pytest.raises(FileNotFoundError):
+        main(["train", f"{study}/mistyped.csv", *command[2:], "--overwrite"])
+    (tmp_path / "negative.csv").write_text(",a\ns00,1\ns03,-1\n")
+    assert "never negative" in training.retrain_or_keep(spark, f"{tmp_path}/negative.csv", panel, str(folder)).cause
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("genoloom.sources.storage._rename", die_before_publishing)
+        main([*command, "--overwrite"])
+    assert Tables(spark, str(folder)).model_folder.endswith(old.name)
+    main(["score", f"{study}/calls/FIN.vcf", str(folder), f"{tmp_path}/scores", "--min-calls", "1"])
+    assert outcomes_by_file(tmp_path / "scores" / "outcomes.parquet")["FIN.vcf"][0] == "scored"
+
+    main([*command, "--overwrite"])
+    assert Tables(spark, str(folder)).model.variants.count() == N_VARIANTS
+    assert rows_of(loaded_early.variants) == rows_of(Tables(spark, awkward_tables).model.variants)
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(study, tmp_path):
+    (output := tmp_path / "top.csv").write_text("earlier")
+    rest = [f"{study}/p_chr2.csv", str(output), "--top", "7", "--single-file", "--overwrite"]
+    with pytest.raises(FileNotFoundError):
+        main(["filter", f"{study}/mistyped.csv", *rest])
+    assert output.read_text() == "earlier"
+    main(["filter", f"{study}/matrix_chr2.csv", *rest])
+    pd.testing.assert_frame_equal(pd.read_csv(output, index_col=0).sort_index(), top_columns(study, 2, 7))
+
+
+def test_fractional_dosages_are_handed_over_unchanged_in_one_file(spark, tmp_path):
+    (tmp_path / "m1.csv").write_text('id,a,"b,""c",d\ns1,0.123456789012345678, 2 ,x\ns2,NA,1e-3\ns3\n')
+    (tmp_path / "m2.csv").write_text("id,e\ns2,1.995\n")
+    (tmp_path / "p1.csv").write_text('x,y,SNP,P_Value\n,,a,0.2\n,,"b,""c",0.1\n,,d,0.3\n')
+    (tmp_path / "p2.csv").write_text("x,y,SNP,P_Value\n,,e,0.5\n")
+    inputs, output = (f"{tmp_path}/m{{}}.csv", f"{tmp_path}/p{{}}.csv"), tmp_path / "new" / "all.csv"
+    for n in (1, 2):
+        assert filter_and_hand_over(spark, *inputs, n, str(output)).path == str(output)
+    with pytest.raises(Exception, match="not a dosage"):
+        filter_and_hand_over(spark, *inputs, 3, str(output))
+    header, *lines = output.read_text().splitlines()
+    assert [header, *sorted(lines)] == [',"b,""c",a,e', "s1,2,0.123456789012345678,", "s2,1e-3,,1.995", "s3,,,"]
 
 
 def test_chain_does_all_three(study, tmp_path):

@@ -10,18 +10,21 @@ import pytest
 from genoloom.functions.vectors import unpack
 from genoloom.jobs import loading
 from genoloom.operators.filtering import top_variants
+from genoloom.plans.staging import HEADROOM_SETTING
 from genoloom.queries.catalog import all_queries
 from genoloom.queries.cohort import anova_per_variant
 from genoloom.queries.files import export_filtered_genotypes
-from genoloom.sources import call_files
+from genoloom.sources import call_files, matrix_csv, raw_files
+from genoloom.sources.batches import add_batch, read_batches
 from genoloom.sources.matrix_csv import read_chromosome_csvs, read_matrix_csv, write_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
 from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csv, read_pvalue_csvs
 from genoloom.sources.storage import replace_table
 from genoloom.sources.tables import Tables
-from genoloom.sources.versioned import VersionedTable
 from tests import awkward
-from tests.support import frame, rows_of, settings, write_tables
+from tests.support import frame, plan_of, rows_of, settings, write_tables
+
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -59,7 +62,7 @@ def test_matrix_csv_as_other_tools_write_it(spark, folder, name):
 def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
     width = 160_000
     lines = [",".join(["", *(f"v{place}" for place in range(width))]), *(f"s{n}" + f",{n}" * width for n in range(3))]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
+    with settings(spark, {SPLIT_SETTING: 200_000}):
         matrix = read_matrix_csv(spark, write(folder / "wide.csv", "\n".join(lines)))
         assert matrix.columns.count() == width
         assert rows_of(unpacked(matrix), "sample_id", "dosages") == [(f"s{n}", [n] * width) for n in range(3)]
@@ -111,14 +114,20 @@ def test_an_id_with_a_line_break_is_never_written(spark, tmp_path, query, sample
         all_queries()[query](spark, write_tables(tmp_path, tables)).collect()
 
 
-def test_written_chromosomes_are_plain_csv_and_read_back_unchanged(spark, awkward_tables, folder):
+def test_written_chromosomes_are_plain_csv_and_read_back_unchanged(spark, awkward_tables, folder, monkeypatch):
+    for name, size in {"PART_CELLS": 1, "MIN_PART_LINES": 3, "_IDS_PER_SEGMENT": 2}.items():
+        monkeypatch.setattr(matrix_csv, name, size)
     matrix = Tables(spark, awkward_tables).matrix
-    template = write_chromosome_csvs(matrix, str(folder / "out"))
-    for part in (folder / "out" / "chrom=1").glob("part-*"):
+    # Without headroom, collecting or sharing a header would fail.
+    with settings(spark, {HEADROOM_SETTING: 0}):
+        template = write_chromosome_csvs(matrix, str(folder / "out"))
+    parts = list((folder / "out" / "chrom=1").glob("part-*"))
+    assert len(parts) > 1
+    for part in parts:
         assert next(csv.reader(part.read_text().splitlines())) == ["", *awkward.HEADERS[1]]
     again = read_chromosome_csvs(spark, template)
     assert rows_of(unpacked(again)) == rows_of(matrix.rows)
-    assert rows_of(again.columns) == rows_of(matrix.columns.where("chrom != 7"))
+    assert rows_of(again.columns) == rows_of(matrix.columns)
 
 
 def test_p_value_columns_are_resolved_in_each_file(spark, folder, caplog):
@@ -201,9 +210,8 @@ def test_lines_keep_their_order_across_splits_and_gzip_members(spark, folder, mo
     write(folder / "deeper" / "a.vcf", text)
     (folder / "b.vcf.gz").write_bytes(gzip.compress(text[:9000].encode()) + gzip.compress(text[9000:].encode()))
     write(folder / "c.VCF", text)
-    monkeypatch.setattr(call_files, "SPLIT_BYTES", 1009)
-    monkeypatch.setattr(call_files, "BLOCK_BYTES", 300)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
+    monkeypatch.setattr(raw_files, "BLOCK_BYTES", 300)
+    with settings(spark, {SPLIT_SETTING: 1009, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
         numbered = rows_of(numbered_lines(spark, folder))
         uploads, unnumbered = call_files.read_call_folder(spark, str(folder))
         ordered = rows_of(unnumbered.where("damaged is null").drop("damaged"))
@@ -228,11 +236,25 @@ def test_undecodable_bytes_are_dropped(spark, folder, name):
     assert read == [(number, line.decode(errors="ignore")) for number, line in enumerate(lines, 1)]
 
 
-def test_a_byte_order_mark_and_a_line_longer_than_a_split_are_read_as_they_are(spark, folder, monkeypatch):
-    monkeypatch.setattr(call_files, "SPLIT_BYTES", 10)
-    lines = ["\N{BOM}#CHROM", "x" * 35, "", "last"]
+@pytest.mark.parametrize("mark", ["\N{BOM}", ""])
+def test_a_byte_order_mark_and_a_line_longer_than_a_split_are_read_as_they_are(spark, folder, mark):
+    lines = [f"{mark}#CHROM", "x" * 35, "", "\N{BOM}a\rb\r", "last"]
     write(folder / "a.vcf", "\n".join(lines))
-    assert rows_of(numbered_lines(spark, folder / "a.vcf"), "line_no", "line_text") == list(enumerate(lines, 1))
+    with settings(spark, {SPLIT_SETTING: 10}):
+        assert rows_of(numbered_lines(spark, folder / "a.vcf"), "line_no", "line_text") == list(enumerate(lines, 1))
+
+
+def test_every_file_is_read_once_and_the_ordinary_ones_by_spark(spark, folder):
+    ordinary = [f"a{character}41.vcf" for character in " !\"#$%&'()*+,-.;<=>?@[\\]^_`{|}~"] + ["k=v/a.vcf"]
+    odd = ["_a.vcf", ".a.vcf", "_k=v.vcf", "a:b.vcf", "a:b/c.vcf", "é.vcf", "é\xa0.vcf", "_spark_metadata/0.vcf"]
+    odd += ["a\tb.vcf", "a._COPYING_/b.vcf", "b.vcf.gz"]
+    texts = {**{name: name for name in ordinary + odd}, "marked.vcf": "\N{BOM}marked"}
+    for name, text in texts.items():
+        write(folder / name, text)
+    uploads, lines = call_files.read_call_folder(spark, str(folder))
+    assert "FileScan text" in plan_of(lines)
+    found = rows_of(lines.join(uploads, "upload_id", "full"), "line_text", "file_name", "as_text")
+    assert found == sorted((text, name.rpartition("/")[2], name in ordinary) for name, text in texts.items())
 
 
 def test_a_damaged_file_is_reported_and_never_loaded_in_part(spark, folder, caplog):
@@ -274,18 +296,14 @@ def test_an_interrupted_replacement_leaves_the_earlier_table(spark, folder):
     assert replace_table(spark.range(5), str(folder), "table").count() == 5
 
 
-def test_versions_count_once_and_only_when_finished(spark, folder):
-    schema = "key string, n bigint"
-
-    def add_up(rows):
-        return rows.groupBy("key").sum("n").toDF("key", "n")
-
-    table = VersionedTable(spark, str(folder), schema, add_up, max_live_versions=2)
-    assert rows_of(table.read()) == []
-    for version in range(5):
-        for _ in range(2):
-            table.apply(frame(spark, schema, [("all", 1), (f"v{version}", 1)]), version)
-            assert rows_of(table.read()) == [("all", version + 1), *((f"v{n}", 1) for n in range(version + 1))]
+def test_batches_count_once_and_only_when_finished(spark, folder):
+    path = str(folder / "table")
+    assert rows_of(read_batches(spark, path, "id bigint")) == []
+    add_batch(spark.range(2), path, 0)
+    with pytest.raises(FileExistsError):
+        add_batch(spark.range(5), path, 0)
     with pytest.raises(Exception, match="interrupted"):
-        table.apply(spark.range(9).selectExpr("'all' as key", "if(id = 8, raise_error('interrupted'), id) as n"), 5)
-    assert rows_of(table.read())[0] == ("all", 5)
+        add_batch(spark.range(9).selectExpr("if(id = 8, raise_error('interrupted'), id) as id"), path, 1)
+    assert rows_of(read_batches(spark, path, "id bigint")) == [(0, 0), (1, 0)]
+    add_batch(spark.range(1), path, 1)
+    assert pq.read_table(path).to_pydict() == {"id": [0, 1, 0], "batch_id": [0, 0, 1]}
