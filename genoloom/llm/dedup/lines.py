@@ -1,4 +1,4 @@
-"""Removing runs of lines that the corpus repeats, found by content-defined chunking and by every pair of lines."""
+"""Removing runs of lines that the corpus repeats, found by content-defined chunking."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ class Chunking:
 
     window: int = 2
     reach: int = 1
-    passes: int = 4
+    passes: int = 2
 
     def __post_init__(self) -> None:
         if min(self.window, self.reach, self.passes) < 1:
@@ -69,8 +69,9 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of `docs`, its text without the runs of two or more lines that occurred earlier, and `removed_lines`.
 
-    A repeated run need not begin or end at a cut, so every two consecutive lines count as a chunk too. These pairs
-    cover any run wherever it stands, and `chunking` cannot change the result. A line that repeats alone stays.
+    Repeated chunks go first; they make up `chunk_lines` of those. A repeated run need not begin or end at a cut,
+    though. So what lies outside the removed chunks is then compared two consecutive lines at a time, which takes the
+    `pair_lines`: short runs, and the edges of long ones. A line that repeats alone stays.
 
     Earlier means a smaller doc_id (nulls last), or higher up in the same text, so the first occurrence of every
     line stays. Hashes only nominate chunks; one goes only if its bytes equal an earlier chunk's, apart from the
@@ -81,40 +82,46 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     that share an id are ordered by a hash of the text. Other columns pass through, and no rows give no rows.
     """
     texts = docs.select(row_key().alias("key"), "text")
-    suspects = stage(_suspects(texts, chunking), "line-suspects")
-    later = F.coalesce(F.array_except("spans", "firsts"), "spans")
-    removals = suspects.join(_first_occurrences(texts, suspects), "key", "left").select("key", later.alias("spans"))
-    removals = stage(removals.where(F.size("spans") > 0), "line-removals")
+    hashes = F.transform(_lines("text"), lambda line: F.xxhash64(_without_final_breaks(line)))
+    hashed, n_lines = stage(texts.select("key", hashes.alias("hashes")), "line-hashes"), F.size("hashes")
+    chunks = hashed.where(n_lines > chunking.reach).withColumn("spans", chunking.spans(F.col("hashes")))
+    chunks = _later_copies(texts, chunks).withColumnRenamed("spans", "chunks")
+
+    inside = F.flatten(F.transform("chunks", lambda span: _pairs(_first(span), _length(span))))
+    outside = F.array_except(_pairs(F.lit(1), n_lines), F.coalesce(inside, F.array()))
+    pairs = lookup_join(hashed.where(n_lines > 1), chunks, ["key"], "left").withColumn("spans", outside)
+    pairs = _later_copies(texts, pairs).withColumnRenamed("spans", "pairs")
 
-    rows = docs.drop("removed_lines").select(F.struct("*").alias("row"), row_key().alias("key"))
-    numbers = F.transform("spans", lambda span: F.sequence(_first(span), _first(span) + _length(span) - 1))
-    rows = lookup_join(rows, removals, ["key"], "left").withColumn("gone", F.array_distinct(F.flatten(numbers)))
+    counts = ["removed_lines", "chunk_lines", "pair_lines"]
+    rows = docs.drop(*counts).select(F.struct("*").alias("row"), row_key().alias("key"))
+    rows = lookup_join(rows, stage(chunks.join(pairs, "key", "full"), "line-removals"), ["key"], "left")
+    rows = rows.withColumn("in_chunks", _line_numbers("chunks"))
+    rows = rows.withColumn("gone", F.array_union("in_chunks", _line_numbers("pairs")))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "gone")
         return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
 
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(let(_lines("row.text"), rest))
-    removed = F.coalesce(F.array_size("gone"), F.lit(0)).alias("removed_lines")
-    return rows.select(F.col("row").withField("text", text).alias("row"), removed).select("row.*", "removed_lines")
+    text = F.when(F.size("gone") == 0, F.col("row.text")).otherwise(let(_lines("row.text"), rest))
+    sizes = F.size("gone"), F.size("in_chunks"), F.size("gone") - F.size("in_chunks")
+    return rows.select(F.col("row").withField("text", text), *sizes).toDF("row", *counts).select("row.*", *counts)
 
 
-def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document, the `spans` of its chunks whose fingerprint occurs more than once. No text is shuffled."""
+def _later_copies(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per document, those of its candidate `spans` whose bytes an earlier candidate has.
 
-    def fingerprinted(hashes: Column) -> Column:
-        def chunk(span: Column) -> Column:
-            return F.struct(span.alias("span"), F.xxhash64(_take(hashes, span)).alias("fingerprint"))
+    Fingerprints over the lines' `hashes` are counted first, so only the text of those that repeat is shuffled.
+    """
 
-        n_lines = F.size(hashes)
-        pairs = _pairs(n_lines)
-        spans = F.when(n_lines > chunking.reach, F.array_union(chunking.spans(hashes), pairs)).otherwise(pairs)
-        return F.when(n_lines > 1, F.transform(spans, chunk))
+    def fingerprinted(span: Column) -> Column:
+        return F.struct(span.alias("span"), F.xxhash64(_take(F.col("hashes"), span)).alias("fingerprint"))
 
-    hashes = F.transform(_lines("text"), lambda line: F.xxhash64(_without_final_breaks(line)))
-    chunks = stage(texts.select("key", F.inline(let(hashes, fingerprinted))), "line-chunks")
-    repeated = with_summary(chunks, "fingerprint", "key", F.count("*").alias("n"), having="n > 1")
-    return repeated.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    spans = stage(candidates.select("key", F.inline(F.transform("spans", fingerprinted))), "line-spans")
+    repeated = with_summary(spans, "fingerprint", "key", F.count("*").alias("n"), having="n > 1")
+    suspects = stage(repeated.groupBy("key").agg(F.collect_set("span").alias("spans")), "line-suspects")
+    later = F.coalesce(F.array_except("spans", "firsts"), "spans")
+    copies = suspects.join(_first_occurrences(texts, suspects), "key", "left").select("key", later.alias("spans"))
+    return stage(copies.where(F.size("spans") > 0), "line-copies")
 
 
 def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -154,8 +161,13 @@ def _take(values: Column, span: Column) -> Column:
     return F.slice(values, _first(span), _length(span))
 
 
-def _pairs(n_lines: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), n_lines - 1), lambda first: first * 2**32 + 2)
+def _pairs(first: Column, n_lines: Column) -> Column:
+    return F.transform(F.sequence(first, first + n_lines - 2), lambda line: line * 2**32 + 2)
+
+
+def _line_numbers(spans: str) -> Column:
+    numbers = F.transform(spans, lambda span: F.sequence(_first(span), _first(span) + _length(span) - 1))
+    return F.coalesce(F.array_distinct(F.flatten(numbers)), F.array())
 
 
 def _between(cuts: Column) -> Column:

@@ -61,9 +61,11 @@ def test_removal_equals_a_plain_pass_over_the_chunks_and_all_short_runs(spark, b
     ]
     docs = documents(spark, [(key, "\n".join(own)) for key, own in enumerate(pages)][::-1]).repartition(4)
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
-        result = [row[1:] for row in rows_of(remove_repeated_chunks(docs), "doc_id", "text", "removed_lines")]
-    spans = [{*chunks, *runs} for chunks, runs in zip(spans_of(spark, pages, Chunking()), short_runs(pages))]
-    assert result == plain_removal(pages, spans)
+        rows = sorted(remove_repeated_chunks(docs).collect())
+    result, chunked = [(row.text, row.removed_lines) for row in rows], spans_of(spark, pages, Chunking())
+    assert result == plain_removal(pages, [{*chunks, *runs} for chunks, runs in zip(chunked, short_runs(pages))])
+    assert [row.chunk_lines for row in rows] == [removed for _, removed in plain_removal(pages, chunked)]
+    assert all(row.chunk_lines + row.pair_lines == row.removed_lines for row in rows)
     left = Counter(line for text, _ in result for line in text.split("\n") if line)
     assert set(left) == {line for own in pages for line in own} and left[passages[3][6]] == 1
 
@@ -83,6 +85,13 @@ def test_a_repeated_run_goes_at_every_position_and_a_lone_line_stays(spark, chun
     assert result == plain_removal(pages, short_runs(pages))
 
 
+def test_chunks_remove_a_shifted_passage_and_leave_only_its_edges_to_the_pairs(spark):
+    pages = [page(f"above{key}", key + 1) + page("passage", 100) + page(f"below{key}", 3) for key in range(4)]
+    result = remove_repeated_chunks(documents(spark, [(key, "\n".join(own)) for key, own in enumerate(pages)]))
+    first, *later = rows_of(result, "doc_id", "removed_lines", "chunk_lines")
+    assert first == (0, 0, 0) and all(removed == 100 and by_chunks >= 90 for _, removed, by_chunks in later)
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     def with_colliding_hashes(rows, *rest, summarize=lines.with_summary, **named):
         return summarize(rows.withColumn("fingerprint", F.lit(0)), *rest, **named)
