@@ -6,6 +6,9 @@ from left to right into a trellis with one survivor per position, the last piece
 A unigram model's best path has the highest sum of scores. A byte-pair model's scores are merge priorities, and
 summing them would give ids that the model never emits. Its best path is the one that holds the highest-priority
 merge in which two paths differ, and that too can be decided edge by edge.
+
+Every word is folded in stretches of its characters, and only the tail of the trellis is carried from one to the next.
+A stretch that recurs in a word, as in one letter repeated without end, has its edges found and kept once.
 """
 
 from __future__ import annotations
@@ -15,133 +18,179 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genoloom.llm.support.frames import let
 from genoloom.llm.tokens.piece_model import PieceModel
-from genoloom.plans.shaping import constant
+from genoloom.plans.shaping import computed_once, constant
 from genoloom.plans.staging import local_frame
 
 # Spark interprets a fold step by step, which is far cheaper on numbers than on structs. So an edge has a `code`:
 # its end times _END, plus its label times _LABEL, plus its size. The label is _FIRST_PIECE plus the piece's place
 # in the model's list, or the code point of a character that the model lacks.
 _LABEL, _END, _FIRST_PIECE = 2**10, 2**32, 0x110000
-_STRETCH = 256
-_FOLDED_AT_ONCE = 512
+_STRETCH = 128
+_PARTS_AT_ONCE = 64
 _STRAY_PENALTY = 10.0
 
+Step = Callable[[Column, Column], Column]
+
 
 def segment_words(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
     """(`keys`, ids) for each non-empty, normalized `word`, which `keys` must identify.
 
     If `words` is partitioned by some of the keys, nothing is shuffled.
     """
-    lattices = _edges(words, keys, model).groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    start = F.lit(0).cast("bigint").alias("code")
+    route = F.first("route", ignorenulls=True).alias("route")
+    by_stretch = _edges(words, keys, model).groupBy(*keys, "place")
+    by_stretch = by_stretch.agg(F.sort_array(F.collect_list("code")).alias("edges"), route)
+    lattices = by_stretch.groupBy(*keys).agg(F.collect_list(F.struct("place", "edges")).alias("found"), route)
+    lattices = computed_once(lattices, edges=F.sort_array("found")["edges"])
+
+    def edges_of(stretch: Column) -> Column:
+        edges = F.col("edges")[F.col("route")[stretch]]
+        return F.transform(edges, lambda code: code + stretch * (_STRETCH * _END))
+
+    start, stretches = F.lit(0).cast("bigint").alias("code"), F.sequence(F.lit(0), F.size("route") - 1)
     if model.merges:
-        trellis = _fold_onto_stack(F.col("edges"), F.array(start), _advance_by_priority, (model.longest + 1) ** 2)
+        step, depth = _advance_by_priority(model), (model.longest + 1) ** 2
+        trellis = _fold_onto_stack(stretches, edges_of, start, step, depth, _survivors)
     else:
-        origin = F.array(F.struct(start, F.lit(0.0).alias("total")))
-        trellis = _fold_onto_stack(F.col("edges"), origin, _advance_by_sum, model.longest + 1)["code"]
-    path = _fold_onto_stack(F.col("trellis"), F.array(F.col("trellis")[0]), _trace_back, 1)
-    paths = lattices.select(*keys, trellis.alias("trellis")).select(*keys, path.alias("path"))
+        origin = F.struct(start, F.lit(0.0).alias("total"))
+        trellis = _fold_onto_stack(stretches, edges_of, origin, _advance_by_sum(model), model.longest + 1)
+        trellis = F.transform(trellis, lambda part: part["code"])
+    path = _fold_onto_stack(F.col("trellis"), lambda part: part, F.col("trellis")[0][0], _trace_back, 1)
+    paths = lattices.select(*keys, trellis.alias("trellis")).select(*keys, F.flatten(path).alias("path"))
     piece_ids = constant(model.pieces["id"].to_pylist(), "array<int>")
 
     def ids_of(code: Column) -> Column:
-        label = (code % _END / _LABEL).cast("int")
-        fallback = F.transform(_utf8_bytes(label), lambda byte: byte + model.first_byte_id)
-        return F.when(label >= _FIRST_PIECE, F.array(piece_ids[label - _FIRST_PIECE])).otherwise(fallback)
+        fallback = F.transform(_utf8_bytes(_piece(code) + _FIRST_PIECE), lambda byte: byte + model.first_byte_id)
+        return F.when(_piece(code) >= 0, F.array(piece_ids[_piece(code)])).otherwise(fallback)
 
     return paths.select(*keys, F.flatten(F.transform("path", ids_of)).alias("ids"))
 
 
-def _piece_frame(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """For each piece ending at 0: its code, its two parts', and the last at their join that has its priority."""
-    pieces = model.pieces
-    sizes = pc.utf8_length(pieces["piece"]).cast(pa.int64())
-    codes = pc.add((_FIRST_PIECE + np.arange(len(pieces))) * _LABEL, sizes)
-    to_join = pc.multiply(sizes.take(pieces["right"]), _END)
-    columns = {
-        "piece": pieces["piece"],
-        "score": pieces["score"],
-        "code": codes,
-        "left": pc.subtract(codes.take(pieces["left"]), to_join),
-        "right": codes.take(pieces["right"]),
-        "last_tied": pc.subtract(codes.take(pieces["last_tied"]), to_join),
-    }
-    schema = "piece string, score double, code bigint, left bigint, right bigint, last_tied bigint"
-    return local_frame(spark, pa.table(columns), schema)
+def _size(code: Column) -> Column:
+    return code.bitwiseAND(_LABEL - 1).cast("int")
 
 
-def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
-    """One row per substring that is a piece, and per character that is none."""
+def _piece(code: Column) -> Column:
+    """The place of an edge's piece in the model's list; negative for a character that the model lacks."""
+    return F.shiftright(code.bitwiseAND(_END - 1), _LABEL.bit_length() - 1).cast("int") - _FIRST_PIECE
 
-    # Finding a character takes a scan from the string's start, so a long word is cut into overlapping stretches.
-    def stretch(offset: Column) -> Column:
-        text = F.substring("word", offset + 1, _STRETCH + model.longest)
-        return F.struct(offset.alias("offset"), text.alias("stretch"))
 
-    offsets = F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))
-    rows = words.select(*keys, F.inline(F.transform(offsets, stretch))).withColumn("length", F.length("stretch"))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.least("length", F.lit(_STRETCH)) - 1)))
-    room = F.least(F.col("length") - F.col("start"), F.lit(model.longest))
-    rows = rows.withColumn("size", F.explode(F.sequence(F.lit(1), room)))
-    rows = rows.withColumn("piece", F.substring("stretch", F.col("start") + 1, F.col("size")))
+def _codes(model: PieceModel) -> np.ndarray:
+    """The code of each piece if it ended at 0."""
+    return (_FIRST_PIECE + np.arange(len(model.pieces))) * _LABEL + np.asarray(pc.utf8_length(model.pieces["piece"]))
 
-    # The size of a model file is checked when it is read.
-    matches = rows.join(F.broadcast(_piece_frame(words.sparkSession, model)), "piece", "left")
-    end = (F.col("offset") + F.col("start") + F.col("size")) * _END
-    if model.merges:
-        details = [(end + F.col(name)).alias(name) for name in ("left", "right", "last_tied")]
-    else:
-        stray_score = pc.min(model.pieces["score"]).as_py() - _STRAY_PENALTY
-        details = ["size", F.coalesce("score", F.lit(stray_score)).alias("score")]
-    edge = F.struct((end + F.coalesce("code", F.ascii("piece") * _LABEL + 1)).alias("code"), *details)
-    return matches.where("code IS NOT NULL OR size = 1").select(*keys, edge.alias("edge"))
 
+def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
+    """One `code` per substring that is a piece, and per character that is none, by the stretch that it ends in.
+
+    `place` numbers a word's distinct stretches. The word's first edge also has its `route` through them.
+    """
+
+    def with_lead(text: Column, at: Column) -> Column:
+        return F.concat(F.right(F.col("cut")[at], F.lit(model.longest)), text)
 
-def _fold_onto_stack(items: Column, stack: Column, step: Callable[[Column, Column], Column], depth: int) -> Column:
-    """`aggregate` for a step that touches only the first `depth` entries of an array.
+    rows = words.select(*keys, F.regexp_extract_all("word", F.lit(f"(?s).{{1,{_STRETCH}}}"), 0).alias("cut"))
+    rows = rows.withColumn("later", F.transform(F.slice("cut", 2, F.size("cut")), with_lead))
+    rows = rows.withColumn("distinct", F.array_distinct("later"))
+    route = F.array_prepend(F.transform("later", lambda text: F.array_position("distinct", text).cast("int")), 0)
+    rows = rows.select(*keys, route.alias("route"), F.array_prepend("distinct", F.col("cut")[0]).alias("texts"))
+    rows = rows.select(*keys, "route", F.posexplode_outer("texts").alias("place", "text"))
+    rows = rows.withColumn("lead", F.when(F.col("place") > 0, model.longest).otherwise(0))
+    rows = rows.withColumn("stop", F.explode(F.sequence(F.col("lead") + 1, F.length("text"))))
+    rows = rows.withColumn("size", F.explode(F.sequence(F.lit(1), F.least("stop", F.lit(model.longest)))))
+    rows = rows.withColumn("piece", F.substring("text", F.col("stop") - F.col("size") + 1, F.col("size")))
 
-    Each step copies its state. Setting the rest of the stack aside for many steps keeps a long word affordable.
+    # The size of a model file is checked when it is read.
+    pieces = pa.table({"piece": model.pieces["piece"], "code": _codes(model)})
+    pieces = local_frame(words.sparkSession, pieces, "piece string, code bigint")
+    matches = rows.join(F.broadcast(pieces), "piece", "left")
+    code = (F.col("stop") - F.col("lead")) * _END + F.coalesce("code", F.ascii("piece") * _LABEL + 1)
+    route = F.when(F.col("stop") == 1, F.col("route")).alias("route")
+    return matches.where("code IS NOT NULL OR size = 1").select(*keys, "place", code.alias("code"), route)
+
+
+def _fold_onto_stack(
+    parts: Column,
+    items_of: Callable[[Column], Column],
+    first: Column,
+    step: Step,
+    depth: int,
+    worth_keeping: Callable[[Column], Column] = lambda entries: entries,
+) -> Column:
+    """`aggregate` over the items of all `parts`, for a step that touches only the first `depth` entries of an array.
+
+    Each step copies its state, so the rest of the stack is set aside after each part, and what was set aside is in turn
+    left out of the state for many parts at a time. The stack is returned in those parts.
     """
 
-    def fold_some(parts: Column, first: Column) -> Column:
+    def fold_part(stack: Column, part: Column) -> Column:
         def split(top: Column) -> Column:
-            rest = F.slice(parts, 2, F.size(parts))
-            return F.concat(F.array(F.slice(top, 1, depth), F.slice(top, depth + 1, F.size(top))), rest)
+            aside = worth_keeping(F.slice(top, depth + 1, F.size(top)))
+            return F.concat(F.array(F.slice(top, 1, depth), aside), F.slice(stack, 2, F.size(stack)))
+
+        return F.aggregate(items_of(part), stack[0], step, split)
 
-        return F.aggregate(F.slice(items, first, _FOLDED_AT_ONCE), parts[0], step, split)
+    def fold_some(stack: Column, start: Column) -> Column:
+        folded = F.aggregate(F.slice(parts, start, _PARTS_AT_ONCE), F.array(stack[0]), fold_part)
+        return F.concat(folded, F.slice(stack, 2, F.size(stack)))
 
-    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE))
-    in_parts = F.flatten(F.aggregate(firsts, F.array(stack), fold_some))
-    return F.when(F.size(items) <= _FOLDED_AT_ONCE, F.aggregate(items, stack, step)).otherwise(in_parts)
+    return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(_PARTS_AT_ONCE)), F.array(F.array(first)), fold_some)
 
 
-def _advance_by_sum(trellis: Column, edge: Column) -> Column:
-    """One unigram step. `trellis[k]` is the survivor k positions back, with its whole path's score.
+def _advance_by_sum(model: PieceModel) -> Step:
+    """The unigram step. `trellis[k]` is the survivor k positions back, with its whole path's score.
 
     Edges come by end and then by size, so a single character opens each position, and a longer piece wins a tie.
     """
+    scores = model.pieces["score"].to_pylist()
 
-    def after(back: Column | int) -> Column:
-        return F.struct(edge["code"].alias("code"), (trellis[back]["total"] + edge["score"]).alias("total"))
+    def advance(trellis: Column, code: Column) -> Column:
+        def place(edge: Column) -> Column:
+            improved = F.array_prepend(F.slice(trellis, 2, F.size(trellis)), edge)
+            opened = F.when(_size(code) == 1, F.array_prepend(trellis, edge))
+            return opened.when(edge["total"] >= trellis[0]["total"], improved).otherwise(trellis)
 
-    is_better = after(edge["size"])["total"] >= trellis[0]["total"]
-    improved = F.array_prepend(F.slice(trellis, 2, F.size(trellis)), after(edge["size"]))
-    return F.when(edge["size"] == 1, F.array_prepend(trellis, after(0))).when(is_better, improved).otherwise(trellis)
+        score = F.coalesce(F.get(constant(scores, "array<double>"), _piece(code)), F.lit(min(scores) - _STRAY_PENALTY))
+        before = trellis[F.when(_size(code) == 1, 0).otherwise(_size(code))]["total"]
+        return let(F.struct(code.alias("code"), (before + score).alias("total")), place)
 
+    return advance
 
-def _advance_by_priority(trellis: Column, edge: Column) -> Column:
-    """One byte-pair step. `trellis` lists every edge that has led at its end, latest first, so survivors come first.
+
+def _advance_by_priority(model: PieceModel) -> Step:
+    """The byte-pair step. `trellis` lists every edge that has led at its end, latest first, so survivors come first.
 
     Edges come by end and then by priority, and a single character opens each position. A merge takes the lead if
     its right part is the present leader, and its left part led at the join and was not displaced there by a merge
     of at least its own priority.
     """
-    displacer = F.get(trellis, F.array_position(trellis, edge["left"]).cast("int") - 2)
-    is_better = edge["right"].isNull() | ((trellis[0] == edge["right"]) & (displacer > edge["last_tied"]))
-    return F.when(is_better, F.array_prepend(trellis, edge["code"])).otherwise(trellis)
+    codes = _codes(model)
+    left, right, last_tied = (codes[model.pieces[name].fill_null(0)] for name in ("left", "right", "last_tied"))
+    to_join = right % _LABEL * _END
+
+    def advance(trellis: Column, code: Column) -> Column:
+        def related(others: np.ndarray) -> Column:
+            return code + constant((others - codes).tolist(), "array<bigint>")[_piece(code)]
+
+        displacer = F.get(trellis, F.array_position(trellis, related(left - to_join)).cast("int") - 2)
+        is_better = (_size(code) == 1) | ((trellis[0] == related(right)) & (displacer > related(last_tied - to_join)))
+        return F.when(is_better, F.array_prepend(trellis, code)).otherwise(trellis)
+
+    return advance
+
+
+def _survivors(codes: Column) -> Column:
+    """The first of the edges with each end."""
+
+    def firsts(own: Column) -> Column:
+        return F.filter(own, lambda code, at: (at == 0) | (F.shiftright(own[at - 1], 32) != F.shiftright(code, 32)))
+
+    return let(codes, firsts)
 
 
 def _trace_back(path: Column, code: Column) -> Column:

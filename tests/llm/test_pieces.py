@@ -11,7 +11,7 @@ from genoloom.llm import queries
 from genoloom.llm.support.vocabularies import vocabulary_path
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import PieceModel
-from genoloom.llm.tokens.pieces import MAX_LATTICE_WORD, decode_pieces, encode_pieces
+from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 from tests.support import frame, plan_of, rows_of
 
@@ -35,7 +35,7 @@ def hard_texts(model):
     alphabets = ("a", "ab", "e s", "-=", "   x", "ino")
     runs = ["".join(chance.choices(letters, k=40)) for letters in alphabets for _ in range(30)]
     spaces = [" " * count + "a" for count in range(40)]
-    endless = ["a" * 3001, "in" * MAX_LATTICE_WORD, "x" + " " * (MAX_LATTICE_WORD + 5)]
+    endless = ["a" * 3001, "in" * 2**15, "x" + " " * (2**15 + 5)]
     return [*ODD_TEXTS, *glued, *runs, *spaces, *endless, prose(5000, 1).replace(" ", ""), prose(50_000, 2)]
 
 
@@ -62,7 +62,14 @@ def test_unigram_ids_equal_the_librarys(spark, model, tmp_path):
     assert_same_ids(spark, edited(model, tmp_path, as_unigram))
 
 
-def test_the_lattice_is_one_join_and_one_aggregate_without_python(spark, model):
+def test_a_word_of_a_million_characters_goes_through_the_lattice(spark, model):
+    word = "".join(random.Random(0).choices("ino", k=700_001)) + "a" * 300_000
+    words = frame(spark, "number int, word string", [(1, f" {word}")]).repartition(1)
+    segmented = segment_words(words, ["number"], model)
+    assert segmented.toArrow()["ids"].to_pylist() == [SentencePieceProcessor(model_proto=model.definition).encode(word)]
+
+
+def test_the_lattice_is_one_join_without_python_or_a_shuffle(spark, model):
     words = frame(spark, "number int, word string", [(1, " lattice")]).repartition("number")
     plan = plan_of(segment_words(words, ["number"], model))
     assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan and "Python" not in plan
