@@ -44,7 +44,7 @@ def top_k(
     A query gets fewer than `k` hits only if there are fewer candidates; an empty table gives none. Rows with a
     null id, list or entry, or with lists of unequal length, take no part. A repeated query counts once, queries
     that share an id share a ranking, and repeated corpus rows are separate candidates. Other columns are ignored.
-    Fails rather than overflows if a row's squared norm exceeds 2^62.
+    Fails rather than overflows if the norms of a query and a row multiply to 2^63.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -99,8 +99,6 @@ class _InvertedLists:
         firsts = np.flatnonzero((np.diff(terms, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0))
         terms, rows, weights = terms[firsts], rows[firsts], np.add.reduceat(weights, firsts)
         largest_square = np.bincount(rows, weights.astype(np.float64) ** 2).max(initial=0)
-        if largest_square > 2**62:
-            raise OverflowError("A row's weights are too large for 64-bit scores.")
         terms, starts = np.unique(terms, return_index=True)
         return cls(terms, np.append(starts, len(rows)), rows, weights, largest_square)
 
@@ -112,7 +110,10 @@ class _InvertedLists:
 def _accumulate(queries: _InvertedLists, corpus: _InvertedLists, n_queries: int, n_rows: int) -> np.ndarray:
     """One dense array of scores per query. Each term's postings are scattered for all the queries at once."""
     # By the Cauchy-Schwarz inequality no partial sum exceeds the product of the two norms.
-    dtype = np.int32 if queries.largest_square * corpus.largest_square < 2**60 else np.int64
+    bound = np.sqrt(queries.largest_square * corpus.largest_square)
+    if bound >= 2**63:
+        raise OverflowError("The weights are too large for 64-bit scores.")
+    dtype = np.int32 if bound < 2**30 else np.int64
     scores = np.zeros((n_rows, n_queries), dtype)
     places = np.searchsorted(corpus.terms, queries.terms)
     for term in np.flatnonzero(places < np.searchsorted(corpus.terms, queries.terms, "right")):

@@ -54,6 +54,7 @@ def test_empty_tables_and_rows_without_terms(spark):
 
 def test_scores_never_overflow_silently(spark):
     huge = frame(spark, SPARSE, [(1, [1], [2**40])])
+    assert rows_of(top_k(frame(spark, SPARSE, [(2, [1], [2**22])]), huge, 1)) == [(2, 1, 1, 2**62)]
     with pytest.raises(Exception, match="too large"):
         top_k(huge, huge, 1).collect()
 
