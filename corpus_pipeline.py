@@ -23,15 +23,17 @@ from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.llm.tokens.pieces import encode_pieces
 from genoloom.session import build_session
 
-# Every stage drops any other column, and turns an empty table into an empty one.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Spark names a file by its task and its place among that task's files.
+_PART_NAME = r"^part-(\d+)-.*-c(\d+)\."
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted on the folder's labelled ones, does not call toxic.
 
-    Only the whole text decides, so repeated rows stay or go together. Null and empty texts stay, and so does
-    everything if there are no labels to learn from.
+    Only the whole text decides, however long, so repeated rows stay or go together; a score of exactly 0.5 goes. Null
+    and empty texts stay, and so does everything if there are no labels to learn from. Other columns are dropped, and
+    no rows give no rows.
     """
     model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     scored = model.score(docs.select(DOCUMENT_COLUMNS))
@@ -41,8 +43,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the chunks of lines that an earlier document has, and recount n_chars where text was cut.
 
-    A document that loses all its lines goes. Texts that were null or empty stay, and repeated rows are left to the
-    next stage.
+    A document that loses all its lines goes. Texts that were null or empty stay, and very long ones are chunked
+    whole. The smaller doc_id is the earlier, null last, and repeated rows are left to the next stage. Other columns are
+    dropped, and no rows give no rows.
     """
     cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS)).where("removed_lines = 0 OR text != ''")
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -52,7 +55,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies, null ids last.
 
-    Repeated rows are kept once. Texts without words are in no group and stay.
+    Repeated rows are kept once. Null texts and texts without words are in no group and stay, and very long ones are
+    compared whole. Other columns are dropped, and no rows give no rows.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
@@ -60,7 +64,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, and sort them into training order.
 
-    A null source is weighted like any other. Texts without words add nothing to a mix and go.
+    A null source is weighted like any other. Null texts and texts without words add nothing to a mix and go, and a
+    very long one is taken whole or not at all. Repeated rows each count, and ties in the order are settled alike in
+    every run. Other columns are dropped, and no rows give no rows.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     mixed = mix_sources(docs, cycling_schedule(docs), budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS)
@@ -70,16 +76,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece `ids`: null for null, and none for an empty text.
 
-    Encoding regroups the rows, so `mix_file` and `mix_row` record the training order. Rows that were not read from
-    Parquet files have no file and are numbered as they come.
+    Encoding regroups the rows, so the numbers `mix_part` and `mix_row` record the training order. Rows that were not
+    read from Spark's Parquet parts have no part. Very long texts are encoded whole and repeated rows are all kept.
+    Other columns are dropped, and no rows give no rows.
     """
     try:
         stored = docs.metadataColumn("_metadata")
-        placed = docs.withColumns({"mix_file": stored["file_name"], "mix_row": stored["row_index"]})
+        task, file = (F.regexp_extract(stored["file_name"], _PART_NAME, group).try_cast("bigint") for group in (1, 2))
+        placed = docs.withColumns({"mix_part": task * 2**32 + file, "mix_row": stored["row_index"]})
     except AnalysisException:
-        placed = docs.withColumns({"mix_file": F.lit(None).cast("string"), "mix_row": F.monotonically_increasing_id()})
+        placed = docs.withColumns({"mix_part": F.lit(None).cast("bigint"), "mix_row": F.monotonically_increasing_id()})
     model = PieceModel.load(vocabulary_path(PIECE_FILE))
-    encoded = encode_pieces(placed.select(*DOCUMENT_COLUMNS, "mix_file", "mix_row"), model)
+    encoded = encode_pieces(placed.select(*DOCUMENT_COLUMNS, "mix_part", "mix_row"), model)
     return encoded.withColumn("n_tokens", F.array_size("ids"))
 
 
