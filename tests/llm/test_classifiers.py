@@ -1,18 +1,23 @@
 """The quality and toxicity classifiers: their arithmetic, held-out accuracy, and odd rows."""
 
+import math
+import string
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from genoloom.llm import queries
 from genoloom.llm.filters.fitting import SampleBound, labelled_sample
-from genoloom.llm.filters.quality import FactorizationMachine, Features, QualityModel
-from genoloom.llm.filters.toxicity import ToxicityModel
+from genoloom.llm.filters.quality import LEVELS, WORD_BUCKETS, FactorizationMachine, Features, QualityModel
+from genoloom.llm.filters.toxicity import BUCKETS, ToxicityModel
+from genoloom.llm.support.arrays import scramble
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -39,6 +44,55 @@ def test_the_linear_time_identity_equals_the_sum_over_pairs():
     np.testing.assert_allclose(margins, [plain(entries[:4]), plain([]), plain(entries[4:])])
 
 
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "Buy NOW!! buy now buy now buy now #1?", prose(300, 0)])
+def test_a_texts_features_in_a_batch_equal_a_plain_count(text):
+    batch = Features.of(pa.array(["a b c", text, "b c d"]), pa.array([["x"]] * 3))
+    own = slice(batch.lengths[0], -batch.lengths[2])
+    data = (text or "").encode()
+    words = [word.decode().lower() for word in data.split()]
+    n, counts = max(len(words), 1), Counter(xxh3_64_intdigest(word.encode()) % WORD_BUCKETS for word in words)
+    triples = list(zip(words, words[1:], words[2:]))
+    kinds = [string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~"]
+    statistics = [math.sqrt(sum(chr(byte) in kind for byte in data) / max(len(data), 1)) for kind in kinds] + [
+        math.log1p(len(words)) / 12,
+        math.log1p(sum(map(len, words)) / n) / 4,
+        sum(len(word) <= 3 for word in words) / n,
+        len(counts) / n,
+        math.sqrt((max(counts.values(), default=1) - 1) / n),
+        math.sqrt((len(triples) - len(set(triples))) / n),
+    ]
+    frequencies = [math.sqrt(counts[bucket] / n) for bucket in sorted(counts)]
+    np.testing.assert_allclose(batch.values[own], [*frequencies, *statistics, *[1] * 14], rtol=1e-6)
+    buckets, numbers, levels, _ = np.split(batch.indices[own], len(counts) + np.array([0, 13, 26]))
+    assert buckets.tolist() == sorted(counts)
+    assert (levels - numbers - 1).tolist() == [min(int(value * LEVELS), LEVELS - 1) for value in statistics]
+
+
+def test_the_folded_scorer_equals_averaged_embeddings_under_a_softmax():
+    random = np.random.default_rng(0)
+    model = ToxicityModel(random.normal(0, 0.1, (BUCKETS, 4)), random.normal(size=(2, 4)), np.array([0.4, -0.3]), 5)
+
+    def embedding(word):
+        buckets = [xxh3_64_intdigest(f"<{word}>".encode())]
+        marked = np.array([[ord(character)] for character in f"<{word}>"], np.uint64)
+        for start in range(len(marked)):
+            state = scramble(marked[start])
+            for size, character in enumerate(marked[start + 1 : start + 6], 2):
+                state = scramble(state + character)
+                buckets += state.tolist() * (size >= 3)
+        return sum(model.embeddings[bucket % BUCKETS] for bucket in buckets)
+
+    def plain(text):
+        words = (word.decode().lower().strip(string.punctuation) for word in (text or "").encode().split())
+        vectors = [embedding(word) for word, _ in groupby(words)]
+        means = [sum(vectors[start : start + 5], np.zeros(4)) / 5 for start in range(max(len(vectors) - 4, 1))]
+        odds = np.exp(np.array(means) @ model.weights.T + model.bias)
+        return max(odds[:, 1] / odds.sum(axis=1))
+
+    texts = [*ODD_TEXTS, "So, so SO! what", prose(60, 0)]
+    np.testing.assert_allclose(model.scorer()(pa.array(texts)), list(map(plain, texts)), atol=1e-4)
+
+
 def test_the_factors_learn_what_no_linear_model_can():
     rows = Features(np.array([0, 2, 0, 3, 1, 2, 1, 3] * 8), np.ones(64), np.full(32, 2))
     either = np.array([0, 1, 1, 0] * 8)

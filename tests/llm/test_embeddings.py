@@ -102,3 +102,14 @@ def test_the_query_finds_the_links_of_the_supplied_embeddings(spark, small_table
     units = e8.unit_rows(np.array(vectors))
     expected = list(zip(ids, (units @ units.T >= 0.95).sum(axis=1) - 1))
     assert rows_of(queries.embedding_duplicates(spark, small_tables), "vec_id", "n_links") == expected
+
+
+def test_the_query_finds_links_that_are_planted_among_the_supplied_embeddings(spark, small_tables, tmp_path):
+    supplied = rows_of(queries.read_table(spark, small_tables, "embeddings"), "embedding")
+    units, random = e8.unit_rows(np.array(supplied)[:, 0]), np.random.default_rng(3)
+    units = np.vstack([units, *(turned(units[:40], cosine, random) for cosine in (0.999, 0.97, 0.94))])
+    frame(spark, VECTORS, list(enumerate(units.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    close = units @ units.T >= 0.95
+    expected = classes(range(len(units)), lambda one, other: close[one, other])
+    assert [row[1:3] for row in rows_of(queries.embedding_duplicates(spark, str(tmp_path)))] == expected
+    assert sum(n_links for n_links, _ in expected) >= 240
