@@ -37,6 +37,7 @@ MAX_NAMED_FILES = 1_000_000
 LINES_PER_STAGED_FILE = 500_000
 LINES_PER_SEGMENT = 4096
 KEPT_NAME_LENGTH = 40
+_BYTES_PER_ENTRY = 64
 # Paths that Spark hides or cannot open. Whether it can open a name beyond ASCII depends on the machine's locale.
 _ODD_PATH = r"/[._]|\._COPYING_(/|$)|[^ -9;-~]"
 
@@ -128,16 +129,17 @@ def read_lines(uploads: DataFrame, folder: str | None = None) -> DataFrame:
     spark = uploads.sparkSession
     whole = uploads.where(is_call_file(F.col("file_name")) & ~F.col("as_text"))
     is_plain = F.col("file_name").endswith(".vcf")
-    n_whole, n_plain, n_bytes = whole.agg(F.count("*"), F.count_if(is_plain), F.zeroifnull(F.sum("size"))).first()
+    listed_plain = F.sum(F.when(is_plain, F.octet_length("uri") + _BYTES_PER_ENTRY))
+    n_whole, n_bytes, listed_bytes = whole.agg(F.count("*"), F.zeroifnull(F.sum("size")), listed_plain).first()
     n_tasks = min(max(n_whole, 1), max(shuffle_tasks(spark), n_bytes // TASK_BYTES))
     lines = whole.select("uri").repartition(n_tasks, "uri").mapInArrow(read_whole, RAW_LINES)
     lines = lines.withColumns({"split": F.lit(0).cast("bigint"), "line": F.col("line").cast("string")})
 
     if folder:
         scanned = _scan_text(spark, [_as_pattern(absolute_uri(spark, folder))])
-        if n_plain:
-            twice = whole.where(is_plain).select("upload_id")
-            scanned = lookup_join(scanned, twice, ["upload_id"], "left_anti", salt_by=["split"])
+        if listed_bytes:
+            done, key = whole.where(is_plain).select("upload_id"), ["upload_id"]
+            scanned = lookup_join(scanned, done, key, "left_anti", salt_by=["split"], lookup_bytes=listed_bytes)
         lines = lines.unionByName(scanned, allowMissingColumns=True)
     elif uris := collect_bounded(uploads.where("as_text").select("uri"), MAX_NAMED_FILES, "files")["uri"].to_pylist():
         scanned = _scan_text(spark, [literal_path(unquote(uri)) for uri in uris])
@@ -170,7 +172,7 @@ def numbered(rows: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
         splits = materialize(splits.withColumn("upload_id", F.col("uri")))
     else:
         splits = materialize(splits.join(uploads.select("uri", "upload_id"), "uri"))
-    size = F.sum(F.octet_length(F.concat("uri", "upload_id")) + 64)
+    size = F.sum(F.octet_length(F.concat("uri", "upload_id")) + _BYTES_PER_ENTRY)
     n_damaged, example, n_bytes = splits.agg(F.count("cut"), F.min(F.when(F.col("cut"), F.col("uri"))), size).first()
     if n_damaged:
         log.warning("Leaving out %d damaged files, among them %s.", n_damaged, example)
