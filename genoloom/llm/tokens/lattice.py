@@ -6,11 +6,15 @@ from left to right into a trellis with one survivor per position, the last piece
 A unigram model's best path has the highest sum of scores. A byte-pair model's scores are merge priorities, and
 summing them would give ids that the model never emits. Its best path is the one that holds the highest-priority
 merge in which two paths differ, and that too can be decided edge by edge.
+
+A word is folded a stretch of its characters at a time, and only the tail of the trellis is carried to the next. A
+stretch that recurs in a word, as in one letter repeated without end, has its edges found and kept once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoloom.llm.support.frames import let
 from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.plans.shaping import constant
 from genoloom.plans.staging import local_frame
@@ -26,9 +31,14 @@ from genoloom.plans.staging import local_frame
 # its end times _END, plus its label times _LABEL, plus its size. The label is _FIRST_PIECE plus the piece's place
 # in the model's list, or the code point of a character that the model lacks.
 _LABEL, _END, _FIRST_PIECE = 2**10, 2**32, 0x110000
-_STRETCH = 256
-_FOLDED_AT_ONCE = 512
+_STRETCH = 128
+_TRACED_AT_ONCE = 512
+_PARTS_AT_ONCE = 96
 _STRAY_PENALTY = 10.0
+_RELATED_CODES = ("left", "right", "last_tied")
+
+Step = Callable[[Column, Column], Column]
+Rule = Callable[[Column], Column]
 
 
 def segment_words(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
@@ -37,14 +47,17 @@ def segment_words(words: DataFrame, keys: Sequence[str], model: PieceModel) -> D
     If `words` is partitioned by some of the keys, nothing is shuffled.
     """
     lattices = _edges(words, keys, model).groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    start = F.lit(0).cast("bigint").alias("code")
+    start, reach = F.lit(0).cast("bigint").alias("code"), model.longest + 1
+
+    def within_reach(leaders: Column) -> Column:
+        return F.size(F.filter(leaders, lambda code: code > leaders[0] - reach * _END))
+
     if model.merges:
-        trellis = _fold_onto_stack(F.col("edges"), F.array(start), _advance_by_priority, (model.longest + 1) ** 2)
+        trellis = _trellis(start, _advance_by_priority, within_reach, ["code", *_RELATED_CODES])
     else:
-        origin = F.array(F.struct(start, F.lit(0.0).alias("total")))
-        trellis = _fold_onto_stack(F.col("edges"), origin, _advance_by_sum, model.longest + 1)["code"]
-    path = _fold_onto_stack(F.col("trellis"), F.array(F.col("trellis")[0]), _trace_back, 1)
-    paths = lattices.select(*keys, trellis.alias("trellis")).select(*keys, path.alias("path"))
+        origin = F.struct(start, F.lit(0.0).alias("total"))
+        trellis = _trellis(origin, _advance_by_sum, lambda survivors: F.lit(reach), ["code"])["code"]
+    paths = lattices.select(*keys, trellis.alias("trellis")).select(*keys, _best_path(F.col("trellis")).alias("path"))
     piece_ids = constant(model.pieces["id"].to_pylist(), "array<int>")
 
     def ids_of(code: Column) -> Column:
@@ -73,49 +86,112 @@ def _piece_frame(spark: SparkSession, model: PieceModel) -> DataFrame:
     return local_frame(spark, pa.table(columns), schema)
 
 
-def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
-    """One row per substring that is a piece, and per character that is none."""
+def _stretches(word: Column, lead: int) -> Column:
+    """A word's distinct stretches as (place, stretch, route); all but the first begin with the `lead` before them.
+
+    The first has the word's route, which lists the places of its stretches in order. A lone stretch needs none.
+    """
+
+    def entry(text: Column, place: Column, route: Column) -> Column:
+        return F.struct(place.alias("place"), text.alias("stretch"), route.cast("array<int>").alias("route"))
 
-    # Finding a character takes a scan from the string's start, so a long word is cut into overlapping stretches.
-    def stretch(offset: Column) -> Column:
-        text = F.substring("word", offset + 1, _STRETCH + model.longest)
-        return F.struct(offset.alias("offset"), text.alias("stretch"))
+    def with_leads(cuts: Column) -> Column:
+        return F.transform(cuts, lambda text, at: F.concat_ws("", F.right(F.get(cuts, at - 1), F.lit(lead)), text))
 
-    offsets = F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))
-    rows = words.select(*keys, F.inline(F.transform(offsets, stretch))).withColumn("length", F.length("stretch"))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.least("length", F.lit(_STRETCH)) - 1)))
-    room = F.least(F.col("length") - F.col("start"), F.lit(model.longest))
-    rows = rows.withColumn("size", F.explode(F.sequence(F.lit(1), room)))
-    rows = rows.withColumn("piece", F.substring("stretch", F.col("start") + 1, F.col("size")))
+    def listed_once(texts: Column) -> Column:
+        def entries(later: Column) -> Column:
+            route = F.transform(texts, lambda text, at: F.when(at > 0, F.array_position(later, text)).otherwise(0))
+            distinct = F.array_prepend(later, texts[0])
+            return F.transform(distinct, lambda text, at: entry(text, at, F.when(at == 0, route)))
+
+        return let(F.array_distinct(F.slice(texts, 2, F.size(texts))), entries)
+
+    # Finding a character takes a scan from the string's start, so all cuts are made in one scan.
+    cuts = F.regexp_extract_all(word, F.lit(f"(?s).{{1,{_STRETCH}}}"), 0)
+    alone = F.array(entry(word, F.lit(0), F.lit(None)))
+    return F.when(F.length(word) <= _STRETCH, alone).otherwise(let(let(cuts, with_leads), listed_once))
+
+
+def _edges(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
+    """One row per substring that is a piece, and per character that is none. A word's first has its `route`.
+
+    An edge belongs to the stretch that it ends in, and its end counts as if the distinct stretches lay in a row.
+    """
+    rows = words.select(*keys, F.inline_outer(_stretches(F.col("word"), model.longest)))
+    rows = rows.withColumn("lead", F.when(F.col("place") > 0, model.longest).otherwise(0))
+    rows = rows.withColumn("stop", F.explode(F.sequence(F.col("lead") + 1, F.length("stretch"))))
+    rows = rows.withColumn("size", F.explode(F.sequence(F.lit(1), F.least("stop", F.lit(model.longest)))))
+    rows = rows.withColumn("piece", F.substring("stretch", F.col("stop") - F.col("size") + 1, F.col("size")))
 
     # The size of a model file is checked when it is read.
     matches = rows.join(F.broadcast(_piece_frame(words.sparkSession, model)), "piece", "left")
-    end = (F.col("offset") + F.col("start") + F.col("size")) * _END
+    end = (F.col("place") * _STRETCH + F.col("stop") - F.col("lead")) * _END
     if model.merges:
-        details = [(end + F.col(name)).alias(name) for name in ("left", "right", "last_tied")]
+        details = [(end + F.col(name)).alias(name) for name in _RELATED_CODES]
     else:
         stray_score = pc.min(model.pieces["score"]).as_py() - _STRAY_PENALTY
         details = ["size", F.coalesce("score", F.lit(stray_score)).alias("score")]
-    edge = F.struct((end + F.coalesce("code", F.ascii("piece") * _LABEL + 1)).alias("code"), *details)
+    route = F.when(F.col("stop") == 1, F.col("route")).alias("route")
+    edge = F.struct((end + F.coalesce("code", F.ascii("piece") * _LABEL + 1)).alias("code"), *details, route)
     return matches.where("code IS NOT NULL OR size = 1").select(*keys, edge.alias("edge"))
 
 
-def _fold_onto_stack(items: Column, stack: Column, step: Callable[[Column, Column], Column], depth: int) -> Column:
-    """`aggregate` for a step that touches only the first `depth` entries of an array.
+def _trellis(origin: Column, step: Step, depth: Rule, codes: Sequence[str]) -> Column:
+    """Fold a word's `edges` along its route. An edge's `codes` are moved to where its stretch lies in the word."""
+    edges, route, stack = F.col("edges"), F.col("edges")[0]["route"], F.array(origin)
 
-    Each step copies its state. Setting the rest of the stack aside for many steps keeps a long word affordable.
+    def opens_stretch(at: Column) -> Column:
+        code = edges[at]["code"]
+        return (F.shiftright(code, 32) % _STRETCH == 1) & (code % _LABEL == 1)
+
+    def along_route(firsts: Column) -> Column:
+        def edges_of(turn: Column) -> Column:
+            def moved(at: Column) -> Column:
+                edge, distance = edges[at], (turn - route[turn]) * (_STRETCH * _END)
+                return reduce(lambda result, name: result.withField(name, edge[name] + distance), codes, edge)
+
+            return F.transform(F.sequence(firsts[route[turn]], firsts[route[turn] + 1] - 1), moved)
+
+        return _fold_in_parts(_places(route), edges_of, stack, step, depth)
+
+    firsts = F.array_append(F.filter(_places(edges), opens_stretch), F.size(edges))
+    return F.when(route.isNull(), F.aggregate(edges, stack, step)).otherwise(let(firsts, along_route))
+
+
+def _best_path(trellis: Column) -> Column:
+    """The codes of the best path's edges, in the word's order."""
+
+    def codes_from(first: Column) -> Column:
+        last = F.least(first + _TRACED_AT_ONCE, F.size(trellis)) - 1
+        return F.transform(F.sequence(first, last), lambda at: trellis[at])
+
+    path = F.array(trellis[0])
+    in_parts = _fold_in_parts(_places(trellis, _TRACED_AT_ONCE), codes_from, path, _trace_back, lambda steps: F.lit(1))
+    return F.when(F.size(trellis) <= _TRACED_AT_ONCE, F.aggregate(trellis, path, _trace_back)).otherwise(in_parts)
+
+
+def _places(items: Column, every: int = 1) -> Column:
+    return F.sequence(F.lit(0), F.size(items) - 1, F.lit(every))
+
+
+def _fold_in_parts(parts: Column, items_of: Rule, stack: Column, step: Step, depth: Rule) -> Column:
+    """`aggregate` over the items of all `parts`, for a step that touches only the first `depth(stack)` entries.
+
+    Each step copies its whole state. So the rest of the stack is set aside after each part, and what was set aside is
+    in turn left out of the state for many parts at a time.
     """
 
-    def fold_some(parts: Column, first: Column) -> Column:
-        def split(top: Column) -> Column:
-            rest = F.slice(parts, 2, F.size(parts))
-            return F.concat(F.array(F.slice(top, 1, depth), F.slice(top, depth + 1, F.size(top))), rest)
+    def split(top: Column) -> Column:
+        return let(depth(top), lambda size: F.array(F.slice(top, 1, size), F.slice(top, size + 1, F.size(top))))
+
+    def fold_part(layers: Column, part: Column) -> Column:
+        return F.concat(F.aggregate(items_of(part), layers[0], step, split), F.slice(layers, 2, F.size(layers)))
 
-        return F.aggregate(F.slice(items, first, _FOLDED_AT_ONCE), parts[0], step, split)
+    def fold_some(layers: Column, first: Column) -> Column:
+        folded = F.aggregate(F.slice(parts, first + 1, _PARTS_AT_ONCE), F.array(layers[0]), fold_part)
+        return F.concat(folded, F.slice(layers, 2, F.size(layers)))
 
-    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_FOLDED_AT_ONCE))
-    in_parts = F.flatten(F.aggregate(firsts, F.array(stack), fold_some))
-    return F.when(F.size(items) <= _FOLDED_AT_ONCE, F.aggregate(items, stack, step)).otherwise(in_parts)
+    return F.flatten(F.aggregate(_places(parts, _PARTS_AT_ONCE), F.array(stack), fold_some))
 
 
 def _advance_by_sum(trellis: Column, edge: Column) -> Column:

@@ -7,8 +7,6 @@ and the shards put their documents together from the answers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,23 +27,20 @@ from genoloom.llm.support.arrays import (
 from genoloom.llm.support.frames import broadcast_with_code, carry, count_shards
 from genoloom.llm.support.parcels import PARCELS, Route, address_of, deal, unpack
 from genoloom.llm.tokens.lattice import segment_words
-from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel, without_normalizer
+from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel
 
-# A word's edges meet in one row, at about a kilobyte per character. Beyond this many bytes, which only freaks such
-# as one letter repeated without end reach, the library's own encoder stands in and gives the same ids.
-MAX_LATTICE_WORD = 2**15
 _SLICE = 2**20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 * 2**20) -> DataFrame:
     """Every row of `docs` with `ids` in place of its text: those that the SentencePiece library gives, with no markers.
 
-    A null text gives null and an empty one an empty list. Texts and words of any length are encoded whole. Among
-    merges of equal priority the leftmost goes first. Repeated rows are all kept, other columns pass through, and
-    no rows give no rows. The order of the rows is not kept.
+    A null text gives null and an empty one an empty list. Very long texts and words are encoded whole; one unbroken
+    word takes a few hundred bytes of a task's heap per character. Among merges of equal priority the leftmost goes
+    first. Repeated rows are all kept, other columns pass through, and no rows give no rows. The order of the rows is
+    not kept.
     """
     definition = docs.sparkSession.sparkContext.broadcast(model.definition)
-    for_words = docs.sparkSession.sparkContext.broadcast(without_normalizer(model.definition))
     separable = model.separable_bytes()
     n_shards = n_buckets = count_shards(docs, shard_bytes)
     route = Route.among(n_shards)
@@ -61,8 +56,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
     def answer(parcels: pa.Table, segmented: pa.Table) -> pa.Table:
         asked, shards = unpack(parcels)
         words = asked["word"].combine_chunks().dictionary_encode()
-        known = [segmented.select(["number", "ids"]), *_oversized_words(words.dictionary, for_words.value)]
-        ids = pa.concat_tables(known).sort_by("number").select(["ids"])
+        ids = segmented.sort_by("number").select(["ids"])
         return route.send(ids.take(words.indices), shards, address_of(parcels))
 
     def assemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
@@ -134,17 +128,8 @@ def _asking_order(words: pa.StringArray, n_buckets: int) -> tuple[np.ndarray, np
 def _distinct_words(parcels: pa.Table) -> pa.Table:
     """A bucket's words for the lattice, numbered by their first occurrence among all that were asked for."""
     words = pc.unique(unpack(parcels)[0]["word"])
-    numbers = np.flatnonzero(byte_lengths(words) <= MAX_LATTICE_WORD).astype(np.int32)
-    bucket = np.full_like(numbers, address_of(parcels))
-    return pa.table({"destination": bucket, "number": numbers, "word": words.take(numbers)})
-
-
-def _oversized_words(words: pa.StringArray, definition: bytes) -> Iterator[pa.Table]:
-    numbers = np.flatnonzero(byte_lengths(words) > MAX_LATTICE_WORD).astype(np.int32)
-    if len(numbers):
-        processor = SentencePieceProcessor(model_proto=definition)
-        ids = pa.array((processor.encode(word.as_py()) for word in words.take(numbers)), pa.list_(pa.int32()))
-        yield pa.table({"number": numbers, "ids": ids})
+    numbers = np.arange(len(words), dtype=np.int32)
+    return pa.table({"destination": np.full_like(numbers, address_of(parcels)), "number": numbers, "word": words})
 
 
 class _Decoder:

@@ -11,7 +11,7 @@ from genoloom.llm import queries
 from genoloom.llm.support.vocabularies import vocabulary_path
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import PieceModel
-from genoloom.llm.tokens.pieces import MAX_LATTICE_WORD, decode_pieces, encode_pieces
+from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 from tests.support import frame, plan_of, rows_of
 
@@ -35,7 +35,8 @@ def hard_texts(model):
     alphabets = ("a", "ab", "e s", "-=", "   x", "ino")
     runs = ["".join(chance.choices(letters, k=40)) for letters in alphabets for _ in range(30)]
     spaces = [" " * count + "a" for count in range(40)]
-    endless = ["a" * 3001, "in" * MAX_LATTICE_WORD, "x" + " " * (MAX_LATTICE_WORD + 5)]
+    endless = ["a" * 3001, "in" * 2**15, "x" + " " * (2**15 + 5), "ino" * 700]
+    endless += [letter * count for letter in "a -" for count in (126, 127, 128, 129, 239, 240, 255, 256, 257)]
     return [*ODD_TEXTS, *glued, *runs, *spaces, *endless, prose(5000, 1).replace(" ", ""), prose(50_000, 2)]
 
 
@@ -62,10 +63,10 @@ def test_unigram_ids_equal_the_librarys(spark, model, tmp_path):
     assert_same_ids(spark, edited(model, tmp_path, as_unigram))
 
 
-def test_the_lattice_itself_agrees_with_the_library_on_a_word_that_is_left_to_the_library(spark, model):
-    word = "".join(random.Random(0).choices("ino", k=MAX_LATTICE_WORD)) + "a" * 3001
-    segmented = segment_words(frame(spark, "number int, word string", [(1, f" {word}")]), ["number"], model)
-    assert segmented.first().ids == SentencePieceProcessor(model_proto=model.definition).encode(word)
+def test_a_word_of_a_million_characters_gets_the_librarys_ids(spark, model):
+    word = "".join(random.Random(0).choices("ino", k=400_001)) + "a" * 600_000
+    encoded = encode_pieces(documents(spark, [(1, word)]), model)
+    assert encoded.toArrow()["ids"].to_pylist() == [SentencePieceProcessor(model_proto=model.definition).encode(word)]
 
 
 def test_the_lattice_is_one_join_and_one_aggregate_without_python(spark, model):
