@@ -58,7 +58,7 @@ def _training_settings(options: Options) -> training.TrainingSettings:
     forest = ForestSettings(
         options.trees, options.max_depth, options.min_split, options.min_leaf, options.seed, options.max_train_rows
     )
-    return training.TrainingSettings(features, forest)
+    return training.TrainingSettings(features, forest, options.call_within)
 
 
 def _scoring_settings(options: Options) -> scoring.ScoringSettings:
@@ -111,8 +111,9 @@ def _drain(spark: SparkSession, options: Options) -> None:
 
 def _chain(spark: SparkSession, options: Options) -> None:
     """Filter, train and score in one run."""
+    inputs = options.matrices, options.pvalues, _pvalue_columns(options)
     chain.filter_train_and_score(
-        *filtering.read_filter_inputs(spark, options.matrices, options.pvalues, _pvalue_columns(options)),
+        *filtering.read_filter_inputs(spark, *inputs, call_within=options.call_within),
         read_panel_tsv(spark, options.panel),
         *read_call_folder(spark, options.calls),
         options.output,
@@ -130,7 +131,7 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _load_matrix(spark: SparkSession, options: Options) -> None:
     """Store per-chromosome matrix CSV files as a long Parquet table."""
-    loading.load_matrix(spark, options.matrices, options.output)
+    loading.load_matrix(spark, options.matrices, options.output, options.call_within)
 
 
 def _load_pvalues(spark: SparkSession, options: Options) -> None:
@@ -147,7 +148,7 @@ def _import(spark: SparkSession, options: Options) -> None:
     """Add delivered files to a folder of tables for the ready-made queries."""
     tables = Tables(spark, options.output)
     if options.matrices:
-        importing.import_matrix(tables, options.matrices)
+        importing.import_matrix(tables, options.matrices, options.call_within)
     if options.pvalues:
         importing.import_pvalues(tables, options.pvalues, _pvalue_columns(options))
     if options.panel:
@@ -181,6 +182,11 @@ def _add_single_file_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--single-file", action="store_true", help="write one CSV file instead of a folder of parts")
 
 
+def _add_estimate_option(parser: argparse.ArgumentParser) -> None:
+    meaning = "round an estimated dosage this close to a whole number, and take any other as missing; 0.5 rounds all"
+    parser.add_argument("--call-within", type=float, help=meaning)
+
+
 def _add_training_options(parser: argparse.ArgumentParser) -> None:
     sizes = [
         ("--variants", FeatureSettings.n_variants, "variants kept by chi-square"),
@@ -230,19 +236,19 @@ _JOBS = {
     "merge": (_merge, ["calls"], [_add_merge_option]),
     "filter": (_filter, ["matrix", "pvalues"], [_add_filter_options, _add_single_file_option]),
     "combine": (_combine, ["matrices", "pvalues"], [_add_filter_options, _add_single_file_option]),
-    "train": (_train, ["matrix", "panel"], [_add_training_options]),
+    "train": (_train, ["matrix", "panel"], [_add_estimate_option, _add_training_options]),
     "score": (_score, ["calls", "model"], [_add_scoring_options, _add_name_option]),
     "watch": (_watch, ["calls", "model"], [_add_scoring_options, _add_name_option]),
     "drain": (_drain, ["calls", "model"], [_add_scoring_options, _add_name_option]),
     "chain": (
         _chain,
         ["matrices", "pvalues", "panel", "calls"],
-        [_add_filter_options, _add_training_options, _add_scoring_options],
+        [_add_filter_options, _add_estimate_option, _add_training_options, _add_scoring_options],
     ),
-    "load-matrix": (_load_matrix, ["matrices"], []),
+    "load-matrix": (_load_matrix, ["matrices"], [_add_estimate_option]),
     "load-pvalues": (_load_pvalues, ["pvalues"], [_add_pvalue_options]),
     "load-calls": (_load_calls, ["calls"], []),
-    "import": (_import, [], [_add_delivery_options, _add_pvalue_options]),
+    "import": (_import, [], [_add_delivery_options, _add_pvalue_options, _add_estimate_option]),
 }
 _IMPORTED_TABLES = {
     "matrices": ["matrix_columns", "matrix_rows"],

@@ -23,6 +23,8 @@ MISSING = -128
 # Spellings of a missing cell, in lower case.
 MISSING_CELLS = ("", ".", "<na>", "n/a", "na", "nan", "none", "null")
 CELLS_PER_BLOCK = 2**20
+# In binary, 1.1 lies a little more than 0.1 from 1.
+_ROUNDING_ERROR = 1e-12
 
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
@@ -108,15 +110,40 @@ def to_fields(vectors: pa.Array) -> pa.StringArray:
     return pc.replace_substring(_from_cells(pa.string(), padded, offsets * spellings.itemsize), "\0", "")
 
 
-def from_fields(fields: pa.Array, parse: Callable[[str], int]) -> pa.BinaryArray:
-    """The inverse of `to_fields`. `parse` is asked once for each spelling other than one digit."""
+def _numbers(spellings: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """CSV fields as bare text and as values: null and NaN where a cell is missing. Fails on any other word."""
+    bare = pc.utf8_trim(spellings, ',\t "')
+    numbers = pc.if_else(pc.is_in(pc.utf8_lower(bare), pa.array(MISSING_CELLS)), None, bare)
+    try:
+        return numbers, numbers.cast(pa.float64()).to_numpy(zero_copy_only=False)
+    except pa.ArrowInvalid as problem:
+        raise ValueError(f"A cell is not a dosage. {problem}") from None
+
+
+def hard_calls(dosages: np.ndarray, call_within: float | None = None) -> np.ndarray:
+    """Dosages as cells, NaN as a missing one.
+
+    An estimate within `call_within` of a whole number counts as that number, a half as the higher one. Any other is
+    too uncertain and counts as missing. Without `call_within`, a fraction is an error.
+    """
+    nearest = np.floor(dosages + 0.5)
+    if (too_large := np.abs(nearest) > 127).any():
+        raise ValueError(f"{dosages[too_large][0]} is not a dosage.")
+    distance = np.abs(dosages - nearest)
+    if call_within is None and (distance > 0).any():
+        raise ValueError(f"{dosages[distance > 0][0]} is not a dosage. To round estimates, set call_within.")
+    return np.where(distance <= (call_within or 0) + _ROUNDING_ERROR, nearest, MISSING).astype(np.int8)
+
+
+def from_fields(fields: pa.Array, call_within: float | None = None) -> pa.BinaryArray:
+    """The inverse of `to_fields`, with `hard_calls` for estimates. Each longer spelling is parsed once."""
     text, offsets = _to_cells(fields.cast(pa.binary()))
     bounds = np.append(np.flatnonzero(text == ord(",")), len(text))
     cells = text[bounds[1:] - 1] - ord("0")
     unusual = np.flatnonzero((np.diff(bounds) != 2) | (cells.view(np.uint8) > 9))
     spellings = _from_cells(pa.string(), text, bounds).take(unusual).dictionary_encode()
-    parsed = np.array([parse(field[1:]) for field in spellings.dictionary.to_pylist()], np.int8)
-    cells[unusual] = parsed[spellings.indices.to_numpy()]
+    _, dosages = _numbers(spellings.dictionary)
+    cells[unusual] = hard_calls(dosages, call_within)[spellings.indices.to_numpy()]
     return _from_cells(pa.binary(), cells, bounds.searchsorted(offsets))
 
 
@@ -128,12 +155,7 @@ def take_fields(fields: pa.Array, columns: np.ndarray) -> pa.StringArray:
     places = firsts[:-1, None] + columns
     places = pa.array(places.ravel(), mask=(places >= firsts[1:, None]).ravel())
     cells = _from_cells(pa.string(), text, bounds).take(places).fill_null(",").dictionary_encode()
-    bare = pc.utf8_trim(cells.dictionary, ',\t "')
-    numbers = pc.if_else(pc.is_in(pc.utf8_lower(bare), pa.array(MISSING_CELLS)), None, bare)
-    try:
-        numbers.cast(pa.float64())
-    except pa.ArrowInvalid as problem:
-        raise ValueError(f"A cell is not a dosage. {problem}") from None
+    numbers, _ = _numbers(cells.dictionary)
     spellings = pc.binary_join_element_wise(",", numbers.fill_null(""), "")
     text, offsets = _to_cells(spellings.take(cells.indices).cast(pa.binary()))
     return _from_cells(pa.string(), text, offsets[np.arange(len(fields) + 1) * len(columns)])

@@ -15,9 +15,9 @@ from genoloom.sources.pvalue_csv import PValueColumns, read_pvalue_csvs
 from genoloom.sources.tables import Tables
 
 
-def import_matrix(tables: Tables, template: str) -> None:
+def import_matrix(tables: Tables, template: str, call_within: float | None = None) -> None:
     """Add matrix_columns and matrix_rows, from per-chromosome wide CSV files."""
-    matrix = read_chromosome_csvs(tables.spark, template)
+    matrix = read_chromosome_csvs(tables.spark, template, call_within=call_within)
     tables.write("matrix_columns", matrix.columns)
     tables.write("matrix_rows", matrix.rows.withColumn("dosages", unpack("dosages")))
 

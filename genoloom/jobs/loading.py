@@ -28,9 +28,9 @@ FILTERED_TABLE = "filtered_genotypes"
 FILTERED_COLUMNS = ["sample_id", "column_idx", "chrom", "snp_id", "dosage"]
 
 
-def load_matrix(spark: SparkSession, template: str, path: str) -> DataFrame:
+def load_matrix(spark: SparkSession, template: str, path: str, call_within: float | None = None) -> DataFrame:
     """Store wide per-chromosome CSV files as one row per cell, split by chromosome."""
-    matrix = read_chromosome_csvs(spark, template)
+    matrix = read_chromosome_csvs(spark, template, call_within=call_within)
     rows = matrix.rows.withColumn("dosages", unpack("dosages"))
     return store(long_cells(rows, matrix.columns), path, "chrom")
 

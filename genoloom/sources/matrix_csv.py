@@ -3,8 +3,9 @@
 Such files have far more fields than a DataFrame can have columns, and their ids may repeat. They are
 therefore read and written as lines of text. A matrix is written as a folder of parts that each start with
 the header, so every part is a CSV file on its own, or on request as a single file. Dosages are read as packed
-vectors, which hold whole numbers only, or as text. A field with a line break is an error, and so is a line with
-more cells than its header. A sample must not have two lines for one chromosome.
+vectors, which hold whole numbers only, or as text. Given `call_within`, estimated dosages are packed as their
+`vectors.hard_calls`. A field with a line break is an error, and so is a line with more cells than its header. A sample
+must not have two lines for one chromosome.
 """
 
 from __future__ import annotations
@@ -147,18 +148,14 @@ def read_data_lines(spark: SparkSession, files: ChromosomeFiles) -> DataFrame:
     )
 
 
-def _parse_cell(text: str) -> int:
-    bare = text.strip().strip('"')
-    if bare.lower() in vectors.MISSING_CELLS:
-        return vectors.MISSING
-    number = float(bare)
-    if not number.is_integer() or abs(number) > 127:
-        raise ValueError(f"{text!r} is not a dosage.")
-    return int(number)
+def _packed_cells(call_within: float | None) -> Column:
+    if call_within is not None and not 0 <= call_within <= 0.5:
+        raise ValueError(f"call_within must lie between 0 and 0.5, not at {call_within}.")
 
+    def parse_fields(fields: pa.Array) -> pa.Array:
+        return vectors.from_fields(fields, call_within)
 
-def _parse_fields(fields: pa.Array) -> pa.Array:
-    return vectors.from_fields(fields, _parse_cell)
+    return vectors.map_batches(parse_fields, "fields", "binary")
 
 
 def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFrame:
@@ -169,8 +166,8 @@ def _header_columns(spark: SparkSession, header_lines: dict[int, str]) -> DataFr
     return local_frame(spark, pa.concat_tables(blocks), SCHEMAS["matrix_columns"])
 
 
-def _read(spark: SparkSession, files: ChromosomeFiles, as_text: bool) -> GenotypeMatrix:
-    cells = F.col("fields") if as_text else vectors.map_batches(_parse_fields, "fields", "binary")
+def _read(spark: SparkSession, files: ChromosomeFiles, as_text: bool, call_within: float | None) -> GenotypeMatrix:
+    cells = F.col("fields") if as_text else _packed_cells(call_within)
     n_cells = count_cells(F.col("dosages")) if as_text else F.octet_length("dosages")
     parsed = read_data_lines(spark, files).withColumn("dosages", cells)
     widths = {str(chrom): len(split_header(line)) - 1 for chrom, line in files.header_lines.items()}
@@ -182,14 +179,22 @@ def _read(spark: SparkSession, files: ChromosomeFiles, as_text: bool) -> Genotyp
 
 
 def read_matrix_csv(
-    spark: SparkSession, path: str, chrom: int = ALL_CHROMOSOMES, as_text: bool = False
+    spark: SparkSession,
+    path: str,
+    chrom: int = ALL_CHROMOSOMES,
+    as_text: bool = False,
+    call_within: float | None = None,
 ) -> GenotypeMatrix:
     """One wide CSV file, or folder of parts, as a matrix with the single block `chrom`."""
-    return _read(spark, ChromosomeFiles.single(spark, path, chrom), as_text)
+    return _read(spark, ChromosomeFiles.single(spark, path, chrom), as_text, call_within)
 
 
 def read_chromosome_csvs(
-    spark: SparkSession, template: str, chroms: Iterable[int] | None = None, as_text: bool = False
+    spark: SparkSession,
+    template: str,
+    chroms: Iterable[int] | None = None,
+    as_text: bool = False,
+    call_within: float | None = None,
 ) -> GenotypeMatrix:
     """The wide CSV files at `template`, with `{}` for the chromosome, as one matrix; by default all of them."""
-    return _read(spark, ChromosomeFiles.from_template(spark, template, chroms), as_text)
+    return _read(spark, ChromosomeFiles.from_template(spark, template, chroms), as_text, call_within)

@@ -190,6 +190,20 @@ def test_fractional_dosages_are_handed_over_unchanged_in_one_file(spark, tmp_pat
     assert [header, *sorted(lines)] == [',"b,""c",a,e', "s1,2,0.123456789012345678,", "s2,1e-3,,1.995", "s3,,,"]
 
 
+def test_estimated_dosages_train_the_same_model_as_their_calls(study, tmp_path):
+    calls = pd.read_csv(study / "matrix_chr1.csv", index_col=0)
+    noise = np.random.default_rng(0).uniform(-0.19, 0.19, calls.shape)
+    (calls + noise).clip(0, 2).fillna(1.4).to_csv(tmp_path / "estimates.csv")
+
+    def model_of(matrix, *options):
+        main(["train", str(matrix), f"{study}/panel.tsv", str(tmp_path / matrix.stem), *SMALL_MODEL, *options])
+        variants = pd.read_parquet(model_in(tmp_path / matrix.stem) / "model_variants.parquet")
+        return variants.sort_values("snp_idx", ignore_index=True)
+
+    estimated = model_of(tmp_path / "estimates.csv", "--call-within", "0.2")
+    pd.testing.assert_frame_equal(estimated, model_of(study / "matrix_chr1.csv"))
+
+
 def test_chain_does_all_three(study, tmp_path):
     inputs = [f"{study}/{name}" for name in ("matrix_chr{}.csv", "p_chr{}.csv", "panel.tsv", "calls")]
     command = ["chain", *inputs, str(tmp_path), "--top", "30", "--min-calls", "50", "--split-first", *SMALL_MODEL]

@@ -93,7 +93,7 @@ def test_packing_keeps_every_cell(lists, skipped, min_width):
     assert vectors.to_matrix(vectors.from_matrix(matrix)[1:], width).tolist() == padded[1:]
     fields = ["".join("," if cell is None else f",{cell}" for cell in row) for row in lists]
     assert vectors.to_fields(column).to_pylist() == fields
-    parsed = vectors.from_fields(vectors.to_fields(column)[1:], lambda text: int(text or vectors.MISSING))
+    parsed = vectors.from_fields(vectors.to_fields(column)[1:])
     assert parsed.equals(vectors.pack(column)[1:])
 
 

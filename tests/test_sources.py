@@ -68,6 +68,29 @@ def test_matrix_csv_far_wider_than_a_data_frame_and_than_a_split(spark, folder):
         assert rows_of(unpacked(matrix), "sample_id", "dosages") == [(f"s{n}", [n] * width) for n in range(3)]
 
 
+@pytest.mark.parametrize(
+    ("call_within", "dosages"),
+    [
+        (0, [None, None, None, None, None, None, None, 1, None, 2]),
+        (0.1, [0, 1, 1, None, None, 2, 0, 1, None, 2]),
+        (0.5, [0, 1, 1, 1, 1, 2, 0, 1, None, 2]),
+    ],
+)
+def test_estimates_near_a_whole_dosage_are_called_and_the_others_are_missing(spark, folder, call_within, dosages):
+    path = write(folder / "estimates.csv", ",v" * 10 + '\ns1,1e-3,0.9,1.1,1.101,.5,"1.95",-0.02,+1,NA,2\ns2')
+    matrix = read_matrix_csv(spark, path, call_within=call_within)
+    assert rows_of(unpacked(matrix), "sample_id", "dosages") == [("s1", dosages), ("s2", [])]
+
+
+@pytest.mark.parametrize("cell", ["inf", "127.5", "-128", "A/G"])
+def test_rounding_makes_no_dosage_of_what_is_none(spark, folder, cell):
+    path = write(folder / "estimates.csv", f",a\ns1,{cell}")
+    with pytest.raises(Exception, match="is not a dosage"):
+        read_matrix_csv(spark, path, call_within=0.5).rows.collect()
+    with pytest.raises(ValueError, match="between 0 and 0.5"):
+        read_matrix_csv(spark, path, call_within=0.6)
+
+
 def test_matrix_csv_errors(spark, folder, monkeypatch):
     monkeypatch.setattr("genoloom.sources.storage.MAX_HEADER_BYTES", 100_000)
     with pytest.raises(ValueError, match="does not end within"):
