@@ -6,7 +6,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +53,13 @@ def _rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
-def _set_aside(spark: SparkSession, folder: str, *names: str) -> None:
-    """Earlier outputs are never deleted, but kept beside their place under a hidden name."""
-    for name in names:
-        if exists(spark, f"{folder}/{name}"):
-            kept_at = f"{folder}/_{name}.replaced-{uuid.uuid4().hex}"
-            _rename(spark, f"{folder}/{name}", kept_at)
-            log.info("The earlier %s is kept at %s.", name, kept_at)
+def _rename_all(spark: SparkSession, new_paths: dict[str, str]) -> None:
+    """Rename paths in turn. If one fails or is interrupted, those before it are renamed back."""
+    with ExitStack() as undo:
+        for path, new_path in new_paths.items():
+            _rename(spark, path, new_path)
+            undo.callback(_rename, spark, new_path, path)
+        undo.pop_all()
 
 
 @contextmanager
@@ -93,14 +93,17 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
     """A draft folder to write the outputs `names` in. Once all are whole, they take the place of those in `folder`.
 
-    Until then readers see the earlier outputs, and a run that is interrupted leaves nothing in the next one's way.
+    Until then readers see the earlier outputs, and a run that is interrupted leaves nothing in the next one's way. If
+    one output cannot be moved in, all the earlier ones are put back. They are never deleted, but kept beside their
+    place under a hidden name.
     """
     with _draft_in(spark, folder) as draft:
         yield draft
-        _set_aside(spark, folder, *names)
-        for name in names:
-            if exists(spark, f"{draft}/{name}"):
-                _rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+        earlier, new = ([name for name in names if exists(spark, f"{place}/{name}")] for place in (folder, draft))
+        aside = {f"{folder}/{name}": f"{folder}/_{name}.replaced-{uuid.uuid4().hex}" for name in earlier}
+        _rename_all(spark, aside | {f"{draft}/{name}": f"{folder}/{name}" for name in new})
+        for path, kept_at in aside.items():
+            log.info("The earlier %s is kept at %s.", path, kept_at)
 
 
 def write_text_file(lines: DataFrame, path: str) -> None:

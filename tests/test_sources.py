@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import itertools
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from genoloom.plans.staging import HEADROOM_SETTING
 from genoloom.queries.catalog import all_queries
 from genoloom.queries.cohort import anova_per_variant
 from genoloom.queries.files import export_filtered_genotypes
-from genoloom.sources import call_files, matrix_csv, raw_files
+from genoloom.sources import call_files, matrix_csv, raw_files, storage
 from genoloom.sources.batches import add_batch, read_batches
 from genoloom.sources.matrix_csv import read_chromosome_csvs, read_matrix_csv, write_chromosome_csvs
 from genoloom.sources.panel_tsv import read_panel_tsv
@@ -319,6 +320,29 @@ def test_an_interrupted_replacement_leaves_the_earlier_table(spark, folder):
     assert replace_table(spark.range(5), str(folder), "table").count() == 5
 
 
+@pytest.mark.parametrize("failing_step", range(4))
+def test_outputs_that_belong_together_are_all_replaced_or_none(spark, tmp_path, monkeypatch, failing_step):
+    steps, rename = itertools.count(), storage._rename
+
+    def replace_both(text):
+        with storage.replacing(spark, str(tmp_path), "table", "documents") as draft:
+            for name in ("table", "documents"):
+                write(Path(draft, name), text)
+
+    def fail_once(spark, path, new_path):
+        if next(steps) == failing_step:
+            raise OSError("made-up failure")
+        rename(spark, path, new_path)
+
+    replace_both("earlier")
+    monkeypatch.setattr(storage, "_rename", fail_once)
+    with pytest.raises(OSError, match="made-up failure"):
+        replace_both("new")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"table": "earlier", "documents": "earlier"}
+    replace_both("new")
+    assert [path.read_text() for path in sorted(tmp_path.iterdir())] == ["earlier", "earlier", "new", "new"]
+
+
 def test_batches_count_once_and_only_when_finished(spark, folder):
     path = str(folder / "table")
     assert rows_of(read_batches(spark, path, "id bigint")) == []
