@@ -95,9 +95,8 @@ def _score(spark: SparkSession, options: Options) -> None:
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
-    """Score the call files that are new in a folder, each once."""
-    model = Tables(spark, options.model).model
-    scorer = scoring.Scorer.load(model, _populations(spark, options), _scoring_settings(options))
+    """Score the call files that are new in a folder, each once, with the model that is in use when it arrives."""
+    scorer = scoring.LatestScorer(spark, options.model, _populations(spark, options), _scoring_settings(options))
     score_arriving_files(spark, options.calls, scorer, options.output).start(options.every).awaitTermination()
 
 

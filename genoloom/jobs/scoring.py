@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,37 @@ class Scorer:
         return self.classifier.compare(passed, self._values(), self.classifier.values(coding, fills))
 
 
+class LatestScorer:
+    """Scores with whichever model is in use in `folder`, so that a service need not stop for a retraining.
+
+    Each batch of uploads looks up the model once and is scored with that one alone. A model is loaded only once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        populations: DataFrame | None = None,
+        settings: ScoringSettings = ScoringSettings(),
+    ):
+        @lru_cache(maxsize=1)
+        def load(published: str) -> Scorer:
+            log.info("Scoring with the model in %s.", published)
+            return Scorer.load(Tables(spark, published).model, populations, settings)
+
+        self._spark, self._folder, self._load = spark, folder, load
+        # A folder without a model is an error now, not when the first file arrives.
+        self.current()
+
+    def current(self) -> Scorer:
+        """The model that is in use now."""
+        return self._load(Tables(self._spark, self._folder).model_folder)
+
+    def outcomes(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
+        """`Scorer.outcomes` under the `current` model."""
+        return self.current().outcomes(uploads, lines)
+
+
 def score(uploads: DataFrame, lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
     """Score all uploads into the table `outcomes` of `folder`, and return its stored rows.
 

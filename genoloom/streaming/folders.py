@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genoloom.jobs.scoring import Scorer
+from genoloom.jobs.scoring import LatestScorer, Scorer
 from genoloom.operators.results import OUTCOME_SCHEMA
 from genoloom.plans.staging import materialize
 from genoloom.sources import call_files
@@ -15,7 +15,7 @@ from genoloom.streaming.runner import StreamJob
 
 
 def score_arriving_files(
-    spark: SparkSession, call_folder: str, scorer: Scorer, path: str, files_per_batch: int = 1000
+    spark: SparkSession, call_folder: str, scorer: Scorer | LatestScorer, path: str, files_per_batch: int = 1000
 ) -> StreamJob:
     """Give each path that appears below `call_folder` one outcome at `path`. Files must be moved there complete.
 

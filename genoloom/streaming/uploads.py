@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoloom.functions.uploads import file_kind, is_call_file, utc_date
-from genoloom.jobs.scoring import Scorer
+from genoloom.jobs.scoring import LatestScorer, Scorer
 from genoloom.operators.matching import SiteMatcher
 from genoloom.operators.results import OUTCOME_SCHEMA
 from genoloom.operators.scoring import MIN_CALLS
@@ -19,7 +19,7 @@ from genoloom.sources.tables import Tables
 from genoloom.streaming.runner import StreamJob, running_totals
 
 
-def score_arrivals(uploads: DataFrame, tables: Tables, scorer: Scorer, path: str) -> StreamJob:
+def score_arrivals(uploads: DataFrame, tables: Tables, scorer: Scorer | LatestScorer, path: str) -> StreamJob:
     """Score each arriving upload once. Its lines must be complete in the vcf_lines of `tables` by then."""
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -3,12 +3,14 @@
 import gzip
 import os
 import time
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from genoloom.jobs.scoring import Scorer, ScoringSettings
+from genoloom.jobs.scoring import LatestScorer, Scorer, ScoringSettings
 from genoloom.plans.shaping import within_ranges_of
 from genoloom.queries import scoring_sql, streams, streams_sql
 from genoloom.sources.tables import Tables
@@ -28,6 +30,12 @@ CASES = [
 ]
 
 
+def wait_for_batches(watch, table, count):
+    deadline = time.monotonic() + 300
+    while len(list(table.glob("batch_id=*"))) < count:
+        assert not watch.awaitTermination(1) and time.monotonic() < deadline
+
+
 @pytest.mark.parametrize(("query", "source", "sql"), CASES, ids=[query.__name__ for query, _, _ in CASES])
 def test_stream_survives_stops_and_a_crash_after_writing(spark, supplied_tables, tmp_path, query, source, sql):
     whole = pq.read_table(f"{supplied_tables}/{source}.parquet")
@@ -87,26 +95,48 @@ def test_a_running_watch_finds_hidden_and_empty_files_that_come_alone(spark, awk
     def crash(rows, path, batch_id):
         raise RuntimeError("made-up crash")
 
-    def wait_for_batches(count):
-        deadline = time.monotonic() + 300
-        while len(list(tmp_path.glob("result/batch_id=*"))) < count:
-            assert not watch.awaitTermination(1) and time.monotonic() < deadline
-
     (inbox / ".hidden.vcf").write_text(record("1", "100", "A", "G"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(runner, "add_batch", crash)
         job.catch_up()
     watch = job.start("1 second")
     try:
-        wait_for_batches(1)
+        wait_for_batches(watch, tmp_path / "result", 1)
         (inbox / "empty.vcf").touch()
-        wait_for_batches(2)
+        wait_for_batches(watch, tmp_path / "result", 2)
     finally:
         watch.stop()
     (inbox / "_late.txt").write_text("x")
     assert rows_of(job.catch_up(), "status") == [("bad_file_type",), ("scored",), ("too_few_calls",)]
 
 
+def test_a_running_watch_takes_up_a_newly_published_model(spark, awkward_tables, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    saved, models = Tables(spark, awkward_tables).model, str(tmp_path / "models")
+
+    def publish_model_that_always_says(pop):
+        leaves = F.expr(f"if(leaf_probs IS NULL, NULL, array(named_struct('pop', '{pop}', 'prob', 1D)))")
+        Tables(spark, models).install_model(replace(saved, nodes=saved.nodes.withColumn("leaf_probs", leaves)), True)
+
+    def deliver(number):
+        (file := tmp_path / f"{number}.vcf").write_text(record("1", "100", "A", "G"))
+        file.rename(inbox / file.name)
+        wait_for_batches(watch, tmp_path / "result", number)
+
+    publish_model_that_always_says("OLD")
+    scorer = LatestScorer(spark, models, settings=ScoringSettings(min_calls=1))
+    assert scorer.current() is scorer.current()
+    job = score_arriving_files(spark, str(inbox), scorer, str(tmp_path / "result"))
+    watch = job.start("1 second")
+    try:
+        deliver(1)
+        publish_model_that_always_says("NEW")
+        deliver(2)
+    finally:
+        watch.stop()
+    assert [pop for _, pop in rows_of(job.read(), "upload_id", "dominant_pop")] == ["OLD", "NEW"]
+
+
 def test_a_batch_adds_its_own_calls_and_leaves_earlier_ones_alone_however_old_its_file(spark, awkward_tables, tmp_path):
     (tmp_path / "vcf_lines.parquet").mkdir()
     variants = Tables(spark, awkward_tables).read("model_variants")
