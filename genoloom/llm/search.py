@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoloom.llm.support.arrays import flat_values, owners_of
 from genoloom.llm.support.frames import stage
+from genoloom.llm.support.tiles import Blocks, count_blocks, in_tiles
 
 _HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
-# The score arrays of one batch of queries together; this many stay in a core's cache.
+# The scores of one batch of queries for one stretch of rows; this many stay in a core's cache.
 _ACCUMULATORS = 2**17
+_STRETCH_ROWS = 2**12
 _MIN_ROW_POSTINGS = 32
+_MIN_BLOCK_POSTINGS = 2**18
 
 
 def quantize(vectors: DataFrame, scale: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -32,13 +36,14 @@ def quantize(vectors: DataFrame, scale: int, id_column: str = "vec_id", vector_c
 
 
 def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, *, skip_own_id: bool = False, block_postings: int = 2**19
+    queries: DataFrame, corpus: DataFrame, k: int, *, skip_own_id: bool = False, block_postings: int = 2**22
 ) -> DataFrame:
     """Each query's `k` highest inner products with the corpus: query_id, rank from 1, id and score.
 
     Both tables hold sparse rows: an integer `id`, integer `terms`, and as many integer `weights`. Both are dealt
-    into blocks of about `block_postings` entries. Each block of queries meets each block of the corpus in one task,
-    which passes on `k` hits per query to be merged.
+    into blocks of up to about `block_postings` entries. Each block of queries meets each block of the corpus in one
+    task, which passes on `k` hits per query to be merged. A row is shuffled once per block of the other table, so
+    doubling the blocks halves the shuffle and makes a task four times as long.
 
     Every row is a candidate, with score 0 if it shares no term with the query, and ties go to the smaller id.
     A query gets fewer than `k` hits only if there are fewer candidates; an empty table gives none. Rows with a
@@ -48,19 +53,11 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, n_query_blocks = _in_blocks(_sparse_rows(queries).distinct(), "query_block", block_postings)
-    corpus, n_corpus_blocks = _in_blocks(_sparse_rows(corpus), "corpus_block", block_postings)
-
-    def facing(rows: DataFrame, other_block: str, count: int) -> GroupedData:
-        rows = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tile = ["query_block", "corpus_block"]
-        return rows.repartition(2 * n_query_blocks * n_corpus_blocks, *tile).groupBy(*tile)
-
-    def search(query_rows: pa.Table, corpus_rows: pa.Table) -> pa.Table:
-        return _search_block(query_rows, corpus_rows, k, skip_own_id)
-
-    tiles = facing(queries, "corpus_block", n_corpus_blocks).cogroup(facing(corpus, "query_block", n_query_blocks))
-    hits = tiles.applyInArrow(search, "query_id bigint, id bigint, score bigint")
+    # A query weighs at least as much as its hits, which bounds a task's output too.
+    asked = _in_blocks(_sparse_rows(queries).distinct(), max(k, _MIN_ROW_POSTINGS), block_postings)
+    searched = _in_blocks(_sparse_rows(corpus), _MIN_ROW_POSTINGS, block_postings, _MIN_BLOCK_POSTINGS)
+    search = partial(_search_block, k=k, skip_own_id=skip_own_id)
+    hits = in_tiles(asked, searched, search, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -72,12 +69,11 @@ def _sparse_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & whole)
 
 
-def _in_blocks(rows: DataFrame, block: str, block_postings: int) -> tuple[DataFrame, int]:
-    """The rows with a block number, and the number of blocks. Staged serial numbers also spread repeated rows."""
+def _in_blocks(rows: DataFrame, row_postings: int, largest: int, smallest: int | None = None) -> Blocks:
+    """Blocks of rows that count at least `row_postings` each. Staged serial numbers also spread repeated rows."""
     rows = stage(rows.withColumn("serial", F.monotonically_increasing_id()), "search-rows")
-    postings = rows.agg(F.sum(F.greatest(F.size("terms"), F.lit(_MIN_ROW_POSTINGS)))).first()[0] or 1
-    count = -(-postings // block_postings)
-    return rows.withColumn(block, F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int")).drop("serial"), count
+    postings = rows.agg(F.sum(F.greatest(F.size("terms"), F.lit(row_postings)))).first()[0] or 1
+    return Blocks(rows, "serial", count_blocks(rows.sparkSession, postings, largest, smallest))
 
 
 @dataclass(frozen=True)
@@ -138,12 +134,14 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, skip_own_id: bool
     if not len(corpus):
         return hits[0]
     corpus = corpus.sort_by("id")
-    ids, lists = np.asarray(corpus["id"]), _InvertedLists.of(corpus)
-    step = max(32, _ACCUMULATORS // len(ids))
+    ids = np.asarray(corpus["id"])
+    stretches = (corpus.slice(first, _STRETCH_ROWS) for first in range(0, len(ids), _STRETCH_ROWS))
+    indexed = [(_InvertedLists.of(rows), len(rows)) for rows in stretches]
+    step = _ACCUMULATORS // min(len(ids), _STRETCH_ROWS)
     for first in range(0, len(queries), step):
         batch = queries.slice(first, step)
-        query_ids = np.asarray(batch["id"])
-        scores = _accumulate(_InvertedLists.of(batch), lists, len(batch), len(ids))
+        query_ids, asked = np.asarray(batch["id"]), _InvertedLists.of(batch)
+        scores = np.hstack([_accumulate(asked, lists, len(batch), n_rows) for lists, n_rows in indexed])
         barred = (query_ids[:, None] == ids) & skip_own_id
         scores[barred] = np.iinfo(np.int64).min
         query, row = np.nonzero(_best(scores, k) & ~barred)

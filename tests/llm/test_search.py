@@ -38,6 +38,14 @@ def test_hits_equal_a_plain_search_with_many_ties(spark, scale, block_postings,
     assert rows_of(found) == plain_top_k(asked, corpus, 7, skip_own_id)
 
 
+def test_a_block_of_several_stretches_is_ranked_as_one(spark):
+    chance = random.Random(1)
+    corpus = [(key, chance.sample(range(40), 3), chance.choices(range(-4, 5), k=3)) for key in range(9000)]
+    asked = corpus[::1000]
+    found = top_k(frame(spark, SPARSE, asked), frame(spark, SPARSE, corpus), 40, skip_own_id=True)
+    assert rows_of(found) == plain_top_k(asked, corpus, 40, skip_own_id=True)
+
+
 def test_damaged_vectors_take_no_part_and_few_candidates_give_few_hits(spark):
     damaged = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     rows = [(0, [0.5, -0.001]), (1, [0.0, 0.0]), (2, [0.25, 1.0, 9.0]), (3, []), (None, [1.0]), *enumerate(damaged, 4)]
