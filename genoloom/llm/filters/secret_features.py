@@ -31,6 +31,9 @@ _SHAPES = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}={0,2}", re.ASCII)
+# Every candidate implies one of these cheap signs, which Spark can look for: a fixed text or a Java pattern.
+SIGN_TEXTS = ("-----BEGIN", "://")
+SIGN_PATTERNS = (r"[\w+/-]{20}", r"""[:=](?<=(?i:key|token|secret|password|passwd|pwd)["']?[ \t]{0,8}[:=])""")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CLASS_PAIRS = list(product("aA0_", repeat=2))
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from genoloom.llm.filters.secret_features import COMMON_WORDS, CONTEXT_CHARACTERS, candidates, describe
+from genoloom.llm.filters.secret_features import (
+    COMMON_WORDS,
+    CONTEXT_CHARACTERS,
+    SIGN_PATTERNS,
+    SIGN_TEXTS,
+    candidates,
+    describe,
+)
 from genoloom.plans.staging import materialize
 
 MAX_DICTIONARY_WORDS = 1_000_000
@@ -28,6 +37,7 @@ def find_candidates(docs: DataFrame, path: Column | str | None = None) -> DataFr
 
     The columns are doc_id, path, the character offsets `start` and `end` (from 0, end excluded), the rule that
     matched, the candidate, and the text just `before` and `after` it. `path` says where a document came from.
+    Texts without any sign of a candidate never leave the JVM.
     """
     schema = to_arrow_schema(StructType.fromDDL(_CANDIDATES))
 
@@ -38,7 +48,8 @@ def find_candidates(docs: DataFrame, path: Column | str | None = None) -> DataFr
 
     place = F.col(path) if isinstance(path, str) else F.lit(path)
     texts = docs.select(F.col("doc_id").cast("bigint"), place.cast("string").alias("path"), "text")
-    return texts.where(F.col("text").isNotNull()).mapInArrow(scan, _CANDIDATES)
+    signs = [*map(F.col("text").contains, SIGN_TEXTS), *map(F.col("text").rlike, SIGN_PATTERNS)]
+    return texts.where(reduce(or_, signs)).mapInArrow(scan, _CANDIDATES)
 
 
 def _rows(doc_id: pa.Scalar, path: pa.Scalar, text: str) -> Iterator[tuple]:
