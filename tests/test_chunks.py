@@ -1,10 +1,13 @@
 """Chunks are cut, fitted and projected as tables, and agree with dense linear algebra."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from genoloom.datasets import GenotypeMatrix
-from genoloom.functions.vectors import MISSING
+from genoloom.functions.vectors import MISSING, from_matrix
 from genoloom.jobs.features import FeatureSettings, fit_features, hold_out
 from genoloom.operators import chunks, pca
 from genoloom.operators.projection import VariantList
@@ -56,3 +59,17 @@ def test_loadings_beyond_the_broadcast_limit_are_joined_by_chunk_instead_of_coll
     names, places = ["PC2_Chr7", "PC9_Chr9", "PC1_Chr3", "PC1_Chr7"], np.array([1, 0, -1])
     projected = listed.project(frame(spark, "key int, cells binary", rows), "key", "cells", names, places)
     assert rows_of(projected, "key", "features") == [(1, [-1, 0, 6, -10.5]), (2, [-2, 0, -2, -11]), (3, None)]
+
+
+def test_a_tile_is_put_together_and_filled_without_a_second_copy():
+    cells = np.random.default_rng(0).choice(np.int8([0, 1, MISSING]), (6000, 4000))
+    halves = [
+        pa.table({"key": np.arange(6000), "start": np.full(6000, start), "dosages": from_matrix(half)})
+        for start, half in zip((0, 2000), np.hsplit(cells, 2))
+    ]
+    tracemalloc.start()
+    keys, tile = chunks._assemble(pa.concat_tables(halves), "key", np.full(4001, 2))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.3 * cells.nbytes and keys.to_pylist() == list(range(6000))
+    assert (tile[:, :-1] == np.where(cells == MISSING, 2, cells)).all() and (tile[:, -1] == 2).all()
