@@ -3,8 +3,28 @@
 import uuid
 from contextlib import contextmanager
 
-from genoloom.sources.matrix_csv import write_matrix_csv
-from tests.support import settings
+import pytest
+
+from genoloom.datasets import GenotypeMatrix
+from genoloom.jobs import loading
+from genoloom.sources.matrix_csv import write_chromosome_csvs, write_matrix_csv
+from tests.support import frame, settings
+
+
+@pytest.fixture
+def plain(spark):
+    """The session with Spark's own defaults for batches and open files."""
+    keys = ["spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.maxConcurrentOutputFileWriters"]
+    with settings(spark, dict.fromkeys(keys, 1)):
+        for key in keys:
+            spark.conf.unset(key)
+        yield spark
+
+
+def two_chromosomes(spark):
+    columns = [(chrom, col_no, f"{chrom}:{col_no}") for chrom in (1, 2) for col_no in range(100)]
+    rows = [(f"s{n}", chrom, [n % 3] * 100) for n in range(400) for chrom in (1, 2)]
+    return GenotypeMatrix(frame(spark, "matrix_columns", columns), frame(spark, "matrix_rows", rows))
 
 
 @contextmanager
@@ -31,3 +51,18 @@ def test_a_single_csv_file_is_written_by_many_tasks(spark, tmp_path):
     assert header == ",ä,b" and list(path.parent.iterdir()) == [path]
     assert sorted(lines) == sorted(f'"é,{n}",{n},0.5' for n in range(500) if not 100 <= n < 200)
     assert all(stage.shuffleReadRecords() < 400 for stage in stages if stage.numTasks() == 1)
+
+
+def last_write(spark):
+    """The plan of the latest write."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
+def test_loaded_cells_are_stored_without_a_sort(plain, tmp_path):
+    template = write_chromosome_csvs(two_chromosomes(plain), f"{tmp_path}/wide")
+    with stages_of(plain):
+        cells = loading.load_matrix(plain, template, f"{tmp_path}/long")
+    assert cells.count() == 80_000 and plain.conf.get(loading.OPEN_FILES[0], None) is None
+    assert "Sort" not in last_write(plain)
