@@ -3,11 +3,13 @@
 import uuid
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
 from genoloom.jobs import loading
-from genoloom.sources.matrix_csv import write_chromosome_csvs, write_matrix_csv
+from genoloom.sources.matrix_csv import read_matrix_csv, write_chromosome_csvs, write_matrix_csv
 from tests.support import frame, settings
 
 
@@ -66,3 +68,29 @@ def test_loaded_cells_are_stored_without_a_sort(plain, tmp_path):
         cells = loading.load_matrix(plain, template, f"{tmp_path}/long")
     assert cells.count() == 80_000 and plain.conf.get(loading.OPEN_FILES[0], None) is None
     assert "Sort" not in last_write(plain)
+
+
+def wide_rows(spark, width=8000):
+    """16 MB of cells in one partition."""
+    cells = F.unhex(F.repeat(F.concat(F.lit("0"), F.col("id") % 3), width)).alias("dosages")
+    return spark.range(0, 16_000_000 // width, 1, 1).select(F.concat(F.lit("s"), "id").alias("sample_id"), cells)
+
+
+def largest_batch(rows):
+    """The most bytes of `rows` that a Python task is handed at once."""
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return rows.coalesce(1).mapInArrow(measure, "size bigint").agg(F.max("size")).first()[0]
+
+
+def test_wide_csv_lines_reach_python_in_small_batches(plain, tmp_path):
+    (tmp_path / "wide.csv").write_text(",v" * 8000 + "\n" + "".join(f"s{n}{',1' * 8000}\n" for n in range(2000)))
+    assert largest_batch(read_matrix_csv(plain, f"{tmp_path}/wide.csv").rows) < 5 * 2**20
+
+
+def test_a_session_keeps_its_own_batch_limit(plain, tmp_path):
+    with settings(plain, {"spark.sql.execution.arrow.maxBytesPerBatch": 2**20}):
+        write_matrix_csv(wide_rows(plain), ["v"] * 8000, f"{tmp_path}/wide.csv")
+        assert largest_batch(wide_rows(plain)) < 2 * 2**20
