@@ -94,3 +94,10 @@ def test_a_session_keeps_its_own_batch_limit(plain, tmp_path):
     with settings(plain, {"spark.sql.execution.arrow.maxBytesPerBatch": 2**20}):
         write_matrix_csv(wide_rows(plain), ["v"] * 8000, f"{tmp_path}/wide.csv")
         assert largest_batch(wide_rows(plain)) < 2 * 2**20
+
+
+def test_exported_cells_are_stored_without_a_sort(plain, tmp_path):
+    pvalues = frame(plain, "variant_pvalues", [(c, n, f"{c}:{n}", "0.1") for c in (1, 2) for n in range(10)])
+    with stages_of(plain):
+        cells = loading.export_filtered(two_chromosomes(plain), pvalues, 5, str(tmp_path))
+    assert cells.count() == 4000 and "Sort" not in last_write(plain)
