@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
 from genoloom.jobs import loading
+from genoloom.operators.counting import population_counts
 from genoloom.sources.matrix_csv import read_matrix_csv, write_chromosome_csvs, write_matrix_csv
 from tests.support import frame, settings
 
@@ -101,3 +102,10 @@ def test_exported_cells_are_stored_without_a_sort(plain, tmp_path):
     with stages_of(plain):
         cells = loading.export_filtered(two_chromosomes(plain), pvalues, 5, str(tmp_path))
     assert cells.count() == 4000 and "Sort" not in last_write(plain)
+
+
+def test_wide_rows_are_counted_in_small_batches(plain):
+    rows = wide_rows(plain).withColumn("chrom", F.lit(1))
+    counts = population_counts(rows, rows.select("sample_id", F.lit("A").alias("pop")))
+    assert counts.select("n_0", "n_1", "n_2").distinct().collect() == [(667, 667, 666)]
+    assert largest_batch(rows) < 5 * 2**20
