@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from genoloom.datasets import GenotypeMatrix
 from genoloom.jobs import loading
 from genoloom.operators.counting import population_counts
+from genoloom.operators.reshaping import sample_vectors
 from genoloom.sources.matrix_csv import read_matrix_csv, write_chromosome_csvs, write_matrix_csv
 from tests.support import frame, settings
 
@@ -109,3 +110,8 @@ def test_wide_rows_are_counted_in_small_batches(plain):
     counts = population_counts(rows, rows.select("sample_id", F.lit("A").alias("pop")))
     assert counts.select("n_0", "n_1", "n_2").distinct().collect() == [(667, 667, 666)]
     assert largest_batch(rows) < 5 * 2**20
+
+
+def test_whole_sample_vectors_reach_python_in_small_batches(plain):
+    header = pa.table({"chrom": [1] * 8000, "col_no": range(8000)})
+    assert largest_batch(sample_vectors(wide_rows(plain).withColumn("chrom", F.lit(1)), header)) < 5 * 2**20
