@@ -11,6 +11,7 @@ from genoloom.datasets import GenotypeMatrix
 from genoloom.jobs import loading
 from genoloom.operators.counting import population_counts
 from genoloom.operators.reshaping import sample_vectors
+from genoloom.sources import call_files
 from genoloom.sources.matrix_csv import read_matrix_csv, write_chromosome_csvs, write_matrix_csv
 from tests.support import frame, settings
 
@@ -115,3 +116,19 @@ def test_wide_rows_are_counted_in_small_batches(plain):
 def test_whole_sample_vectors_reach_python_in_small_batches(plain):
     header = pa.table({"chrom": [1] * 8000, "col_no": range(8000)})
     assert largest_batch(sample_vectors(wide_rows(plain).withColumn("chrom", F.lit(1)), header)) < 5 * 2**20
+
+
+def test_call_files_are_packed_in_small_batches(plain, tmp_path, monkeypatch):
+    encode = call_files._encode
+
+    def watched(names: pa.Array, texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 5 * 2**20:
+            raise MemoryError("The batch is too large.")
+        return encode(names, texts)
+
+    monkeypatch.setattr(call_files, "_encode", watched)
+    uploads = plain.range(160).selectExpr("id AS upload_id", "'a.vcf.gz' AS file_name")
+    lines = uploads.selectExpr("upload_id", "1L AS line_no", "repeat('#', 100000) AS line_text")
+    with settings(plain, {"spark.sql.shuffle.partitions": 1}):
+        call_files.write_call_files(uploads, lines, f"{tmp_path}/calls")
+    assert len(list((tmp_path / "calls").iterdir())) == 160
