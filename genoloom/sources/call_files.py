@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from genoloom.functions.uploads import is_call_file
 from genoloom.plans.joins import lookup_join
-from genoloom.plans.shaping import limit_batches, shuffle_tasks
+from genoloom.plans.shaping import by_default, limit_batches, shuffle_tasks
 from genoloom.plans.staging import collect_bounded, local_frame, materialize, new_folder
 from genoloom.sources.raw_files import ENTRIES, RAW_LINES, first_bytes, open_folders, open_store, read_whole
 from genoloom.sources.storage import ANY_FILE_AGE, absolute_uri, exists, literal_path, require_new, store
@@ -109,7 +109,9 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan_text(spark: SparkSession, patterns: list[str]) -> DataFrame:
     """A split's lines reach one task in order, so within a split their serial numbers have no gaps."""
-    lines = spark.read.text(patterns, lineSep="\n", pathGlobFilter="*.vcf", recursiveFileLookup=True)
+    # Spark would otherwise start a task for each path, only to look it up.
+    with by_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_tasks(spark)):
+        lines = spark.read.text(patterns, lineSep="\n", pathGlobFilter="*.vcf", recursiveFileLookup=True)
     # Spark applies a filter on the name before it opens the file.
     return lines.where(~F.col("_metadata.file_name").contains(":")).select(
         F.col("_metadata.file_path").alias("upload_id"),

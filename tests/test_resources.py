@@ -132,3 +132,12 @@ def test_call_files_are_packed_in_small_batches(plain, tmp_path, monkeypatch):
     with settings(plain, {"spark.sql.shuffle.partitions": 1}):
         call_files.write_call_files(uploads, lines, f"{tmp_path}/calls")
     assert len(list((tmp_path / "calls").iterdir())) == 160
+
+
+def test_a_batch_of_call_files_is_looked_up_without_a_task_for_each(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.vcf").write_text("#\n")
+    uploads = call_files.list_uploads(spark, str(tmp_path))
+    with stages_of(spark) as stages:
+        lines = call_files.read_lines(uploads)
+    assert max(stage.numTasks() for stage in stages) < 50 and lines.count() == 200
