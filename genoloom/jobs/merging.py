@@ -16,7 +16,7 @@ from genoloom.functions import vectors
 from genoloom.operators.records import all_sample_genotypes
 from genoloom.plans.joins import lookup_join
 from genoloom.plans.ranking import number_within
-from genoloom.plans.shaping import constant
+from genoloom.plans.shaping import constant, shuffle_tasks
 from genoloom.plans.staging import materialize, new_folder
 from genoloom.sources.call_files import numbered, read_call_folder
 from genoloom.sources.matrix_csv import write_chromosome_csvs
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 MIN_CARRIER_SHARE = 0.01
 MATRICES = "genotypes"
+# Nearly every cell is a group of its own, so a task that groups them is given the cells of only this much text.
+TASK_BYTES = 32 * 2**20
 
 
 def common_variant_matrix(lines: DataFrame, min_share: float = MIN_CARRIER_SHARE) -> GenotypeMatrix:
@@ -37,20 +39,26 @@ def common_variant_matrix(lines: DataFrame, min_share: float = MIN_CARRIER_SHARE
     if not 0 <= min_share <= 1:
         raise ValueError(f"The share of carriers must lie between 0 and 1, not {min_share}.")
     genotypes = all_sample_genotypes(lines).where(F.col("chrom").isin(*map(str, AUTOSOMES)))
-    cell = [F.concat_ws("_", "upload_id", "sample_no").alias("sample_id"), F.col("chrom").cast("int"), "snp_id"]
-    cells = genotypes.groupBy(cell).agg(F.max_by("dosage", "line_no").cast("tinyint").alias("dosage"))
+    n_bytes = lines.agg(F.sum(F.octet_length("line_text"))).first()[0] or 0
+    n_tasks = max(shuffle_tasks(lines.sparkSession), n_bytes // TASK_BYTES)
+    person, cell = F.concat_ws("_", "upload_id", "sample_no").alias("sample_id"), ["sample_id", "chrom", "snp_id"]
+    calls = genotypes.select(person, F.col("chrom").cast("int"), "snp_id", "dosage", "line_no")
+    last_call = F.max_by("dosage", "line_no").cast("tinyint").alias("dosage")
+    cells = calls.repartition(n_tasks, *cell).groupBy(cell).agg(last_call)
     cells = store(cells, new_folder(lines.sparkSession, "cells"))
     persons = materialize(cells.select("sample_id").distinct())
 
     needed = math.ceil(Fraction(str(min_share)) * persons.count())
-    carriers = cells.groupBy("chrom", "snp_id").agg(F.count_if(F.col("dosage") > 0).alias("carriers"))
-    common = carriers.where(F.col("carriers") >= needed).drop("carriers")
+    by_variant = cells.repartition(n_tasks, "chrom", "snp_id").groupBy("chrom", "snp_id")
+    carriers = by_variant.agg(F.count_if(F.col("dosage") > 0).alias("carriers"))
+    common = materialize(carriers.where(F.col("carriers") >= needed).drop("carriers"))
     columns, sizes = number_within(common, "chrom", "snp_id", "col_no")
     columns = columns.select("chrom", F.col("col_no").cast("int"), "snp_id")
 
     # Only the cells other than 0 are shuffled; the rows are filled out where they arrive.
     listed = lookup_join(cells.where("dosage is distinct from 0"), columns, ["chrom", "snp_id"], salt_by=["sample_id"])
-    listed = listed.groupBy("sample_id", "chrom").agg(F.collect_list(F.struct("col_no", "dosage")).alias("listed"))
+    by_row = listed.repartition(n_tasks, "sample_id", "chrom").groupBy("sample_id", "chrom")
+    listed = by_row.agg(F.collect_list(F.struct("col_no", "dosage")).alias("listed"))
     widths = [{"chrom": chrom, "width": width} for chrom, width in sizes.items()]
     rows = persons.select("sample_id", F.inline(constant(widths, "array<struct<chrom: int, width: int>>")))
     dosages = F.arrow_udf(_filled_out, "binary")("width", "listed").alias("dosages")

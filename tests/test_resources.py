@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
-from genoloom.jobs import loading
+from genoloom.jobs import loading, merging
 from genoloom.operators.counting import population_counts
 from genoloom.operators.reshaping import sample_vectors
 from genoloom.sources import call_files
@@ -141,3 +141,14 @@ def test_a_batch_of_call_files_is_looked_up_without_a_task_for_each(spark, tmp_p
     with stages_of(spark) as stages:
         lines = call_files.read_lines(uploads)
     assert max(stage.numTasks() for stage in stages) < 50 and lines.count() == 200
+
+
+def test_more_calls_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(merging, "TASK_BYTES", 500)
+    texts = [f"1\t{pos}\t.\tA\tC\t.\t.\t.\tGT\t0|1" for pos in range(100, 150)]
+    lines = frame(spark, "vcf_lines", [(upload, at, text) for upload in range(10) for at, text in enumerate(texts)])
+    with stages_of(spark) as stages:
+        rows = merging.common_variant_matrix(lines).rows.collect()
+    assert [bytes(row.dosages) for row in rows] == [b"\1" * 50] * 10
+    grouping = [stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= 500]
+    assert len(grouping) == 3 and min(grouping) > 20
