@@ -44,7 +44,9 @@ def stages_of(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages += [stage for stage in map(store.lastStageAttempt, ids) if stage.numCompleteTasks()]
+    # A long session forgets its skipped stages first.
+    known = filter(tracker.getStageInfo, ids)
+    stages += [stage for stage in map(store.lastStageAttempt, known) if stage.numCompleteTasks()]
 
 
 def test_a_single_csv_file_is_written_by_many_tasks(spark, tmp_path):
