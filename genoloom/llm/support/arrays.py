@@ -104,3 +104,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def release_memory() -> None:
+    """Hand what Arrow and numpy have freed back to the system. A reused Python worker would keep it while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -3,10 +3,15 @@
 A word is a stretch of normalized text that no piece reaches into or out of, so its ids do not depend on its
 neighbours. Shards of documents send their distinct words to buckets, the lattice segments each bucket's words,
 and the shards put their documents together from the answers.
+
+A task that both encodes and decodes takes two Python workers, and all of an executor's take turns at every step. So
+a shard is worked on a slice at a time, and each step releases the memory that it has freed.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +27,7 @@ from genoloom.llm.support.arrays import (
     cut_texts,
     hash_strings,
     list_array,
+    release_memory,
     text_bytes,
 )
 from genoloom.llm.support.frames import broadcast_with_code, carry, count_shards
@@ -29,7 +35,7 @@ from genoloom.llm.support.parcels import PARCELS, Route, address_of, deal, unpac
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import SPACE_MARK, PieceModel
 
-_SLICE = 2**20
+_SLICE = 2**18
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 * 2**20) -> DataFrame:
@@ -49,24 +55,32 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, shard_bytes: int = 8 *
         return rows.drop_columns("text").append_column("text", _normalized(rows["text"], definition.value))
 
     def ask(parcels: pa.Table) -> pa.Table:
-        words = _words(unpack(parcels)[0]["text"], separable)[0].dictionary
+        words = _words(unpack(parcels)[0]["text"], separable)[0]
         order, buckets = _asking_order(words, n_buckets)
-        return route.send(pa.table({"word": words.take(order)}), buckets[order], address_of(parcels))
+        asked = route.send(pa.table({"word": words.take(order)}), buckets[order], address_of(parcels))
+        release_memory()
+        return asked
 
     def answer(parcels: pa.Table, segmented: pa.Table) -> pa.Table:
         asked, shards = unpack(parcels)
         words = asked["word"].combine_chunks().dictionary_encode()
         ids = segmented.sort_by("number").select(["ids"])
-        return route.send(ids.take(words.indices), shards, address_of(parcels))
+        answered = route.send(ids.take(words.indices), shards, address_of(parcels))
+        release_memory()
+        return answered
 
     def assemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         rows = unpack(parcels)[0]
-        words, counts = _words(rows["text"], separable)
+        words, slices = _words(rows["text"], separable)
+        rows, is_null = rows.drop_columns("text").combine_chunks(), rows["text"].is_null().combine_chunks()
         known = unpack(answers)[0]["ids"].combine_chunks() if len(answers) else pa.array([], pa.list_(pa.int32()))
-        known = known.take(np.argsort(_asking_order(words.dictionary, n_buckets)[0]))
-        ids = concatenate_rows(known.take(words.indices), counts)
-        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=rows["text"].is_null().combine_chunks())
-        return rows.drop_columns("text").combine_chunks().append_column("ids", ids)
+        known = known.take(np.argsort(_asking_order(words, n_buckets)[0]))
+        release_memory()
+        parts = []
+        for part, places, counts in slices:
+            ids = concatenate_rows(known.take(places), counts)
+            parts.append(pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null[part]))
+        return rows.append_column("ids", pa.chunked_array(parts))
 
     away, back = carry(docs.drop("text", "ids"))
     rows = docs.select(*away, "text")
@@ -91,7 +105,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(ids: pa.Array) -> pa.Array:
         parts = bounded_slices(np.asarray(ids.value_lengths().fill_null(0)), _SLICE)
-        return pa.chunked_array([decoder.value.decode(ids[part]) for part in parts], pa.string()).combine_chunks()
+        texts = pa.chunked_array([decoder.value.decode(ids[part]) for part in parts], pa.string()).combine_chunks()
+        release_memory()
+        return texts
 
     return encoded.withColumn("text", F.arrow_udf(decode, "string")("ids"))
 
@@ -106,15 +122,22 @@ def _normalized(texts: pa.ChunkedArray, definition: bytes) -> pa.ChunkedArray:
     return pa.chunked_array([pa.array(map(normalize, texts[part].to_pylist()), pa.string()) for part in parts])
 
 
-def _words(texts: pa.ChunkedArray, separable: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of some texts, and their number in each."""
-    words, counts = [], []
-    for part in bounded_slices(byte_lengths(texts), _SLICE):
+def _words(
+    texts: pa.ChunkedArray, separable: np.ndarray
+) -> tuple[pa.StringArray, list[tuple[slice, pa.Array, np.ndarray]]]:
+    """The distinct words of some texts, and by slice of the texts: the words' places, and their number in each."""
+    parts, words, counts = list(bounded_slices(byte_lengths(texts), _SLICE)), [], []
+    for part in parts:
         data, offsets = text_bytes(texts[part])
         pieces, n_pieces = cut_texts(data, offsets, separable[np.roll(data, 1).astype(np.uint16) << 8 | data])
         words.append(pieces)
         counts.append(n_pieces)
-    return pa.concat_arrays(words).dictionary_encode(), np.concatenate(counts)
+    encoded = pa.chunked_array(words).dictionary_encode()
+    # All chunks share one dictionary, and a slice without a word has no chunk.
+    distinct = encoded.chunks[-1].dictionary if len(encoded) else words[0]
+    places = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
+    own = [places[start:end].combine_chunks() for start, end in pairwise(accumulate(map(len, words), initial=0))]
+    return distinct, list(zip(parts, own, counts))
 
 
 def _asking_order(words: pa.StringArray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from genoloom.llm import queries
 from genoloom.llm.support.vocabularies import vocabulary_path
+from genoloom.llm.tokens import pieces as encoding
 from genoloom.llm.tokens.lattice import segment_words
 from genoloom.llm.tokens.piece_model import PieceModel
 from genoloom.llm.tokens.pieces import decode_pieces, encode_pieces
@@ -101,3 +102,19 @@ def test_the_supplied_documents_make_the_round_trip(spark, small_tables, model):
     texts = rows_of(queries.read_table(spark, small_tables, "documents"), "doc_id", "text")
     expected = [(key, ids := processor.encode(text), len(ids), True) for key, text in texts]
     assert rows_of(queries.piece_round_trip(spark, small_tables)) == expected
+
+
+def test_a_shard_is_put_together_a_slice_at_a_time(spark, model, monkeypatch):
+    concatenate_rows, processor = encoding.concatenate_rows, SentencePieceProcessor(model_proto=model.definition)
+
+    def watched(lists, counts):
+        if len(lists) > 60_000:
+            raise MemoryError("Too many words at once.")
+        return concatenate_rows(lists, counts)
+
+    monkeypatch.setattr(encoding, "concatenate_rows", watched)
+    # Made-up texts for one shard. Those without a word come between texts that fill a slice each.
+    texts = [text for seed in range(3) for text in (None, "", prose(50_000, seed), prose(20, seed))]
+    encoded = encode_pieces(documents(spark, list(enumerate(texts))).coalesce(1), model).collect()
+    expected = [None if text is None else processor.encode(text) for text in texts]
+    assert [row.ids for row in sorted(encoded, key=lambda row: row.doc_id)] == expected
