@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from genoloom.datasets import GenotypeMatrix
 from genoloom.functions.vectors import MISSING, from_matrix
@@ -73,3 +74,29 @@ def test_a_tile_is_put_together_and_filled_without_a_second_copy():
     tracemalloc.stop()
     assert peak < 1.3 * cells.nbytes and keys.to_pylist() == list(range(6000))
     assert (tile[:, :-1] == np.where(cells == MISSING, 2, cells)).all() and (tile[:, -1] == 2).all()
+
+
+def tall_tiles(spark, monkeypatch, n_chunks):
+    """Made-up tiles of 9000 rows by 1000 columns, row n all n % 3, which fail if most of one is held at once."""
+    assemble = chunks._assemble
+
+    def watched(pieces, key, fills):
+        keys, cells = assemble(pieces, key, fills)
+        if cells.size > 5_000_000:
+            raise MemoryError("Too many cells at once.")
+        return keys, cells
+
+    monkeypatch.setattr(chunks, "_assemble", watched)
+    numbers = spark.range(n_chunks).selectExpr("CAST(id AS int) AS chunk")
+    quarters = spark.range(9000).selectExpr(
+        "id", "explode(array(0, 250, 500, 750)) AS start", "unhex(repeat(concat('0', id % 3), 250)) AS dosages"
+    )
+    tiles = chunks.Tiles(quarters.crossJoin(numbers), "id", n_chunks, 1)
+    return tiles, numbers.withColumn("fills", F.array_repeat(F.lit(0), 1000))
+
+
+def test_every_chunk_is_fitted_a_run_of_rows_at_a_time(spark, monkeypatch):
+    fitted = pca.fit_components(*tall_tiles(spark, monkeypatch, 2), k=1, seed=0).collect()
+    assert sorted(row.chunk for row in fitted) == [0, 1]
+    for row in fitted:
+        assert row.means == [1.0] * 1000 and row.variances == pytest.approx([1000 * 9000 / 8999])
