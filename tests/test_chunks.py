@@ -95,6 +95,14 @@ def tall_tiles(spark, monkeypatch, n_chunks):
     return tiles, numbers.withColumn("fills", F.array_repeat(F.lit(0), 1000))
 
 
+def test_a_tile_is_projected_a_run_of_rows_at_a_time(spark, monkeypatch):
+    tiles, members = tall_tiles(spark, monkeypatch, 1)
+    entries = {"means": F.lit(1.0), "stds": F.lit(2.0), "loadings": F.array(F.lit(1.0))}
+    fitted = members.withColumns({name: F.array_repeat(entry, 1000) for name, entry in entries.items()})
+    scores = sorted((row.id, row.scores) for row in tiles.project(fitted).collect())
+    assert scores == [(n, [500.0 * (n % 3 - 1)]) for n in range(9000)]
+
+
 def test_every_chunk_is_fitted_a_run_of_rows_at_a_time(spark, monkeypatch):
     fitted = pca.fit_components(*tall_tiles(spark, monkeypatch, 2), k=1, seed=0).collect()
     assert sorted(row.chunk for row in fitted) == [0, 1]
