@@ -1,6 +1,7 @@
 """Chunks are cut, fitted and projected as tables, and agree with dense linear algebra."""
 
 import tracemalloc
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +109,51 @@ def test_every_chunk_is_fitted_a_run_of_rows_at_a_time(spark, monkeypatch):
     assert sorted(row.chunk for row in fitted) == [0, 1]
     for row in fitted:
         assert row.means == [1.0] * 1000 and row.variances == pytest.approx([1000 * 9000 / 8999])
+
+
+def products_of(*runs):
+    """The rows that a tile with these runs of cells sends on."""
+    return pca._multiply_columns(((None, cells) for cells in runs), pa.record_batch({"tile": [0]}))
+
+
+@contextmanager
+def holding_less_than(n_bytes):
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < n_bytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_wide_tile_is_multiplied_in_less_memory_than_its_products_take_as_floats():
+    cells = np.random.default_rng(0).integers(0, 3, (chunks.CELLS_PER_RUN // 5000, 5000), np.int8)
+    with holding_less_than(4 * 5000**2 // 2):
+        assert sum(map(len, products_of(cells, cells))) == 20
+
+
+def test_a_wide_chunk_is_decomposed_in_less_memory_than_its_products_take_as_doubles():
+    # Made up: 18,000 samples of two kinds, so that the totals outgrow 16 bits.
+    tile = list(products_of(np.repeat(np.int8([[1], [2]]), [10, 190], axis=0).repeat(5000, axis=1)))
+    with holding_less_than(8 * 5000**2 // 2):
+        fitted = pca._decompose(pca._add_up(iter(tile * 90))[0], k=1, seed=0)
+    assert fitted["means"].to_pylist() == [[1.95] * 5000]
+    assert fitted["variances"][0].as_py() == pytest.approx([5000 * 18_000 / 17_999])
+
+
+@pytest.mark.parametrize("width", [1, 255, 256, 1023, 1024, 2400])
+def test_products_are_exact_across_bands_strips_runs_and_tiles(width):
+    cells = np.random.default_rng(width).integers(0, 3, (400, width), np.int8)
+    bands, _ = pca._add_up(iter([*products_of(*np.split(cells[:300], [1, 60])), *products_of(cells[300:])]))
+    values = np.column_stack([cells, np.ones(400)])
+    dense = values.T @ values
+    assert list(bands) == list(range(0, width + 1, pca.BAND))
+    assert all(np.array_equal(band, dense[first : first + pca.BAND, first:]) for first, band in bands.items())
+
+
+@pytest.mark.parametrize("n_rows, n_tiles", [(32, 1), (32, 2), (8192, 1), (8192, 2), (2**21, 256)])
+def test_totals_widen_instead_of_wrapping_around(n_rows, n_tiles):
+    twos = np.full((n_rows, 1), 2, np.int8)
+    bands, _ = pca._add_up(iter([*products_of(twos, twos)] * n_tiles))
+    n = 2 * n_rows * n_tiles
+    assert bands[0].tolist() == [[4 * n, 2 * n], [2 * n, n]]
